@@ -31,6 +31,10 @@ class Location:
         matching = self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
         return len(self._system.listStatus(self._path, matching)) > 0
 
+    def child_names(self) -> list[str]:
+        """The entries of a folder that has only a few; none if it is absent."""
+        return [entry.getPath().getName() for entry in self._system.listStatus(self._path)] if self.exists() else []
+
     def size(self) -> int:
         """Bytes in the file or below the folder; 0 if it is absent."""
         return self._system.getContentSummary(self._path).getLength() if self.exists() else 0

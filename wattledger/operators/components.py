@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.operators.joins import join_summary
 from wattledger.workspace import checkpointed
 
 
@@ -29,14 +30,15 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least node around it."""
     least = edges.groupBy("high").agg(F.min("low")).toDF("low", "least")
-    return edges.join(least, "low", "left").select("high", F.coalesce("least", "low").alias("low")).distinct()
+    relinked = join_summary(edges, least, ["low"], "left")
+    return relinked.select("high", F.coalesce("least", "low").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
     linked = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(least, "high").select(linked, "least").toDF("high", "low").distinct()
+    return join_summary(edges, least, ["high"]).select(linked, "least").toDF("high", "low").distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

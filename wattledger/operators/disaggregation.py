@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.operators.joins import join_summary
 from wattledger.operators.quantiles import with_median
 from wattledger.operators.rollups import COST, KWH
 from wattledger.operators.seasonal import daily_use, fit_seasons, value_on
@@ -42,7 +43,7 @@ def split_loads(hours: DataFrame, min_burst_kwh: float) -> DataFrame:
     slopes = days.groupBy("meter_id").agg(F.when(F.count("*") >= MIN_DAYS, F.regr_slope("use", cold)).alias("slope"))
 
     expected = F.coalesce("slope", F.lit(0.0)) * cold / 24
-    parts = split.join(slopes, "meter_id", "left").withColumn(
+    parts = join_summary(split, slopes, ["meter_id"], "left").withColumn(
         "heating_kwh", F.greatest(F.least(expected, "steady_kwh"), F.lit(0.0))
     )
     unit_cost = F.coalesce(F.try_divide(COST, KWH), F.lit(0.0))

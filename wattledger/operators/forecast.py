@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.clock import HOUR_MICROS
 from wattledger.functions.numbers import finite_or, is_finite
+from wattledger.operators.joins import join_summary
 from wattledger.operators.rollups import KWH, with_calendar
 
 LEAD_HOURS = 24
@@ -74,7 +75,7 @@ def predict(model: ForecastModel, hours: DataFrame, start: datetime, zone: str)
     fallback = F.coalesce(*reversed(FEATURES), "baseline_kwh")
     forecast = sum(weight * F.coalesce(name, fallback) for name, weight in model.weights.items())
     predicted = F.coalesce(finite_or(forecast), "baseline_kwh").alias("predicted_kwh")
-    known = targets.join(features, ["meter_id", "slot"]).join(model.meters, "meter_id")
+    known = join_summary(targets.join(features, ["meter_id", "slot"]), model.meters, ["meter_id"])
     return known.select("meter_id", "ts_utc", "actual_kwh", "baseline_kwh", predicted)
 
 

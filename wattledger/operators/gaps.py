@@ -11,6 +11,8 @@ from wattledger.functions.clock import HOUR_MICROS, UTC, date_in, micros_between
 from wattledger.operators.rollups import KWH
 from wattledger.operators.series import with_following
 
+_BLOCK_DAYS = 2
+
 
 def find_gaps(hours: DataFrame) -> DataFrame:
     """Every two neighbouring rows of a meter that are more than an elapsed hour apart."""
@@ -66,7 +68,7 @@ def silences(spells: DataFrame, max_quiet_hours: float) -> DataFrame:
 
 def _before_gaps(hours: DataFrame, values: Sequence[str] = ()) -> DataFrame:
     series = hours.select("meter_id", "ts_utc", *values)
-    rows = with_following(series, ["meter_id"], ["ts_utc"], values, keep=_distance() > HOUR_MICROS)
+    rows = with_following(series, ["meter_id"], ["ts_utc"], values, _distance() > HOUR_MICROS, _BLOCK_DAYS)
     return rows.withColumn("missing_hours", F.call_function("div", _distance() - 1, F.lit(HOUR_MICROS)))
 
 

@@ -1,4 +1,4 @@
-"""Joins that need more than a key: a checked broadcast, and lookups by interval or as of a time."""
+"""Joins that need care at scale: checked broadcasts, hot keys, and lookups by interval or time."""
 
 from __future__ import annotations
 
@@ -29,6 +29,16 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows with an aggregate that has one row per key, where one key may own most rows.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle. An
+    aggregate by the same key would be joined where it lies, with all of the key's rows in one
+    task, so it is spread out first. That costs a shuffle of the summary alone.
+    """
+    return rows.join(summary.hint("rebalance"), list(keys), how)
+
+
 def in_force(versions: DataFrame, keys: Sequence[str], since: str, tiebreak: str) -> DataFrame:
     """Give each version the span ``valid_from`` to ``valid_to`` in which it is its key's newest.
 

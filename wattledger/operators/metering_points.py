@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.operators.components import connected_components
+from wattledger.operators.joins import join_summary
 from wattledger.workspace import checkpointed
 
 CONSUMPTION = "consumption"
@@ -53,7 +54,7 @@ def of_selected_points(documents: DataFrame, selection: DataFrame, consumption:
     """The reading documents of points that some login selects for their kind of data."""
     roles = F.create_map(F.lit(CONSUMPTION), F.col(consumption), F.lit(PRODUCTION), F.col("production_gsrn"))
     points = selection.select(F.explode(roles).alias("data_type", "gsrn")).distinct()
-    return documents.join(points, ["data_type", "gsrn"], "left_semi")
+    return join_summary(documents, points, ["data_type", "gsrn"], "left_semi")
 
 
 def customer_groups(logins: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def customer_groups(logins: DataFrame) -> DataFrame:
         customers.select("key", "least_key", F.explode_outer("value.meteringpoints.gsrn").alias("gsrn")).distinct()
     )
     holders = mentions.where(F.col("gsrn") != "").select("gsrn", "key")
-    by_point = holders.join(holders.groupBy("gsrn").agg(F.min("key").alias("least_key")), "gsrn")
+    by_point = join_summary(holders, holders.groupBy("gsrn").agg(F.min("key").alias("least_key")), ["gsrn"])
     links = mentions.unionByName(by_point).select(F.col("key").alias("node"), F.col("least_key").alias("neighbour"))
 
     members = (
@@ -77,4 +78,4 @@ def customer_groups(logins: DataFrame) -> DataFrame:
         .select(F.col("node").alias("customer_key"), F.coalesce("root", "node").alias("group_key"))
     )
     sizes = members.groupBy("group_key").agg(F.count("*").alias("group_size"))
-    return members.join(sizes, "group_key").select("customer_key", "group_key", "group_size")
+    return join_summary(members, sizes, ["group_key"]).select("customer_key", "group_key", "group_size")

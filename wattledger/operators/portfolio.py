@@ -8,17 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import clock, money
 from wattledger.functions.columns import sum_where
 from wattledger.functions.numbers import TOLERANCE, finite_or
-from wattledger.operators.joins import in_force, lookup_intervals
+from wattledger.operators.joins import in_force, join_summary, lookup_intervals
 from wattledger.operators.prices import PRICE
 from wattledger.operators.quantiles import exact_quantiles
 from wattledger.operators.rollups import COST, KWH, label_months, peak, sums
-from wattledger.operators.series import top_rows
+from wattledger.operators.series import top_rows, with_rank
 from wattledger.settings import Settings
 
 CUSTOMER_MONTH = ["customer_id", "month_start"]
@@ -35,11 +35,12 @@ def compare_contracts(hours: DataFrame, saved_terms: DataFrame, defaults: Settin
     Both costs are linear in an hour's use, so hours under the same terms can be summed before the
     terms are looked up. That is a customer's whole day, unless they saved new terms on it.
     """
-    days_of_change = saved_terms.select(
-        "customer_id", clock.date_in("saved_at", defaults.zone).alias("cal_date"), F.lit(True).alias("terms_change")
-    ).distinct()
+    # The join has a key of its own: if the sums could reuse its partitioning, Spark wouldn't split a hot day.
+    saved_day = F.unix_date(clock.date_in("saved_at", defaults.zone)).alias("day_no")
+    days_of_change = saved_terms.select("customer_id", saved_day, F.lit(True).alias("terms_change")).distinct()
+    dated = hours.withColumn("day_no", F.unix_date("cal_date"))
     spans = (
-        hours.join(days_of_change, ["customer_id", "cal_date"], "left")
+        join_summary(dated, days_of_change, ["customer_id", "day_no"], "left")
         .groupBy("customer_id", "cal_date", F.when(F.col("terms_change"), F.col("ts_utc")).alias("instant"))
         .agg(F.min("ts_utc").alias("ts_utc"), *sums(KWH), F.sum(money.cost_at(KWH, PRICE)).alias("market_cost"))
         .drop("instant")
@@ -107,8 +108,7 @@ def load_percentiles(hours: DataFrame) -> DataFrame:
 def fleet_load(hours: DataFrame, zone: str) -> DataFrame:
     """Load and cost of all meters per instant, ranked within the year.
 
-    A meter has one row per instant, so counting rows counts meters. The ranking window holds one
-    row per hour of the year, whatever the size of the fleet.
+    A meter has one row per instant, so counting rows counts meters.
     """
     instants = (
         hours.groupBy("ts_utc", "customer_id")
@@ -116,10 +116,11 @@ def fleet_load(hours: DataFrame, zone: str) -> DataFrame:
         .groupBy("ts_utc")
         .agg(*sums("n_meters"), F.count("*").alias("n_customers"), *sums(KWH, COST))
     )
-    by_load = Window.partitionBy(F.year(clock.date_in("ts_utc", zone))).orderBy(F.round(KWH, 6).desc(), "ts_utc")
-    return instants.withColumns(
-        {"effective_price": money.effective_price(COST, KWH), "load_rank": F.row_number().over(by_load)}
+    priced = instants.withColumns(
+        {"effective_price": money.effective_price(COST, KWH), "cal_year": F.year(clock.date_in("ts_utc", zone))}
     )
+    ranked = with_rank(priced.withColumn("load", F.round(KWH, 6)), ["cal_year"], [F.desc("load"), "ts_utc"], "load_rank")
+    return ranked.withColumn("load_rank", F.col("load_rank").cast("int")).drop("cal_year", "load")
 
 
 def sample_per_customer(hours: DataFrame, size: int, seed: int) -> DataFrame:

@@ -20,12 +20,16 @@ from pyspark.sql import functions as F
 from wattledger.functions.columns import length_of, let, with_computed
 from wattledger.functions.money import to_kwh
 from wattledger.functions.stamps import parse_local_stamp
+from wattledger.operators.joins import join_summary
 from wattledger.operators.series import with_following
 from wattledger.operators.versions import latest
+from wattledger.workspace import materialized
 
 METER_YEAR = ("meter_id", "data_year")
 FETCH_ORDER = ("fetched_at", "doc_id")
 
+_SERIES = (*METER_YEAR, "data_type")
+
 
 def readable(documents: DataFrame) -> DataFrame:
     return documents.where(F.col("months").isNotNull())
@@ -42,8 +46,13 @@ def newest_documents(documents: DataFrame, keys: Sequence[str] = METER_YEAR) ->
 
 
 def flatten_entries(documents: DataFrame) -> DataFrame:
-    """One row per entry, with its positions, origin, time and energy. None is dropped or merged."""
-    entries = documents.select("doc_id", "meter_id", "data_type", F.inline(_entries()))
+    """One row per entry, with its positions, origin, time and energy. None is dropped or merged.
+
+    An unreadable document gives one row whose ``entry_pos`` is null.
+    """
+    listed = with_computed(documents.select("doc_id", "meter_id", "data_type", "data_year", "months"), "all", _entries())
+    kept = listed.where(F.col("all").isNull() | (F.array_size("all") > 0))
+    entries = kept.select("doc_id", "meter_id", "data_type", F.inline_outer("all"))
     return entries.select(
         "doc_id",
         "month_pos",
@@ -147,23 +156,29 @@ def netting_by_month(documents: DataFrame) -> DataFrame:
 
 def refetched(documents: DataFrame) -> DataFrame:
     """The documents of series with several fetches. It reads no body, so it can precede parsing."""
-    series = [*METER_YEAR, "data_type"]
-    return documents.join(documents.groupBy(*series).count().where(F.col("count") > 1), series, "left_semi")
+    repeated = documents.groupBy(*_SERIES).count().where(F.col("count") > 1)
+    return join_summary(documents, repeated, _SERIES, "left_semi")
 
 
 def revisions(documents: DataFrame) -> DataFrame:
-    """The times at which each readable document's readings differ from those of the fetch before."""
-    series = [*METER_YEAR, "data_type"]
-    fetches = with_readings(readable(documents)).select(*series, *FETCH_ORDER, "readings")
-    pairs = with_following(fetches, series, FETCH_ORDER, ["readings"], keep=F.col("following").isNotNull())
+    """The times at which each readable document's readings differ from those of the fetch before.
+
+    Fetches are paired by their ids alone, and the pairs then collect their readings by id. So the
+    comparisons spread evenly, even if one meter is fetched all the time.
+    """
+    fetches = materialized(with_readings(readable(documents)).select(*_SERIES, *FETCH_ORDER, "readings"))
+    linked = with_following(fetches.drop("readings"), _SERIES, FETCH_ORDER)
+    pairs = (
+        linked.select("meter_id", F.col("doc_id").alias("previous_doc_id"), "following.doc_id")
+        .join(fetches.select("doc_id", "readings").toDF("previous_doc_id", "earlier"), "previous_doc_id")
+        .join(fetches.select("doc_id", "readings").toDF("doc_id", "later"), "doc_id")
+    )
     side_by_side = F.map_zip_with(
-        F.map_from_entries("readings"),
-        F.map_from_entries("following.readings"),
+        F.map_from_entries("earlier"),
+        F.map_from_entries("later"),
         lambda time, old, new: F.struct(time.alias("ts_local"), old.alias("old_wh"), new.alias("new_wh")),
     )
-    times = pairs.select(
-        "meter_id", F.col("doc_id").alias("previous_doc_id"), "following.doc_id", F.inline(F.map_values(side_by_side))
-    )
+    times = pairs.select("meter_id", "previous_doc_id", "doc_id", F.inline(F.map_values(side_by_side)))
     kind = F.when(F.col("old_wh").isNull(), "added").when(F.col("new_wh").isNull(), "removed").otherwise("changed")
     return times.where(~F.col("old_wh").eqNullSafe(F.col("new_wh"))).select(
         "doc_id", "ts_local", "meter_id", "previous_doc_id", kind.alias("change_kind"), "old_wh", "new_wh"
@@ -178,23 +193,24 @@ def _entries() -> Column:
     """All entries of a document. Their fields sort them by time and then by place in the text."""
 
     def of_month(month: Column, month_pos: Column) -> Column:
-        is_netted = length_of(month["hourly_values_netted"]) > 0
         zero = F.lit(0)
         midnight = F.try_make_timestamp_ntz(F.col("data_year"), month["month"], F.lit(1), zero, zero, zero)
-
-        def described(entry: Column, entry_pos: Column) -> Column:
-            is_untimed = entry["t"].isNull()
-            by_position = midnight + F.expr("INTERVAL 1 HOUR") * entry_pos
-            return F.struct(
-                F.when(is_untimed, by_position).otherwise(parse_local_stamp(entry["t"])).alias("ts_local"),
-                month_pos.alias("month_pos"),
-                entry_pos.alias("entry_pos"),
-                entry["v"].alias("wh"),
-                is_netted.alias("is_netted"),
-                is_untimed.alias("is_untimed"),
-            )
-
+        is_netted = length_of(month["hourly_values_netted"]) > 0
         chosen = F.when(is_netted, month["hourly_values_netted"]).otherwise(month["hourly_values"])
-        return F.transform(chosen, described)
+        shared = F.struct(midnight.alias("midnight"), is_netted.alias("is_netted"), month_pos.alias("month_pos"))
+        return let(shared, lambda of: F.transform(chosen, lambda entry, entry_pos: _entry(of, entry, entry_pos)))
 
     return F.flatten(F.array_compact(F.transform("months", of_month)))
+
+
+def _entry(month: Column, entry: Column, entry_pos: Column) -> Column:
+    is_untimed = entry["t"].isNull()
+    by_position = month["midnight"] + F.expr("INTERVAL 1 HOUR") * entry_pos
+    return F.struct(
+        F.when(is_untimed, by_position).otherwise(parse_local_stamp(entry["t"])).alias("ts_local"),
+        month["month_pos"].alias("month_pos"),
+        entry_pos.alias("entry_pos"),
+        entry["v"].alias("wh"),
+        month["is_netted"].alias("is_netted"),
+        is_untimed.alias("is_untimed"),
+    )

@@ -1,4 +1,4 @@
-"""Neighbours and top rows in series of any length, without a task that holds a whole series."""
+"""Neighbours, ranks and top rows in series of any length, without a task that holds a whole series."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.clock import DAY_SECONDS
 from wattledger.functions.columns import ColumnOrName
+from wattledger.workspace import checkpointed
 
 
 def with_following(
@@ -17,31 +18,47 @@ def with_following(
     order: Sequence[str],
     values: Sequence[str] = (),
     keep: Column | None = None,
-    block_days: int = 2,
+    block_days: int | None = None,
 ) -> DataFrame:
     """Add the struct ``following``: the ``order`` and ``values`` of the key's next row, or null.
 
-    ``order`` starts with an instant and has no ties within a key. Only rows that meet ``keep``, a
-    condition that may use ``following``, are returned.
+    ``order`` has no ties within a key. Only rows that meet ``keep``, a condition that may use
+    ``following``, are returned.
 
     A plain ``lead`` would sort a key's whole history in one task. Here the history is cut into
-    blocks of some days, which are sorted apart. Only the first and last row of each block go on
-    to the window that joins the blocks, and the calendar bounds their number.
+    blocks that are sorted apart, and only each block's first and last row go on to the window that
+    joins the blocks. Blocks are equal ranges of the rows, whatever their skew. Rows that are spread
+    over time, with an instant first in ``order``, save a shuffle by being cut every ``block_days``.
     """
+    if block_days:
+        blocks = rows.withColumn("_block", F.floor(F.unix_seconds(order[0]) / (block_days * DAY_SECONDS)))
+    else:
+        blocks = _in_ranges(rows, [*keys, *order])
     keep = F.lit(True) if keep is None else keep
     next_row = F.lead(F.struct(*order, *values))
-    block = F.floor(F.unix_seconds(order[0]) / (block_days * DAY_SECONDS))
 
     inside = Window.partitionBy(*keys, "_block").orderBy(*order)
-    linked = rows.withColumn("_block", block).withColumns(
-        {"following": next_row.over(inside), "_first": F.row_number().over(inside) == 1}
-    )
+    linked = blocks.withColumns({"following": next_row.over(inside), "_first": F.row_number().over(inside) == 1})
     on_edge = F.col("_first") | F.col("following").isNull()
     thinned = linked.where(on_edge | keep).withColumn("_block", F.when(~on_edge, F.col("_block")))
     joined = thinned.withColumn("following", F.coalesce("following", next_row.over(inside)))
     return joined.where(keep).drop("_block", "_first")
 
 
+def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], rank: str) -> DataFrame:
+    """Number all rows of each key from 1, for a few keys with very many rows.
+
+    Ranges of the rows are numbered apart, and each is moved up by the sizes of those before it.
+    The ranges are checkpointed, so that both steps see the same ones.
+    """
+    block = [*keys, "_block"]
+    blocks = checkpointed(_in_ranges(rows, [*keys, *order]))
+    before = F.sum("count").over(Window.partitionBy(*keys).orderBy("_block")) - F.col("count")
+    offsets = blocks.groupBy(*block).count().select(*block, before.alias("_before"))
+    number = F.col("_before") + F.row_number().over(Window.partitionBy(*block).orderBy(*order))
+    return blocks.join(offsets, block).select(*rows.columns, number.alias(rank))
+
+
 def top_rows(
     rows: DataFrame,
     keys: Sequence[str],
@@ -61,3 +78,8 @@ def top_rows(
         return numbered.where(F.col(rank) <= count)
 
     return first_by(rows if salt is None else first_by(rows, *keys, salt), *keys)
+
+
+def _in_ranges(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Add ``_block``, which numbers ranges of about equal size in the given order."""
+    return rows.repartitionByRange(*order).withColumn("_block", F.spark_partition_id())

@@ -1,4 +1,4 @@
-"""Choosing among the versions of a row: last write wins, and upserts built on that."""
+"""Choosing among the versions of a row: the last write wins."""
 
 from __future__ import annotations
 
@@ -20,16 +20,6 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extras:
     return grouped.select(*keys, "_newest.*", *grouped.columns[len(keys) + 1 :])
 
 
-def upsert(existing: DataFrame, incoming: DataFrame, keys: Sequence[str], version: Sequence[str] = ()) -> DataFrame:
-    """Existing rows with the incoming ones inserted or put in their place.
-
-    Keys are distinct on each side. An existing row stays only if its ``version`` is strictly
-    greater. Rows whose key doesn't come in pass through an anti join, without being compared.
-    """
-    incoming_keys = incoming.select(*keys)
-    untouched = existing.join(incoming_keys, list(keys), "left_anti")
-    if not version:
-        return untouched.unionByName(incoming)
-    contested = existing.join(incoming_keys, list(keys), "left_semi").withColumn("_incoming", F.lit(False))
-    candidates = contested.unionByName(incoming.withColumn("_incoming", F.lit(True)))
-    return untouched.unionByName(latest(candidates, keys, [*version, "_incoming"]).drop("_incoming"))
+def upsert(existing: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Existing rows with the incoming ones inserted or put in their place; keys are distinct on each side."""
+    return existing.join(incoming.select(*keys), list(keys), "left_anti").unionByName(incoming)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wattledger.functions import clock
 from wattledger.operators import patterns
 from wattledger.operators.rollups import with_calendar
-from wattledger.sources.tables import read_table
+from wattledger.sources.tables import read_table_since
 from wattledger.workspace import Output
 
 # The run time is an argument and never the machine's clock, so that any run can be repeated.
@@ -29,7 +29,9 @@ CHARTS = {
 
 def recent_hours_scan(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, days: int = DAYS) -> DataFrame:
     """Read the lake's trailing days, each meter's rows in time order."""
-    return _recent(spark, data_dir, run_time, days).drop("loaded_at").orderBy("meter_id", "ts_time")
+    # The last key lets the sort split an hour that was uploaded very often.
+    rows = _recent(spark, data_dir, run_time, days).withColumn("origin", F.spark_partition_id())
+    return rows.orderBy("meter_id", "ts_time", "origin").drop("loaded_at", "origin")
 
 
 def write_charts(
@@ -84,4 +86,4 @@ def _recent(spark: SparkSession, data_dir: str, run_time: datetime, days: int) -
     if run_time.tzinfo is None:
         raise ValueError("The run time needs a time zone.")
     start = datetime.combine(run_time.astimezone(UTC).date() - timedelta(days=days), time.min, UTC)
-    return read_table(spark, data_dir, "consumption_lake").where(F.col("ts_time") >= start)
+    return read_table_since(spark, data_dir, "consumption_lake", "ts_time", start)

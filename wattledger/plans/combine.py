@@ -9,6 +9,7 @@ from wattledger.functions import clock, stamps
 from wattledger.functions.money import AMOUNTS
 from wattledger.operators import costs, prices, reading_documents
 from wattledger.operators.feed import time_span
+from wattledger.operators.joins import join_summary
 from wattledger.operators.metering_points import CONSUMPTION
 from wattledger.operators.reading_documents import METER_YEAR
 from wattledger.plans.landing import land_documents, price_vat_export, read_years
@@ -88,7 +89,7 @@ def missing_year_backfill(
     present = stored.select("meter_id", F.year(clock.date_in("ts_utc", settings.zone)).alias("data_year")).distinct()
 
     downloads = _consumption(read_years(spark, data_dir, "reading_documents", settings))
-    missing = reading_documents.with_readings(_newest(downloads.join(present, list(METER_YEAR), "left_anti")))
+    missing = reading_documents.with_readings(_newest(join_summary(downloads, present, METER_YEAR, "left_anti")))
     readings = missing.select("meter_id", F.inline("readings"))
     priced = costs.price_readings(readings, file_prices(spark, data_dir), settings.spot_margin, settings.zone)
 

@@ -12,8 +12,15 @@ from wattledger.plans.reports import read_sound_hours
 from wattledger.settings import DEFAULTS, Settings
 from wattledger.sinks import maintenance
 from wattledger.sinks.catalog import Database
-from wattledger.sinks.table import PARTITION_COLUMNS, Layout, PartitionedTable, TableSpec
-from wattledger.sources.tables import SCHEMAS, expected_bytes, read_table, read_table_or_empty, register_views
+from wattledger.sinks.table import Layout, PartitionedTable, TableSpec
+from wattledger.sources.tables import (
+    PARTITION_COLUMNS,
+    SCHEMAS,
+    expected_bytes,
+    read_table,
+    read_table_or_empty,
+    register_views,
+)
 from wattledger.workspace import Output
 
 LAKE_NAME = "consumption_lake"
@@ -63,7 +70,7 @@ def manage_lake(
     new_rows = lake.as_lake_rows(read_sound_hours(spark, data_dir)) if upload else None
     database = lake_database(spark, output_dir)
     if drop_table:
-        database.drop_table(LAKE_NAME, LAKE)
+        database.drop_table(LAKE_NAME)
     if drop_database:
         database.drop()
     if new_rows is None:

@@ -39,11 +39,15 @@ def reading_landing(
 def reading_entries_flatten(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn every readable reading document into one row per hourly entry.
 
-    The unreadable ones are listed in ``unreadable_documents``, to be fetched again.
+    The rows are kept in ``entries``. The unreadable documents are listed in
+    ``unreadable_documents``, to be fetched again.
     """
+    output = Output(spark, output_dir)
     parsed = documents.parse_reading_documents(read_table(spark, data_dir, "reading_documents"))
-    Output(spark, output_dir).save("unreadable_documents", parsed.where(F.col("months").isNull()).drop("months"))
-    return reading_documents.flatten_entries(parsed)
+    rows = output.save("entries", reading_documents.flatten_entries(parsed))
+    is_entry = F.col("entry_pos").isNotNull()
+    output.save("unreadable_documents", rows.where(~is_entry).select("doc_id", "meter_id", "data_type"))
+    return rows.where(is_entry)
 
 
 def price_vat_export(

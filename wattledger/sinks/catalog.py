@@ -9,7 +9,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from wattledger.filesystem import Location
-from wattledger.sinks.table import PARTITION_COLUMNS, Layout, PartitionedTable, TableSpec
+from wattledger.sinks.table import Layout, PartitionedTable, TableSpec
+from wattledger.sources.tables import PARTITION_COLUMNS
 from wattledger.workspace import Output
 
 
@@ -38,7 +39,7 @@ class Database:
 
     def drop(self) -> None:
         """Drop the database with all of its tables. An absent one is no error."""
-        self.create()
+        self._require_managed(*self.location.child_names())
         self.spark.sql(f"DROP DATABASE IF EXISTS {self.name} CASCADE")
 
     def open_table(
@@ -53,17 +54,11 @@ class Database:
         self._declare(table, spec, properties or {})
         return PartitionedTable(self.location / table, spec, layout, initial)
 
-    def drop_table(self, table: str, spec: TableSpec) -> None:
+    def drop_table(self, table: str) -> None:
         """Drop a table with its rows. An absent one is no error."""
-        name = self.full_name(table)
-        if (self.location / table).exists():
-            # DROP keeps the files of a table that was attached again, so it is emptied first.
-            self._declare(table, spec, {})
-            self.spark.table(name).limit(0).write.option("partitionOverwriteMode", "static").parquet(
-                (self.location / table).uri, mode="overwrite", partitionBy=list(PARTITION_COLUMNS)
-            )
+        self._require_managed(table)
         if self.exists():
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name(table)}")
 
     def refresh(self, table: str) -> None:
         """Tell the catalog about a table's present partitions and files."""
@@ -80,6 +75,18 @@ class Database:
     def full_name(self, table: str) -> str:
         return f"{self.name}.{_identifier(table)}"
 
+    def _require_managed(self, *tables: str) -> None:
+        """Only the catalog removes a table's files, and only of tables that it created itself."""
+        catalog = self.spark.catalog
+        for table in tables:
+            if (self.location / table).exists():
+                name = self.full_name(table)
+                if not (self.exists() and catalog.tableExists(name) and catalog.getTable(name).tableType == "MANAGED"):
+                    raise PermissionError(
+                        f"This session's catalog didn't create {self.location / table}, so it can't drop it. "
+                        "Use a catalog that outlives the session, or a new output folder."
+                    )
+
     def _declare(self, table: str, spec: TableSpec, properties: Mapping[str, object]) -> None:
         self.create()
         folder = self.location / table

@@ -17,6 +17,10 @@ LANDED_FOLDER = "landed"
 PRICES_FOLDER = "prices"
 COMBINED_FOLDER = "combined"
 
+# On a mounted file system, Hadoop puts a checksum file beside each file. Other programs don't keep
+# those up to date, and they double the number of files to create.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 def write_landed_documents(documents: DataFrame, output: Output) -> DataFrame:
     """Replace ``landed/data_type=…/data_year=…`` with JSON, a document per line, and read it back."""
@@ -49,5 +53,5 @@ def write_combined_files(hours: DataFrame, output: Output, order: Sequence[str],
     n_tasks = int(output.spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = hours.repartition(n_tasks, "data_year", "meter_id").sortWithinPartitions(*labels, *order)
     lines = ordered.select(*labels, "ts_text", *AMOUNTS).toDF(*labels, *COMBINED_COLUMNS)
-    writer = lines.write.partitionBy(*labels).option("partitionOverwriteMode", "static")
+    writer = lines.write.partitionBy(*labels).options(partitionOverwriteMode="static", **_NO_CHECKSUM_FILES)
     writer.csv((output / folder).uri, mode="overwrite", header=True)

@@ -8,7 +8,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.sinks.table import PARTITION_COLUMNS, PartitionedTable
+from wattledger.sinks.table import PartitionedTable
+from wattledger.sources.tables import PARTITION_COLUMNS
 from wattledger.workspace import checkpointed
 
 _HISTORY_FILE = "_history.json"

@@ -12,18 +12,16 @@ from collections.abc import Callable, Collection
 from contextlib import nullcontext
 from dataclasses import asdict, dataclass
 from datetime import date
-from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wattledger.filesystem import Location, NewFolder
 from wattledger.functions.clock import UTC, date_in
-from wattledger.operators.versions import upsert
+from wattledger.sources.tables import PARTITION_COLUMNS
 from wattledger.workspace import run_name, staged
 
-PARTITION_COLUMNS = ("period", "bucket")
 PARTITION_BYTES = 1 << 30
 MAX_BUCKETS = 1024
 
@@ -38,6 +36,11 @@ def balanced(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", *PARTITION_COLUMNS)
 
 
+def as_they_lie(rows: DataFrame) -> DataFrame:
+    """For rows that are grouped by partition already."""
+    return rows
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """What a table holds.
@@ -99,7 +102,7 @@ class PartitionedTable:
                 self.replace_partitions(initial)
             self._save_layout()
         if journal := self._pending.read_text():
-            self._publish(location / journal, balanced)
+            self._publish(location / journal)
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows of the table, or of some partitions."""
@@ -144,13 +147,28 @@ class PartitionedTable:
     def upsert(self, rows: DataFrame, is_stored: bool = False) -> None:
         """Insert or update rows with distinct keys, unless the stored version is newer.
 
-        The outcome depends neither on the order of versions nor on how often one is applied.
+        The outcome depends neither on the order of versions nor on how often one is applied. One
+        shuffle by ranges of the key both brings a key's versions together and lays out the files.
         """
-        by_key = partial(upsert, keys=self.spec.keys, version=self.spec.version)
-        self.merge(rows.select(*self.schema.names), by_key, is_stored)
+        if self.is_empty():
+            self.replace_partitions(rows)
+            return
+        place = [*PARTITION_COLUMNS, *self.spec.keys]
+        oldest_first = Window.partitionBy(*place).orderBy(*self.spec.version, "_incoming")
+
+        def newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+            both = stored.withColumn("_incoming", F.lit(False)).union(incoming.withColumn("_incoming", F.lit(True)))
+            ranges = self._placed(both).repartitionByRange(*place)
+            return ranges.withColumn("_newer", F.lead("_incoming").over(oldest_first)).where(F.col("_newer").isNull())
+
+        self.merge(rows.select(*self.schema.names), newest, is_stored, as_they_lie)
 
     def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], is_stored: bool = False
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        is_stored: bool = False,
+        arrange: Arrangement = balanced,
     ) -> None:
         """Replace the partitions that rows touch with ``combine`` of their content and the rows.
 
@@ -162,7 +180,7 @@ class PartitionedTable:
             return
         with nullcontext(rows) if is_stored else staged(rows) as incoming:
             if touched := self.partitions_of(incoming):
-                self.rewrite(combine(self.read(touched), incoming))
+                self.rewrite(combine(self.read(touched), incoming), arrange)
 
     def rewrite(self, rows: DataFrame, arrange: Arrangement = balanced) -> None:
         """Replace partitions with rows that are computed from them.
@@ -179,7 +197,7 @@ class PartitionedTable:
     def _save_layout(self) -> None:
         self._layout_file.write_text(json.dumps(asdict(self.layout)))
 
-    def _publish(self, journal: Location, arrange: Arrangement) -> None:
+    def _publish(self, journal: Location, arrange: Arrangement = balanced) -> None:
         self._write(self.spark.read.schema(self.schema).parquet((journal / "rows").uri), "overwrite", arrange)
         self._pending.write_text("")
 

@@ -1,10 +1,15 @@
-"""The input tables. Each is ``<data_dir>/<name>.parquet``, a Parquet file or a folder of them."""
+"""The input tables.
+
+Each is ``<data_dir>/<name>.parquet``, a Parquet file or a folder of them, or else the folder
+``<data_dir>/<name>``. So the folder of a database that the load jobs keep is a ``data_dir`` too.
+"""
 
 from __future__ import annotations
 
-import re
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattledger.filesystem import Location
 from wattledger.settings import Settings
@@ -37,12 +42,16 @@ SCHEMAS = {
     "interval_documents": "doc_id bigint, fetched_at timestamp, body string",
 }
 
+# The folder levels of a stored table.
+PARTITION_COLUMNS = ("period", "bucket")
+
 # A file stream would otherwise pass over files that are a week older than the newest it has seen.
 NO_FILE_TOO_OLD = {"maxFileAge": "36500d"}
 
 
 def table_location(spark: SparkSession, data_dir: str, name: str) -> Location:
-    return Location(spark, f"{data_dir}/{name}.parquet")
+    with_suffix = Location(spark, f"{data_dir}/{name}.parquet")
+    return with_suffix if with_suffix.exists() else Location(spark, f"{data_dir}/{name}")
 
 
 def expected_bytes(spark: SparkSession, data_dir: str | None, name: str, settings: Settings) -> int:
@@ -54,7 +63,15 @@ def expected_bytes(spark: SparkSession, data_dir: str | None, name: str, setting
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema. An absent table is a ``FileNotFoundError``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(_existing(spark, data_dir, name))
+    return _scan(spark, data_dir, name).drop(*PARTITION_COLUMNS)
+
+
+def read_table_since(spark: SparkSession, data_dir: str, name: str, instant: str, start: datetime) -> DataFrame:
+    """Read a table's rows from an instant on. A stored table's earlier months aren't opened."""
+    rows = _scan(spark, data_dir, name).where(F.col(instant) >= start)
+    if "period" in rows.columns:
+        rows = rows.where(F.col("period") >= start.astimezone(UTC).date().replace(day=1))
+    return rows.drop(*PARTITION_COLUMNS)
 
 
 def read_table_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -70,8 +87,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a single file only as the match of a pattern.
-    pattern = re.sub(r"parquet$", "{parquet}", _existing(spark, data_dir, name))
-    return reader.options(**NO_FILE_TOO_OLD).parquet(pattern)
+    folder, _, entry = _existing(spark, data_dir, name).rpartition("/")
+    return reader.options(**NO_FILE_TOO_OLD).parquet(f"{folder}/{{{entry}}}")
 
 
 def register_views(spark: SparkSession, data_dir: str) -> list[str]:
@@ -82,8 +99,12 @@ def register_views(spark: SparkSession, data_dir: str) -> list[str]:
     return names
 
 
+def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[name]).parquet(_existing(spark, data_dir, name))
+
+
 def _existing(spark: SparkSession, data_dir: str, name: str) -> str:
     location = table_location(spark, data_dir, name)
     if not location.exists():
-        raise FileNotFoundError(f"The input table {name} is absent: {location}")
+        raise FileNotFoundError(f"The input table {name} is absent from {data_dir}.")
     return location.uri

@@ -52,6 +52,11 @@ def stored(rows: DataFrame, target: Location, mode: str = "errorifexists") -> Da
     return target.spark.read.schema(rows.schema).parquet(target.uri)
 
 
+def materialized(rows: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but as a Parquet table: for wide rows whose columns are read apart."""
+    return stored(rows, shared_folder(rows.sparkSession) / run_name("rows"))
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in a scratch table for the length of a block that reads them more than once."""
