@@ -23,7 +23,8 @@ def load_profiles(hours: DataFrame) -> DataFrame:
     A meter that lacks an hour of the day, or uses nothing, has no shape and is left out.
     """
     means = hours.groupBy("meter_id", "hour_of_day").agg(F.avg(KWH).alias("mean"))
-    days = means.groupBy("meter_id").agg(F.sort_array(F.collect_list(F.struct("hour_of_day", "mean")))["mean"].alias("means"))
+    by_hour = F.sort_array(F.collect_list(F.struct("hour_of_day", "mean")))
+    days = means.groupBy("meter_id").agg(by_hour["mean"].alias("means"))
     scaled = days.withColumn("scale", _total(F.transform("means", lambda mean: F.abs(mean))))
     shaped = scaled.where((F.array_size("means") == len(HOURS)) & (F.col("scale") > 0))
     return shaped.select("meter_id", F.transform("means", lambda mean: mean / F.col("scale")).alias("profile"))

@@ -17,7 +17,9 @@ def audit_files(checked_files: DataFrame) -> DataFrame:
     """Replace ``lines`` and ``hours`` with counts, and with the list ``bad_lines``."""
     line_numbers = F.transform("lines", lambda _, line_no: line_no)
     bad_numbers = F.array_remove(F.array_except(line_numbers, F.col("hours.line_no")), 0)
-    bad_lines = F.transform(bad_numbers, lambda no: F.struct(no.alias("line_no"), F.get("lines", no).alias("line_text")))
+    bad_lines = F.transform(
+        bad_numbers, lambda line_no: F.struct(line_no.alias("line_no"), F.get("lines", line_no).alias("line_text"))
+    )
     instants = F.transform("hours", lambda hour: stamps.instant_at_offset(hour["ts_local"], hour["hhmm"]))
     counted = checked_files.withColumn("bad_lines", bad_lines).withColumns(
         {

@@ -117,9 +117,13 @@ def fleet_load(hours: DataFrame, zone: str) -> DataFrame:
         .agg(*sums("n_meters"), F.count("*").alias("n_customers"), *sums(KWH, COST))
     )
     priced = instants.withColumns(
-        {"effective_price": money.effective_price(COST, KWH), "cal_year": F.year(clock.date_in("ts_utc", zone))}
+        {
+            "effective_price": money.effective_price(COST, KWH),
+            "cal_year": F.year(clock.date_in("ts_utc", zone)),
+            "load": F.round(KWH, 6),
+        }
     )
-    ranked = with_rank(priced.withColumn("load", F.round(KWH, 6)), ["cal_year"], [F.desc("load"), "ts_utc"], "load_rank")
+    ranked = with_rank(priced, ["cal_year"], [F.desc("load"), "ts_utc"], "load_rank")
     return ranked.withColumn("load_rank", F.col("load_rank").cast("int")).drop("cal_year", "load")
 
 

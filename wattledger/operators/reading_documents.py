@@ -50,9 +50,9 @@ def flatten_entries(documents: DataFrame) -> DataFrame:
 
     An unreadable document gives one row whose ``entry_pos`` is null.
     """
-    listed = with_computed(documents.select("doc_id", "meter_id", "data_type", "data_year", "months"), "all", _entries())
-    kept = listed.where(F.col("all").isNull() | (F.array_size("all") > 0))
-    entries = kept.select("doc_id", "meter_id", "data_type", F.inline_outer("all"))
+    listed = with_computed(documents, "entries", _entries())
+    kept = listed.where(F.col("entries").isNull() | (F.array_size("entries") > 0))
+    entries = kept.select("doc_id", "meter_id", "data_type", F.inline_outer("entries"))
     return entries.select(
         "doc_id",
         "month_pos",

@@ -38,8 +38,8 @@ def fit_seasons(days: DataFrame, passes: int) -> SeasonalFit:
     """
     if passes < 1:
         raise ValueError("The fit needs at least one pass.")
-    entry = F.struct(F.unix_date("cal_date").alias("day"), "use")
-    meters = checkpointed(days.groupBy("meter_id").agg(F.sum("use").alias("total"), F.collect_list(entry).alias("days")))
+    own_days = F.collect_list(F.struct(F.unix_date("cal_date").alias("day"), "use"))
+    meters = checkpointed(days.groupBy("meter_id").agg(F.sum("use").alias("total"), own_days.alias("days")))
     use_by_day = _sum_by_day(meters.select(F.inline("days")), "use")
 
     factors = dict.fromkeys(use_by_day, 1.0)

@@ -12,13 +12,13 @@ from wattledger.operators.feed import time_span
 from wattledger.operators.joins import join_summary
 from wattledger.operators.metering_points import CONSUMPTION
 from wattledger.operators.reading_documents import METER_YEAR
-from wattledger.plans.landing import land_documents, price_vat_export, read_years
+from wattledger.plans.inputs import file_prices, read_years
+from wattledger.plans.landing import land_documents, price_vat_export
 from wattledger.settings import DEFAULTS, Settings
 from wattledger.sinks.exports import write_combined_files
 from wattledger.sinks.table import Layout, PartitionedTable, TableSpec
 from wattledger.sources.documents import parse_reading_documents
-from wattledger.sources.price_files import parse_price_lines
-from wattledger.sources.tables import AMOUNT_COLUMNS, read_table, read_table_or_empty
+from wattledger.sources.tables import AMOUNT_COLUMNS, read_table_or_empty
 from wattledger.workspace import Output
 
 BACKFILLED_HOURS = TableSpec(
@@ -99,11 +99,6 @@ def missing_year_backfill(
     return added
 
 
-def file_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price of each clock time according to the price files, ready to be joined."""
-    return costs.price_lookup(prices.last_line_prices(parse_price_lines(read_table(spark, data_dir, "price_lines"))))
-
-
 def _consumption(documents: DataFrame) -> DataFrame:
     return documents.where(F.col("data_type") == CONSUMPTION)
 

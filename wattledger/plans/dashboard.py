@@ -9,17 +9,13 @@ from wattledger.functions.columns import length_of
 from wattledger.functions.money import AMOUNTS
 from wattledger.operators import patterns, rollups
 from wattledger.operators.rollups import COST, KWH
+from wattledger.plans.inputs import read_hours
 from wattledger.settings import DEFAULTS, Settings
 from wattledger.sources.combined_files import file_hours, salvage_files
 from wattledger.sources.tables import read_table
 from wattledger.workspace import Output
 
 
-def read_hours(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    """The keyed table's hours with three finite amounts, on the calendar of the settings' zone."""
-    return rollups.on_calendar(read_table(spark, data_dir, "consumption_data"), settings.zone)
-
-
 def dashboard_valid_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save every usable line of the combined files, even from damaged ones.
 
@@ -92,6 +88,8 @@ def rolling_usage_trend(
     return rollups.rolling_trend(read_hours(spark, data_dir, settings), window_days)
 
 
-def cheap_hour_usage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, cheap_hours: int = 6) -> DataFrame:
+def cheap_hour_usage(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, cheap_hours: int = 6
+) -> DataFrame:
     """Measure how much of each meter's use falls in the day's cheapest hours, and what that gains."""
     return rollups.cheap_hours(read_hours(spark, data_dir, settings), cheap_hours)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattledger.functions.clock import UTC, date_in
 from wattledger.operators import lake, sketches
 from wattledger.operators.rollups import COST, KWH, sums
-from wattledger.plans.reports import read_sound_hours
+from wattledger.plans.inputs import read_sound_hours
 from wattledger.settings import DEFAULTS, Settings
 from wattledger.sinks import maintenance
 from wattledger.sinks.catalog import Database
@@ -44,7 +44,9 @@ GROUP BY 1
 """
 
 
-def open_lake(database: Database, data_dir: str, settings: Settings = DEFAULTS, empty: bool = False) -> PartitionedTable:
+def open_lake(
+    database: Database, data_dir: str, settings: Settings = DEFAULTS, empty: bool = False
+) -> PartitionedTable:
     """The lakehouse table. A new one starts from the input's ``consumption_lake``, unless ``empty``."""
     spark = database.spark
     initial = None if empty else read_table_or_empty(spark, data_dir, LAKE_NAME)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wattledger.functions.columns import length_of
 from wattledger.operators import metering_points, prices, reading_documents
 from wattledger.operators.prices import PRICE
+from wattledger.plans.inputs import read_years
 from wattledger.settings import DEFAULTS, Settings
 from wattledger.sinks import exports
 from wattledger.sources import documents
@@ -96,12 +97,6 @@ def price_intervals_read(spark: SparkSession, data_dir: str, output_dir: str | N
     return intervals.select("doc_id", "entry_pos", "start_ts", "end_ts", PRICE, is_empty)
 
 
-def read_years(spark: SparkSession, data_dir: str, table: str, settings: Settings) -> DataFrame:
-    """A table of yearly downloads, limited to the years of the settings if they name any."""
-    rows = read_table(spark, data_dir, table)
-    return rows.where(F.col("data_year").isin(*settings.years)) if settings.years else rows
-
-
 def land_documents(output: Output, data_dir: str, settings: Settings, per: Sequence[str]) -> DataFrame:
     """Write the selected points' newest readable documents, one ``per`` key, and read them back."""
     fetched = read_years(output.spark, data_dir, "reading_documents", settings)

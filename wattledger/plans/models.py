@@ -9,7 +9,7 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.operators import clustering, disaggregation, forecast, seasonal, statistics
-from wattledger.plans.dashboard import read_hours
+from wattledger.plans.inputs import read_hours
 from wattledger.settings import DEFAULTS, Settings
 from wattledger.workspace import Output
 
@@ -35,7 +35,8 @@ def load_profile_clusters(
     seed: int = 0,
 ) -> DataFrame:
     """Group meters into segments by the shape of their day, and write the shapes to ``cluster_centres``."""
-    members = clustering.assign_clusters(clustering.load_profiles(read_hours(spark, data_dir, settings)), clusters, seed)
+    profiles = clustering.load_profiles(read_hours(spark, data_dir, settings))
+    members = clustering.assign_clusters(profiles, clusters, seed)
     centres = Output(spark, output_dir).save("cluster_centres", clustering.cluster_centres(members))
     return clustering.distances_to_centres(members, centres)
 

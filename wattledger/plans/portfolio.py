@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.operators import feed, metering_points, portfolio, sketches
-from wattledger.plans.dashboard import read_hours
+from wattledger.plans.inputs import read_hours
 from wattledger.settings import DEFAULTS, Settings
 from wattledger.sources.documents import parse_customer_documents
 from wattledger.sources.tables import read_table

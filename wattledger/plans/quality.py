@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from wattledger.operators import feed, gaps, reading_documents, sketches
 from wattledger.operators.combined_files import wrong_offsets
 from wattledger.operators.metering_points import CONSUMPTION
-from wattledger.plans.dashboard import read_hours
-from wattledger.plans.reports import read_sound_hours
+from wattledger.plans.inputs import read_hours, read_sound_hours
 from wattledger.settings import DEFAULTS, Settings
 from wattledger.sources.documents import parse_reading_documents
 from wattledger.sources.tables import read_table
@@ -40,7 +39,8 @@ def readings_deduplicate(spark: SparkSession, data_dir: str, settings: Settings
 
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the count and span of each meter's readings beside those of the prices."""
-    return feed.profile_sources(read_table(spark, data_dir, "meter_readings"), read_table(spark, data_dir, "spot_prices"))
+    readings = read_table(spark, data_dir, "meter_readings")
+    return feed.profile_sources(readings, read_table(spark, data_dir, "spot_prices"))
 
 
 def last_readings(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.operators import costs, prices
+from wattledger.plans.inputs import read_sound_hours
 from wattledger.settings import DEFAULTS, Settings
-from wattledger.sources.combined_files import check_files, sound_hours
 from wattledger.sources.documents import parse_interval_documents
 from wattledger.sources.tables import read_table
 
@@ -60,11 +60,6 @@ def current_price_lookup(spark: SparkSession, data_dir: str, settings: Settings
     return prices.price_at_request(read_table(spark, data_dir, "price_requests"), lists, settings.zone)
 
 
-def read_sound_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The data lines of all sound combined files."""
-    return sound_hours(check_files(read_table(spark, data_dir, "combined_files")))
-
-
 def _in_calendar_order(months: DataFrame, *figures: str) -> DataFrame:
     chosen = months.select("file_id", "cal_month", "meter_id", *figures)
     return chosen.repartition("file_id").sortWithinPartitions("file_id", "cal_month")

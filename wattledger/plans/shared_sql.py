@@ -149,7 +149,8 @@ LINE_PRICES = f"""line_prices AS (
           FROM price_lines)
     WHERE ts_local IS NOT NULL AND isfinite(price) GROUP BY ts_local)"""
 
-PRICED_AMOUNTS = "v / 1000 AS consumption_kwh, price_cents_per_kwh, v / 1000 * (price_cents_per_kwh + 0.6) / 100 AS cost_euros"
+PRICED_AMOUNTS = """v / 1000 AS consumption_kwh, price_cents_per_kwh,
+       v / 1000 * (price_cents_per_kwh + 0.6) / 100 AS cost_euros"""
 
 _PRICE_TYPES = {"$[*]": OBJECT, "$[*].timeStamp": TEXT, "$[*].value": NUMERIC}
 

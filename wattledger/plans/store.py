@@ -15,7 +15,7 @@ from wattledger.functions.money import AMOUNTS
 from wattledger.operators import costs, prices, rollups
 from wattledger.operators.combined_files import FILE_ORDER, newest_lines
 from wattledger.operators.prices import PRICE
-from wattledger.plans.reports import read_sound_hours
+from wattledger.plans.inputs import read_sound_hours
 from wattledger.settings import DEFAULTS, Settings
 from wattledger.sinks.catalog import Database
 from wattledger.sinks.table import Layout, PartitionedTable, TableSpec

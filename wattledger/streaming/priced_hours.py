@@ -9,8 +9,8 @@ from wattledger.operators import costs, feed, prices, reading_documents
 from wattledger.operators.metering_points import CONSUMPTION
 from wattledger.operators.reading_documents import FETCH_ORDER
 from wattledger.operators.versions import latest
-from wattledger.plans.combine import file_prices
 from wattledger.plans.drop_folder import load_files, report_empty_files
+from wattledger.plans.inputs import file_prices
 from wattledger.plans.store import STORE_NAME, open_store
 from wattledger.settings import DEFAULTS, Settings
 from wattledger.sinks.catalog import Database
