@@ -108,7 +108,7 @@ def _customer_documents(dice: _Dice) -> list[tuple]:
         return dice.sparse(fields)
 
     def body():
-        keys = dice.some(lambda: dice.mostly(str(dice.randrange(300)), "", "ä", "￮", "\U0001f50c", "a.b"), 3)
+        keys = dice.some(lambda: dice.mostly(str(dice.randrange(300)), "", "ä", "\uffee", "\U0001f50c", "a.b"), 3)
         customers = {key: dice.sparse({"meteringpoints": dice.some(point, 4)}) for key in keys}
         number_as_code = {"token": "made-up", "customer_datas": {"1": {"meteringpoints": [{"gsrn": 7}]}}}
         content = {"token": dice.mostly("made-up", "", None), "customer_datas": customers}
@@ -126,8 +126,8 @@ def _reading_documents(dice: _Dice) -> list[tuple]:
         return dice.some(lambda: dice.sparse({"t": dice.stamp(), "v": dice.one(0, -125, 500, 500, 62.5, 1250)}), 25)
 
     def one_month():
-        number = dice.one(1, 6, 6, 12, 0, 13)
-        return dice.sparse({"month": number, "hourly_values": entries(), "hourly_values_netted": dice.one([], entries())})
+        number, raw, netted = dice.one(1, 6, 6, 12, 0, 13), entries(), dice.one([], entries())
+        return dice.sparse({"month": number, "hourly_values": raw, "hourly_values_netted": netted})
 
     def body():
         mistyped = [{"months": [{"hourly_values": [entry]}]} for entry in ({"t": 5, "v": 1}, {"v": "1"}, {"v": "NaN"})]
@@ -163,12 +163,12 @@ def _combined_files(dice: _Dice) -> list[tuple]:
         stamp, *numbers = good_line().split(",")
         numbers[dice.randrange(3)] = dice.choice(_LOOSE_NUMBERS)
         loose = ",".join([stamp, *numbers])
-        wrong_time = dice.one(stamp[:19] + "+1801", stamp[:19] + "+0260", stamp[:19], dice.choice(_BAD_STAMPS) + "+0200")
-        return dice.one(loose, loose, loose, wrong_time + ",1,1,1", good_line() + ",9", good_line() + "\r\r", HEADER, " ")
+        time = dice.one(stamp[:19] + "+1801", stamp[:19] + "+0260", stamp[:19], dice.choice(_BAD_STAMPS) + "+0200")
+        return dice.one(loose, loose, loose, time + ",1,1,1", good_line() + ",9", good_line() + "\r\r", HEADER, " ")
 
     def body():
         lines = dice.some(good_line, 30) + dice.mostly([], dice.some(bad_line, 6), [""], share=0.4)
-        header = dice.mostly(HEADER, HEADER.lower(), "﻿" + HEADER, "\n" + HEADER)
+        header = dice.mostly(HEADER, HEADER.lower(), "\ufeff" + HEADER, "\n" + HEADER)
         text = dice.one("\n", "\r\n").join([header, *dice.sample(lines, len(lines))]) + dice.one("", "\n", "\r")
         return dice.mostly(text, None, "", "\r\n", HEADER, share=0.1)
 
@@ -183,8 +183,12 @@ def _consumption_data(dice: _Dice) -> list[tuple]:
     scattered = [(meter, dice.randrange(4), time, dice.amount(), dice.amount(), dice.amount()) for meter, time in keys]
 
     start = instant("2026-01-10")
+
+    def use_with_spikes(n: int) -> float:
+        return dice.mostly(n % 24 / 8 + dice.randrange(3) / 8, 30.0, -9.0, share=0.01)
+
     steady = [
-        (meter, 7, start + n * HOUR, dice.mostly(n % 24 / 8 + dice.randrange(3) / 8, 30.0, -9.0, share=0.01), n % 7, 0.125)
+        (meter, 7, start + n * HOUR, use_with_spikes(n), n % 7, 0.125)
         for meter in (10, 11)
         for n in range(30 * 24)
         if dice.random() > 0.02
@@ -199,10 +203,10 @@ def _consumption_lake(dice: _Dice) -> list[tuple]:
 
     def row():
         time = dice.one(dice.instant(), edge + dice.randint(-3, 60) * HOUR, edge - timedelta(microseconds=1), None)
-        return (dice.one(0, 1, 2, 10), time, dice.amount(None), dice.amount(None), dice.amount(None), dice.tied_instant())
+        return (dice.one(0, 1, 2, 10), time, *(dice.amount(None) for _ in range(3)), dice.tied_instant())
 
     copies_of_stored = [
-        (12, instant("2026-01-10") + n * HOUR, dice.mostly(0.0, -0.0, 1.0, None), float(n % 5), 0.0, dice.tied_instant())
+        (12, instant("2026-01-10") + n * HOUR, dice.mostly(0.0, -0.0, 1.0, None), n % 5, 0.0, dice.tied_instant())
         for n in dice.choices(range(40), k=90)
     ]
     without_values = [(20, edge, None, 1.0, 1.0, edge), (20, edge, math.nan, 1.0, 1.0, edge)]
@@ -238,7 +242,8 @@ def _spot_prices(dice: _Dice) -> list[tuple]:
 
 def _interval_documents(dice: _Dice) -> list[tuple]:
     def text(time: datetime) -> str:
-        return dice.mostly(time.isoformat() + dice.one("Z", "", ".000Z", ".000001"), "soon", f"{time.isoformat()}+00:00")
+        stamp = time.isoformat()
+        return dice.mostly(stamp + dice.one("Z", "", ".000Z", ".000001"), "soon", stamp + "+00:00")
 
     def entry():
         start = dice.choice(CLOCKS)
@@ -247,6 +252,7 @@ def _interval_documents(dice: _Dice) -> list[tuple]:
         return dice.sparse({"price": dice.randrange(99) / 4, "startDate": text(start), "endDate": text(end)})
 
     def body():
-        return dice.body({"prices": dice.some(entry, 40)}, {"prices": [{"startDate": 0}]}, {"prices": [{"price": True}]})
+        mistyped = ({"prices": [{"startDate": 0}]}, {"prices": [{"price": True}]})
+        return dice.body({"prices": dice.some(entry, 40)}, *mistyped)
 
     return [(doc_id, dice.instant(), body()) for doc_id in range(30)]

@@ -43,5 +43,7 @@ def definition_of(name: str) -> str:
 
 
 @pytest.mark.parametrize("name", sorted(set(JOBS) - WITHOUT_DEFINITION))
-def test_job_gives_the_rows_of_its_definition(spark, data_dir, name):
-    assert_same_rows(JOBS[name](spark, data_dir), run_sql(definition_of(name), data_dir))
+def test_job_gives_the_rows_of_its_definition(spark, data_dir, empty_dir, name):
+    expected = run_sql(definition_of(name), data_dir)
+    assert (expected.num_rows == 0) == (data_dir == empty_dir)
+    assert_same_rows(JOBS[name](spark, data_dir), expected)

@@ -21,12 +21,12 @@ def archive_files(files: DataFrame, drop_folder: str, archive_folder: str) -> No
     """Move the files named by ``path`` to the same places below the archive folder.
 
     Both folders are full URIs on one file system. Nothing is deleted or overwritten. A repeated
-    task passes over the files that are gone, and a file whose size is no longer the ``n_bytes``
-    that were loaded stays for the next load.
+    task passes over the files that are gone. A file that no longer has the ``n_bytes`` and the
+    ``written_second`` with which it was loaded has been replaced, and stays for the next load.
     """
     relative = F.substr("path", F.length(F.lit(drop_folder)) + 2)
     n_tasks = files.sparkSession.sparkContext.defaultParallelism
-    names = files.select(relative.alias("name"), "n_bytes").repartition(n_tasks, "name")
+    names = files.select(relative.alias("name"), "n_bytes", "written_second").repartition(n_tasks, "name")
     names.foreachPartition(partial(_move_files, drop_folder, archive_folder))
 
 
@@ -38,8 +38,9 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
 def _move_files(drop_folder: str, archive_folder: str, files: Iterable[Row]) -> None:
     system, source_root = open_folder(drop_folder)
     _, target_root = open_folder(archive_folder)
-    for name, n_bytes in files:
+    for name, n_bytes, written_second in files:
         source, target = system.get_file_info([f"{source_root}/{name}", f"{target_root}/{name}"])
-        if source.size == n_bytes and target.type == fs.FileType.NotFound:
+        is_as_loaded = source.size == n_bytes and source.mtime_ns // 10**9 == written_second
+        if is_as_loaded and target.type == fs.FileType.NotFound:
             system.create_dir(posixpath.dirname(target.path))
             system.move(source.path, target.path)

@@ -8,6 +8,7 @@ PostgreSQL and SQLite share.
 from __future__ import annotations
 
 import importlib
+import math
 import re
 import sys
 from collections.abc import Iterable, Iterator, Mapping
@@ -16,6 +17,7 @@ from dataclasses import dataclass, field
 from types import ModuleType
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -145,4 +147,12 @@ def _as_text(instant: Column) -> Column:
 
 
 def _records(columns: Iterable[pa.Array]) -> list[tuple]:
-    return list(zip(*(column.to_pylist() for column in columns), strict=True))
+    return list(zip(*map(_values, columns), strict=True))
+
+
+def _values(column: pa.Array) -> list:
+    """NaN goes as text, which PostgreSQL reads as NaN and SQLite keeps; as a float, SQLite drops it."""
+    values = column.to_pylist()
+    if pa.types.is_floating(column.type) and pc.any(pc.is_nan(column)).as_py():
+        return ["NaN" if math.isnan(value) else value for value in values]
+    return values

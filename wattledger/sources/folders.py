@@ -26,6 +26,9 @@ from wattledger.sources.tables import NO_FILE_TOO_OLD, SCHEMAS
 
 Labels = Mapping[str, object]
 
+# Where a file lay when it was read, its size then, and the second in which it was last written.
+FILE_STATUS = ("path", "n_bytes", "written_second")
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # A batch that is repeated after a stop names files that have been archived since.
@@ -33,7 +36,7 @@ _OPTIONS = {"recursiveFileLookup": "true", "ignoreMissingFiles": "true"}
 
 
 def read_drop_folder(spark: SparkSession, folder: str, labels: Labels | None = None) -> DataFrame:
-    """Every file below a folder as a row of ``combined_files``, with ``path`` and ``n_bytes``.
+    """Every file below a folder as a row of ``combined_files``, with the ``FILE_STATUS``.
 
     ``labels`` holds the values for files whose path has none, as in a one-meter folder.
     """
@@ -56,13 +59,15 @@ def empty_files(spark: SparkSession, folder: str) -> DataFrame:
     Meant for what is left in a drop folder after a load, which is little.
     """
     files = _whole_files(spark, folder)
-    listed = spark.createDataFrame(pa.table({"path": pa.array(map(unquote, files.inputFiles()), pa.string())}))
+    # The listing spells a path as an encoded URI, and the scan as Hadoop prints it.
+    paths = [unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()]
+    listed = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
     return listed.join(files, "path", "left_anti")
 
 
 def read_document_folder(spark: SparkSession, folder: str, table: str, labels: Labels | None = None) -> DataFrame:
     """Downloaded files as rows of a table with a ``body``, such as ``reading_documents``."""
-    return _as_table_rows(_whole_files(spark, folder), table, labels).drop("path", "n_bytes")
+    return _as_table_rows(_whole_files(spark, folder), table, labels).drop(*FILE_STATUS)
 
 
 def read_price_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,8 +111,6 @@ def _as_table_rows(files: DataFrame, table: str, labels: Labels | None) -> DataF
         "fetched_at": time,
         "body": F.col("content").cast("string"),
     }
-    columns = [
-        (from_file[field.name] if field.name in from_file else label(field.name, field.dataType)).alias(field.name)
-        for field in schema
-    ]
-    return files.select(*columns, "path", F.col("length").alias("n_bytes"))
+    columns = [from_file[f.name] if f.name in from_file else label(f.name, f.dataType) for f in schema]
+    rows = files.select(*columns, "path", "length", F.unix_seconds("modificationTime"))
+    return rows.toDF(*schema.names, *FILE_STATUS)
