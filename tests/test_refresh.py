@@ -83,6 +83,30 @@ def test_landing_keeps_the_kinds_apart_and_a_rerun_replaces_them(spark, tables,
     assert not any(b"made-up-token" in file.read_bytes() for file in data_files(output_dir, ""))
 
 
+@pytest.mark.parametrize(("select_by_note", "gsrn"), [(False, "point-1"), (True, "point-2")])
+def test_the_consumption_point_is_landed_by_type_or_by_note(spark, tables, select_by_note, gsrn):
+    noted = {"additional_information": "Liittymällä tuotannon käyttöpaikka.", "gsrn": "point-2"}
+    data_dir = tables(
+        customer_documents=[login(1, {"type": "kulutus", "gsrn": "point-1"}, noted)],
+        reading_documents=[reading_document(n, month(6, (JUNE[0], 1)), meter_id=n) for n in (1, 2)],
+    )
+    log = landing.reading_landing(spark, data_dir, settings=Settings(select_by_note=select_by_note))
+    assert rows_of(log, "gsrn") == [(gsrn,)]
+
+
+def test_the_backfill_adds_each_missing_year_once(spark, tables, output_dir):
+    def backfilled(**rows) -> list[tuple]:
+        return rows_of(combine.missing_year_backfill(spark, tables(**rows), output_dir), "meter_id")
+
+    first, second, third = (reading_document(n, month(6, (JUNE[0], 1)), meter_id=n) for n in (1, 2, 3))
+    assert backfilled(reading_documents=[first], price_lines=PRICE_LINES) == [(1,)]
+    files = data_files(output_dir / "backfilled_hours")
+    around_new_year = [(n, 5, instant(f"2024-12-31 {24 - n}:00"), 0.0, 0.0, 0.0) for n in (2, 3)]
+    assert backfilled(reading_documents=[second, third], consumption_data=around_new_year) == [(3,)]
+    assert backfilled() == []
+    assert files < data_files(output_dir / "backfilled_hours")
+
+
 def test_combined_files_are_ordered_and_their_losses_reported(spark, tables, output_dir):
     entries = [(JUNE[1], 2000), (JUNE[0], 100), (JUNE[0], 1500), (JUNE[2], 7), (JUNE[3], None)]
     documents = [

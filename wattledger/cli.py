@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattledger import jobs
 from wattledger.plans import charts, drop_folder, importing, lake
+from wattledger.plans.store import STORE_NAME
 from wattledger.session import build_session
 from wattledger.settings import Settings
+from wattledger.sinks.catalog import Database
 from wattledger.sinks.relational import RelationalTable
 from wattledger.streaming.priced_hours import watch_drop_folder
 from wattledger.workspace import Output
@@ -74,6 +76,9 @@ def _import(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     """Upsert a drop folder of combined files into the keyed table, and archive them."""
+    if options.drop_table:
+        Database(Output(spark, options.output)).drop_table(STORE_NAME)
+        return None
     common = {"labels": dict(options.label), "settings": _settings(options)}
     if options.watch:
         return watch_drop_folder(spark, options.folder, options.output, **common)
@@ -138,6 +143,7 @@ def _parser() -> argparse.ArgumentParser:
     start_from = "folder of input tables whose consumption_data a new table starts from"
     load = add("load", _load, "output", "files").add_mutually_exclusive_group()
     load.add_argument("--start-from", help=start_from)
+    load.add_argument("--drop-table", action="store_true", help="drop the keyed table instead of loading")
     load.add_argument("--watch", action="store_true", help="read the folder as a stream, so each file only once")
 
     sync = add("sync", _sync, "output", "files")
@@ -168,6 +174,7 @@ def _shared_options() -> argparse.ArgumentParser:
     settings.add_argument("--vat-rate", type=float, help="by default 0.255")
     settings.add_argument("--zone", help="by default Europe/Helsinki; UTC reports on the UTC calendar")
     settings.add_argument("--year", type=int, action="append", help="repeatable; by default YEAR or all")
+    settings.add_argument("--select-by-note", action="store_true", help="pick consumption points by note, not type")
     settings.add_argument("--expected-table-bytes", type=int, help="size to partition new stored tables for")
     session = parser.add_argument_group("session")
     session.add_argument("--master", help="Spark master, unless spark-submit names it")
@@ -181,7 +188,7 @@ def _add_pairs(options, flag: str, meaning: str) -> None:
 
 
 def _settings(options: argparse.Namespace) -> Settings:
-    names = ("spot_margin", "fixed_price", "vat_rate", "zone", "expected_table_bytes")
+    names = ("spot_margin", "fixed_price", "vat_rate", "zone", "select_by_note", "expected_table_bytes")
     given = {name: getattr(options, name) for name in names if getattr(options, name) is not None}
     if options.year:
         given["years"] = tuple(options.year)

@@ -50,9 +50,10 @@ def select_metering_points(logins: DataFrame) -> DataFrame:
     )
 
 
-def of_selected_points(documents: DataFrame, selection: DataFrame, consumption: str = "consumption_gsrn") -> DataFrame:
+def of_selected_points(documents: DataFrame, selection: DataFrame, by_note: bool = False) -> DataFrame:
     """The reading documents of points that some login selects for their kind of data."""
-    roles = F.create_map(F.lit(CONSUMPTION), F.col(consumption), F.lit(PRODUCTION), F.col("production_gsrn"))
+    consumption = F.col("service_gsrn" if by_note else "consumption_gsrn")
+    roles = F.create_map(F.lit(CONSUMPTION), consumption, F.lit(PRODUCTION), F.col("production_gsrn"))
     points = selection.select(F.explode(roles).alias("data_type", "gsrn")).distinct()
     return join_summary(documents, points, ["data_type", "gsrn"], "left_semi")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattledger.functions import clock, stamps
 from wattledger.functions.money import AMOUNTS
 from wattledger.operators import costs, prices, reading_documents
-from wattledger.operators.feed import time_span
+from wattledger.operators.feed import current_readings, time_span
 from wattledger.operators.joins import join_summary
 from wattledger.operators.metering_points import CONSUMPTION
 from wattledger.operators.reading_documents import METER_YEAR
@@ -18,7 +18,7 @@ from wattledger.settings import DEFAULTS, Settings
 from wattledger.sinks.exports import write_combined_files
 from wattledger.sinks.table import Layout, PartitionedTable, TableSpec
 from wattledger.sources.documents import parse_reading_documents
-from wattledger.sources.tables import AMOUNT_COLUMNS, read_table_or_empty
+from wattledger.sources.tables import AMOUNT_COLUMNS, read_table, read_table_or_empty
 from wattledger.workspace import Output
 
 BACKFILLED_HOURS = TableSpec(
@@ -59,6 +59,14 @@ def combine_service_export(
     return hours.select(*columns)
 
 
+def feed_hourly_costs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Price the current consumption readings of the flat feed at the current prices, in one batch."""
+    readings = current_readings(_consumption(read_table(spark, data_dir, "meter_readings")), "customer_id")
+    hourly_prices = costs.price_lookup(prices.current_prices(read_table(spark, data_dir, "spot_prices")))
+    hours = costs.price_readings(readings, hourly_prices, settings.spot_margin, settings.zone)
+    return hours.select("meter_id", "ts_local", "ts_utc", "customer_id", *AMOUNTS)
+
+
 def refresh_end_to_end(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -1,6 +1,8 @@
 """What the jobs of ``combine`` return, in DuckDB's SQL."""
 
 from wattledger.plans.shared_sql import (
+    CURRENT_PRICES,
+    CURRENT_READINGS,
     DOCUMENTS,
     LINE_PRICES,
     PRICED_AMOUNTS,
@@ -37,6 +39,12 @@ SELECT meter_id, data_year, month_pos, entry_pos, e.t || '+0200' AS ts_text,
 FROM decimals
 """
 
+FEED_HOURLY_COSTS = f"""
+WITH {CURRENT_READINGS}, {CURRENT_PRICES}
+SELECT meter_id, ts_local, {instant_of("ts_local")} AS ts_utc, customer_id, {PRICED_AMOUNTS}
+FROM (SELECT *, wh AS v FROM current_readings WHERE data_type = 'consumption') JOIN current_prices USING (ts_local)
+"""
+
 REFRESH_END_TO_END = f"""
 WITH {SELECTION}, {DOCUMENTS}, {VAT_PRICES},
 landed AS (

@@ -100,6 +100,7 @@ def price_intervals_read(spark: SparkSession, data_dir: str, output_dir: str | N
 def land_documents(output: Output, data_dir: str, settings: Settings, per: Sequence[str]) -> DataFrame:
     """Write the selected points' newest readable documents, one ``per`` key, and read them back."""
     fetched = read_years(output.spark, data_dir, "reading_documents", settings)
-    wanted = metering_points.of_selected_points(fetched, metering_point_selection(output.spark, data_dir))
+    selection = metering_point_selection(output.spark, data_dir)
+    wanted = metering_points.of_selected_points(fetched, selection, settings.select_by_note)
     newest = reading_documents.newest_documents(documents.parse_reading_documents(wanted), per)
     return exports.write_landed_documents(reading_documents.readable(newest), output)

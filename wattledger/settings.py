@@ -18,6 +18,8 @@ class Settings:
         vat_rate: value added tax, as a share of the net price.
         zone: the time zone of the meters' clocks and of the reporting calendar.
         years: the data years that landing and combining work on; empty means all of them.
+        select_by_note: land the consumption point that the web service would, the one noted as a
+            producing connection, instead of the one that is typed as consumption.
         expected_table_bytes: the size that new stored tables are partitioned for. By default
             it is the present size of their source; set it for a table that will grow a lot.
     """
@@ -27,6 +29,7 @@ class Settings:
     vat_rate: float = 0.255
     zone: str = "Europe/Helsinki"
     years: tuple[int, ...] = ()
+    select_by_note: bool = False
     expected_table_bytes: int | None = None
 
     def __post_init__(self) -> None:
