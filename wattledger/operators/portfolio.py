@@ -48,15 +48,20 @@ def compare_contracts(hours: DataFrame, saved_terms: DataFrame, defaults: Settin
     terms = in_force(saved_terms, ["customer_id"], "saved_at", "setting_id")
     with_terms = lookup_intervals(spans, "ts_utc", terms, ["spot_margin", "fixed_price"], keys=["customer_id"])
 
+    meters = hours.select(*CUSTOMER_MONTH, "meter_id").distinct()
     margin_cost = money.cost_at(KWH, finite_or("spot_margin", defaults.spot_margin))
-    costs = with_terms.groupBy("customer_id", clock.month_start("cal_date").alias("month_start")).agg(
-        *sums(KWH),
-        F.sum(F.col("market_cost") + margin_cost).alias("spot_cost_euros"),
-        F.sum(money.cost_at(KWH, finite_or("fixed_price", defaults.fixed_price))).alias("fixed_cost_euros"),
+    months = (
+        with_terms.withColumn("month_start", clock.month_start("cal_date"))
+        .unionByName(meters, allowMissingColumns=True)
+        .groupBy(*CUSTOMER_MONTH)
+        .agg(
+            F.count("meter_id").alias("n_meters"),
+            *sums(KWH),
+            F.sum(F.col("market_cost") + margin_cost).alias("spot_cost_euros"),
+            F.sum(money.cost_at(KWH, finite_or("fixed_price", defaults.fixed_price))).alias("fixed_cost_euros"),
+        )
     )
-    meters = hours.groupBy(*CUSTOMER_MONTH).agg(F.count_distinct("meter_id").alias("n_meters"))
     savings = F.col("fixed_cost_euros") - F.col("spot_cost_euros")
-    months = meters.join(costs, CUSTOMER_MONTH)
     return label_months(months.withColumns({"savings_euros": savings, "verdict": money.verdict(savings)}))
 
 
@@ -87,16 +92,10 @@ def rank_savings(hours: DataFrame, fixed_price: float, count: int) -> DataFrame:
 def customer_peaks(hours: DataFrame, zone: str) -> DataFrame:
     """Per customer and month, the peak of all their meters together and the sum of each one's own."""
     loads = hours.groupBy("customer_id", "ts_utc").agg(F.round(F.sum(KWH), 6).alias("load"))
-    month = clock.month_start(clock.date_in("ts_utc", zone)).alias("month_start")
-    together = loads.groupBy("customer_id", month).agg(*peak("load"))
-    apart = (
-        hours.groupBy(*CUSTOMER_MONTH, "meter_id")
-        .agg(F.max(KWH).alias("meter_peaks_kwh"))
-        .groupBy(*CUSTOMER_MONTH)
-        .agg(F.count("*").alias("n_meters"), *sums("meter_peaks_kwh"))
-    )
-    months = together.join(apart, CUSTOMER_MONTH)
-    return label_months(months.select(*CUSTOMER_MONTH, "n_meters", "peak_kwh", "peak_ts", "meter_peaks_kwh"))
+    together = loads.withColumn("month_start", clock.month_start(clock.date_in("ts_utc", zone)))
+    apart = hours.groupBy(*CUSTOMER_MONTH, "meter_id").agg(F.max(KWH).alias("meter_peaks_kwh"))
+    months = together.unionByName(apart, allowMissingColumns=True).groupBy(*CUSTOMER_MONTH)
+    return label_months(months.agg(F.count("meter_id").alias("n_meters"), *peak("load"), *sums("meter_peaks_kwh")))
 
 
 def load_percentiles(hours: DataFrame) -> DataFrame:

@@ -41,11 +41,11 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles:
             {"_before": count_before(*keys, order="_bin"), "n_values": F.sum("_n").over(Window.partitionBy(*keys))}
         )
         .where(reduce(or_, (holds(F.floor(at)) | holds(F.ceil(at)) for at in positions.values())))
-        .drop("_n")
-    )
-    ranked = counts.join(wanted_bins, [*keys, "_bin"]).withColumn(
-        "_before", F.col("_before") + count_before(*keys, "_bin", order=value)
+        .select(F.struct(*keys, "_bin").alias("_wanted"), "_before", "n_values")
     )
+    # A struct is never null, so the join adds no filter to either side and both share one scan.
+    candidates = counts.join(wanted_bins, F.struct(*keys, "_bin") == F.col("_wanted"))
+    ranked = candidates.withColumn("_before", F.col("_before") + count_before(*keys, "_bin", order=value))
 
     def interpolated(at: Column) -> Column:
         low, high = (F.max(F.when(holds(whole(at)), F.col(value))) for whole in (F.floor, F.ceil))

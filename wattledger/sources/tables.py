@@ -45,6 +45,11 @@ SCHEMAS = {
 # The folder levels of a stored table.
 PARTITION_COLUMNS = ("period", "bucket")
 
+# Their bodies compress so well that a table which Spark reads in one task can keep many cores busy.
+_BULKY_TABLES = ("reading_documents", "combined_files")
+_BULKY_BYTES_PER_TASK = 128 << 10
+_LEAST_SPLIT_BYTES = 4 << 20
+
 # A file stream would otherwise pass over files that are a week older than the newest it has seen.
 NO_FILE_TOO_OLD = {"maxFileAge": "36500d"}
 
@@ -63,7 +68,8 @@ def expected_bytes(spark: SparkSession, data_dir: str | None, name: str, setting
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema. An absent table is a ``FileNotFoundError``."""
-    return _scan(spark, data_dir, name).drop(*PARTITION_COLUMNS)
+    rows = _scan(spark, data_dir, name).drop(*PARTITION_COLUMNS)
+    return _spread(rows, table_location(spark, data_dir, name)) if name in _BULKY_TABLES else rows
 
 
 def read_table_since(spark: SparkSession, data_dir: str, name: str, instant: str, start: datetime) -> DataFrame:
@@ -88,7 +94,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a single file only as the match of a pattern.
     folder, _, entry = _existing(spark, data_dir, name).rpartition("/")
-    return reader.options(**NO_FILE_TOO_OLD).parquet(f"{folder}/{{{entry}}}")
+    rows = reader.options(**NO_FILE_TOO_OLD).parquet(f"{folder}/{{{entry}}}")
+    return _spread(rows, table_location(spark, data_dir, name)) if name in _BULKY_TABLES else rows
 
 
 def register_views(spark: SparkSession, data_dir: str) -> list[str]:
@@ -103,6 +110,14 @@ def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(_existing(spark, data_dir, name))
 
 
+def _spread(rows: DataFrame, location: Location) -> DataFrame:
+    """Deal a table out by its id if its scan would leave cores idle. A large one isn't shuffled."""
+    n_bytes = location.size()
+    n_tasks = min(n_bytes // _BULKY_BYTES_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
+    n_splits = n_bytes // _LEAST_SPLIT_BYTES + 1
+    return rows.repartition(n_tasks, rows.columns[0]) if n_tasks >= 2 * n_splits else rows
+
+
 def _existing(spark: SparkSession, data_dir: str, name: str) -> str:
     location = table_location(spark, data_dir, name)
     if not location.exists():
