@@ -11,10 +11,9 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.operators.joins import join_summary
 from wattledger.operators.quantiles import with_median
 from wattledger.operators.rollups import COST, KWH
 from wattledger.operators.seasonal import daily_use, fit_seasons, value_on
@@ -31,19 +30,23 @@ FIT_PASSES = 5
 
 def split_loads(hours: DataFrame, min_burst_kwh: float) -> DataFrame:
     """Every hour with the three parts of its use and of its cost."""
+    meter_day = ["meter_id", "cal_date"]
     excess = F.col(KWH) - F.greatest("median_kwh", F.lit(0.0))
     split = (
-        with_median(hours, ["meter_id", "cal_date"], KWH, "median_kwh")
+        with_median(hours, meter_day, KWH, "median_kwh")
         .withColumn("movable_kwh", F.when(excess >= min_burst_kwh, excess).otherwise(0.0))
         .withColumn("steady_kwh", F.col(KWH) - F.col("movable_kwh"))
     )
 
     days = checkpointed(daily_use(split, "steady_kwh"))
     cold = value_on(F.unix_date("cal_date"), _cold_by_day(fit_seasons(days, FIT_PASSES).factors))
-    slopes = days.groupBy("meter_id").agg(F.when(F.count("*") >= MIN_DAYS, F.regr_slope("use", cold)).alias("slope"))
+    own_days = Window.partitionBy("meter_id")
+    slope = F.when(F.count("*").over(own_days) >= MIN_DAYS, F.regr_slope("use", cold).over(own_days))
+    heating = days.select(*meter_day, (slope * cold / 24).alias("expected_kwh"))
 
-    expected = F.coalesce("slope", F.lit(0.0)) * cold / 24
-    parts = join_summary(split, slopes, ["meter_id"], "left").withColumn(
+    # The median has left the hours sorted by meter and date, so this join doesn't move them again.
+    expected = F.coalesce("expected_kwh", F.lit(0.0))
+    parts = split.join(heating, meter_day, "left").withColumn(
         "heating_kwh", F.greatest(F.least(expected, "steady_kwh"), F.lit(0.0))
     )
     unit_cost = F.coalesce(F.try_divide(COST, KWH), F.lit(0.0))

@@ -3,10 +3,14 @@
 An hour is forecast as a weighted sum of what the meter used at that time of day in the recent
 past, none of it less than 24 hours old. The history is each meter's own; the weights are learned
 over the whole fleet, so a week of data is enough for a new meter.
+
+Map tasks pack a meter's hours into one row per day, and only those rows are shuffled and sorted to
+look back in time. The days are UTC's, whose equal hours always lie a full 24 hours apart.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -14,16 +18,17 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.functions.clock import HOUR_MICROS
-from wattledger.functions.numbers import finite_or, is_finite
+from wattledger.functions.clock import HOUR_MICROS, UTC, date_in
+from wattledger.functions.numbers import finite_or
 from wattledger.operators.joins import join_summary
-from wattledger.operators.rollups import KWH, with_calendar
+from wattledger.operators.patterns import HOURS
+from wattledger.operators.rollups import KWH
 
-LEAD_HOURS = 24
-HISTORY_DAYS = 21
-MIN_TRAINING_HOURS = 168
+# Each feature is the mean use at the same hour so many days before; the last is the steadiest.
+FEATURES = {"same_weekday": (7, 14, 21), "yesterday": (1,), "last_week": (1, 2, 3, 4, 5, 6, 7)}
+DAYS_BACK = sorted(set().union(*FEATURES.values()))
 
-FEATURES = ("yesterday", "last_week", "like_days")
+MIN_TRAINING_HOURS = 168
 
 # Keeps hours of next to no use from getting boundless weight in the fit, in kWh.
 _LEAST_SCALE = 0.1
@@ -37,16 +42,18 @@ class ForecastModel:
     meters: DataFrame
 
 
-def train(hours: DataFrame, cutoff: datetime, zone: str) -> ForecastModel:
+def train(hours: DataFrame, cutoff: datetime) -> ForecastModel:
     """Learn from the hours before the cutoff, by least squares.
 
     The normal equations are a dozen sums, taken in one pass. Each hour is scaled to its own size
     first, so that neither a large meter nor a spike outweighs the others.
     """
     past = hours.where(F.col("ts_utc") < cutoff)
-    examples = _recent_use(_slots(past), zone).where(is_finite(KWH, *FEATURES))
-    scale = sum((F.abs(name) for name in (KWH, *FEATURES)), F.lit(_LEAST_SCALE))
-    scaled = examples.select(*[(F.col(name) / scale).alias(name) for name in (*FEATURES, KWH)])
+    slots = _days_with_history(past).select("*", F.posexplode("use").alias("hour", KWH))
+    # An hour that lacks a feature has no scale, and so counts in none of the sums.
+    scale = finite_or(sum((F.abs(name) for name in (KWH, *FEATURES)), F.lit(_LEAST_SCALE)))
+    examples = slots.withColumns(_features()).withColumn("scale", scale)
+    scaled = examples.select(*[(F.col(name) / F.col("scale")).alias(name) for name in (*FEATURES, KWH)])
     products = [F.sum(F.col(a) * F.col(b)) for a in FEATURES for b in scaled.columns]
     moments = np.array([value or 0.0 for value in scaled.agg(*products).first()]).reshape(len(FEATURES), -1)
 
@@ -60,23 +67,21 @@ def train(hours: DataFrame, cutoff: datetime, zone: str) -> ForecastModel:
     return ForecastModel(dict(zip(FEATURES, weights.tolist(), strict=True)), known)
 
 
-def predict(model: ForecastModel, hours: DataFrame, start: datetime, zone: str) -> DataFrame:
+def predict(model: ForecastModel, hours: DataFrame, start: datetime) -> DataFrame:
     """Forecast the known meters' hours from ``start`` on, beside their actual use and baseline.
 
     Hours that lie ahead may be passed with a null use. A meter without recent history falls back
     on its baseline.
     """
-    targets = hours.where(F.col("ts_utc") >= start).select(
-        "meter_id", "ts_utc", F.col(KWH).alias("actual_kwh"), F.floor(_hours_since_1970()).alias("slot")
-    )
-    history = hours.where(F.col("ts_utc") >= start - timedelta(days=HISTORY_DAYS + 1))
-    features = _recent_use(_slots(history, also=targets.select("meter_id", "slot")), zone)
+    targets = _on_days(hours.where(F.col("ts_utc") >= start), F.floor)
+    recent = hours.where(F.col("ts_utc") >= start - timedelta(days=DAYS_BACK[-1] + 1))
+    days = join_summary(_days_with_history(recent), model.meters, ["meter_id"])
 
     fallback = F.coalesce(*reversed(FEATURES), "baseline_kwh")
     forecast = sum(weight * F.coalesce(name, fallback) for name, weight in model.weights.items())
     predicted = F.coalesce(finite_or(forecast), "baseline_kwh").alias("predicted_kwh")
-    known = join_summary(targets.join(features, ["meter_id", "slot"]), model.meters, ["meter_id"])
-    return known.select("meter_id", "ts_utc", "actual_kwh", "baseline_kwh", predicted)
+    known = targets.join(days, ["meter_id", "day"]).withColumns(_features())
+    return known.select("meter_id", "ts_utc", F.col(KWH).alias("actual_kwh"), "baseline_kwh", predicted)
 
 
 def mean_errors(forecasts: DataFrame) -> DataFrame:
@@ -88,32 +93,30 @@ def mean_errors(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def _hours_since_1970() -> Column:
-    return F.unix_micros("ts_utc") / HOUR_MICROS
+def _on_days(hours: DataFrame, to_whole: Callable[[Column], Column]) -> DataFrame:
+    """Add the number of the UTC ``day`` and the whole ``hour`` within it."""
+    micros = F.unix_micros("ts_utc")
+    hour = to_whole(F.pmod(micros, len(HOURS) * HOUR_MICROS) / HOUR_MICROS).cast("int")
+    return hours.withColumns({"day": F.unix_date(date_in("ts_utc", UTC)), "hour": hour})
 
 
-def _slots(hours: DataFrame, also: DataFrame | None = None) -> DataFrame:
-    """One row per meter and whole hour. An off-hour row counts from the next one, never early."""
-    slots = hours.select("meter_id", F.ceil(_hours_since_1970()).alias("slot"), KWH)
-    if also is not None:
-        slots = slots.unionByName(also, allowMissingColumns=True)
-    return slots.groupBy("meter_id", "slot").agg(F.avg(KWH).alias(KWH))
+def _days_with_history(hours: DataFrame) -> DataFrame:
+    """Per meter and day, its ``use`` as a list by hour and that of earlier days as ``back_<n>``.
 
+    A row off the hour counts for the day's next whole one, so that it is never known early.
+    """
+    by_hour = F.array(*[F.avg(F.when(F.col("hour") == hour, F.col(KWH))) for hour in HOURS])
+    days = _on_days(hours, F.ceil).groupBy("meter_id", "day").agg(by_hour.alias("use"))
+    history = Window.partitionBy("meter_id").orderBy("day")
+    return days.withColumns({f"back_{n}": F.first("use").over(history.rangeBetween(-n, -n)) for n in DAYS_BACK})
 
-def _recent_use(slots: DataFrame, zone: str) -> DataFrame:
-    """Add the features. Their windows hold one row per day of one meter's hour of day."""
-    dated = with_calendar(slots.withColumn("start", F.timestamp_micros(F.col("slot") * HOUR_MICROS)), "start", zone)
 
-    def mean_over(days: int, *alike: str) -> Column:
-        same_hour = Window.partitionBy("meter_id", "hour_of_day", *alike).orderBy("slot")
-        # One hour more than the days, as a day of a clock change has 25.
-        return F.avg(KWH).over(same_hour.rangeBetween(-24 * days - 1, -LEAD_HOURS))
+def _features() -> dict[str, Column]:
+    """The features of a row's ``hour``, each null if none of its days has that hour."""
 
-    return dated.withColumn("is_weekend", F.col("weekday_no") >= 5).select(
-        "meter_id",
-        "slot",
-        KWH,
-        mean_over(1).alias("yesterday"),
-        mean_over(7).alias("last_week"),
-        mean_over(HISTORY_DAYS, "is_weekend").alias("like_days"),
-    )
+    def mean_over(days_back: tuple[int, ...]) -> Column:
+        uses = [F.get(f"back_{n}", "hour") for n in days_back]
+        total = sum(F.coalesce(use, F.lit(0.0)) for use in uses)
+        return F.try_divide(total, sum(use.isNotNull().cast("double") for use in uses))
+
+    return {name: mean_over(days_back) for name, days_back in FEATURES.items()}

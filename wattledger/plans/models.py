@@ -53,7 +53,7 @@ def consumption_forecast(
     The model is saved to ``forecast_model`` for ``forecast_with_saved_model``.
     """
     output = Output(spark, output_dir)
-    model = forecast.train(read_hours(spark, data_dir, settings), cutoff, settings.zone)
+    model = forecast.train(read_hours(spark, data_dir, settings), cutoff)
     output.save(_MODEL_METERS, model.meters)
     (output / _MODEL_WEIGHTS).write_text(json.dumps(model.weights))
     return forecast_with_saved_model(spark, data_dir, output.uri, settings, cutoff)
@@ -68,7 +68,7 @@ def forecast_with_saved_model(
         raise FileNotFoundError(f"No forecast model has been saved in {output_dir}.")
     model = forecast.ForecastModel(json.loads(weights), spark.read.parquet((output / _MODEL_METERS).uri))
     hours = read_hours(spark, data_dir, settings)
-    forecasts = output.save("forecasts", forecast.predict(model, hours, start, settings.zone))
+    forecasts = output.save("forecasts", forecast.predict(model, hours, start))
     output.report("forecast", forecast.mean_errors(forecasts))
     return forecasts
 
