@@ -52,6 +52,10 @@ def test_from_downloaded_files_to_tables_and_charts(spark, run, download, tmp_pa
     run(f"load {output_dir / 'combined'} --output {output_dir}")
     assert "2.00 kWh" in run(f"run dashboard_annual --data {output_dir / 'store.db'}")
 
+    run(f"run cumulative_table_build --data {output_dir / 'store.db'} --output {output_dir}")
+    assert "2025-06-01" in run(f"cumulative --output {output_dir} --year 2025")
+    assert "2025-06-01" not in run(f"cumulative --output {output_dir} --year 2026")
+
     run(f"lake {data} --output {output_dir} --drop-table --upload")
     run(f"charts --data {output_dir / 'lakehouse.db'} --output {output_dir} --run-time 2025-06-02 --days 1 --hourly")
     assert rows_of(spark.read.parquet(str(output_dir / "charts/hourly"))) == [(1, 9, 1, 2.0)]
@@ -62,6 +66,11 @@ def test_a_job_takes_its_own_parameters_and_saves_its_result(spark, run, odd_dir
     assert set(rows_of(spark.read.parquet(str(output_dir / "results/last_readings")), "recency")) == {(1,), (2,)}
 
 
+def test_a_result_is_narrowed_to_one_meter(spark, run, odd_dir, output_dir):
+    run(f"run dashboard_overview --data {odd_dir} --output {output_dir} --where meter_id=10")
+    assert rows_of(spark.read.parquet(str(output_dir / "results/dashboard_overview")), "meter_id") == [(10,)]
+
+
 def test_sync_takes_the_connection_from_the_environment(run, download, tmp_path, output_dir, monkeypatch):
     folder = download("drop", "a.csv", combined_body("2025-06-01T00:00:00+0300,1,2,3"))
     command = f"sync {folder} --output {output_dir} --module sqlite3 {HOUSEHOLD}"

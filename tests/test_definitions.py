@@ -32,6 +32,7 @@ WITHOUT_DEFINITION = {
     "lake_version_retention",
     "load_disaggregation",
     "load_profile_clusters",
+    "monthly_report_text",
     "rebuild_lake",
     "scatter_sample",
 }

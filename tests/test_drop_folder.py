@@ -9,6 +9,7 @@ import json
 import os
 import sqlite3
 from contextlib import closing
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -18,7 +19,7 @@ from tests.building import combined_body, data_files, instant, report_of, rows_o
 from wattledger.plans import drop_folder
 from wattledger.plans.dashboard import dashboard_overview, dashboard_valid_rows
 from wattledger.plans.drop_folder import folder_load_audit, load_drop_folder, sync_drop_folder
-from wattledger.sinks.relational import RelationalTable
+from wattledger.sinks.relational import STATEMENT_ROWS, RelationalTable
 from wattledger.sinks.table import PartitionedTable
 from wattledger.streaming.priced_hours import watch_drop_folder
 
@@ -182,6 +183,13 @@ def test_the_outside_database_gets_the_newest_line_of_each_hour(spark, folder, d
     assert execute(outside, "SELECT * FROM consumption_data") == []
 
 
+def test_a_file_longer_than_one_statement_goes_in_whole(spark, folder, drop, output_dir, outside):
+    times = [instant("2025-01-01") + timedelta(hours=n) for n in range(2 * STATEMENT_ROWS + 1)]
+    drop("year.csv", combined_body(*(f"{time:%Y-%m-%dT%H:%M:%S%z},{kwh},10,0.5" for kwh in (9, 1) for time in times)))
+    sync_drop_folder(spark, folder, output_dir, outside)
+    assert execute(outside, "SELECT count(*), max(consumption_kwh) FROM consumption_data") == [(len(times), 1.0)]
+
+
 def test_a_file_that_the_database_refuses_is_rolled_back_and_stays(spark, folder, drop, output_dir, outside):
     outside.create()
     execute(

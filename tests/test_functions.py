@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import math
-from datetime import date
-from decimal import Decimal
+import random
+from datetime import date, timedelta
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import clock, instant
+from tests.building import clock, instant, rows_of
 from wattledger.functions import clock as clocks
 from wattledger.functions import display, money, numbers, stamps
 from wattledger.functions.strict_json import parse_json
+from wattledger.sources.combined_files import is_good_line
 
 HELSINKI = "Europe/Helsinki"
 
@@ -54,6 +56,24 @@ def test_both_autumn_hours_have_one_clock_time(check):
     )
 
 
+def test_clocks_show_a_time_once_twice_or_never(check):
+    check(
+        lambda text: clocks.instants_showing(text.cast("timestamp_ntz"), HELSINKI),
+        {
+            "2025-10-25 12:00": [instant("2025-10-25 09:00")],
+            "2025-10-26 03:30": [instant("2025-10-26 00:30"), instant("2025-10-26 01:30")],
+            "2025-03-30 03:30": [],
+        },
+    )
+
+
+def test_a_microsecond_is_off_the_hour(check):
+    off = ("2025-01-01 05:00:00.000001", "2025-01-01 05:30", "1969-12-31 23:59:59.999999")
+    whole = ("2025-03-09 02:00", "1900-01-01 07:00", "9999-12-31 23:00")
+    expected = dict.fromkeys(off, False) | dict.fromkeys(whole, True)
+    check(lambda text: clocks.is_whole_hour(text.cast("timestamp_ntz")), expected)
+
+
 def test_calendar_parts_follow_the_given_zone(check):
     def parts(text):
         time = text.cast("timestamp")
@@ -76,6 +96,8 @@ def test_calendar_parts_follow_the_given_zone(check):
 def test_only_the_spring_date_lacks_an_hour(check):
     expected = {"2025-03-30": 23, "2025-10-26": 24, "2025-03-09": 24}
     check(lambda text: clocks.clock_hours_on(text.cast("date"), HELSINKI), expected)
+    skipped = {"2025-03-30": [3], "2025-10-26": [], "2025-03-09": []}
+    check(lambda text: clocks.skipped_hours_on(text.cast("date"), HELSINKI), skipped)
 
 
 def test_a_local_stamp_is_exact(check):
@@ -92,6 +114,20 @@ def test_an_offset_stamp_is_written_and_read_back(check):
     check(rewritten, {text: text for text in texts})
 
 
+def test_a_line_is_good_on_exactly_the_days_that_exist(check):
+    years = (1900, 2000, 2024, 2025)
+    real = {str(date(year, 1, 1) + timedelta(days=n)) for year in years for n in range(366)}
+    days = [f"{year}-{month:02d}-{day:02d}" for year in years for month in range(14) for day in range(33)]
+    check(is_good_line, {f"{day}T23:59:59-1800,1,2,3": day in real for day in days})
+
+
+def test_a_line_is_good_with_exactly_the_finite_numbers(check):
+    finite = ("1.", "-.5", "+1", "6e-05", "1e308", "1e-999", "0e999", "9" * 308, "0" * 400 + "1")
+    others = ("2e308", "9" * 309, "1e", "1 ", "1d", "٣", "", "1,1")
+    expected = dict.fromkeys(finite, True) | dict.fromkeys(others, False)
+    check(lambda text: is_good_line(F.concat(F.lit("2025-06-01T00:00:00+0300,1,2,"), text)), expected)
+
+
 def test_a_leading_number_is_the_longest_finite_start(check):
     expected = {"12,5abc": 12.5, " -0.4 snt": -0.4, "\t.5e1x": 5.0, "1e": 1.0, "1,2,3": 1.2, "0x10": 0.0}
     check(numbers.leading_number_with_comma, expected | dict.fromkeys(("", "abc", "NaN", "−1", "1e999", "\n1", None)))
@@ -107,6 +143,20 @@ def test_vat_is_added_in_decimal_arithmetic(check):
     check(lambda text: money.with_vat(text.cast("double"), 0.255), {k: pytest.approx(v) for k, v in expected.items()})
 
 
+def test_exact_sums_equal_those_of_decimal_arithmetic(spark):
+    dice = random.Random(5)
+    near_halves = [float(f"{dice.randrange(-9999, 9999)}.{dice.randrange(10**9):09d}5") for _ in range(300)]
+    amounts = near_halves + [dice.gauss(0, 1) * 10 ** dice.randrange(-12, 16) for _ in range(900)]
+    rows = [(n % 400, amount) for n, amount in enumerate(amounts)] + [(400, 1.0), (400, 1e300)]
+
+    def total(values: list[float]) -> Decimal:
+        return sum(Decimal(repr(value)).quantize(Decimal("1e-9"), ROUND_HALF_UP) for value in values)
+
+    groups = spark.createDataFrame(rows, "key int, amount double").groupBy("key")
+    expected = [(key, total(amounts[key::400])) for key in range(400)] + [(400, None)]
+    assert rows_of(groups.agg(money.exact_sum("amount").alias("total"))) == expected
+
+
 def test_cost_includes_the_margin_and_may_be_negative(check):
     expected = {"10": pytest.approx(0.159), "-1": pytest.approx(-0.006)}
     check(lambda text: money.spot_cost(money.to_kwh(F.lit(1500)), text.cast("double"), 0.6), expected)

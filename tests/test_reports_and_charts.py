@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import combined_body, data_files, instant, rows_of
+from tests.building import clock, combined_body, data_files, instant, rows_of
 from tests.comparing import assert_same_rows
 from wattledger import Settings
 from wattledger.plans import charts, dashboard, portfolio, quality, reports, store
@@ -40,6 +40,22 @@ def test_the_annual_report_in_words(spark, one_file):
     }
 
 
+def test_the_monthly_reports_in_words(spark, one_file):
+    assert rows_of(reports.monthly_report_text(spark, one_file).drop("file_id", "meter_id")) == [
+        ("2025-01", "▼ 5.00 snt/kWh", "▼ 4.00 snt/kWh", "60.00 kWh", "3.00 EUR", "3.60 EUR", "saved 2.10 EUR"),
+        ("2025-02", "▲ 10.00 snt/kWh", "▼ 8.00 snt/kWh", "40.00 kWh", "4.00 EUR", "2.40 EUR", "spent more 0.60 EUR"),
+    ]
+
+
+def test_the_monthly_words_say_what_the_figures_say(spark, data_dir):
+    month = ("file_id", "cal_month")
+    words = rows_of(reports.monthly_report_text(spark, data_dir), *month, "mean_price_text")
+    figures = rows_of(reports.monthly_report_extended(spark, data_dir), *month, "trend", "mean_price")
+    for (*_, text), (*_, trend, price) in zip(words, figures, strict=True):
+        mark, number, _ = text.split()
+        assert (mark, float(number)) == (trend, pytest.approx(price, abs=0.00501))
+
+
 def test_the_words_say_what_the_figures_say(spark, data_dir):
     words = rows_of(reports.annual_report_text(spark, data_dir), "file_id", "savings_text", "effective_price_text")
     figures = rows_of(reports.annual_report(spark, data_dir), "file_id", "savings_euros", "effective_price", "verdict")
@@ -114,6 +130,24 @@ def test_new_terms_count_from_the_hour_they_were_saved(spark, tables):
     assert rows_of(months, "spot_cost_euros", "fixed_cost_euros") == [pytest.approx((10.6 + 10 + 12, 8.5 + 20 + 8.5))]
 
 
+def test_a_cost_with_the_wrong_margin_shows_as_excess(spark, tables):
+    data_dir = tables(
+        consumption_data=[hour("2025-06-01", 100, cost=11.0)],
+        customer_settings=[(1, 5, instant("2025-01-01"), 0.25, None)],
+    )
+    audit = rows_of(portfolio.margin_audit(spark, data_dir), "excess_euros", "stored_margin", "agreed_margin")
+    assert audit == [(0.75, 1.0, 0.25)]
+
+
+def test_production_in_cheap_hours_captures_less_than_the_mean_price(spark, tables):
+    times, sent = [clock(f"2025-06-01 {n}:00") for n in (12, 13, 14)], instant("2025-06-02")
+    data_dir = tables(
+        meter_readings=[(n, 1, 5, "production", times[n], wh, sent) for n, wh in enumerate((3000, 1000, 500))],
+        spot_prices=[(1, times[0], 0.0, sent), (2, times[1], 25.0, sent)],
+    )
+    assert rows_of(portfolio.production_value(spark, data_dir)) == [(1, "2025-06", 4.5, 0.5, 0.25, 6.25, 0.5)]
+
+
 @pytest.mark.parametrize(
     ("job", "use"),
     [

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 from itertools import permutations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,6 +96,11 @@ def test_reading_dates_opens_no_other_period(open_table, rows, folder):
     assert rows_of(table.read_dates(date(2025, 2, 2)), "value") == [("c",)]
 
 
+def test_files_tell_their_range_of_time(open_table, rows, folder):
+    open_table(initial=rows((1, JANUARY, 1, "a")))
+    assert pq.read_metadata(data_files(folder).pop()).row_group(0).column(1).statistics.max == JANUARY
+
+
 def test_overwrite_also_clears_partitions_without_new_rows(open_table, rows):
     open_table(Layout("day"), rows((1, JANUARY, 1, "old"))).overwrite(rows((1, FEBRUARY, 1, "new")))
     assert rows_of(open_table().read(), "value") == [("new",)]

@@ -10,6 +10,7 @@ from urllib.parse import urlparse
 import pytest
 
 from wattledger import Settings
+from wattledger.session import configured
 from wattledger.workspace import Output, shared_folder, staged
 
 
@@ -39,6 +40,15 @@ def test_a_scratch_table_lasts_as_long_as_its_block(spark):
     assert not file.parent.exists()
 
 
+def test_a_session_gets_its_settings_back_after_a_failure(spark):
+    name = "spark.sql.files.openCostInBytes"
+    before = spark.conf.get(name)
+    with pytest.raises(InterruptedError), configured(spark, {name: 1}):
+        assert spark.conf.get(name) == "1"
+        raise InterruptedError
+    assert spark.conf.get(name) == before
+
+
 def test_settings_from_the_environment_keep_a_zero():
     variables = {"FIXED_PRICE": "0", "SPOT_MARGIN": "", "YEAR": "2025,2026"}
     assert Settings.from_environment(variables) == Settings(fixed_price=0.0, spot_margin=0.6, years=(2025, 2026))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattledger import jobs
 from wattledger.plans import charts, drop_folder, importing, lake
-from wattledger.plans.store import STORE_NAME
+from wattledger.plans.store import STORE_NAME, read_cumulative_year
 from wattledger.session import build_session
 from wattledger.settings import Settings
 from wattledger.sinks.catalog import Database
@@ -65,6 +65,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     output = Output(spark, options.output) if options.output else None
     offered = {"settings": _settings(options), "output_dir": options.output}
     result = job(spark, options.data, **arguments, **{name: offered[name] for name in offered if name in parameters})
+    if options.where:
+        result = result.where(options.where)
     return output.save(f"results/{options.job}", result) if output else result
 
 
@@ -111,6 +113,14 @@ def _charts(spark: SparkSession, options: argparse.Namespace) -> None:
     log.info("Wrote the charts %s to %s/charts.", ", ".join(names), options.output)
 
 
+def _cumulative(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Read one year of the built cumulative table, as the data of the cumulative charts."""
+    years = _settings(options).years
+    if len(years) != 1:
+        raise ValueError("Name one year, with --year or YEAR.")
+    return read_cumulative_year(spark, options.output, years[0]).orderBy("meter_id", "cal_date")
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a SQL statement on the input tables."""
     return lake.adhoc_sql(spark, options.data, options.statement)
@@ -136,6 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     run = add("run", _run, "data")
     run.add_argument("job", choices=jobs.all_jobs(), metavar="job", help="one of the names that 'list' shows")
     run.add_argument("--output", help="folder for what the job writes, and for its result as results/<job>")
+    run.add_argument("--where", help="SQL condition on the result, like 'meter_id = 7'")
     _add_pairs(run, "--set", "a parameter of the job, like count=3")
 
     add("import", _import, "data", "files").add_argument("--table", required=True, choices=importing.IMPORTABLE_TABLES)
@@ -162,6 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     for name in ("all", *charts.CHARTS):
         chart.add_argument(f"--{name}", action="store_true")
 
+    add("cumulative", _cumulative, "output")
     add("sql", _sql, "data").add_argument("statement")
     return parser
 

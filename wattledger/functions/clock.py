@@ -42,6 +42,14 @@ def to_clock(instant: ColumnOrName, zone: str) -> Column:
     return F.expr(_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * micros
 
 
+def instants_showing(clock: ColumnOrName, zone: str) -> Column:
+    """The list of instants at which a zone's clocks show a time: none if it is skipped, two if repeated."""
+    a_day_later = F.unix_micros(to_instant(column(clock) + F.expr("INTERVAL 1 DAY"), zone))
+    at_the_next_offset = F.timestamp_micros(a_day_later - 24 * HOUR_MICROS)
+    candidates = F.array_distinct(F.array(to_instant(clock, zone), at_the_next_offset))
+    return F.filter(candidates, lambda instant: to_clock(instant, zone) == column(clock))
+
+
 def date_in(instant: ColumnOrName, zone: str) -> Column:
     days = F.floor(F.unix_seconds(_shifted(instant, zone)) / DAY_SECONDS)
     return F.date_from_unix_date(days.cast("int"))
@@ -63,12 +71,20 @@ def micros_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 
-def is_clock_hour(clock: ColumnOrName, zone: str) -> Column:
-    """True for a whole hour that the zone's clocks really show, unlike the skipped spring hour."""
-    clock = column(clock)
-    whole = (F.minute(clock) == 0) & (F.extract(F.lit("SECONDS"), clock) == 0)
-    source, target = F.lit(zone), F.lit(UTC)
-    return whole & (F.convert_timezone(target, source, F.convert_timezone(source, target, clock)) == clock)
+def is_whole_hour(clock: ColumnOrName) -> Column:
+    elapsed = column(clock) - F.expr(_EPOCH)
+    return elapsed == elapsed.cast("interval hour")
+
+
+def skipped_hours_on(date: ColumnOrName, zone: str) -> Column:
+    """The list of whole hours that the clocks jump over on a date; on most dates it is empty."""
+
+    def is_skipped(hour: Column) -> Column:
+        time = column(date).cast("timestamp_ntz") + F.expr("INTERVAL 1 HOUR") * hour
+        return to_clock(to_instant(time, zone), zone) != time
+
+    skipped = F.filter(F.sequence(F.lit(0), F.lit(23)), is_skipped)
+    return F.when(clock_hours_on(date, zone) < 24, skipped).otherwise(F.array())
 
 
 def clock_hours_on(date: ColumnOrName, zone: str) -> Column:

@@ -53,6 +53,20 @@ def exact(setting: float) -> Column:
     return F.lit(Decimal(str(setting)))
 
 
+def exact_sum(amount: ColumnOrName) -> Column:
+    """Aggregate: the decimal sum of amounts that are taken to nine decimals; null if one is too large.
+
+    Spark makes a decimal of a double by way of text, which is slow. That is left to the few amounts
+    whose number of billionths is too large, or too near a half, for binary arithmetic to tell.
+    """
+    scaled = column(amount) * 1e9
+    is_clear = (F.abs(scaled) < 1e13) & (F.abs(scaled - F.rint(scaled)) < 0.49)
+    by_text = column(amount).try_cast("decimal(27,9)")
+    units = F.when(is_clear, 0).otherwise(by_text.cast("bigint"))
+    billionths = F.when(is_clear, F.rint(scaled).cast("bigint")).otherwise((by_text % 1 * 10**9).cast("bigint"))
+    return F.when(F.max(F.abs(amount)) < 1e18, F.try_sum(units) + F.try_sum(billionths) * exact(1e-9))
+
+
 def with_vat(net_price: ColumnOrName, rate: float) -> Column:
     """The price with VAT, to two decimals: 1 gives 1.26, where binary arithmetic gives 1.25."""
     return _rounded(_exact_price(net_price) * (exact(rate) + 1), column(net_price) * (1 + rate), 2)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.columns import ColumnOrName, column
 
-NUMBER_PATTERN = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+NUMBER_PATTERN = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 
 # Differences below this are noise of floating-point sums and decide nothing.
 TOLERANCE = 1e-9

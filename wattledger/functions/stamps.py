@@ -15,9 +15,13 @@ from pyspark.sql import functions as F
 from wattledger.functions.clock import HOUR_SECONDS, clock_seconds
 from wattledger.functions.columns import ColumnOrName, column
 
-LOCAL_STAMP_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
-OFFSET_STAMP_PATTERN = LOCAL_STAMP_PATTERN + r"[+-](?:(?:0[0-9]|1[0-7])[0-5][0-9]|1800)"
-UTC_STAMP_PATTERN = LOCAL_STAMP_PATTERN + r"(?:\.[0-9]{1,6})?Z?"
+_DAY_OF_ANY_YEAR = r"\d\d\d\d-(?!02-(?:29|30)|(?:0[2469]|11)-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
+_MULTIPLE_OF_FOUR = r"(?:0[48]|[2468][048]|[13579][26])"
+_LEAP_DAY = rf"(?:\d\d{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00)-02-29"
+
+LOCAL_STAMP_PATTERN = rf"(?!0000)(?:{_DAY_OF_ANY_YEAR}|{_LEAP_DAY})T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+OFFSET_STAMP_PATTERN = LOCAL_STAMP_PATTERN + r"[+-](?:(?:0\d|1[0-7])[0-5]\d|1800)"
+UTC_STAMP_PATTERN = LOCAL_STAMP_PATTERN + r"(?:\.\d{1,6})?Z?"
 
 _CLOCK_LENGTH = len("2025-06-01T00:00:00")
 
@@ -36,9 +40,14 @@ def parse_utc_stamp(text: ColumnOrName) -> Column:
     return F.when(matches(text, UTC_STAMP_PATTERN), zoned.try_cast("timestamp"))
 
 
+def without_offset(text: ColumnOrName) -> Column:
+    """The local stamp with which an offset stamp starts."""
+    return F.substring(text, 1, _CLOCK_LENGTH)
+
+
 def written_clock(text: ColumnOrName) -> Column:
     """The clock time of text that starts like an offset stamp; null if there is no such time."""
-    return F.substring(text, 1, _CLOCK_LENGTH).try_cast("timestamp_ntz")
+    return without_offset(text).try_cast("timestamp_ntz")
 
 
 def written_offset(text: ColumnOrName) -> Column:
@@ -53,6 +62,11 @@ def instant_at_offset(clock: ColumnOrName, hhmm: ColumnOrName) -> Column:
     return F.timestamp_seconds(clock_seconds(clock) - ahead)
 
 
+def written_instant(text: ColumnOrName) -> Column:
+    """The instant that text names if it starts like an offset stamp."""
+    return instant_at_offset(written_clock(text), written_offset(text))
+
+
 def local_stamp(clock: ColumnOrName) -> Column:
     return F.replace(column(clock).cast("string"), F.lit(" "), F.lit("T"))
 

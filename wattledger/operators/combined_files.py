@@ -6,30 +6,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import clock, stamps
-from wattledger.functions.columns import length_of
+from wattledger.functions.columns import length_of, with_computed
 from wattledger.functions.money import AMOUNTS
 from wattledger.operators.versions import latest
+from wattledger.sources.combined_files import data_lines, file_outcome, is_good_line, split_lines
 
 FILE_ORDER = ("modified_at", "file_id")
 
 
-def audit_files(checked_files: DataFrame) -> DataFrame:
-    """Replace ``lines`` and ``hours`` with counts, and with the list ``bad_lines``."""
-    line_numbers = F.transform("lines", lambda _, line_no: line_no)
-    bad_numbers = F.array_remove(F.array_except(line_numbers, F.col("hours.line_no")), 0)
+def audit_files(files: DataFrame) -> DataFrame:
+    """Replace ``body`` with the file's ``outcome``, counts of its lines and the list ``bad_lines``."""
+    instants = F.transform(data_lines(), lambda line: F.when(is_good_line(line), stamps.written_instant(line)))
+    bad_numbers = F.array_compact(F.transform("instants", lambda instant, place: F.when(instant.isNull(), place + 1)))
     bad_lines = F.transform(
         bad_numbers, lambda line_no: F.struct(line_no.alias("line_no"), F.get("lines", line_no).alias("line_text"))
     )
-    instants = F.transform("hours", lambda hour: stamps.instant_at_offset(hour["ts_local"], hour["hhmm"]))
-    counted = checked_files.withColumn("bad_lines", bad_lines).withColumns(
+    n_data_lines, n_bad_lines = length_of("instants"), length_of("bad_lines")
+    listed = split_lines(files).withColumn("instants", instants).withColumn("bad_lines", bad_lines)
+    counted = listed.withColumns(
         {
-            "n_data_lines": length_of("hours") + length_of("bad_lines"),
-            "n_bad_lines": length_of("bad_lines"),
+            "outcome": file_outcome(n_bad_lines == 0),
+            "n_data_lines": n_data_lines,
+            "n_bad_lines": n_bad_lines,
             "first_bad_line": F.array_min("bad_lines.line_no"),
-            "n_repeated": length_of("hours") - length_of(F.array_distinct(instants)),
+            "n_repeated": n_data_lines - n_bad_lines - length_of(F.array_compact(F.array_distinct("instants"))),
         }
     )
-    return counted.drop("lines", "hours")
+    return counted.drop("lines", "instants")
 
 
 def newest_lines(hours: DataFrame) -> DataFrame:
@@ -43,8 +46,8 @@ def wrong_offsets(hours: DataFrame, zone: str) -> DataFrame:
 
     Both offsets of the repeated autumn hour lead back to the clock time, so both are right.
     """
-    repaired = hours.withColumn("repaired_ts", clock.to_instant("ts_local", zone))
-    is_right = (clock.to_clock("ts_utc", zone) == F.col("ts_local")) | (F.col("ts_utc") == F.col("repaired_ts"))
+    repaired = with_computed(hours, "repaired_ts", clock.to_instant("ts_local", zone))
+    is_right = (F.col("ts_utc") == F.col("repaired_ts")) | (clock.to_clock("ts_utc", zone) == F.col("ts_local"))
     return repaired.where(~is_right).select(
         "file_id",
         "line_no",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions import clock, display, money, stamps
-from wattledger.functions.columns import ColumnOrName
+from wattledger.functions.columns import ColumnOrName, sum_where
 from wattledger.functions.numbers import is_finite
 from wattledger.operators.joins import broadcast_if_small
 from wattledger.operators.prices import PRICE
@@ -17,39 +17,39 @@ from wattledger.operators.prices import PRICE
 SERVICE_OFFSET = "+0200"
 
 
-def price_lookup(prices: DataFrame) -> DataFrame:
+def price_lookup(prices: DataFrame, zone: str) -> DataFrame:
     """A series with one price per clock time, made ready for any number of joins.
 
-    A year has under 9,000 hours, so it is broadcast and the readings stay where they are.
+    A year has under 9,000 hours, so it is broadcast and the readings stay where they are. It also
+    carries each hour's instant ``ts_utc`` and stamp ``ts_text``, which no reading then has to work out.
     """
-    return broadcast_if_small(prices.select("ts_local", PRICE))
+    timed = prices.select("ts_local", clock.to_instant("ts_local", zone).alias("ts_utc"), PRICE)
+    return broadcast_if_small(timed.withColumn("ts_text", stamps.offset_stamp("ts_local", "ts_utc")))
 
 
-def price_readings(readings: DataFrame, prices: DataFrame, margin: float, zone: str, how: str = "inner") -> DataFrame:
-    """Give readings in ``wh`` their instant and amounts. A 'left' join keeps those without a price."""
+def price_readings(readings: DataFrame, prices: DataFrame, margin: float, how: str = "inner") -> DataFrame:
+    """Give readings in ``wh`` their amounts from a ``price_lookup``. A 'left' join keeps the unpriced."""
     kwh = money.to_kwh("wh")
-    return readings.join(prices, "ts_local", how).withColumns(
-        {
-            "ts_utc": clock.to_instant("ts_local", zone),
-            "consumption_kwh": kwh,
-            "cost_euros": money.spot_cost(kwh, PRICE, margin),
-        }
-    )
+    amounts = {"consumption_kwh": kwh, "cost_euros": money.spot_cost(kwh, PRICE, margin)}
+    return readings.join(prices, "ts_local", how).withColumns(amounts)
 
 
 def price_like_service(entries: DataFrame, prices: DataFrame, margin: float) -> DataFrame:
     """Price entries in the web service's form: rounded amounts and a constant offset."""
-    text = F.concat(stamps.local_stamp("ts_local"), F.lit(SERVICE_OFFSET))
+    text = F.concat(stamps.without_offset("ts_text"), F.lit(SERVICE_OFFSET))
     return entries.join(prices, "ts_local").withColumns({"ts_text": text, **money.rounded_amounts("wh", PRICE, margin)})
 
 
-def compare_with_fixed(hours: DataFrame, keys: Sequence[ColumnOrName], fixed_price: float) -> DataFrame:
-    """Per key, the totals of priced hours and what a fixed price would have changed."""
+def compare_with_fixed(
+    hours: DataFrame, keys: Sequence[ColumnOrName], fixed_price: float, *extras: Column
+) -> DataFrame:
+    """Per key, the totals of priced hours, what a fixed price would have changed, and any further aggregates."""
     totals = hours.groupBy(*keys).agg(
         F.count("*").alias("n_hours"),
         F.sum("consumption_kwh").alias("consumption_kwh"),
         F.sum("cost_euros").alias("spot_cost_euros"),
         F.avg(PRICE).alias("mean_price"),
+        *extras,
     )
     fixed_cost = money.cost_at("consumption_kwh", fixed_price)
     savings = fixed_cost - F.col("spot_cost_euros")
@@ -66,37 +66,42 @@ def compare_with_fixed(hours: DataFrame, keys: Sequence[ColumnOrName], fixed_pri
 
 
 def compare_by_month(hours: DataFrame, keys: Sequence[str], fixed_price: float) -> DataFrame:
-    """``compare_with_fixed`` per month of ``ts_local``, with the trend of the effective price."""
-    months = compare_with_fixed(hours, [*keys, clock.month_start("ts_local").alias("cal_month")], fixed_price)
-    return months.withColumns(
-        {"cal_month": clock.month_label("cal_month"), "trend": money.trend("effective_price", fixed_price)}
-    )
+    """``compare_with_fixed`` per month of ``ts_local``, each key's months together and in calendar order.
 
-
-def monthly_means(hours: DataFrame, keys: Sequence[str], fixed_price: float) -> DataFrame:
-    """Per key and month: mean daily use, mean price, and the cost at the key's overall mean price."""
+    Adds the mean daily use, the cost at the mean price of all the key's hours, and the trend marks
+    of the effective and of the mean price.
+    """
     day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.dayofmonth("ts_local"))
-    months = hours.groupBy(*keys, clock.month_start("ts_local").alias("cal_month")).agg(
-        F.bit_count(F.bit_or(day_bit)).cast("bigint").alias("n_days"),
-        F.sum("consumption_kwh").alias("consumption_kwh"),
-        F.sum("cost_euros").alias("spot_cost_euros"),
-        F.sum(PRICE).alias("price_sum"),
-        F.count("*").alias("n_hours"),
-    )
+    n_days = F.bit_count(F.bit_or(day_bit)).cast("bigint").alias("n_days")
+    months = compare_with_fixed(hours, [*keys, clock.month_start("ts_local").alias("month")], fixed_price, n_days)
+
     all_months = Window.partitionBy(*keys)
-    mean_price = F.col("price_sum") / F.col("n_hours")
-    year_mean = F.sum("price_sum").over(all_months) / F.sum("n_hours").over(all_months)
-    return months.withColumn("year_mean_price", year_mean).withColumns(
+    year_mean = F.sum(F.col("mean_price") * F.col("n_hours")).over(all_months) / F.sum("n_hours").over(all_months)
+    ordered = months.repartition(*keys).withColumn("year_mean_price", year_mean).sortWithinPartitions(*keys, "month")
+    return ordered.withColumns(
         {
-            "cal_month": clock.month_label("cal_month"),
+            "cal_month": clock.month_label("month"),
             "mean_daily_kwh": F.col("consumption_kwh") / F.col("n_days"),
-            "mean_price": mean_price,
             "cost_at_year_mean": money.cost_at("consumption_kwh", "year_mean_price"),
-            "trend": money.trend(mean_price, fixed_price),
+            "effective_trend": money.trend("effective_price", fixed_price),
+            "mean_trend": money.trend("mean_price", fixed_price),
         }
     )
 
 
+def month_text(months: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The figures of ``compare_by_month`` as the lines of a customer's monthly table."""
+    return months.select(
+        *keys,
+        display.price_text("effective_trend", "effective_price").alias("effective_price_text"),
+        display.price_text("mean_trend", "mean_price").alias("mean_price_text"),
+        display.amount_text("consumption_kwh", display.ENERGY_UNIT).alias("consumption_text"),
+        display.amount_text("spot_cost_euros", display.MONEY_UNIT).alias("spot_cost_text"),
+        display.amount_text("cost_at_year_mean", display.MONEY_UNIT).alias("cost_at_year_mean_text"),
+        display.savings_text("savings_euros").alias("savings_text"),
+    )
+
+
 def comparison_text(comparison: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The figures of ``compare_with_fixed`` as the phrases of a customer's summary."""
     is_spot = F.col("verdict") == "spot"
@@ -114,15 +119,50 @@ def comparison_text(comparison: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def late_price_changes(hours: DataFrame, prices: DataFrame, zone: str) -> DataFrame:
-    """The stored hours whose price was published after they began and differs from theirs.
+def value_production(readings: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per meter and month, the energy of production readings and what it is worth at the spot price.
+
+    ``capture_rate`` is the price that the energy met against the plain mean of the same hours. It
+    falls below 1 where a meter makes most when power is cheapest, as solar panels do at noon.
+    """
+    hours = readings.join(prices, "ts_local", "left")
+    is_priced = F.col(PRICE).isNotNull()
+    value = sum_where(is_priced, money.cost_at(money.to_kwh("wh"), PRICE))
+    captured_price = money.effective_price(value, money.to_kwh(sum_where(is_priced, "wh")))
+    months = hours.groupBy("meter_id", clock.month_start("ts_local").alias("cal_month")).agg(
+        money.to_kwh(F.sum("wh")).alias("production_kwh"),
+        money.to_kwh(sum_where(~is_priced, "wh")).alias("unpriced_kwh"),
+        value.alias("value_euros"),
+        captured_price.alias("captured_price"),
+        F.try_divide(captured_price, F.avg(PRICE)).alias("capture_rate"),
+    )
+    return months.withColumn("cal_month", clock.month_label("cal_month"))
+
+
+def late_prices(prices: DataFrame, zone: str) -> DataFrame:
+    """The instants whose price was published after they began, with that ``new_price``, ready to be joined.
 
-    Adds ``new_price`` and ``new_cost_euros``. The cost moves by the price difference alone, which
-    keeps whatever margin the hour was sold at.
+    Both instants of the repeated autumn hour have the price of their one clock time.
     """
-    current = broadcast_if_small(prices.select("ts_local", "published_at", F.col(PRICE).alias("new_price")))
-    timed = hours.where(is_finite(*money.AMOUNTS)).withColumn("ts_local", clock.to_clock("ts_utc", zone))
-    is_correction = (F.col("published_at") > F.col("ts_utc")) & (F.col("new_price") != F.col(PRICE))
-    new_cost = F.col("cost_euros") + money.cost_at("consumption_kwh", F.col("new_price") - F.col(PRICE))
-    changed = timed.join(current, "ts_local").where(is_correction)
-    return changed.select(*hours.columns, "new_price", new_cost.alias("new_cost_euros"))
+    timed = prices.withColumn("ts_utc", F.explode(clock.instants_showing("ts_local", zone)))
+    late = timed.where(F.col("published_at") > F.col("ts_utc"))
+    return broadcast_if_small(late.select("ts_utc", F.col(PRICE).alias("new_price")))
+
+
+def reprice(hours: DataFrame, new_prices: DataFrame) -> DataFrame:
+    """All hours at their new prices, with ``old_price``, ``old_cost_euros`` and the flag ``is_repriced``.
+
+    The cost moves by the price difference alone, which keeps whatever margin the hour was sold at.
+    """
+    new_price, old_price, old_cost = F.col("new_price"), F.col(PRICE), F.col("cost_euros")
+    is_repriced = new_price.isNotNull() & (new_price != old_price) & is_finite(*money.AMOUNTS)
+    new_cost = old_cost + money.cost_at("consumption_kwh", new_price - old_price)
+    return hours.join(new_prices, "ts_utc", "left").withColumns(
+        {
+            "is_repriced": is_repriced,
+            "old_price": old_price,
+            "old_cost_euros": old_cost,
+            PRICE: F.when(is_repriced, new_price).otherwise(old_price),
+            "cost_euros": F.when(is_repriced, new_cost).otherwise(old_cost),
+        }
+    )

@@ -80,19 +80,22 @@ def completeness_by_day(feed: DataFrame, zone: str) -> DataFrame:
     """Delivered against expected hours, for every date from a series' first to its last.
 
     A day's hours are bits of one integer, which map tasks combine without a distinct count. Only
-    stray times, which are rare, are shuffled one by one.
+    times off the hour, which are rare, are shuffled one by one.
     """
     times = feed.where(is_usable()).select(
         *SERIES,
         F.col("ts_local").cast("date").alias("day"),
-        F.when(~clock.is_clock_hour("ts_local", zone), F.col("ts_local")).alias("stray"),
-        F.call_function("shiftleft", F.lit(1), F.hour("ts_local")).alias("hour_bit"),
+        F.when(~clock.is_whole_hour("ts_local"), F.col("ts_local")).alias("off_hour"),
+        F.call_function("shiftleft", F.lit(1), F.hour("ts_local")).alias("hour_bits"),
     )
+    hour_bits = F.col("hour_bits")
+    n_skipped = F.aggregate(clock.skipped_hours_on("day", zone), F.lit(0), lambda n, at: n + F.bit_get(hour_bits, at))
     days = (
-        times.groupBy(*SERIES, "day", "stray")
-        .agg(F.bit_count(F.bit_or("hour_bit")).alias("n_hours"))
+        times.groupBy(*SERIES, "day", "off_hour")
+        .agg(F.bit_or(hour_bits).alias("hour_bits"))
         .groupBy(*SERIES, "day")
-        .agg(sum_where(F.col("stray").isNull(), "n_hours").alias("n_hours"), F.count("stray").alias("n_strays"))
+        .agg(sum_where(F.col("off_hour").isNull(), hour_bits).alias("hour_bits"), F.count("off_hour").alias("n_off"))
+        .withColumn("n_skipped", n_skipped)
     )
     # A date with rows also stands for the empty dates up to the next one.
     until = F.date_sub(F.lead("day").over(Window.partitionBy(*SERIES).orderBy("day")), 1)
@@ -102,14 +105,14 @@ def completeness_by_day(feed: DataFrame, zone: str) -> DataFrame:
 
     has_rows = F.col("cal_date") == F.col("day")
     expected = clock.clock_hours_on("cal_date", zone)
-    present = F.when(has_rows, F.col("n_hours")).otherwise(0)
+    present = F.when(has_rows, F.bit_count(hour_bits) - F.col("n_skipped")).otherwise(0).cast("bigint")
     return dates.select(
         *SERIES,
         "cal_date",
         expected.alias("expected_hours"),
         present.alias("present_hours"),
         F.greatest(expected - present, F.lit(0)).alias("missing_hours"),
-        F.when(has_rows, F.col("n_strays")).otherwise(0).alias("stray_times"),
+        F.when(has_rows, F.col("n_off") + F.col("n_skipped")).otherwise(0).alias("stray_times"),
     )
 
 

@@ -29,8 +29,8 @@ LOAD_QUANTILES = {"p02_kwh": 0.02, "p50_kwh": 0.5, "p98_kwh": 0.98}
 _SAMPLE_SALTS = 256
 
 
-def compare_contracts(hours: DataFrame, saved_terms: DataFrame, defaults: Settings) -> DataFrame:
-    """Spot against fixed pricing per customer and month, on the terms in force in each hour.
+def costs_on_terms(hours: DataFrame, saved_terms: DataFrame, defaults: Settings) -> DataFrame:
+    """Sums of a customer's hours, with their spot and fixed cost on the terms that were in force.
 
     Both costs are linear in an hour's use, so hours under the same terms can be summed before the
     terms are looked up. That is a customer's whole day, unless they saved new terms on it.
@@ -38,33 +38,52 @@ def compare_contracts(hours: DataFrame, saved_terms: DataFrame, defaults: Settin
     # The join has a key of its own: if the sums could reuse its partitioning, Spark wouldn't split a hot day.
     saved_day = F.unix_date(clock.date_in("saved_at", defaults.zone)).alias("day_no")
     days_of_change = saved_terms.select("customer_id", saved_day, F.lit(True).alias("terms_change")).distinct()
-    dated = hours.withColumn("day_no", F.unix_date("cal_date"))
+    dated = hours.withColumns({"day_no": F.unix_date("cal_date"), "market_cost": money.cost_at(KWH, PRICE)})
     spans = (
         join_summary(dated, days_of_change, ["customer_id", "day_no"], "left")
         .groupBy("customer_id", "cal_date", F.when(F.col("terms_change"), F.col("ts_utc")).alias("instant"))
-        .agg(F.min("ts_utc").alias("ts_utc"), *sums(KWH), F.sum(money.cost_at(KWH, PRICE)).alias("market_cost"))
+        .agg(F.min("ts_utc").alias("ts_utc"), *sums(KWH, COST, "market_cost"))
         .drop("instant")
     )
     terms = in_force(saved_terms, ["customer_id"], "saved_at", "setting_id")
-    with_terms = lookup_intervals(spans, "ts_utc", terms, ["spot_margin", "fixed_price"], keys=["customer_id"])
+    margin, fixed_price = finite_or("spot_margin", defaults.spot_margin), finite_or("fixed_price", defaults.fixed_price)
+    return lookup_intervals(spans, "ts_utc", terms, ["spot_margin", "fixed_price"], keys=["customer_id"]).withColumns(
+        {
+            "month_start": clock.month_start("cal_date"),
+            "spot_cost_euros": F.col("market_cost") + money.cost_at(KWH, margin),
+            "fixed_cost_euros": money.cost_at(KWH, fixed_price),
+        }
+    )
+
 
+def compare_contracts(hours: DataFrame, saved_terms: DataFrame, defaults: Settings) -> DataFrame:
+    """Spot against fixed pricing per customer and month, on the terms in force in each hour."""
     meters = hours.select(*CUSTOMER_MONTH, "meter_id").distinct()
-    margin_cost = money.cost_at(KWH, finite_or("spot_margin", defaults.spot_margin))
     months = (
-        with_terms.withColumn("month_start", clock.month_start("cal_date"))
+        costs_on_terms(hours, saved_terms, defaults)
         .unionByName(meters, allowMissingColumns=True)
         .groupBy(*CUSTOMER_MONTH)
-        .agg(
-            F.count("meter_id").alias("n_meters"),
-            *sums(KWH),
-            F.sum(F.col("market_cost") + margin_cost).alias("spot_cost_euros"),
-            F.sum(money.cost_at(KWH, finite_or("fixed_price", defaults.fixed_price))).alias("fixed_cost_euros"),
-        )
+        .agg(F.count("meter_id").alias("n_meters"), *sums(KWH, "spot_cost_euros", "fixed_cost_euros"))
     )
     savings = F.col("fixed_cost_euros") - F.col("spot_cost_euros")
     return label_months(months.withColumns({"savings_euros": savings, "verdict": money.verdict(savings)}))
 
 
+def audit_margins(hours: DataFrame, saved_terms: DataFrame, defaults: Settings) -> DataFrame:
+    """Per customer and month, the stored cost and the margin in it beside those of the agreed terms."""
+    months = costs_on_terms(hours, saved_terms, defaults).groupBy(*CUSTOMER_MONTH)
+    kwh, market, stored, agreed = map(F.sum, (KWH, "market_cost", COST, "spot_cost_euros"))
+    audit = months.agg(
+        kwh.alias(KWH),
+        stored.alias("stored_cost_euros"),
+        agreed.alias("agreed_cost_euros"),
+        (stored - agreed).alias("excess_euros"),
+        money.effective_price(stored - market, kwh).alias("stored_margin"),
+        money.effective_price(agreed - market, kwh).alias("agreed_margin"),
+    )
+    return label_months(audit)
+
+
 def sweep_fixed_prices(hours: DataFrame, offers: Sequence[float]) -> DataFrame:
     """Per year and fixed-price offer, how many meters did better on spot and by how much."""
     years = hours.groupBy("meter_id", "cal_year").agg(*sums(KWH, COST))

@@ -12,12 +12,12 @@ in its row with array functions, so documents are shuffled and their many entrie
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions.columns import length_of, let, with_computed
+from wattledger.functions.columns import length_of, with_computed
 from wattledger.functions.money import to_kwh
 from wattledger.functions.stamps import parse_local_stamp
 from wattledger.operators.joins import join_summary
@@ -27,6 +27,7 @@ from wattledger.workspace import materialized
 
 METER_YEAR = ("meter_id", "data_year")
 FETCH_ORDER = ("fetched_at", "doc_id")
+ENTRY_ORDER = ("month_pos", "entry_pos")
 
 _SERIES = (*METER_YEAR, "data_type")
 
@@ -45,46 +46,53 @@ def newest_documents(documents: DataFrame, keys: Sequence[str] = METER_YEAR) ->
     return latest(marked, keys, ["is_readable", *FETCH_ORDER], n_unreadable).drop("is_readable")
 
 
-def flatten_entries(documents: DataFrame) -> DataFrame:
-    """One row per entry, with its positions, origin, time and energy. None is dropped or merged.
+def entry_rows(documents: DataFrame) -> DataFrame:
+    """One row per entry, with its positions, origin, time and ``wh``. None is dropped or merged.
 
     An unreadable document gives one row whose ``entry_pos`` is null.
     """
-    listed = with_computed(documents, "entries", _entries())
-    kept = listed.where(F.col("entries").isNull() | (F.array_size("entries") > 0))
-    entries = kept.select("doc_id", "meter_id", "data_type", F.inline_outer("entries"))
-    return entries.select(
-        "doc_id",
-        "month_pos",
-        "entry_pos",
-        "meter_id",
-        "data_type",
+    kept = [name for name in documents.columns if name != "months"]
+    marked = documents.withColumn("is_unreadable", F.col("months").isNull())
+    months = marked.select(*kept, "is_unreadable", F.posexplode_outer("months").alias("month_pos", "month"))
+    month, entry = F.col("month"), F.col("entry")
+    entries = months.withColumns({"is_netted": _is_netted(month), "midnight": _first_midnight(month)}).select(
+        "*", F.posexplode_outer(_entries_of(month)).alias("entry_pos", "entry")
+    )
+    return entries.where(F.col("entry_pos").isNotNull() | F.col("is_unreadable")).select(
+        *kept,
+        *ENTRY_ORDER,
         "is_netted",
-        "is_untimed",
-        "ts_local",
-        to_kwh("wh").alias("energy_kwh"),
+        entry["t"].isNull().alias("is_untimed"),
+        _time_of(entry, F.col("entry_pos"), F.col("midnight")).alias("ts_local"),
+        entry["v"].alias("wh"),
     )
 
 
+def newest_readings(documents: DataFrame) -> DataFrame:
+    """Per meter and clock time, the reading of the newest document that has one, with its ``doc_id``."""
+    order = (*FETCH_ORDER, *ENTRY_ORDER)
+    valued = entry_rows(documents).where(F.col("wh").isNotNull())
+    in_year = with_computed(valued, "year", F.year("ts_local")).where(F.col("year") == F.col("data_year"))
+    return latest(in_year.select("meter_id", "ts_local", "wh", *order), ["meter_id", "ts_local"], order)
+
+
 def with_readings(documents: DataFrame) -> DataFrame:
     """Replace ``months`` with the list ``readings`` of ``ts_local`` and ``wh``, in time order.
 
     ``n_entries``, ``n_timed`` and ``n_valued`` count the entries: all of them, those with a time
     in the year, and those of these with a value. All four are null for an unreadable document.
     """
-
-    def last_per_time(ordered: Column) -> Column:
-        last = F.filter(ordered, lambda e, i: ~e["ts_local"].eqNullSafe(F.get(ordered, i + 1)["ts_local"]))
-        return F.transform(last, lambda e: F.struct(e["ts_local"].alias("ts_local"), e["wh"].alias("wh")))
-
+    places = F.sequence(F.lit(1), F.greatest(F.array_size("ts_local"), F.lit(1)))
+    entries = F.arrays_zip("ts_local", places.alias("place"), "wh")
+    valued = F.filter(entries, lambda entry: entry["ts_local"].isNotNull() & entry["wh"].isNotNull())
+    last = F.filter("valued", lambda entry, i: ~entry["ts_local"].eqNullSafe(F.get("valued", i + 1)["ts_local"]))
+    lists = {"entries": F.col("ts_local"), "timed": F.array_compact("ts_local"), "valued": F.col("valued")}
     steps = (
-        documents.withColumn("entries", _entries())
-        .withColumn("timed", F.filter("entries", lambda e: F.year(e["ts_local"]) == F.col("data_year")))
-        .withColumn("valued", F.filter("timed", lambda e: e["wh"].isNotNull()))
-        .withColumns({f"n_{step}": F.array_size(step).cast("bigint") for step in ("entries", "timed", "valued")})
+        documents.withColumns({"ts_local": _times_in_year(), "wh": _over_months(lambda month: _entries_of(month)["v"])})
+        .withColumn("valued", F.sort_array(valued))
+        .withColumns({f"n_{name}": F.array_size(values).cast("bigint") for name, values in lists.items()})
     )
-    sorted_out = with_computed(steps, "readings", let(F.sort_array("valued"), last_per_time))
-    return sorted_out.drop("months", "entries", "timed", "valued")
+    return with_computed(steps, "readings", last).drop("months", "ts_local", "wh", "valued")
 
 
 def account_for_entries(documents: DataFrame) -> DataFrame:
@@ -174,8 +182,8 @@ def revisions(documents: DataFrame) -> DataFrame:
         .join(fetches.select("doc_id", "readings").toDF("doc_id", "later"), "doc_id")
     )
     side_by_side = F.map_zip_with(
-        F.map_from_entries("earlier"),
-        F.map_from_entries("later"),
+        F.map_from_arrays("earlier.ts_local", "earlier.wh"),
+        F.map_from_arrays("later.ts_local", "later.wh"),
         lambda time, old, new: F.struct(time.alias("ts_local"), old.alias("old_wh"), new.alias("new_wh")),
     )
     times = pairs.select("meter_id", "previous_doc_id", "doc_id", F.inline(F.map_values(side_by_side)))
@@ -189,28 +197,33 @@ def _months(documents: DataFrame) -> DataFrame:
     return documents.select("*", F.posexplode("months").alias("month_pos", "month")).drop("months")
 
 
-def _entries() -> Column:
-    """All entries of a document. Their fields sort them by time and then by place in the text."""
+def _over_months(list_of: Callable[[Column], Column]) -> Column:
+    """The lists of all of a document's months, joined into one."""
+    return F.flatten(F.array_compact(F.transform("months", list_of)))
 
-    def of_month(month: Column, month_pos: Column) -> Column:
-        zero = F.lit(0)
-        midnight = F.try_make_timestamp_ntz(F.col("data_year"), month["month"], F.lit(1), zero, zero, zero)
-        is_netted = length_of(month["hourly_values_netted"]) > 0
-        chosen = F.when(is_netted, month["hourly_values_netted"]).otherwise(month["hourly_values"])
-        shared = F.struct(midnight.alias("midnight"), is_netted.alias("is_netted"), month_pos.alias("month_pos"))
-        return let(shared, lambda of: F.transform(chosen, lambda entry, entry_pos: _entry(of, entry, entry_pos)))
 
-    return F.flatten(F.array_compact(F.transform("months", of_month)))
+def _times_in_year() -> Column:
+    """The time of each of a document's entries, or null unless it has one within the year."""
 
+    def of_month(month: Column) -> Column:
+        return F.transform(_entries_of(month), lambda entry, place: _time_of(entry, place, _first_midnight(month)))
 
-def _entry(month: Column, entry: Column, entry_pos: Column) -> Column:
-    is_untimed = entry["t"].isNull()
-    by_position = month["midnight"] + F.expr("INTERVAL 1 HOUR") * entry_pos
-    return F.struct(
-        F.when(is_untimed, by_position).otherwise(parse_local_stamp(entry["t"])).alias("ts_local"),
-        month["month_pos"].alias("month_pos"),
-        entry_pos.alias("entry_pos"),
-        entry["v"].alias("wh"),
-        month["is_netted"].alias("is_netted"),
-        is_untimed.alias("is_untimed"),
-    )
+    return F.transform(_over_months(of_month), lambda time: F.when(F.year(time) == F.col("data_year"), time))
+
+
+def _is_netted(month: Column) -> Column:
+    return length_of(month["hourly_values_netted"]) > 0
+
+
+def _entries_of(month: Column) -> Column:
+    return F.when(_is_netted(month), month["hourly_values_netted"]).otherwise(month["hourly_values"])
+
+
+def _first_midnight(month: Column) -> Column:
+    zero = F.lit(0)
+    return F.try_make_timestamp_ntz(F.col("data_year"), month["month"], F.lit(1), zero, zero, zero)
+
+
+def _time_of(entry: Column, entry_pos: Column, first_midnight: Column) -> Column:
+    by_position = first_midnight + F.expr("INTERVAL 1 HOUR") * entry_pos
+    return F.when(entry["t"].isNull(), by_position).otherwise(parse_local_stamp(entry["t"]))

@@ -155,12 +155,11 @@ def annual_page(hours: DataFrame, fixed_price: float) -> DataFrame:
 
     Amounts are summed as decimals, so the text doesn't depend on the order of the rows.
     """
-    exact = hours.withColumns({name: F.col(name).cast("decimal(28,9)") for name in (KWH, COST)})
-    months = exact.groupBy("meter_id", "month_start").agg(*sums(KWH, COST))
+    months = hours.groupBy("meter_id", "month_start").agg(*[money.exact_sum(name).alias(name) for name in (KWH, COST)])
     labels = F.array(clock.month_label("month_start"), F.date_format("month_start", "yyyy"))
     periods = months.withColumn("period_label", F.explode(labels)).groupBy("meter_id", "period_label")
 
-    kwh, cost = (F.sum(name).cast("decimal(30,9)") for name in (KWH, COST))
+    kwh, cost = (F.when(F.count(name) == F.count("*"), F.sum(name).cast("decimal(30,9)")) for name in (KWH, COST))
     savings = kwh * (money.exact(fixed_price) * money.exact(0.01)) - cost
     mark = F.when(F.signum(savings) * F.signum(kwh) < 0, money.DEARER).otherwise(money.CHEAPER)
     return periods.agg(

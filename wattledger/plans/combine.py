@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.functions import clock, stamps
+from wattledger.functions import clock
 from wattledger.functions.money import AMOUNTS
 from wattledger.operators import costs, prices, reading_documents
 from wattledger.operators.feed import current_readings, time_span
 from wattledger.operators.joins import join_summary
 from wattledger.operators.metering_points import CONSUMPTION
 from wattledger.operators.reading_documents import METER_YEAR
-from wattledger.plans.inputs import file_prices, read_years
+from wattledger.plans.inputs import feed_prices, file_prices, read_years
 from wattledger.plans.landing import land_documents, price_vat_export
 from wattledger.settings import DEFAULTS, Settings
 from wattledger.sinks.exports import write_combined_files
@@ -37,7 +37,7 @@ def combine_hourly_costs(
     """
     output = Output(spark, output_dir)
     newest = _newest(_consumption(read_years(spark, data_dir, "reading_documents", settings)))
-    hours = _combine(output, newest, file_prices(spark, data_dir), settings)
+    hours = _combine(output, newest, file_prices(spark, data_dir, settings), settings)
     return hours.select("meter_id", "ts_local", "ts_utc", "ts_text", *AMOUNTS)
 
 
@@ -51,7 +51,7 @@ def combine_service_export(
     output = Output(spark, output_dir)
     newest = _newest(_consumption(read_years(spark, data_dir, "reading_documents", settings)))
     entries = reading_documents.service_entries(newest)
-    priced = costs.price_like_service(entries, file_prices(spark, data_dir), settings.spot_margin)
+    priced = costs.price_like_service(entries, file_prices(spark, data_dir, settings), settings.spot_margin)
 
     columns = [*METER_YEAR, "month_pos", "entry_pos", "ts_text", *AMOUNTS]
     hours = output.save("service_hours", priced.select(*columns, "customer_id"))
@@ -62,8 +62,7 @@ def combine_service_export(
 def feed_hourly_costs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Price the current consumption readings of the flat feed at the current prices, in one batch."""
     readings = current_readings(_consumption(read_table(spark, data_dir, "meter_readings")), "customer_id")
-    hourly_prices = costs.price_lookup(prices.current_prices(read_table(spark, data_dir, "spot_prices")))
-    hours = costs.price_readings(readings, hourly_prices, settings.spot_margin, settings.zone)
+    hours = costs.price_readings(readings, feed_prices(spark, data_dir, settings), settings.spot_margin)
     return hours.select("meter_id", "ts_local", "ts_utc", "customer_id", *AMOUNTS)
 
 
@@ -78,7 +77,8 @@ def refresh_end_to_end(
     output = Output(spark, output_dir)
     landed = land_documents(output, data_dir, settings, per=(*METER_YEAR, "data_type"))
     entries = price_vat_export(spark, data_dir, output.uri, settings)
-    hours = _combine(output, _consumption(landed), costs.price_lookup(prices.last_listed_prices(entries)), settings)
+    hourly_prices = costs.price_lookup(prices.last_listed_prices(entries), settings.zone)
+    hours = _combine(output, _consumption(landed), hourly_prices, settings)
     report = costs.compare_with_fixed(hours, METER_YEAR, settings.fixed_price)
     return output.save("report", report.drop("cost_at_mean_price", "savings_percent"))
 
@@ -99,7 +99,7 @@ def missing_year_backfill(
     downloads = _consumption(read_years(spark, data_dir, "reading_documents", settings))
     missing = reading_documents.with_readings(_newest(join_summary(downloads, present, METER_YEAR, "left_anti")))
     readings = missing.select("meter_id", F.inline("readings"))
-    priced = costs.price_readings(readings, file_prices(spark, data_dir), settings.spot_margin, settings.zone)
+    priced = costs.price_readings(readings, file_prices(spark, data_dir, settings), settings.spot_margin)
 
     added = output.save("last_backfill", priced.select(*table.schema.names))
     # One hour makes a year present, so a year must arrive whole: in one file.
@@ -123,10 +123,10 @@ def _combine(output: Output, documents: DataFrame, hourly_prices: DataFrame, set
     """
     carried = [*METER_YEAR, "customer_id", "n_unreadable", "n_entries"]
     readings = reading_documents.with_readings(documents).select(*carried, F.inline_outer("readings"))
-    joined = costs.price_readings(readings, hourly_prices, settings.spot_margin, settings.zone, how="left")
-    hours = output.save("hours", joined.drop("wh"))
+    joined = costs.price_readings(readings, hourly_prices, settings.spot_margin, how="left")
+    hours = output.save("hours", joined.drop("place", "wh"))
 
-    priced = hours.dropna(subset="cost_euros").withColumn("ts_text", stamps.offset_stamp("ts_local", "ts_utc"))
+    priced = hours.where(F.col("ts_utc").isNotNull())
     write_combined_files(priced, output, order=["ts_utc", "ts_local"])
     output.report("combine", _losses(hours), hourly_prices.agg(*time_span("price")))
     return priced

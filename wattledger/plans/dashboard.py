@@ -11,9 +11,9 @@ from wattledger.operators import patterns, rollups
 from wattledger.operators.rollups import COST, KWH
 from wattledger.plans.inputs import read_hours
 from wattledger.settings import DEFAULTS, Settings
-from wattledger.sources.combined_files import file_hours, salvage_files
+from wattledger.sources.combined_files import data_lines, file_hours, salvage_files
 from wattledger.sources.tables import read_table
-from wattledger.workspace import Output
+from wattledger.workspace import Output, checkpointed
 
 
 def dashboard_valid_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -23,11 +23,11 @@ def dashboard_valid_rows(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     output = Output(spark, output_dir)
     salvaged = salvage_files(read_table(spark, data_dir, "combined_files"))
-    counts = {"n_data_lines": F.greatest(length_of("lines") - 1, F.lit(0)), "n_valid": length_of("hours")}
-    files = output.save("salvaged_files", salvaged.withColumns(counts).drop("lines"))
+    counts = (length_of(data_lines()).alias("n_data_lines"), length_of(F.array_compact("lines")).alias("n_valid"))
+    files = checkpointed(salvaged.select("file_id", "meter_id", "file_name", *counts))
 
     is_useless = F.col("n_valid") == 0
-    output.save("useless_files", files.where(is_useless).select("file_id", "meter_id", "file_name", "n_data_lines"))
+    output.save("useless_files", files.where(is_useless).drop("n_valid"))
     output.report(
         "valid_rows",
         files.agg(
@@ -36,7 +36,7 @@ def dashboard_valid_rows(spark: SparkSession, data_dir: str, output_dir: str | N
             F.count_if(is_useless).alias("files_without_valid_lines"),
         ),
     )
-    return file_hours(files).select("file_id", "line_no", "meter_id", "ts_utc", "ts_local", *AMOUNTS)
+    return file_hours(salvaged).select("file_id", "line_no", "meter_id", "ts_utc", "ts_local", *AMOUNTS)
 
 
 def dashboard_overview(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

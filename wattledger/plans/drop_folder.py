@@ -13,13 +13,14 @@ from wattledger.filesystem import Location
 from wattledger.functions.columns import length_of
 from wattledger.operators.combined_files import audit_files, newest_lines
 from wattledger.plans.store import open_store, stored_hours
+from wattledger.session import configured
 from wattledger.settings import DEFAULTS, Settings
 from wattledger.sinks import relational
 from wattledger.sinks.archive import archive_files
 from wattledger.sinks.catalog import Database
 from wattledger.sinks.table import PartitionedTable
-from wattledger.sources.combined_files import SOUND, check_files, sound_hours
-from wattledger.sources.folders import Labels, empty_files, read_drop_folder
+from wattledger.sources.combined_files import SOUND, check_files, data_lines, sound_hours
+from wattledger.sources.folders import SMALL_FILE_SETTINGS, Labels, empty_files, read_drop_folder
 from wattledger.sources.tables import read_table
 from wattledger.workspace import Output, run_name, staged
 
@@ -27,7 +28,7 @@ from wattledger.workspace import Output, run_name, staged
 def folder_load_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tell for each combined file whether it would load, and write its faults to ``bad_lines``."""
     output = Output(spark, output_dir)
-    audit = output.save("file_audit", audit_files(check_files(read_table(spark, data_dir, "combined_files"))))
+    audit = output.save("file_audit", audit_files(read_table(spark, data_dir, "combined_files")))
     output.save("bad_lines", audit.select("file_id", "file_name", F.inline("bad_lines")))
     return audit.select("file_id", "outcome", "n_data_lines", "n_bad_lines", "first_bad_line", "n_repeated")
 
@@ -49,7 +50,9 @@ def load_drop_folder(
     files = read_drop_folder(spark, folder, labels)
     database = Database(output)
     load = run_name("load")
-    load_files(files, open_store(database, data_dir, settings), folder, output, load)
+    table = open_store(database, data_dir, settings)
+    with configured(spark, SMALL_FILE_SETTINGS):
+        load_files(files, table, folder, output, load)
     report_empty_files(folder, output, load)
     return stored_hours(database)
 
@@ -78,9 +81,9 @@ def sync_drop_folder(
         relational.copy_hours(read_table(spark, data_dir, "consumption_data"), table)
 
     load = run_name("sync")
-    with staged(_checked(files)) as checked:
+    with configured(spark, SMALL_FILE_SETTINGS), staged(_checked(files)) as checked:
         answers = relational.upsert_files(checked.where(F.col("outcome") == SOUND), table)
-        answered = checked.withColumn("n_lines", length_of("hours")).drop("hours").join(answers, "path", "left")
+        answered = checked.withColumn("n_lines", length_of(data_lines())).drop("lines").join(answers, "path", "left")
         outcome = F.when(F.col("error").isNotNull(), "refused").otherwise(F.col("outcome"))
         outcomes = output.save(f"synced_files/{load}", answered.withColumn("outcome", outcome))
     _sort_out(outcomes, folder, output, load)
@@ -109,7 +112,7 @@ def _checked(files: DataFrame) -> DataFrame:
     """``check_files``, with one more outcome: 'unlabelled' if the path doesn't say whose file it is."""
     is_nobodys = (F.col("outcome") == SOUND) & (F.col("meter_id").isNull() | F.col("customer_id").isNull())
     outcome = F.when(is_nobodys, "unlabelled").otherwise(F.col("outcome"))
-    return check_files(files).drop("lines").withColumn("outcome", outcome)
+    return check_files(files).withColumn("outcome", outcome)
 
 
 def _sort_out(files: DataFrame, folder: str, output: Output, load: str) -> None:

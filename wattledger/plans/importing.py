@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.filesystem import Location
-from wattledger.sources.folders import Labels, read_document_folder, read_price_folder
+from wattledger.session import configured
+from wattledger.sources.folders import SMALL_FILE_SETTINGS, Labels, read_document_folder, read_price_folder
 from wattledger.sources.tables import SCHEMAS, read_table_or_empty
 from wattledger.workspace import staged
 
@@ -32,7 +33,7 @@ def import_folder(spark: SparkSession, folder: str, table: str, data_dir: str, l
     else:
         rows = read_document_folder(spark, folder, table, labels).join(known, known.columns[0], "left_anti")
 
-    with staged(rows) as new_rows:
+    with configured(spark, SMALL_FILE_SETTINGS), staged(rows) as new_rows:
         _require_labels(new_rows)
         new_rows.write.parquet(Location(spark, f"{data_dir}/{table}.parquet").uri, mode="append")
         return new_rows.count()

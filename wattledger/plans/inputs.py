@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.operators.costs import price_lookup
-from wattledger.operators.prices import last_line_prices
+from wattledger.operators.prices import current_prices, last_line_prices
 from wattledger.operators.rollups import on_calendar
 from wattledger.settings import Settings
 from wattledger.sources.combined_files import check_files, sound_hours
@@ -30,6 +30,12 @@ def read_years(spark: SparkSession, data_dir: str, table: str, settings: Setting
     return rows.where(F.col("data_year").isin(*settings.years)) if settings.years else rows
 
 
-def file_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_prices(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """The price of each clock time according to the price files, ready to be joined."""
-    return price_lookup(last_line_prices(parse_price_lines(read_table(spark, data_dir, "price_lines"))))
+    lines = parse_price_lines(read_table(spark, data_dir, "price_lines"))
+    return price_lookup(last_line_prices(lines), settings.zone)
+
+
+def feed_prices(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """The current price of each clock time according to the price feed, ready to be joined."""
+    return price_lookup(current_prices(read_table(spark, data_dir, "spot_prices")), settings.zone)

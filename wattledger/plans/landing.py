@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions.columns import length_of
+from wattledger.functions.money import to_kwh
 from wattledger.operators import metering_points, prices, reading_documents
 from wattledger.operators.prices import PRICE
 from wattledger.plans.inputs import read_years
@@ -45,7 +46,9 @@ def reading_entries_flatten(spark: SparkSession, data_dir: str, output_dir: str
     """
     output = Output(spark, output_dir)
     parsed = documents.parse_reading_documents(read_table(spark, data_dir, "reading_documents"))
-    rows = output.save("entries", reading_documents.flatten_entries(parsed))
+    columns = ("doc_id", "month_pos", "entry_pos", "meter_id", "data_type", "is_netted", "is_untimed", "ts_local")
+    entries = reading_documents.entry_rows(parsed).select(*columns, to_kwh("wh").alias("energy_kwh"))
+    rows = output.save("entries", entries)
     is_entry = F.col("entry_pos").isNotNull()
     output.save("unreadable_documents", rows.where(~is_entry).select("doc_id", "meter_id", "data_type"))
     return rows.where(is_entry)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wattledger.operators import feed, metering_points, portfolio, sketches
-from wattledger.plans.inputs import read_hours
+from wattledger.operators import costs, feed, metering_points, portfolio, sketches
+from wattledger.plans.inputs import feed_prices, read_hours
 from wattledger.settings import DEFAULTS, Settings
 from wattledger.sources.documents import parse_customer_documents
 from wattledger.sources.tables import read_table
@@ -25,6 +26,12 @@ def customer_contract_comparison(spark: SparkSession, data_dir: str, settings: S
     return portfolio.compare_contracts(read_hours(spark, data_dir, settings), terms, settings)
 
 
+def margin_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Check by customer and month that the stored costs carry the seller's margin that was agreed."""
+    terms = read_table(spark, data_dir, "customer_settings")
+    return portfolio.audit_margins(read_hours(spark, data_dir, settings), terms, settings)
+
+
 def fixed_price_sweep(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, offers: Sequence[float] = OFFERS
 ) -> DataFrame:
@@ -57,6 +64,12 @@ def net_metering_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.net_balance(read_table(spark, data_dir, "meter_readings"))
 
 
+def production_value(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Value each meter's own production of a month at the spot prices of the hours it was made in."""
+    produced = read_table(spark, data_dir, "meter_readings").where(F.col("data_type") == metering_points.PRODUCTION)
+    return costs.value_production(feed.current_readings(produced), feed_prices(spark, data_dir, settings))
+
+
 def approx_heatmap_quantiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate the fleet's low, median and high use by weekday and hour, to compare a home with."""
     return sketches.week_quantiles(read_hours(spark, data_dir, settings))

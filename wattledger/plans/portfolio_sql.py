@@ -1,19 +1,45 @@
 """What the jobs of ``portfolio`` return, in DuckDB's SQL."""
 
-from wattledger.plans.shared_sql import CURRENT_READINGS, HOURS, LOGINS
+from wattledger.plans.shared_sql import CURRENT_PRICES, CURRENT_READINGS, HOURS, LOGINS
 
-CUSTOMER_CONTRACT_COMPARISON = f"""
-WITH {HOURS},
+_HOURS_ON_TERMS = f"""{HOURS},
 terms AS (
     SELECT * FROM customer_settings
-    QUALIFY row_number() OVER (PARTITION BY customer_id, saved_at ORDER BY setting_id DESC) = 1)
-SELECT h.customer_id, cal_month, count(DISTINCT meter_id) AS n_meters, sum(kwh) AS consumption_kwh,
-       sum(kwh * (price + CASE WHEN isfinite(spot_margin) THEN spot_margin ELSE 0.6 END) / 100) AS spot_cost_euros,
-       sum(kwh * CASE WHEN isfinite(fixed_price) THEN fixed_price ELSE 8.5 END / 100) AS fixed_cost_euros,
+    QUALIFY row_number() OVER (PARTITION BY customer_id, saved_at ORDER BY setting_id DESC) = 1),
+hours_on_terms AS (
+    SELECT h.*, CASE WHEN isfinite(spot_margin) THEN spot_margin ELSE 0.6 END AS margin,
+           CASE WHEN isfinite(fixed_price) THEN fixed_price ELSE 8.5 END AS offer
+    FROM hours h ASOF LEFT JOIN terms t ON h.customer_id = t.customer_id AND h.ts_utc >= t.saved_at)"""
+
+CUSTOMER_CONTRACT_COMPARISON = f"""
+WITH {_HOURS_ON_TERMS}
+SELECT customer_id, cal_month, count(DISTINCT meter_id) AS n_meters, sum(kwh) AS consumption_kwh,
+       sum(kwh * (price + margin) / 100) AS spot_cost_euros, sum(kwh * offer / 100) AS fixed_cost_euros,
        fixed_cost_euros - spot_cost_euros AS savings_euros,
        CASE WHEN savings_euros > 1e-9 THEN 'spot' ELSE 'fixed' END AS verdict
-FROM hours h ASOF LEFT JOIN terms t ON h.customer_id = t.customer_id AND h.ts_utc >= t.saved_at
-GROUP BY h.customer_id, cal_month
+FROM hours_on_terms GROUP BY customer_id, cal_month
+"""
+
+MARGIN_AUDIT = f"""
+WITH {_HOURS_ON_TERMS}
+SELECT customer_id, cal_month, sum(kwh) AS consumption_kwh, sum(cost) AS stored_cost_euros,
+       sum(kwh * (price + margin) / 100) AS agreed_cost_euros, stored_cost_euros - agreed_cost_euros AS excess_euros,
+       sum(100 * cost - kwh * price) / nullif(sum(kwh), 0) AS stored_margin,
+       sum(kwh * margin) / nullif(sum(kwh), 0) AS agreed_margin
+FROM hours_on_terms GROUP BY customer_id, cal_month
+"""
+
+PRODUCTION_VALUE = f"""
+WITH {CURRENT_READINGS}, {CURRENT_PRICES},
+produced AS (
+    SELECT meter_id, strftime(ts_local, '%Y-%m') AS cal_month, wh, price_cents_per_kwh AS price
+    FROM current_readings LEFT JOIN current_prices USING (ts_local) WHERE data_type = 'production')
+SELECT meter_id, cal_month, sum(wh) / 1000 AS production_kwh,
+       coalesce(sum(wh) FILTER (price IS NULL), 0) / 1000 AS unpriced_kwh,
+       coalesce(sum(wh * price), 0) / 100000 AS value_euros,
+       sum(wh * price) / nullif(sum(wh) FILTER (price IS NOT NULL), 0) AS captured_price,
+       captured_price / nullif(avg(price), 0) AS capture_rate
+FROM produced GROUP BY meter_id, cal_month
 """
 
 FIXED_PRICE_SWEEP = f"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattledger.operators import costs, prices
 from wattledger.plans.inputs import read_sound_hours
@@ -11,6 +12,7 @@ from wattledger.sources.documents import parse_interval_documents
 from wattledger.sources.tables import read_table
 
 _FILE = ("file_id", "meter_id")
+_FILE_MONTH = ("file_id", "cal_month", "meter_id")
 
 
 def annual_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -25,24 +27,22 @@ def annual_report_text(spark: SparkSession, data_dir: str, settings: Settings =
 
 def monthly_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Break each sound combined file down by month: use, cost, savings and a trend mark."""
-    months = costs.compare_by_month(read_sound_hours(spark, data_dir), _FILE, settings.fixed_price)
-    return _in_calendar_order(
-        months,
+    return _months(spark, data_dir, settings).select(
+        *_FILE_MONTH,
         "n_hours",
         "consumption_kwh",
         "spot_cost_euros",
         "effective_price",
         "fixed_cost_euros",
         "savings_euros",
-        "trend",
+        F.col("effective_trend").alias("trend"),
     )
 
 
 def monthly_report_extended(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each file's months their mean daily use, mean price and cost at the year's mean price."""
-    months = costs.monthly_means(read_sound_hours(spark, data_dir), _FILE, settings.fixed_price)
-    return _in_calendar_order(
-        months,
+    return _months(spark, data_dir, settings).select(
+        *_FILE_MONTH,
         "n_days",
         "consumption_kwh",
         "spot_cost_euros",
@@ -50,16 +50,20 @@ def monthly_report_extended(spark: SparkSession, data_dir: str, settings: Settin
         "mean_price",
         "year_mean_price",
         "cost_at_year_mean",
-        "trend",
+        F.col("mean_trend").alias("trend"),
     )
 
 
+def monthly_report_text(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Put both monthly reports of each file into the marks and units that a customer reads."""
+    return costs.month_text(_months(spark, data_dir, settings), _FILE_MONTH)
+
+
 def current_price_lookup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Answer each request for the spot price from the price list that was newest when it was made."""
     lists = parse_interval_documents(read_table(spark, data_dir, "interval_documents"))
     return prices.price_at_request(read_table(spark, data_dir, "price_requests"), lists, settings.zone)
 
 
-def _in_calendar_order(months: DataFrame, *figures: str) -> DataFrame:
-    chosen = months.select("file_id", "cal_month", "meter_id", *figures)
-    return chosen.repartition("file_id").sortWithinPartitions("file_id", "cal_month")
+def _months(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    return costs.compare_by_month(read_sound_hours(spark, data_dir), _FILE, settings.fixed_price)

@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 from wattledger.functions.money import AMOUNTS
 from wattledger.operators import costs, prices, rollups
 from wattledger.operators.combined_files import FILE_ORDER, newest_lines
-from wattledger.operators.prices import PRICE
 from wattledger.plans.inputs import read_sound_hours
 from wattledger.settings import DEFAULTS, Settings
 from wattledger.sinks.catalog import Database
-from wattledger.sinks.table import Layout, PartitionedTable, TableSpec
+from wattledger.sinks.table import Layout, PartitionedTable, TableSpec, as_they_lie
 from wattledger.sources.tables import AMOUNT_COLUMNS, expected_bytes, read_table, read_table_or_empty
 from wattledger.workspace import Output, run_name, staged
 
@@ -62,15 +61,16 @@ def price_correction_merge(
     output = Output(spark, output_dir)
     database = Database(output)
     table = open_store(database, data_dir, settings)
-    current = prices.current_prices(read_table(spark, data_dir, "spot_prices"))
-    found = costs.late_price_changes(table.read(), current, settings.zone)
-    changes = output.save(f"price_corrections/{run_name('run')}", found)
-
-    corrected = changes.withColumns({PRICE: F.col("new_price"), "cost_euros": F.col("new_cost_euros")})
-    table.upsert(corrected, is_stored=True)
+    late = costs.late_prices(prices.current_prices(read_table(spark, data_dir, "spot_prices")), settings.zone)
+    found = costs.reprice(table.read(), late).where("is_repriced").withColumnRenamed("cost_euros", "new_cost_euros")
+    columns = ("meter_id", "ts_utc", "old_price", "new_price", "old_cost_euros", "new_cost_euros")
+    changes = output.save(f"price_corrections/{run_name('run')}", found.select(*columns))
+
+    # No key changes, so the stored rows stay in their partitions and need no shuffle.
+    if touched := table.partitions_of(changes):
+        table.rewrite(costs.reprice(table.read(touched), late), as_they_lie)
     database.refresh(STORE_NAME)
-    named = changes.withColumnsRenamed({PRICE: "old_price", "cost_euros": "old_cost_euros"})
-    return named.select("meter_id", "ts_utc", "old_price", "new_price", "old_cost_euros", "new_cost_euros")
+    return changes
 
 
 def cumulative_table_build(

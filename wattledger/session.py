@@ -1,8 +1,9 @@
-"""A Spark session for running the jobs outside an application of one's own."""
+"""Spark sessions: one for running the jobs on their own, and what the jobs ask of any other."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -11,10 +12,11 @@ _DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     # Noting the Python call site of every column expression costs more than planning a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Unlike the default type, this one has statistics by which scans skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Unlike Parquet's default type for instants, this one has statistics by which scans skip row groups.
+PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create the session. Under spark-submit, leave ``master`` to the command line.
@@ -23,3 +25,24 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     """
     builder = SparkSession.builder.appName("wattledger").config(map={**_DEFAULTS, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change settings that Spark takes from the session alone, for the length of a block."""
+    earlier = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+
+
+def cluster_width(spark: SparkSession) -> int:
+    """How many tasks keep the cluster busy, even one that starts its executors only on demand."""
+    cores = spark.sparkContext.defaultParallelism
+    if spark.sparkContext.master.startswith("local"):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.money import AMOUNTS
 from wattledger.functions.stamps import local_stamp
+from wattledger.session import cluster_width
 from wattledger.sources.combined_files import COMBINED_COLUMNS
 from wattledger.sources.price_files import PRICE_COLUMNS, PRICE_SEPARATOR
 from wattledger.workspace import Output
@@ -50,7 +51,7 @@ def write_combined_files(hours: DataFrame, output: Output, order: Sequence[str],
     so the number of tasks is fixed here and not left to the size of the rows.
     """
     labels = ("data_year", "customer_id", "meter_id")
-    n_tasks = int(output.spark.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = cluster_width(output.spark)
     ordered = hours.repartition(n_tasks, "data_year", "meter_id").sortWithinPartitions(*labels, *order)
     lines = ordered.select(*labels, "ts_text", *AMOUNTS).toDF(*labels, *COMBINED_COLUMNS)
     writer = lines.write.partitionBy(*labels).options(partitionOverwriteMode="static", **_NO_CHECKSUM_FILES)

@@ -11,9 +11,10 @@ import importlib
 import math
 import re
 import sys
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
+from itertools import batched, chain
 from types import ModuleType
 
 import pyarrow as pa
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions import clock, stamps
 from wattledger.functions.money import AMOUNTS
+from wattledger.sources.combined_files import data_lines, line_amounts
 
 # Tasks carry this module's functions with them, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -40,7 +42,7 @@ CREATE_TABLE = """CREATE TABLE IF NOT EXISTS {table} (
     PRIMARY KEY (meter_id, ts_utc)
 )"""
 
-INSERT = "INSERT INTO {table} AS stored VALUES ({values}) ON CONFLICT (meter_id, ts_utc) "
+INSERT = "INSERT INTO {table} AS stored VALUES {rows} ON CONFLICT (meter_id, ts_utc) "
 
 # Files commit in any order and a lost task is run again, so an older file must never win.
 UPDATE_IF_NEWER = """DO UPDATE SET
@@ -50,7 +52,8 @@ UPDATE_IF_NEWER = """DO UPDATE SET
     WHERE stored.file_id IS NULL
         OR (stored.modified_at, stored.file_id) <= (excluded.modified_at, excluded.file_id)"""
 
-_N_COLUMNS = 8
+# Rows per statement, and so per request to the database.
+STATEMENT_ROWS = 500
 
 
 @dataclass(frozen=True)
@@ -80,9 +83,13 @@ class RelationalTable:
     def drop(self) -> None:
         self._execute(f"DROP TABLE IF EXISTS {self.name}")
 
-    def insert_statement(self, on_conflict: str) -> str:
+    def insert(self, connection, records: Sequence[tuple], on_conflict: str) -> None:
+        """Send records with distinct keys within the connection's open transaction."""
         mark = "?" if self.client.paramstyle == "qmark" else "%s"
-        return INSERT.format(table=self.name, values=", ".join([mark] * _N_COLUMNS)) + on_conflict
+        for some in batched(records, STATEMENT_ROWS):
+            row = f"({', '.join([mark] * len(some[0]))})"
+            statement = INSERT.format(table=self.name, rows=", ".join([row] * len(some))) + on_conflict
+            connection.cursor().execute(statement, list(chain.from_iterable(some)))
 
     def _execute(self, statement: str) -> None:
         with self.connect() as connection:
@@ -92,12 +99,11 @@ class RelationalTable:
 
 def copy_hours(hours: DataFrame, table: RelationalTable) -> int:
     """Insert the stored hours that the table lacks, and return how many hours were offered."""
-    statement = table.insert_statement("DO NOTHING")
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with table.connect() as connection:
             for batch in batches:
-                connection.cursor().executemany(statement, _records(batch.columns))
+                table.insert(connection, _records(batch.columns), "DO NOTHING")
                 connection.commit()
                 yield pa.record_batch({"n_rows": [batch.num_rows]})
 
@@ -108,12 +114,11 @@ def copy_hours(hours: DataFrame, table: RelationalTable) -> int:
 
 
 def upsert_files(files: DataFrame, table: RelationalTable) -> DataFrame:
-    """Send the ``hours`` of each file in one transaction; a refused file is rolled back.
+    """Send the data lines of each sound file in one transaction; a refused file is rolled back.
 
     Returns each file's ``path`` with the database's ``error`` or null. The files are sent when
     that result is computed, so the caller should store it once.
     """
-    statement = table.insert_statement(UPDATE_IF_NEWER)
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with table.connect() as connection:
@@ -121,7 +126,7 @@ def upsert_files(files: DataFrame, table: RelationalTable) -> DataFrame:
                 errors = []
                 for records in batch["records"]:
                     try:
-                        connection.cursor().executemany(statement, _records(records.values.flatten()))
+                        table.insert(connection, _last_per_key(_records(records.values.flatten())), UPDATE_IF_NEWER)
                         connection.commit()
                         errors.append(None)
                     except table.client.DatabaseError as error:
@@ -129,15 +134,11 @@ def upsert_files(files: DataFrame, table: RelationalTable) -> DataFrame:
                         errors.append(str(error))
                 yield pa.record_batch({"path": batch["path"], "error": pa.array(errors, pa.string())})
 
-    def timed(hour: Column) -> Column:
-        return F.struct(stamps.instant_at_offset(hour["ts_local"], hour["hhmm"]).alias("ts_utc"), hour.alias("hour"))
-
     def record(line: Column) -> Column:
-        amounts = [line["hour"][name].alias(name) for name in AMOUNTS]
-        return F.struct("meter_id", _as_text(line["ts_utc"]), "customer_id", *amounts, "modified_at", "file_id")
+        time = _as_text(stamps.written_instant(line))
+        return F.struct("meter_id", time, "customer_id", *line_amounts(line), "modified_at", "file_id")
 
-    # In time order, all transactions take their row locks in one order and can't deadlock.
-    records = F.transform(F.sort_array(F.transform("hours", timed)), record)
+    records = F.transform(data_lines(), record)
     prepared = files.withColumn("modified_at", _as_text(F.col("modified_at"))).select("path", records.alias("records"))
     return prepared.coalesce(table.max_connections).mapInArrow(send, "path string, error string")
 
@@ -150,9 +151,14 @@ def _records(columns: Iterable[pa.Array]) -> list[tuple]:
     return list(zip(*map(_values, columns), strict=True))
 
 
+def _last_per_key(records: Iterable[tuple]) -> list[tuple]:
+    """In the order of the key, all transactions take their row locks alike and can't deadlock."""
+    return sorted({record[:2]: record for record in records}.values())
+
+
 def _values(column: pa.Array) -> list:
     """NaN goes as text, which PostgreSQL reads as NaN and SQLite keeps; as a float, SQLite drops it."""
-    values = column.to_pylist()
+    values = column.to_numpy(zero_copy_only=False).tolist()
     if pa.types.is_floating(column.type) and pc.any(pc.is_nan(column)).as_py():
         return ["NaN" if math.isnan(value) else value for value in values]
     return values

@@ -19,14 +19,18 @@ from pyspark.sql import types as T
 
 from wattledger.filesystem import Location, NewFolder
 from wattledger.functions.clock import UTC, date_in
+from wattledger.session import PARQUET_SETTINGS, configured
 from wattledger.sources.tables import PARTITION_COLUMNS
-from wattledger.workspace import run_name, staged
+from wattledger.workspace import run_name, staged, stored
 
 PARTITION_BYTES = 1 << 30
 MAX_BUCKETS = 1024
 
 Partition = tuple[date | None, int]
 
+# The partitions that a change has reached, as ``read`` takes them: None stands for all.
+Touched = Collection[Partition] | None
+
 # Spreads rows, given with their partition columns, over the tasks that write them.
 Arrangement = Callable[[DataFrame], DataFrame]
 
@@ -104,7 +108,7 @@ class PartitionedTable:
         if journal := self._pending.read_text():
             self._publish(location / journal)
 
-    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+    def read(self, partitions: Touched = None) -> DataFrame:
         """The rows of the table, or of some partitions."""
         rows = self.scan()
         if partitions is not None:
@@ -144,7 +148,7 @@ class PartitionedTable:
         """
         self._write(rows, "overwrite", balanced)
 
-    def upsert(self, rows: DataFrame, is_stored: bool = False) -> None:
+    def upsert(self, rows: DataFrame, is_stored: bool = False) -> Touched:
         """Insert or update rows with distinct keys, unless the stored version is newer.
 
         The outcome depends neither on the order of versions nor on how often one is applied. One
@@ -152,16 +156,16 @@ class PartitionedTable:
         """
         if self.is_empty():
             self.replace_partitions(rows)
-            return
+            return None
         place = [*PARTITION_COLUMNS, *self.spec.keys]
         oldest_first = Window.partitionBy(*place).orderBy(*self.spec.version, "_incoming")
 
-        def newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-            both = stored.withColumn("_incoming", F.lit(False)).union(incoming.withColumn("_incoming", F.lit(True)))
+        def newest(present: DataFrame, incoming: DataFrame) -> DataFrame:
+            both = present.withColumn("_incoming", F.lit(False)).union(incoming.withColumn("_incoming", F.lit(True)))
             ranges = self._placed(both).repartitionByRange(*place)
             return ranges.withColumn("_newer", F.lead("_incoming").over(oldest_first)).where(F.col("_newer").isNull())
 
-        self.merge(rows.select(*self.schema.names), newest, is_stored, as_they_lie)
+        return self.merge(rows.select(*self.schema.names), newest, is_stored, as_they_lie)
 
     def merge(
         self,
@@ -169,7 +173,7 @@ class PartitionedTable:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         is_stored: bool = False,
         arrange: Arrangement = balanced,
-    ) -> None:
+    ) -> Touched:
         """Replace the partitions that rows touch with ``combine`` of their content and the rows.
 
         The rows are read more than once, so they are staged first, unless ``is_stored`` says
@@ -177,10 +181,11 @@ class PartitionedTable:
         """
         if self.is_empty():
             self.replace_partitions(combine(self.read().limit(0), rows))
-            return
+            return None
         with nullcontext(rows) if is_stored else staged(rows) as incoming:
             if touched := self.partitions_of(incoming):
                 self.rewrite(combine(self.read(touched), incoming), arrange)
+        return touched
 
     def rewrite(self, rows: DataFrame, arrange: Arrangement = balanced) -> None:
         """Replace partitions with rows that are computed from them.
@@ -189,7 +194,7 @@ class PartitionedTable:
         go to a journal first, which stays on record until all partitions are in place.
         """
         journal = NewFolder(self.location, run_name("_journal"))
-        rows.select(*self.schema.names).write.parquet((journal / "rows").uri)
+        stored(rows.select(*self.schema.names), journal / "rows")
         self._pending.write_text(journal.name)
         self._publish(journal, arrange)
         journal.remove()
@@ -204,9 +209,9 @@ class PartitionedTable:
     def _write(self, rows: DataFrame, mode: str, arrange: Arrangement, partitions: str = "dynamic") -> None:
         placed = arrange(self._placed(rows.select(*self.schema.names)))
         writer = placed.sortWithinPartitions(*PARTITION_COLUMNS, *self.spec.keys).write
-        writer.options(partitionOverwriteMode=partitions, compression="snappy").parquet(
-            self.location.uri, mode=mode, partitionBy=list(PARTITION_COLUMNS)
-        )
+        writer = writer.partitionBy(*PARTITION_COLUMNS).option("partitionOverwriteMode", partitions)
+        with configured(rows.sparkSession, PARQUET_SETTINGS):
+            writer.parquet(self.location.uri, mode=mode, compression="snappy")
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         buckets = self.layout.buckets

@@ -1,7 +1,8 @@
 """Combined files: a meter's priced hours as CSV, read with each whole file in one row.
 
-A file is judged as a whole and its line order matters, which a splitting CSV scan can't tell.
-Its lines are therefore parsed inside its row, and no line is shuffled to learn its file's fate.
+A file is judged as a whole and its line order matters, which a splitting CSV scan can't tell. So
+it is checked inside its row, and no line is shuffled to learn its file's fate. Only then do its
+lines become rows, of which Spark parses just the fields that a job uses.
 
 The *lines* of a file are its non-empty ones, ended by LF or CRLF and numbered from 0 as
 ``line_no``. All but the first are *data lines*.
@@ -9,90 +10,106 @@ The *lines* of a file are its non-empty ones, ended by LF or CRLF and numbered f
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import stamps
-from wattledger.functions.columns import with_computed
+from wattledger.functions.columns import ColumnOrName, let, with_computed
 from wattledger.functions.money import AMOUNTS
 from wattledger.functions.numbers import NUMBER_PATTERN, is_finite
 
 # The format of a combined file.
-COMBINED_COLUMNS = ("timestamp", "consumption_kWh", "price_cents_per_kWh", "cost_euros")
+COMBINED_COLUMNS = {
+    "timestamp": "string",
+    "consumption_kWh": "double",
+    "price_cents_per_kWh": "double",
+    "cost_euros": "double",
+}
 HEADER = ",".join(COMBINED_COLUMNS)
 SUFFIX = ".csv"
 
-# What a data line is parsed into; hhmm is the signed offset as written.
-HOUR_SCHEMA = """struct<
-    line_no: int, ts_local: timestamp_ntz, hhmm: int,
-    consumption_kwh: double, price_cents_per_kwh: double, cost_euros: double
->"""
-
 SOUND = "sound"
 
-_STRICT_LINE = ",".join([stamps.OFFSET_STAMP_PATTERN, *[NUMBER_PATTERN] * len(AMOUNTS)])
+_WELL_FORMED_LINE = ",".join([stamps.OFFSET_STAMP_PATTERN, *[NUMBER_PATTERN] * len(AMOUNTS)])
 
+# Captures a stamp and the numbers that the next fields start with; of any other line, nothing.
+_LOOSE_FIELD = rf",[ \t]*+({NUMBER_PATTERN})[^,]*+"
+_LOOSE_LINE = rf"(?s)\A(?:({stamps.OFFSET_STAMP_PATTERN}){_LOOSE_FIELD * len(AMOUNTS)})?.*"
+
+
+def split_lines(files: DataFrame) -> DataFrame:
+    """Replace ``body`` with the list ``lines``; a null body has none."""
+    text = F.replace(F.concat_ws("", "body", F.lit("\n")), F.lit("\r\n"), F.lit("\n"))
+    return with_computed(files, "lines", F.array_remove(F.split(text, "\n"), "")).drop("body")
 
-def check_files(files: DataFrame) -> DataFrame:
-    """Read files strictly, replacing ``body`` with ``lines``, ``hours`` and ``outcome``.
 
-    ``hours`` lists the *good* data lines: exactly an offset stamp and three finite numbers.
-    ``outcome`` is the first that applies of 'skipped' (not named *.csv), 'empty', 'bad_header',
-    'no_rows', 'bad_rows' and 'sound'.
+def data_lines() -> Column:
+    return F.slice("lines", 2, F.array_size("lines"))
+
+
+def is_good_line(line: Column) -> Column:
+    """True for exactly an offset stamp and three finite numbers.
+
+    Only an exponent or hundreds of digits can make a number infinite, so other lines aren't parsed.
     """
+    may_overflow = line.contains("e") | line.contains("E") | (F.octet_length(line) > sys.float_info.max_10_exp)
+    return stamps.matches(line, _WELL_FORMED_LINE) & (~may_overflow | is_finite(*line_amounts(line)))
+
 
-    def hour(line: Column, line_no: Column) -> Column:
-        return F.when((line_no > 0) & stamps.matches(line, _STRICT_LINE), _hour(line, line_no))
+def line_amounts(line: ColumnOrName) -> list[Column]:
+    """The three amounts of a well-formed line."""
+    fields, types = F.split(line, ","), list(COMBINED_COLUMNS.values())
+    return [F.get(fields, place).try_cast(types[place]).alias(name) for place, name in enumerate(AMOUNTS, 1)]
 
-    parsed = with_computed(_with_lines(files), "hours", F.filter(F.transform("lines", hour), _is_usable))
+
+def file_outcome(all_lines_good: Column) -> Column:
+    """The first that applies of 'skipped' (not *.csv), 'empty', 'bad_header', 'no_rows', 'bad_rows' and 'sound'."""
     n_lines = F.array_size("lines")
-    return parsed.withColumn(
-        "outcome",
+    return (
         F.when(~F.col("file_name").endswith(SUFFIX), "skipped")
         .when(n_lines == 0, "empty")
         .when(F.get("lines", 0) != HEADER, "bad_header")
         .when(n_lines == 1, "no_rows")
-        .when(F.array_size("hours") < n_lines - 1, "bad_rows")
-        .otherwise(SOUND),
+        .when(~all_lines_good, "bad_rows")
+        .otherwise(SOUND)
     )
 
 
+def check_files(files: DataFrame) -> DataFrame:
+    """Read files strictly, replacing ``body`` with ``lines`` and the ``outcome`` of ``file_outcome``."""
+    return split_lines(files).withColumn("outcome", file_outcome(F.forall(data_lines(), is_good_line)))
+
+
 def salvage_files(files: DataFrame) -> DataFrame:
-    """Read files leniently, replacing ``body`` with ``lines`` and ``hours``.
+    """Read files leniently, replacing ``body`` with ``lines`` that are made good or else null.
 
-    Below the right header, ``hours`` lists every line whose first field is an offset stamp and
-    whose next three start with a number, whatever the file's name and its other lines.
+    Below the right header, every line is saved whose first field is an offset stamp and whose next
+    three start with a number, whatever the file's name and its other lines.
     """
-    loose_field = rf",[ \t]*+((?>{NUMBER_PATTERN}))[^,]*+"
-    loose_line = rf"(?s)\A(?:({stamps.OFFSET_STAMP_PATTERN}){loose_field * len(AMOUNTS)})?.*"
-    # A usable line is reduced to its strict form, and any other to empty fields.
-    tidied = F.transform("lines", lambda line: F.regexp_replace(line, loose_line, "$1,$2,$3,$4"))
-    hours = F.when(F.get("lines", 0) == HEADER, F.filter(F.transform(tidied, _hour), _is_usable))
-    return with_computed(_with_lines(files), "hours", hours)
+
+    def made_good(line: Column) -> Column:
+        tidied = F.regexp_replace(line, _LOOSE_LINE, "$1,$2,$3,$4")
+        if_good = let(tidied, lambda text: F.when(is_good_line(text), text))
+        return F.when(is_good_line(line), line).otherwise(if_good)
+
+    saved = F.transform("lines", lambda line: F.when(F.get("lines", 0) == HEADER, made_good(line)))
+    return split_lines(files).withColumn("lines", saved)
 
 
 def file_hours(files: DataFrame) -> DataFrame:
-    """One row per element of ``hours``, with the file's columns and the instant ``ts_utc``."""
-    kept = [name for name in files.columns if name not in ("lines", "hours", "outcome")]
-    hours = files.select(*kept, F.inline("hours"))
-    return hours.withColumn("ts_utc", stamps.instant_at_offset("ts_local", "hhmm")).drop("hhmm")
+    """One row per data line of files whose lines are good or null, with the file's columns.
+
+    ``ts_utc`` is the instant that the stamp names, and ``ts_local`` its clock time as written.
+    """
+    kept = [name for name in files.columns if name not in ("lines", "outcome")]
+    lines = files.select(*kept, F.posexplode_outer("lines").alias("line_no", "line"))
+    times = (stamps.written_instant("line").alias("ts_utc"), stamps.written_clock("line").alias("ts_local"))
+    is_data = (F.col("line_no") > 0) & F.col("line").isNotNull()
+    return lines.where(is_data).select(*kept, "line_no", *times, *line_amounts("line"))
 
 
 def sound_hours(checked_files: DataFrame) -> DataFrame:
     """The data lines of the sound files. One bad line keeps all of its file out."""
     return file_hours(checked_files.where(F.col("outcome") == SOUND))
-
-
-def _with_lines(files: DataFrame) -> DataFrame:
-    text = F.replace(F.concat_ws("", "body", F.lit("\n")), F.lit("\r\n"), F.lit("\n"))
-    return with_computed(files, "lines", F.array_remove(F.split(text, "\n"), "")).drop("body")
-
-
-def _hour(line: Column, line_no: Column) -> Column:
-    amounts = [F.substring_index(F.substring_index(line, ",", -back), ",", 1) for back in (3, 2, 1)]
-    fields = F.struct(line_no, stamps.written_clock(line), stamps.written_offset(line), *amounts)
-    return fields.try_cast(HOUR_SCHEMA)
-
-
-def _is_usable(hour: Column) -> Column:
-    return hour["ts_local"].isNotNull() & is_finite(*(hour[name] for name in AMOUNTS))

@@ -34,6 +34,9 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 # A batch that is repeated after a stop names files that have been archived since.
 _OPTIONS = {"recursiveFileLookup": "true", "ignoreMissingFiles": "true"}
 
+# Spark counts every file as 4 MB at least, which gives a task only a few dozen of these small ones.
+SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": 4 << 10}
+
 
 def read_drop_folder(spark: SparkSession, folder: str, labels: Labels | None = None) -> DataFrame:
     """Every file below a folder as a row of ``combined_files``, with the ``FILE_STATUS``.

@@ -76,8 +76,8 @@ def daily_totals_stream(
         return in_months.withColumn("month_to_date_kwh", running_sum("energy_kwh", "month", feed.SERIES))
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        readings.upsert(feed.current_readings(batch))
-        totals.merge(feed.daily_energy(readings.read(readings.partitions_of(batch))), with_month_to_date)
+        touched = readings.upsert(feed.current_readings(batch))
+        totals.merge(feed.daily_energy(readings.read(touched)), with_month_to_date)
 
     stream = stream_table(spark, data_dir, "meter_readings", files_per_batch)
     catch_up(stream.where(feed.is_usable()).drop("customer_id"), state, apply_batch)
@@ -101,9 +101,8 @@ def delivery_delay_stream(
     figures = PartitionedTable(state / "figures", DELIVERY_FIGURES, Layout("year"))
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        received.upsert(batch.distinct())
-        touched = received.read(received.partitions_of(batch))
-        figures.upsert(feed.delivery_figures(touched, late_hours, settings.zone))
+        touched = received.upsert(batch.distinct())
+        figures.upsert(feed.delivery_figures(received.read(touched), late_hours, settings.zone))
 
     stream = stream_table(spark, data_dir, "meter_readings", files_per_batch)
     catch_up(stream.select(*received.schema.names), state, apply_batch)

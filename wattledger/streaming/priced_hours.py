@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from wattledger.operators import costs, feed, prices, reading_documents
 from wattledger.operators.metering_points import CONSUMPTION
 from wattledger.operators.reading_documents import FETCH_ORDER
-from wattledger.operators.versions import latest
 from wattledger.plans.drop_folder import load_files, report_empty_files
 from wattledger.plans.inputs import file_prices
 from wattledger.plans.store import STORE_NAME, open_store
+from wattledger.session import configured
 from wattledger.settings import DEFAULTS, Settings
 from wattledger.sinks.catalog import Database
 from wattledger.sinks.table import Layout, PartitionedTable, TableSpec
 from wattledger.sources.documents import parse_reading_documents
-from wattledger.sources.folders import Labels, stream_drop_folder
+from wattledger.sources.folders import SMALL_FILE_SETTINGS, Labels, stream_drop_folder
 from wattledger.sources.tables import AMOUNT_COLUMNS, SCHEMAS, expected_bytes, stream_table
 from wattledger.streaming.feed_monitors import CURRENT_READINGS
 from wattledger.streaming.runner import catch_up
@@ -53,13 +53,11 @@ def daily_refresh_stream(
     state = Output(spark, output_dir) / "daily_refresh"
     layout = Layout.for_meter_loads(expected_bytes(spark, data_dir, "reading_documents", settings))
     table = PartitionedTable(state / "hours", REFRESHED_HOURS, layout)
-    hourly_prices = file_prices(spark, data_dir)
+    hourly_prices = file_prices(spark, data_dir, settings)
 
     def apply_batch(downloads: DataFrame, _: int) -> None:
-        documents = reading_documents.with_readings(parse_reading_documents(downloads))
-        readings = documents.select("meter_id", *FETCH_ORDER, F.inline("readings"))
-        newest = latest(readings, REFRESHED_HOURS.keys, FETCH_ORDER)
-        table.upsert(costs.price_readings(newest, hourly_prices, settings.spot_margin, settings.zone))
+        readings = reading_documents.newest_readings(parse_reading_documents(downloads))
+        table.upsert(costs.price_readings(readings, hourly_prices, settings.spot_margin))
 
     stream = stream_table(spark, data_dir, "reading_documents", files_per_batch)
     catch_up(stream.where(F.col("data_type") == CONSUMPTION), state, apply_batch)
@@ -87,7 +85,8 @@ def watch_drop_folder(
     def apply_batch(files: DataFrame, batch_no: int) -> None:
         load_files(files, table, folder, output, f"batch-{batch_no}")
 
-    catch_up(stream, output / "folder_watch", apply_batch)
+    with configured(spark, SMALL_FILE_SETTINGS):
+        catch_up(stream, output / "folder_watch", apply_batch)
     report_empty_files(folder, output, run_name("watch"))
     return database.read_table(STORE_NAME).drop("modified_at")
 
@@ -115,8 +114,8 @@ def hourly_costs_stream(
         readings.upsert(feed.current_readings(batch))
         hourly_prices.upsert(prices.current_prices(batch.select(*hourly_prices.schema.names)))
         touched = readings.read(readings.partitions_of(batch))
-        lookup = costs.price_lookup(hourly_prices.read())
-        hourly_costs.replace_partitions(costs.price_readings(touched, lookup, settings.spot_margin, settings.zone))
+        lookup = costs.price_lookup(hourly_prices.read(), settings.zone)
+        hourly_costs.replace_partitions(costs.price_readings(touched, lookup, settings.spot_margin))
 
     reading_feed = stream_table(spark, data_dir, "meter_readings", files_per_batch)
     consumption = reading_feed.where(feed.is_usable() & (F.col("data_type") == CONSUMPTION))

@@ -13,6 +13,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.filesystem import Location, NewFolder
+from wattledger.session import PARQUET_SETTINGS, configured
 
 log = logging.getLogger(__name__)
 
@@ -35,9 +36,10 @@ def shared_folder(spark: SparkSession) -> Location:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="wattledger-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return Location(spark, folder)
+    location = Location(spark, folder)
+    if not (context.getCheckpointDir() or "").startswith(location.uri):
+        context.setCheckpointDir(location.uri)
+    return location
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -48,7 +50,8 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def stored(rows: DataFrame, target: Location, mode: str = "errorifexists") -> DataFrame:
     """Write rows as Parquet and return them as read back, so that later steps start from there."""
-    rows.write.mode(mode).parquet(target.uri)
+    with configured(rows.sparkSession, PARQUET_SETTINGS):
+        rows.write.mode(mode).parquet(target.uri)
     return target.spark.read.schema(rows.schema).parquet(target.uri)
 
 
