@@ -190,6 +190,12 @@ def test_a_file_longer_than_one_statement_goes_in_whole(spark, folder, drop, out
     assert execute(outside, "SELECT count(*), max(consumption_kwh) FROM consumption_data") == [(len(times), 1.0)]
 
 
+def test_the_sync_accounts_for_a_file_without_a_byte(spark, folder, drop, output_dir, outside):
+    drop("nothing.csv", "")
+    outcomes = sync_drop_folder(spark, folder, output_dir, outside)
+    assert rows_of(outcomes, "meter_id", "outcome", "n_loaded_lines") == [(1, "empty", 0)]
+
+
 def test_a_file_that_the_database_refuses_is_rolled_back_and_stays(spark, folder, drop, output_dir, outside):
     outside.create()
     execute(

@@ -70,8 +70,8 @@ def test_clocks_show_a_time_once_twice_or_never(check):
 def test_a_microsecond_is_off_the_hour(check):
     off = ("2025-01-01 05:00:00.000001", "2025-01-01 05:30", "1969-12-31 23:59:59.999999")
     whole = ("2025-03-09 02:00", "1900-01-01 07:00", "9999-12-31 23:00")
-    expected = dict.fromkeys(off, False) | dict.fromkeys(whole, True)
-    check(lambda text: clocks.is_whole_hour(text.cast("timestamp_ntz")), expected)
+    expected = dict.fromkeys(off) | {text: (clock(text) - clock("1970-01-01")) // timedelta(hours=1) for text in whole}
+    check(lambda text: clocks.whole_hour_no(text.cast("timestamp_ntz")), expected)
 
 
 def test_calendar_parts_follow_the_given_zone(check):

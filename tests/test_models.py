@@ -14,6 +14,7 @@ from tests.comparing import assert_same_rows, run_sql
 from wattledger import Settings
 from wattledger.operators import forecast
 from wattledger.plans import models
+from wattledger.plans.models_sql import SEASONAL_USAGE_LEVELS
 from wattledger.plans.shared_sql import HOURS
 from wattledger.sources.tables import read_table
 
@@ -40,6 +41,13 @@ def test_a_winter_meter_and_a_summer_meter_get_the_same_year(spark, tables):
     np.testing.assert_allclose(estimates, sum(24 * use(day, 0) for day in range(365)), rtol=0.01)
 
 
+def test_stray_dates_far_apart_are_fitted_like_any_other(spark, tables):
+    rows = meter(1, range(3), lambda day, _: 1 + day) + meter(2, range(2), lambda *_: 5)
+    rows += meter(1, range(1), lambda *_: 2, start="1930-01-01") + meter(2, range(1), lambda *_: 3, start="9999-01-01")
+    data_dir = tables(consumption_data=rows)
+    assert_same_rows(models.seasonal_usage_levels(spark, data_dir), run_sql(SEASONAL_USAGE_LEVELS, data_dir))
+
+
 def test_clusters_are_tight_and_their_distances_true(spark, sample_dir, output_dir):
     means = run_sql(f"WITH {HOURS} SELECT meter_id, hour_of_day, avg(kwh) AS kwh FROM hours GROUP BY ALL", sample_dir)
     by_hour = means.to_pandas().pivot(index="meter_id", columns="hour_of_day", values="kwh")

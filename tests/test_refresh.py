@@ -136,6 +136,12 @@ def test_combined_files_are_ordered_and_their_losses_reported(spark, tables, out
     }
 
 
+def test_a_download_of_the_year_zero_is_reported_as_unpriced(spark, tables, output_dir):
+    documents = [reading_document(1, month(1, (None, 5)), data_year=0)]
+    combine.combine_hourly_costs(spark, tables(reading_documents=documents, price_lines=PRICE_LINES), output_dir)
+    assert report_of(output_dir, "combine")["unpriced_hours"] == 1
+
+
 def test_the_service_form_keeps_repeats_and_a_winter_offset(spark, tables, output_dir):
     months = (month(6, (JUNE[1], 0.5), (JUNE[0], 1234.5), (JUNE[0], 1000)), month(6, (JUNE[0], 1), netted=[]))
     data_dir = tables(reading_documents=[reading_document(1, *months)], price_lines=PRICE_LINES)

@@ -50,6 +50,12 @@ def test_an_updated_cumulative_table_equals_a_rebuilt_one(spark, odd_dir, output
         assert_same_rows(spark.read.parquet(str(output_dir / "cumulative")).select(*rebuilt.columns), rebuilt)
 
 
+def test_a_line_in_the_last_possible_year_is_loaded_like_any_other(spark, tables):
+    files = [(1, 2, 5, "a.csv", LOADED_AT, combined_body("9999-12-30T12:00:00+0200,1.5,10,0.25"))]
+    renewed = store.cumulative_table_update(spark, tables(combined_files=files))
+    assert rows_of(renewed, "cumulative_consumption_kwh") == [(1.5,)]
+
+
 def test_a_year_of_the_cumulative_table_is_read_alone(spark, odd_dir, output_dir):
     expected = store.cumulative_table_build(spark, odd_dir, output_dir).where(F.year("cal_date") == 2026).toArrow()
     for file in data_files(output_dir / "cumulative/period=2025-01-01"):

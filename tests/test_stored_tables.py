@@ -82,11 +82,12 @@ def test_a_stop_while_partitions_are_swapped_loses_nothing(open_table, rows, fol
     assert rows_of(open_table().read(), "value") == [("bystander",), ("newer",)]
 
 
-def test_a_stop_before_the_journal_is_complete_changes_nothing(open_table, rows):
+def test_a_stop_before_the_journal_is_complete_changes_nothing(open_table, rows, folder):
     table = open_table(initial=rows((1, JANUARY, 1, "old")))
     with pytest.raises(Exception, match="stopped"):
         table.rewrite(table.read().withColumn("value", F.raise_error("stopped").cast("string")))
     assert rows_of(open_table().read(), "value") == [("old",)]
+    assert not list(folder.glob("_journal*"))
 
 
 def test_reading_dates_opens_no_other_period(open_table, rows, folder):

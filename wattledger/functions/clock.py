@@ -71,9 +71,11 @@ def micros_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 
-def is_whole_hour(clock: ColumnOrName) -> Column:
+def whole_hour_no(clock: ColumnOrName) -> Column:
+    """The number of clock hours since 1970-01-01 00:00; null for a time off the hour."""
     elapsed = column(clock) - F.expr(_EPOCH)
-    return elapsed == elapsed.cast("interval hour")
+    hours = elapsed.cast("interval hour")
+    return F.when(hours == elapsed, hours.cast("bigint"))
 
 
 def skipped_hours_on(date: ColumnOrName, zone: str) -> Column:

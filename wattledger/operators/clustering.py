@@ -14,6 +14,7 @@ from wattledger.operators.rollups import KWH
 from wattledger.workspace import checkpointed
 
 PROFILES_PER_TASK = 100_000
+MIN_TASKS = 8
 MAX_ATTEMPTS = 10
 
 
@@ -42,7 +43,8 @@ def assign_clusters(profiles: DataFrame, n_clusters: int, seed: int) -> DataFram
     if k < 2:
         return points.drop("point").withColumn("cluster_no", F.lit(0))
 
-    laid_out = points.repartition(math.ceil(n_meters / PROFILES_PER_TASK), "meter_id").sortWithinPartitions("meter_id")
+    n_tasks = max(math.ceil(n_meters / PROFILES_PER_TASK), MIN_TASKS)
+    laid_out = points.repartition(n_tasks, "meter_id").sortWithinPartitions("meter_id")
     features = laid_out.withColumn("features", array_to_vector(F.col("point")))
     for attempt in range(MAX_ATTEMPTS):
         k_means = KMeans(k=k, seed=seed + attempt, initSteps=2 + attempt, maxIter=100, tol=1e-5)

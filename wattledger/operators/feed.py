@@ -56,7 +56,15 @@ def time_span(noun: str) -> list[Column]:
 
 def profile_sources(feed: DataFrame, price_feed: DataFrame) -> DataFrame:
     """The span of each series' times, beside the span of the prices as a scalar subquery."""
-    series = feed.where(is_usable()).select(*READING_KEY).distinct().groupBy(*SERIES).agg(*time_span("reading"))
+    series = (
+        _distinct_times(feed)
+        .groupBy(*SERIES)
+        .agg(
+            F.sum(F.coalesce(F.bit_count("hour_bits"), F.lit(1))).alias("n_readings"),
+            F.min("first").alias("first_reading"),
+            F.max("last").alias("last_reading"),
+        )
+    )
     prices = _priced_times(price_feed).agg(F.struct(*time_span("price")))
     return series.withColumn("prices", prices.scalar()).select(*series.columns, "prices.*")
 
@@ -77,22 +85,11 @@ def unpriced_by_month(feed: DataFrame, price_feed: DataFrame) -> DataFrame:
 
 
 def completeness_by_day(feed: DataFrame, zone: str) -> DataFrame:
-    """Delivered against expected hours, for every date from a series' first to its last.
-
-    A day's hours are bits of one integer, which map tasks combine without a distinct count. Only
-    times off the hour, which are rare, are shuffled one by one.
-    """
-    times = feed.where(is_usable()).select(
-        *SERIES,
-        F.col("ts_local").cast("date").alias("day"),
-        F.when(~clock.is_whole_hour("ts_local"), F.col("ts_local")).alias("off_hour"),
-        F.call_function("shiftleft", F.lit(1), F.hour("ts_local")).alias("hour_bits"),
-    )
+    """Delivered against expected hours, for every date from a series' first to its last."""
     hour_bits = F.col("hour_bits")
     n_skipped = F.aggregate(clock.skipped_hours_on("day", zone), F.lit(0), lambda n, at: n + F.bit_get(hour_bits, at))
     days = (
-        times.groupBy(*SERIES, "day", "off_hour")
-        .agg(F.bit_or(hour_bits).alias("hour_bits"))
+        _distinct_times(feed)
         .groupBy(*SERIES, "day")
         .agg(sum_where(F.col("off_hour").isNull(), hour_bits).alias("hour_bits"), F.count("off_hour").alias("n_off"))
         .withColumn("n_skipped", n_skipped)
@@ -159,6 +156,24 @@ def delivery_figures(readings: DataFrame, late_hours: float, zone: str) -> DataF
     )
 
 
+def _distinct_times(feed: DataFrame) -> DataFrame:
+    """The times with a usable reading, by series and ``day``, each row with its ``first`` and ``last``.
+
+    A day's whole hours are the ``hour_bits`` of one integer, which map tasks combine where a
+    distinct count would shuffle every reading. Only a time ``off_hour``, which is rare, has a row
+    of its own.
+    """
+    hour_no, time = F.col("hour_no"), F.col("ts_local")
+    day = F.coalesce(F.date_from_unix_date(F.floor(hour_no / 24).cast("int")), time.cast("date"))
+    hour_bit = F.call_function("shiftleft", F.lit(1), F.pmod(hour_no, 24).cast("int"))
+    return (
+        feed.where(is_usable())
+        .withColumn("hour_no", clock.whole_hour_no(time))
+        .groupBy(*SERIES, day.alias("day"), F.when(hour_no.isNull(), time).alias("off_hour"))
+        .agg(F.bit_or(hour_bit).alias("hour_bits"), F.min(time).alias("first"), F.max(time).alias("last"))
+    )
+
+
 def _versions(feed: DataFrame, *carried: str) -> DataFrame:
     return feed.where(is_usable()).select(*READING_KEY, *DELIVERY_ORDER, "wh", *carried)
 

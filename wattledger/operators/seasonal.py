@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
 from dataclasses import dataclass
 from statistics import fmean
 
@@ -14,6 +16,8 @@ from wattledger.workspace import checkpointed
 
 DAYS_A_YEAR = 365
 
+_STRETCH_DAYS = 1024
+
 
 @dataclass(frozen=True)
 class SeasonalFit:
@@ -64,11 +68,18 @@ def annual_estimates(hours: DataFrame, passes: int) -> DataFrame:
 
 
 def value_on(day: Column, values: dict[int, float]) -> Column:
-    """Look a day up in constant time, in an array that spans the dates; other days give 0."""
-    first, last = min(values, default=0), max(values, default=0)
-    # One text literal reaches the JVM in one call, and Spark folds it into the array while planning.
-    text = ",".join(repr(values.get(day_no, 0)) for day_no in range(first, last + 1))
-    return F.coalesce(F.get(F.split(F.lit(text), ",").cast("array<double>"), day - first), F.lit(0.0))
+    """Look a day up in a constant; other days give 0.
+
+    Spark searches a map entry by entry, and one array would have to span a stray date's centuries.
+    So this is a map of the few stretches of days that have values, each of them an array.
+    """
+    stretches: dict[int, list[float]] = defaultdict(lambda: [0] * _STRETCH_DAYS)
+    for day_no, value in values.items():
+        stretches[day_no // _STRETCH_DAYS][day_no % _STRETCH_DAYS] = value
+    # One text literal reaches the JVM in one call, and Spark folds it into the map while planning.
+    table = F.from_json(F.lit(json.dumps(stretches)), "map<string, array<double>>").cast("map<bigint, array<double>>")
+    stretch = F.try_element_at(table, F.floor(day / _STRETCH_DAYS))
+    return F.coalesce(F.get(stretch, F.pmod(day, _STRETCH_DAYS)), F.lit(0.0))
 
 
 def _summed_over_days(values: dict[int, float]) -> Column:

@@ -15,9 +15,9 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extras:
     many copies of it there are.
     """
     values = [name for name in rows.columns if name not in keys]
-    newest = F.max_by(F.struct(*values), F.struct(*order)).alias("_newest")
+    newest = F.max(F.struct(*order, *(name for name in values if name not in order))).alias("_newest")
     grouped = rows.groupBy(*keys).agg(newest, *extras)
-    return grouped.select(*keys, "_newest.*", *grouped.columns[len(keys) + 1 :])
+    return grouped.select(*keys, *(f"_newest.{name}" for name in values), *grouped.columns[len(keys) + 1 :])
 
 
 def upsert(existing: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:

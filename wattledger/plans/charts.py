@@ -30,7 +30,7 @@ CHARTS = {
 def recent_hours_scan(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, days: int = DAYS) -> DataFrame:
     """Read the lake's trailing days, each meter's rows in time order."""
     # The last key lets the sort split an hour that was uploaded very often.
-    rows = _recent(spark, data_dir, run_time, days).withColumn("origin", F.spark_partition_id())
+    rows = _recent(spark, data_dir, run_time, days).withColumn("origin", F.monotonically_increasing_id())
     return rows.orderBy("meter_id", "ts_time", "origin").drop("loaded_at", "origin")
 
 

@@ -63,6 +63,6 @@ GROUP BY meter_id, data_year
 
 MISSING_YEAR_BACKFILL = f"""
 SELECT * EXCLUDE (ts_text) FROM ({COMBINE_HOURLY_COSTS}) c
-WHERE NOT EXISTS (
-    SELECT 1 FROM consumption_data s WHERE s.meter_id = c.meter_id AND year({local("s.ts_utc")}) = year(c.ts_local))
+ANTI JOIN (SELECT DISTINCT meter_id, year({local("ts_utc")}) AS cal_year FROM consumption_data) s
+    ON s.meter_id = c.meter_id AND s.cal_year = year(c.ts_local)
 """

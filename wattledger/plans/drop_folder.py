@@ -22,7 +22,9 @@ from wattledger.sinks.table import PartitionedTable
 from wattledger.sources.combined_files import SOUND, check_files, data_lines, sound_hours
 from wattledger.sources.folders import SMALL_FILE_SETTINGS, Labels, empty_files, read_drop_folder
 from wattledger.sources.tables import read_table
-from wattledger.workspace import Output, run_name, staged
+from wattledger.workspace import Output, checkpointed, run_name, staged
+
+_FAILURE_COLUMNS = ("path", "file_id", "outcome")
 
 
 def folder_load_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -53,7 +55,7 @@ def load_drop_folder(
     table = open_store(database, data_dir, settings)
     with configured(spark, SMALL_FILE_SETTINGS):
         load_files(files, table, folder, output, load)
-    report_empty_files(folder, output, load)
+    report_empty_files(folder, output, load, labels)
     return stored_hours(database)
 
 
@@ -87,9 +89,9 @@ def sync_drop_folder(
         outcome = F.when(F.col("error").isNotNull(), "refused").otherwise(F.col("outcome"))
         outcomes = output.save(f"synced_files/{load}", answered.withColumn("outcome", outcome))
     _sort_out(outcomes, folder, output, load)
-    report_empty_files(folder, output, load)
+    all_files = outcomes.unionByName(report_empty_files(folder, output, load, labels), allowMissingColumns=True)
     n_loaded = F.when(F.col("outcome") == SOUND, F.col("n_lines")).otherwise(0)
-    return outcomes.select("file_id", "meter_id", "outcome", n_loaded.alias("n_loaded_lines"), "error")
+    return all_files.select("file_id", "meter_id", "outcome", n_loaded.alias("n_loaded_lines"), "error")
 
 
 def load_files(files: DataFrame, table: PartitionedTable, folder: str, output: Output, load: str) -> None:
@@ -102,10 +104,11 @@ def load_files(files: DataFrame, table: PartitionedTable, folder: str, output: O
         _sort_out(checked, folder, output, load)
 
 
-def report_empty_files(folder: str, output: Output, load: str) -> None:
-    """Add the files of no bytes to a load's failures; they never reach ``load_files``."""
-    empty = empty_files(output.spark, folder).withColumn("outcome", F.lit("empty"))
-    empty.write.json(_failures(output, load), mode="append")
+def report_empty_files(folder: str, output: Output, load: str, labels: Labels | None) -> DataFrame:
+    """Add the files of no bytes to a load's failures, and return them; they never reach ``load_files``."""
+    empty = checkpointed(empty_files(output.spark, folder, labels)).withColumn("outcome", F.lit("empty"))
+    empty.select(*_FAILURE_COLUMNS).write.json(_failures(output, load), mode="append")
+    return empty
 
 
 def _checked(files: DataFrame) -> DataFrame:
@@ -117,7 +120,7 @@ def _checked(files: DataFrame) -> DataFrame:
 
 def _sort_out(files: DataFrame, folder: str, output: Output, load: str) -> None:
     is_loaded = F.col("outcome") == SOUND
-    files.where(~is_loaded).select("path", "file_id", "outcome").write.json(_failures(output, load), mode="overwrite")
+    files.where(~is_loaded).select(*_FAILURE_COLUMNS).write.json(_failures(output, load), mode="overwrite")
     archive_files(files.where(is_loaded), Location(output.spark, folder).uri, (output / f"archive/{load}").uri)
 
 

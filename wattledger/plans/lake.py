@@ -12,15 +12,8 @@ from wattledger.plans.inputs import read_sound_hours
 from wattledger.settings import DEFAULTS, Settings
 from wattledger.sinks import maintenance
 from wattledger.sinks.catalog import Database
-from wattledger.sinks.table import Layout, PartitionedTable, TableSpec
-from wattledger.sources.tables import (
-    PARTITION_COLUMNS,
-    SCHEMAS,
-    expected_bytes,
-    read_table,
-    read_table_or_empty,
-    register_views,
-)
+from wattledger.sinks.table import Layout, PartitionedTable, TableSpec, partition_name
+from wattledger.sources.tables import SCHEMAS, expected_bytes, read_table, read_table_or_empty, register_views
 from wattledger.workspace import Output
 
 LAKE_NAME = "consumption_lake"
@@ -118,11 +111,8 @@ def lake_version_retention(
     maintenance.expire_versions(table, int(limits[PREVIOUS_VERSIONS]))
     database.refresh(LAKE_NAME)
 
-    earlier = before.select(
-        F.struct(*PARTITION_COLUMNS).alias("partition"), F.col("n_files").alias("n_files_before"), "is_repacked"
-    )
-    after = maintenance.partition_files(table)
-    return after.join(earlier, F.struct(*PARTITION_COLUMNS) == F.col("partition")).drop("partition", "n_bytes")
+    earlier = before.select(partition_name().alias("name"), F.col("n_files").alias("n_files_before"), "is_repacked")
+    return maintenance.partition_files(table).join(earlier, partition_name() == F.col("name")).drop("name", "n_bytes")
 
 
 def lake_compaction(

@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # A stream checkpoints a price list with every batch; Spark removes those that are out of use.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Noting the Python call site of every column expression costs more than planning a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

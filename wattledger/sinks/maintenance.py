@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.sinks.table import PartitionedTable
+from wattledger.sinks.table import PartitionedTable, partition_name
 from wattledger.sources.tables import PARTITION_COLUMNS
 from wattledger.workspace import checkpointed
 
@@ -35,18 +35,19 @@ def repack(table: PartitionedTable, target_bytes: int) -> DataFrame:
     # One row per partition, so both the window and the broadcast are bounded by the layout.
     so_far = Window.orderBy(*PARTITION_COLUMNS)
     plan = before.where("is_repacked").select(
-        F.struct(*PARTITION_COLUMNS).alias("_partition"),
+        partition_name().alias("_partition"),
         wanted.alias("_n_files"),
         (F.sum(wanted).over(so_far) - wanted).cast("int").alias("_first_file"),
     )
     if planned := plan.collect():
 
         def one_task_per_file(rows: DataFrame) -> DataFrame:
-            placed = rows.join(F.broadcast(plan), F.struct(*PARTITION_COLUMNS) == F.col("_partition"))
-            file_no = F.col("_first_file") + F.pmod(F.hash(*rows.columns), F.col("_n_files"))
+            placed = rows.join(F.broadcast(plan), partition_name() == F.col("_partition"))
+            # Dealt out by their place in the scan, as equal rows would all hash to one file.
+            file_no = F.col("_first_file") + F.pmod(F.monotonically_increasing_id(), F.col("_n_files")).cast("int")
             return placed.repartitionById(sum(row["_n_files"] for row in planned), file_no).select(*rows.columns)
 
-        table.rewrite(table.read([tuple(row["_partition"]) for row in planned]), one_task_per_file)
+        table.rewrite(table.read([row["_partition"] for row in planned]), one_task_per_file)
         record_version(table, "repack")
     return before
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Collection
 from contextlib import nullcontext
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,15 +26,20 @@ from wattledger.workspace import run_name, staged, stored
 PARTITION_BYTES = 1 << 30
 MAX_BUCKETS = 1024
 
-Partition = tuple[date | None, int]
+_SMALL_TABLE_BYTES = 256 << 20
 
-# The partitions that a change has reached, as ``read`` takes them: None stands for all.
-Touched = Collection[Partition] | None
+# Some partitions of a table, each by its ``partition_name``; None stands for all of them.
+Partitions = Collection[str] | None
 
 # Spreads rows, given with their partition columns, over the tasks that write them.
 Arrangement = Callable[[DataFrame], DataFrame]
 
 
+def partition_name() -> Column:
+    """A partition as text, such as '2025-06-01/0'. Unlike its period, that is never null."""
+    return F.concat_ws("/", *PARTITION_COLUMNS)
+
+
 def balanced(rows: DataFrame) -> DataFrame:
     """Give small partitions one file each, and split large ones over several tasks."""
     return rows.hint("rebalance", *PARTITION_COLUMNS)
@@ -64,21 +69,31 @@ class TableSpec:
 
 @dataclass(frozen=True)
 class Layout:
-    """How finely a table is partitioned: by 'day', 'month' or 'year', times some buckets."""
+    """How finely a table is partitioned: by 'day', 'month' or 'year', times some buckets.
+
+    ``n_bytes`` is the size that is expected in this run, if known. It isn't stored with the table.
+    """
 
     grain: str = "month"
     buckets: int = 1
+    n_bytes: int = field(default=0, compare=False)
 
     @classmethod
     def for_meter_loads(cls, n_bytes: int, grain: str = "month") -> Layout:
         """For loads that bring long stretches of some meters: the others' buckets stay as they are."""
         periods_a_year = 12 if grain == "month" else 1
-        return cls(grain, min(max(n_bytes // (periods_a_year * PARTITION_BYTES), 1), MAX_BUCKETS))
+        return cls(grain, min(max(n_bytes // (periods_a_year * PARTITION_BYTES), 1), MAX_BUCKETS), n_bytes)
 
     @classmethod
     def for_nightly_feed(cls, n_bytes: int) -> Layout:
         """For loads that bring a day or two of all meters: the other days stay as they are."""
-        return cls("day" if n_bytes > 12 * PARTITION_BYTES else "month")
+        return cls("day" if n_bytes > 12 * PARTITION_BYTES else "month", 1, n_bytes)
+
+    def write_settings(self) -> dict[str, object]:
+        """Spark splits a busy partition at a fixed size, below which one task would write most of a table."""
+        if not 0 < self.n_bytes < _SMALL_TABLE_BYTES:
+            return PARQUET_SETTINGS
+        return {**PARQUET_SETTINGS, "spark.sql.adaptive.advisoryPartitionSizeInBytes": max(self.n_bytes // 4, 1 << 20)}
 
 
 class PartitionedTable:
@@ -99,7 +114,7 @@ class PartitionedTable:
         self._pending = location / "_pending"
 
         if saved := self._layout_file.read_text():
-            self.layout = Layout(**json.loads(saved))
+            self.layout = replace(layout, **json.loads(saved))
         else:
             self.layout = layout
             if initial is not None:
@@ -108,12 +123,11 @@ class PartitionedTable:
         if journal := self._pending.read_text():
             self._publish(location / journal)
 
-    def read(self, partitions: Touched = None) -> DataFrame:
+    def read(self, partitions: Partitions = None) -> DataFrame:
         """The rows of the table, or of some partitions."""
         rows = self.scan()
         if partitions is not None:
-            labels = [f"{period}/{bucket}" if period else f"{bucket}" for period, bucket in partitions]
-            rows = rows.where(F.concat_ws("/", *PARTITION_COLUMNS).isin(labels))
+            rows = rows.where(partition_name().isin(list(partitions)))
         return rows.drop(*PARTITION_COLUMNS)
 
     def read_dates(self, first: date, last: date = date.max) -> DataFrame:
@@ -128,9 +142,10 @@ class PartitionedTable:
     def is_empty(self) -> bool:
         return not self.location.has_child("period=*")
 
-    def partitions_of(self, rows: DataFrame) -> list[Partition]:
+    def partitions_of(self, rows: DataFrame) -> list[str]:
         """Where rows belong. The calendar and ``MAX_BUCKETS`` bound the list, not the rows."""
-        return [tuple(row) for row in self._placed(rows).select(*PARTITION_COLUMNS).distinct().collect()]
+        places = self._placed(rows).select(*PARTITION_COLUMNS).distinct()
+        return [name for (name,) in places.select(partition_name()).collect()]
 
     def append(self, rows: DataFrame, arrange: Arrangement = balanced) -> None:
         """Add rows in new files. No key is checked and no stored file is touched."""
@@ -148,7 +163,7 @@ class PartitionedTable:
         """
         self._write(rows, "overwrite", balanced)
 
-    def upsert(self, rows: DataFrame, is_stored: bool = False) -> Touched:
+    def upsert(self, rows: DataFrame, is_stored: bool = False) -> Partitions:
         """Insert or update rows with distinct keys, unless the stored version is newer.
 
         The outcome depends neither on the order of versions nor on how often one is applied. One
@@ -173,7 +188,7 @@ class PartitionedTable:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         is_stored: bool = False,
         arrange: Arrangement = balanced,
-    ) -> Touched:
+    ) -> Partitions:
         """Replace the partitions that rows touch with ``combine`` of their content and the rows.
 
         The rows are read more than once, so they are staged first, unless ``is_stored`` says
@@ -194,13 +209,17 @@ class PartitionedTable:
         go to a journal first, which stays on record until all partitions are in place.
         """
         journal = NewFolder(self.location, run_name("_journal"))
-        stored(rows.select(*self.schema.names), journal / "rows")
+        try:
+            stored(rows.select(*self.schema.names), journal / "rows")
+        except Exception:
+            journal.remove()
+            raise
         self._pending.write_text(journal.name)
         self._publish(journal, arrange)
         journal.remove()
 
     def _save_layout(self) -> None:
-        self._layout_file.write_text(json.dumps(asdict(self.layout)))
+        self._layout_file.write_text(json.dumps({"grain": self.layout.grain, "buckets": self.layout.buckets}))
 
     def _publish(self, journal: Location, arrange: Arrangement = balanced) -> None:
         self._write(self.spark.read.schema(self.schema).parquet((journal / "rows").uri), "overwrite", arrange)
@@ -210,7 +229,7 @@ class PartitionedTable:
         placed = arrange(self._placed(rows.select(*self.schema.names)))
         writer = placed.sortWithinPartitions(*PARTITION_COLUMNS, *self.spec.keys).write
         writer = writer.partitionBy(*PARTITION_COLUMNS).option("partitionOverwriteMode", partitions)
-        with configured(rows.sparkSession, PARQUET_SETTINGS):
+        with configured(rows.sparkSession, self.layout.write_settings()):
             writer.parquet(self.location.uri, mode=mode, compression="snappy")
 
     def _placed(self, rows: DataFrame) -> DataFrame:

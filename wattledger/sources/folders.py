@@ -56,8 +56,8 @@ def stream_drop_folder(
     return _as_table_rows(reader.load(_existing(spark, folder)), "combined_files", labels)
 
 
-def empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` of each file without a byte, which a scan lists but never opens.
+def empty_files(spark: SparkSession, folder: str, labels: Labels | None = None) -> DataFrame:
+    """The rows that ``read_drop_folder`` lacks: a scan lists a file without a byte but never opens it.
 
     Meant for what is left in a drop folder after a load, which is little.
     """
@@ -65,7 +65,8 @@ def empty_files(spark: SparkSession, folder: str) -> DataFrame:
     # The listing spells a path as an encoded URI, and the scan as Hadoop prints it.
     paths = [unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()]
     listed = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
-    return listed.join(files, "path", "left_anti")
+    unread = listed.join(files, "path", "left_anti")
+    return _as_table_rows(unread.to(files.schema), "combined_files", labels)
 
 
 def read_document_folder(spark: SparkSession, folder: str, table: str, labels: Labels | None = None) -> DataFrame:

@@ -87,7 +87,7 @@ def watch_drop_folder(
 
     with configured(spark, SMALL_FILE_SETTINGS):
         catch_up(stream, output / "folder_watch", apply_batch)
-    report_empty_files(folder, output, run_name("watch"))
+    report_empty_files(folder, output, run_name("watch"), labels)
     return database.read_table(STORE_NAME).drop("modified_at")
 
 

@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattledger.filesystem import Location, NewFolder
 from wattledger.session import PARQUET_SETTINGS, configured
@@ -19,6 +20,9 @@ log = logging.getLogger(__name__)
 
 OWNER_MARK = "_wattledger"
 
+# Spark writes a report's times, as a faulty input can hold years that Python's dates don't.
+_REPORT_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss", "ignoreNullFields": "false"}
+
 
 def run_name(purpose: str) -> str:
     """A folder name that is unique and sorts by time."""
@@ -94,8 +98,8 @@ class Output(Location):
         """Log the figures of some one-row summaries and keep them as reports/<name>.json."""
         figures: dict[str, object] = {}
         for summary in summaries:
-            figures.update(summary.first().asDict())
-        text = json.dumps(figures, default=str)
+            figures.update(json.loads(summary.select(F.to_json(F.struct("*"), _REPORT_FORMAT)).first()[0]))
+        text = json.dumps(figures)
         (self / f"reports/{name}.json").write_text(text + "\n")
         log.info("%s: %s", name, text)
         return figures
