@@ -150,3 +150,12 @@ def test_planted_heating_and_charging_are_recovered(spark, tables):
         (3, 0.4, np.mean([cold(day) for day in range(0, 80, 3)]), 0),
     ]
     np.testing.assert_allclose(means, planted, atol=0.1)
+
+
+def test_a_meter_with_only_days_of_data_heats_like_the_fleet(spark, tables):
+    def use(day, _):
+        return 0.5 + 2 * cold(day)
+
+    rows = meter(1, range(0, 365, 3), use) + meter(2, range(0, 4, 3), use) + meter(3, range(180, 184, 3), use)
+    parts = models.load_disaggregation(spark, tables(consumption_data=rows), ON_UTC).where("meter_id > 1")
+    np.testing.assert_allclose(rows_of(parts.groupBy("meter_id").avg("heating_kwh")), [(2, 2), (3, 0)], atol=0.1)

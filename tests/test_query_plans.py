@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.building import instant
 from wattledger.jobs import all_jobs
+from wattledger.operators import costs, prices
 from wattledger.operators.joins import broadcast_if_small, join_summary
 from wattledger.plans import charts, dashboard, portfolio
+from wattledger.sources.tables import read_table
 
 JOBS = all_jobs()
 
@@ -26,6 +30,7 @@ SHUFFLES = {
     "approx_heatmap_quantiles": 1,
     "approx_lake_duplicates": 1,
     "monthly_report": 2,
+    "monthly_report_extended": 2,
     "dashboard_consumption": 2,
     "dashboard_monthly_cost": 2,
     "dashboard_patterns": 2,
@@ -74,6 +79,20 @@ def test_top_rows_are_cut_before_the_shuffle(spark, sample_dir, plan_of):
         assert re.search(r"WindowGroupLimit .*Partial", plan_of(job(spark, sample_dir)))
 
 
+def test_stored_hours_are_repriced_where_they_lie(spark, sample_dir, plan_of):
+    late = costs.late_prices(prices.current_prices(read_table(spark, sample_dir, "spot_prices")), "Europe/Helsinki")
+    repriced = costs.reprice(read_table(spark, sample_dir, "consumption_data"), late)
+    assert not re.search(r"\bExchange ", plan_of(repriced))
+
+
+def test_the_copies_of_one_hour_are_sorted_by_many_tasks(spark, spark_conf, tables):
+    spark_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    copies = [(1, instant("2026-02-01"), 1.0, 1.0, 1.0, instant("2026-02-02"))] * 4000
+    rows = charts.recent_hours_scan(spark, tables(consumption_lake=copies))
+    tasks = rows.select(F.spark_partition_id()).toArrow()[0].to_pylist()
+    assert max(Counter(tasks).values()) < len(copies) / 4
+
+
 def test_a_side_is_broadcast_only_within_its_limit(spark, plan_of):
     assert "Broadcast" in plan_of(spark.range(99).join(broadcast_if_small(spark.range(10), max_rows=10), "id"))
     assert "Broadcast" not in plan_of(spark.range(99).join(broadcast_if_small(spark.range(11), max_rows=10), "id"))

@@ -90,6 +90,19 @@ def test_a_stop_before_the_journal_is_complete_changes_nothing(open_table, rows,
     assert not list(folder.glob("_journal*"))
 
 
+def test_an_append_does_not_commit_what_a_killed_one_left_behind(open_table, rows, folder):
+    open_table().append(rows((1, JANUARY, 1, "first")))
+    # What a finished task leaves when its application dies before the job commits.
+    finished_task = folder / "_temporary/0/task_202501010000000000_0001_m_000000"
+    (file,) = data_files(folder)
+    uncommitted = finished_task / file.relative_to(folder).with_name("part-of-killed-run.parquet")
+    uncommitted.parent.mkdir(parents=True)
+    uncommitted.write_bytes(file.read_bytes())
+
+    open_table().append(rows((1, JANUARY, 1, "second")))
+    assert rows_of(open_table().read(), "value") == [("first",), ("second",)]
+
+
 def test_reading_dates_opens_no_other_period(open_table, rows, folder):
     table = open_table(initial=rows((1, JANUARY, 1, "a"), (1, FEBRUARY, 1, "b"), (1, instant("2025-02-20"), 1, "c")))
     for file in data_files(folder / "period=2025-01-01"):

@@ -4,7 +4,8 @@
   median, if that is more than household appliances explain.
 * *Heating* follows the cold. There is no thermometer, but the fleet is one: the cold of a date is
   how far all meters' shared daily factor lies above that of the mildest dates. A meter's heating
-  is the slope of its own daily use on that cold.
+  is the slope of its own daily use on that cold. Until it has seen enough kinds of weather to
+  tell, it is taken to heat like the fleet, in proportion to its size.
 * *Base* load is the rest, so the three parts always add up to the hour.
 """
 
@@ -22,8 +23,8 @@ from wattledger.workspace import checkpointed
 # The share of dates that is taken to need no heating.
 MILD_SHARE = 0.1
 
-# A slope on fewer days would be noise.
-MIN_DAYS = 14
+# The fleet's slope counts like this sum of squared deviations of the cold: about a month of weather.
+FLEET_WEIGHT = 0.25
 
 FIT_PASSES = 5
 
@@ -39,9 +40,14 @@ def split_loads(hours: DataFrame, min_burst_kwh: float) -> DataFrame:
     )
 
     days = checkpointed(daily_use(split, "steady_kwh"))
-    cold = value_on(F.unix_date("cal_date"), _cold_by_day(fit_seasons(days, FIT_PASSES).factors))
+    factors = fit_seasons(days, FIT_PASSES).factors
+    factor = value_on(F.unix_date("cal_date"), factors)
+    cold = F.greatest(factor - float(np.quantile(list(factors.values()) or [0.0], MILD_SHARE)), F.lit(0.0))
+
     own_days = Window.partitionBy("meter_id")
-    slope = F.when(F.count("*").over(own_days) >= MIN_DAYS, F.regr_slope("use", cold).over(own_days))
+    fleet_slope = F.try_divide(F.sum("use").over(own_days), F.sum(factor).over(own_days))
+    co_movement = F.regr_sxy("use", cold).over(own_days) + FLEET_WEIGHT * fleet_slope
+    slope = co_movement / (F.regr_sxx("use", cold).over(own_days) + FLEET_WEIGHT)
     heating = days.select(*meter_day, (slope * cold / 24).alias("expected_kwh"))
 
     # The median has left the hours sorted by meter and date, so this join doesn't move them again.
@@ -63,8 +69,3 @@ def split_loads(hours: DataFrame, min_burst_kwh: float) -> DataFrame:
         heating_cost.alias("heating_cost_euros"),
         movable_cost.alias("movable_cost_euros"),
     )
-
-
-def _cold_by_day(factors: dict[int, float]) -> dict[int, float]:
-    mild = float(np.quantile(list(factors.values()) or [0.0], MILD_SHARE))
-    return {day: max(factor - mild, 0.0) for day, factor in factors.items()}

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions import clock
-from wattledger.functions.columns import sum_where
+from wattledger.functions.columns import length_of, sum_where
 from wattledger.functions.money import to_kwh
 from wattledger.functions.numbers import is_finite
 from wattledger.operators.metering_points import CONSUMPTION, PRODUCTION
@@ -86,30 +86,22 @@ def unpriced_by_month(feed: DataFrame, price_feed: DataFrame) -> DataFrame:
 
 def completeness_by_day(feed: DataFrame, zone: str) -> DataFrame:
     """Delivered against expected hours, for every date from a series' first to its last."""
-    hour_bits = F.col("hour_bits")
-    n_skipped = F.aggregate(clock.skipped_hours_on("day", zone), F.lit(0), lambda n, at: n + F.bit_get(hour_bits, at))
-    days = (
-        _distinct_times(feed)
-        .groupBy(*SERIES, "day")
-        .agg(sum_where(F.col("off_hour").isNull(), hour_bits).alias("hour_bits"), F.count("off_hour").alias("n_off"))
-        .withColumn("n_skipped", n_skipped)
-    )
     # A date with rows also stands for the empty dates up to the next one.
     until = F.date_sub(F.lead("day").over(Window.partitionBy(*SERIES).orderBy("day")), 1)
-    spans = days.withColumn("until", F.coalesce(until, "day"))
+    spans = _delivered_days(feed, zone).withColumn("until", F.coalesce(until, "day"))
     dates = spans.withColumn("cal_date", F.explode(F.sequence(F.unix_date("day"), F.unix_date("until"))))
     dates = dates.withColumn("cal_date", F.date_from_unix_date("cal_date"))
 
     has_rows = F.col("cal_date") == F.col("day")
     expected = clock.clock_hours_on("cal_date", zone)
-    present = F.when(has_rows, F.bit_count(hour_bits) - F.col("n_skipped")).otherwise(0).cast("bigint")
+    present = F.when(has_rows, F.col("n_hours")).otherwise(0)
     return dates.select(
         *SERIES,
         "cal_date",
         expected.alias("expected_hours"),
         present.alias("present_hours"),
         F.greatest(expected - present, F.lit(0)).alias("missing_hours"),
-        F.when(has_rows, F.col("n_off") + F.col("n_skipped")).otherwise(0).alias("stray_times"),
+        F.when(has_rows, F.col("n_strays")).otherwise(0).alias("stray_times"),
     )
 
 
@@ -174,6 +166,16 @@ def _distinct_times(feed: DataFrame) -> DataFrame:
     )
 
 
+def _delivered_days(feed: DataFrame, zone: str) -> DataFrame:
+    """Per series and day, ``n_hours`` that the clocks really showed and ``n_strays``, its other times."""
+    days = _distinct_times(feed).groupBy(*SERIES, "day")
+    counted = days.agg(F.coalesce(F.bit_or("hour_bits"), F.lit(0)).alias("bits"), F.count("off_hour").alias("n_off"))
+    skipped = F.filter(clock.skipped_hours_on("day", zone), lambda hour: F.bit_get("bits", hour) == 1)
+    return counted.withColumn("n_skipped", length_of(skipped)).withColumns(
+        {"n_hours": F.bit_count("bits") - F.col("n_skipped"), "n_strays": F.col("n_off") + F.col("n_skipped")}
+    )
+
+
 def _versions(feed: DataFrame, *carried: str) -> DataFrame:
     return feed.where(is_usable()).select(*READING_KEY, *DELIVERY_ORDER, "wh", *carried)
 

@@ -7,7 +7,7 @@
   times, the last.
 
 One document holds one year of one metering point. What concerns a single document is worked out
-in its row with array functions, so documents are shuffled and their many entries never are.
+in its row with array functions, so its many entries are shuffled only to meet another document's.
 """
 
 from __future__ import annotations
@@ -77,22 +77,30 @@ def newest_readings(documents: DataFrame) -> DataFrame:
 
 
 def with_readings(documents: DataFrame) -> DataFrame:
-    """Replace ``months`` with the list ``readings`` of ``ts_local`` and ``wh``, in time order.
+    """Replace ``months`` with the list ``readings`` of ``ts_local``, ``place`` and ``wh``, in time order.
 
     ``n_entries``, ``n_timed`` and ``n_valued`` count the entries: all of them, those with a time
     in the year, and those of these with a value. All four are null for an unreadable document.
     """
-    places = F.sequence(F.lit(1), F.greatest(F.array_size("ts_local"), F.lit(1)))
-    entries = F.arrays_zip("ts_local", places.alias("place"), "wh")
-    valued = F.filter(entries, lambda entry: entry["ts_local"].isNotNull() & entry["wh"].isNotNull())
-    last = F.filter("valued", lambda entry, i: ~entry["ts_local"].eqNullSafe(F.get("valued", i + 1)["ts_local"]))
-    lists = {"entries": F.col("ts_local"), "timed": F.array_compact("ts_local"), "valued": F.col("valued")}
-    steps = (
-        documents.withColumns({"ts_local": _times_in_year(), "wh": _over_months(lambda month: _entries_of(month)["v"])})
-        .withColumn("valued", F.sort_array(valued))
-        .withColumns({f"n_{name}": F.array_size(values).cast("bigint") for name, values in lists.items()})
+
+    def is_complete(entry: Column) -> Column:
+        return entry["ts_local"].isNotNull() & entry["wh"].isNotNull()
+
+    def is_last_of_its_time(entry: Column, index: Column) -> Column:
+        return ~entry["ts_local"].eqNullSafe(F.get("valued", index + 1)["ts_local"])
+
+    lists = documents.withColumns({"ts_local": _times_in_year(), "wh": _values()})
+    places = F.sequence(F.lit(0), F.array_size("wh")).alias("place")
+    ordered = lists.withColumn("valued", F.sort_array(F.filter(F.arrays_zip("ts_local", places, "wh"), is_complete)))
+    counted = ordered.withColumns(
+        {
+            "n_entries": F.array_size("ts_local").cast("bigint"),
+            "n_timed": F.array_size(F.array_compact("ts_local")).cast("bigint"),
+            "n_valued": F.array_size("valued").cast("bigint"),
+        }
     )
-    return with_computed(steps, "readings", last).drop("months", "ts_local", "wh", "valued")
+    sorted_out = with_computed(counted, "readings", F.filter("valued", is_last_of_its_time))
+    return sorted_out.drop("months", "ts_local", "wh", "valued")
 
 
 def account_for_entries(documents: DataFrame) -> DataFrame:
@@ -202,6 +210,10 @@ def _over_months(list_of: Callable[[Column], Column]) -> Column:
     return F.flatten(F.array_compact(F.transform("months", list_of)))
 
 
+def _values() -> Column:
+    return _over_months(lambda month: _entries_of(month)["v"])
+
+
 def _times_in_year() -> Column:
     """The time of each of a document's entries, or null unless it has one within the year."""
 

@@ -12,7 +12,7 @@ from wattledger.filesystem import Location
 from wattledger.session import configured
 from wattledger.sources.folders import SMALL_FILE_SETTINGS, Labels, read_document_folder, read_price_folder
 from wattledger.sources.tables import SCHEMAS, read_table_or_empty
-from wattledger.workspace import staged
+from wattledger.workspace import own_attempt, staged
 
 DOCUMENT_TABLES = tuple(name for name, schema in SCHEMAS.items() if schema.endswith("body string"))
 IMPORTABLE_TABLES = (*DOCUMENT_TABLES, "price_lines")
@@ -35,7 +35,8 @@ def import_folder(spark: SparkSession, folder: str, table: str, data_dir: str, l
 
     with configured(spark, SMALL_FILE_SETTINGS), staged(rows) as new_rows:
         _require_labels(new_rows)
-        new_rows.write.parquet(Location(spark, f"{data_dir}/{table}.parquet").uri, mode="append")
+        target = Location(spark, f"{data_dir}/{table}.parquet")
+        new_rows.write.options(**own_attempt()).parquet(target.uri, mode="append")
         return new_rows.count()
 
 

@@ -102,7 +102,8 @@ def lake_version_retention(
     """Hold the lakehouse table to its declared file size and number of earlier versions.
 
     Every upload leaves small files behind. Partitions that are far from the size are repacked,
-    without a change to any row. Returns each partition's files before and after.
+    without a change to any row. Returns each partition's files before and after, and the number
+    of versions that the table's history still holds.
     """
     database = lake_database(spark, output_dir)
     table = open_lake(database, data_dir, settings)
@@ -112,7 +113,8 @@ def lake_version_retention(
     database.refresh(LAKE_NAME)
 
     earlier = before.select(partition_name().alias("name"), F.col("n_files").alias("n_files_before"), "is_repacked")
-    return maintenance.partition_files(table).join(earlier, partition_name() == F.col("name")).drop("name", "n_bytes")
+    files = maintenance.partition_files(table).join(earlier, partition_name() == F.col("name"))
+    return files.drop("name", "n_bytes").withColumn("n_versions", F.lit(len(maintenance.versions(table))))
 
 
 def lake_compaction(

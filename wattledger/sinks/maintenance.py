@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import json
 from datetime import UTC, datetime
+from functools import partial
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.sinks.table import PartitionedTable, partition_name
@@ -32,22 +35,8 @@ def repack(table: PartitionedTable, target_bytes: int) -> DataFrame:
     is_off = (F.col("n_files") >= 2 * wanted) | (wanted >= 2 * F.col("n_files"))
     before = checkpointed(partition_files(table).withColumn("is_repacked", is_off))
 
-    # One row per partition, so both the window and the broadcast are bounded by the layout.
-    so_far = Window.orderBy(*PARTITION_COLUMNS)
-    plan = before.where("is_repacked").select(
-        partition_name().alias("_partition"),
-        wanted.alias("_n_files"),
-        (F.sum(wanted).over(so_far) - wanted).cast("int").alias("_first_file"),
-    )
-    if planned := plan.collect():
-
-        def one_task_per_file(rows: DataFrame) -> DataFrame:
-            placed = rows.join(F.broadcast(plan), partition_name() == F.col("_partition"))
-            # Dealt out by their place in the scan, as equal rows would all hash to one file.
-            file_no = F.col("_first_file") + F.pmod(F.monotonically_increasing_id(), F.col("_n_files")).cast("int")
-            return placed.repartitionById(sum(row["_n_files"] for row in planned), file_no).select(*rows.columns)
-
-        table.rewrite(table.read([row["_partition"] for row in planned]), one_task_per_file)
+    if n_files := dict(before.where("is_repacked").select(partition_name(), wanted).collect()):
+        table.rewrite(table.read(n_files), partial(_one_task_per_file, n_files))
         record_version(table, "repack")
     return before
 
@@ -73,5 +62,17 @@ def expire_versions(table: PartitionedTable, n_previous: int) -> None:
     _save(table, versions(table)[-1 - n_previous :])
 
 
+def _one_task_per_file(n_files: dict[str, int], rows: DataFrame) -> DataFrame:
+    """Deal each partition's rows out over its files by their place in the scan, so that equal rows part too.
+
+    The plan has one row per partition, so the layout bounds what is broadcast.
+    """
+    *first_files, n_tasks = accumulate(n_files.values(), initial=0)
+    plan = pa.table({"_partition": list(n_files), "_n_files": list(n_files.values()), "_first_file": first_files})
+    placed = rows.join(F.broadcast(rows.sparkSession.createDataFrame(plan)), partition_name() == F.col("_partition"))
+    file_no = F.col("_first_file") + F.pmod(F.monotonically_increasing_id(), F.col("_n_files"))
+    return placed.repartitionById(n_tasks, file_no.cast("int")).select(*rows.columns)
+
+
 def _save(table: PartitionedTable, history: list[dict]) -> None:
     (table.location / _HISTORY_FILE).write_text(json.dumps(history, indent=2))

@@ -21,7 +21,7 @@ from wattledger.filesystem import Location, NewFolder
 from wattledger.functions.clock import UTC, date_in
 from wattledger.session import PARQUET_SETTINGS, configured
 from wattledger.sources.tables import PARTITION_COLUMNS
-from wattledger.workspace import run_name, staged, stored
+from wattledger.workspace import own_attempt, run_name, staged, stored
 
 PARTITION_BYTES = 1 << 30
 MAX_BUCKETS = 1024
@@ -228,7 +228,7 @@ class PartitionedTable:
     def _write(self, rows: DataFrame, mode: str, arrange: Arrangement, partitions: str = "dynamic") -> None:
         placed = arrange(self._placed(rows.select(*self.schema.names)))
         writer = placed.sortWithinPartitions(*PARTITION_COLUMNS, *self.spec.keys).write
-        writer = writer.partitionBy(*PARTITION_COLUMNS).option("partitionOverwriteMode", partitions)
+        writer = writer.partitionBy(*PARTITION_COLUMNS).options(partitionOverwriteMode=partitions, **own_attempt())
         with configured(rows.sparkSession, self.layout.write_settings()):
             writer.parquet(self.location.uri, mode=mode, compression="snappy")
 

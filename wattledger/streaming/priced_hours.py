@@ -20,7 +20,7 @@ from wattledger.sources.folders import SMALL_FILE_SETTINGS, Labels, stream_drop_
 from wattledger.sources.tables import AMOUNT_COLUMNS, SCHEMAS, expected_bytes, stream_table
 from wattledger.streaming.feed_monitors import CURRENT_READINGS
 from wattledger.streaming.runner import catch_up
-from wattledger.workspace import Output, run_name
+from wattledger.workspace import Output, checkpointed, run_name
 
 REFRESHED_HOURS = TableSpec(
     schema=f"meter_id bigint, ts_local timestamp_ntz, ts_utc timestamp, doc_id bigint, {AMOUNT_COLUMNS}, "
@@ -111,11 +111,13 @@ def hourly_costs_stream(
     hourly_costs = PartitionedTable(state / "costs", HOURLY_COSTS, readings.layout)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        readings.upsert(feed.current_readings(batch))
-        hourly_prices.upsert(prices.current_prices(batch.select(*hourly_prices.schema.names)))
-        touched = readings.read(readings.partitions_of(batch))
+        new_prices = checkpointed(prices.current_prices(batch.select(*hourly_prices.schema.names)))
+        hourly_prices.upsert(new_prices, is_stored=True)
+        touched = readings.upsert(feed.current_readings(batch))
+        if touched is not None:
+            touched = {*touched, *readings.partitions_of(new_prices)}
         lookup = costs.price_lookup(hourly_prices.read(), settings.zone)
-        hourly_costs.replace_partitions(costs.price_readings(touched, lookup, settings.spot_margin))
+        hourly_costs.replace_partitions(costs.price_readings(readings.read(touched), lookup, settings.spot_margin))
 
     reading_feed = stream_table(spark, data_dir, "meter_readings", files_per_batch)
     consumption = reading_feed.where(feed.is_usable() & (F.col("data_type") == CONSUMPTION))

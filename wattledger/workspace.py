@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+import secrets
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -59,6 +60,15 @@ def stored(rows: DataFrame, target: Location, mode: str = "errorifexists") -> Da
     return target.spark.read.schema(rows.schema).parquet(target.uri)
 
 
+def own_attempt() -> dict[str, int]:
+    """Writer options that keep a write apart from any earlier one to the same folder.
+
+    By default they all stage their files as attempt 0, so an append would commit the finished
+    tasks of a killed run along with its own.
+    """
+    return {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+
+
 def materialized(rows: DataFrame) -> DataFrame:
     """Like ``checkpointed``, but as a Parquet table: for wide rows whose columns are read apart."""
     return stored(rows, shared_folder(rows.sparkSession) / run_name("rows"))
