@@ -34,9 +34,10 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
 
     Adaptive execution splits a hot key only if both sides come straight from a shuffle. An
     aggregate by the same key would be joined where it lies, with all of the key's rows in one
-    task, so it is spread out first. That costs a shuffle of the summary alone.
+    task, so it is spread out first. That costs a shuffle of the summary alone, by another hash of
+    the key, under which a recomputed row goes where it went before.
     """
-    return rows.join(summary.hint("rebalance"), list(keys), how)
+    return rows.join(summary.repartition(F.xxhash64(*keys)), list(keys), how)
 
 
 def in_force(versions: DataFrame, keys: Sequence[str], since: str, tiebreak: str) -> DataFrame:

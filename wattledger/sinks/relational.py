@@ -42,7 +42,11 @@ CREATE_TABLE = """CREATE TABLE IF NOT EXISTS {table} (
     PRIMARY KEY (meter_id, ts_utc)
 )"""
 
-INSERT = "INSERT INTO {table} AS stored VALUES {rows} ON CONFLICT (meter_id, ts_utc) "
+# The fields of a record: a stored hour's, and those of a line, which also says what file it came from.
+HOUR_FIELDS = ("meter_id", "ts_utc", "customer_id", *AMOUNTS)
+LINE_FIELDS = (*HOUR_FIELDS, "modified_at", "file_id")
+
+INSERT = "INSERT INTO {table} AS stored ({fields}) VALUES {rows} ON CONFLICT (meter_id, ts_utc) "
 
 # Files commit in any order and a lost task is run again, so an older file must never win.
 UPDATE_IF_NEWER = """DO UPDATE SET
@@ -52,8 +56,8 @@ UPDATE_IF_NEWER = """DO UPDATE SET
     WHERE stored.file_id IS NULL
         OR (stored.modified_at, stored.file_id) <= (excluded.modified_at, excluded.file_id)"""
 
-# Rows per statement, and so per request to the database.
-STATEMENT_ROWS = 500
+# Rows per request to the database; few enough for a client to keep a statement of each length prepared.
+STATEMENT_ROWS = 100
 
 
 @dataclass(frozen=True)
@@ -83,13 +87,14 @@ class RelationalTable:
     def drop(self) -> None:
         self._execute(f"DROP TABLE IF EXISTS {self.name}")
 
-    def insert(self, connection, records: Sequence[tuple], on_conflict: str) -> None:
-        """Send records with distinct keys within the connection's open transaction."""
+    def insert(self, connection, fields: Sequence[str], records: Sequence[tuple], on_conflict: str) -> None:
+        """Send records with distinct keys. All requests are ready before the first one takes any lock."""
         mark = "?" if self.client.paramstyle == "qmark" else "%s"
-        for some in batched(records, STATEMENT_ROWS):
-            row = f"({', '.join([mark] * len(some[0]))})"
-            statement = INSERT.format(table=self.name, rows=", ".join([row] * len(some))) + on_conflict
-            connection.cursor().execute(statement, list(chain.from_iterable(some)))
+        row = f"({', '.join([mark] * len(fields))})"
+        requests = [(", ".join([row] * len(some)), list(chain(*some))) for some in batched(records, STATEMENT_ROWS)]
+        cursor = connection.cursor()
+        for rows, values in requests:
+            cursor.execute(INSERT.format(table=self.name, fields=", ".join(fields), rows=rows) + on_conflict, values)
 
     def _execute(self, statement: str) -> None:
         with self.connect() as connection:
@@ -103,12 +108,11 @@ def copy_hours(hours: DataFrame, table: RelationalTable) -> int:
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with table.connect() as connection:
             for batch in batches:
-                table.insert(connection, _records(batch.columns), "DO NOTHING")
+                table.insert(connection, HOUR_FIELDS, _records(batch.columns), "DO NOTHING")
                 connection.commit()
                 yield pa.record_batch({"n_rows": [batch.num_rows]})
 
-    no_file = [F.lit(None).cast("string").alias(name) for name in ("modified_at", "file_id")]
-    records = hours.select("meter_id", _as_text(F.col("ts_utc")).alias("ts_utc"), "customer_id", *AMOUNTS, *no_file)
+    records = hours.withColumn("ts_utc", _as_text(F.col("ts_utc"))).select(*HOUR_FIELDS)
     sent = records.coalesce(table.max_connections).mapInArrow(send, "n_rows bigint")
     return sent.agg(F.sum("n_rows")).first()[0] or 0
 
@@ -125,8 +129,9 @@ def upsert_files(files: DataFrame, table: RelationalTable) -> DataFrame:
             for batch in batches:
                 errors = []
                 for records in batch["records"]:
+                    lines = _last_per_key(_records(records.values.flatten()))
                     try:
-                        table.insert(connection, _last_per_key(_records(records.values.flatten())), UPDATE_IF_NEWER)
+                        table.insert(connection, LINE_FIELDS, lines, UPDATE_IF_NEWER)
                         connection.commit()
                         errors.append(None)
                     except table.client.DatabaseError as error:
