@@ -191,6 +191,9 @@ def test_json_is_read_whole_or_not_at_all(check):
         '{"items": []} and more',
         '{"items": []}, {"items": []}',
         '{"items": []}]}',
+        '{"items": []}],"x":[1',
+        '{"items": []}],"seal":"guessed"} and more',
+        '{"items": [{"\\u0074": 5}]}',
         '[{"items": []}]',
         "{'items': []}",
         '{"Items": []}',

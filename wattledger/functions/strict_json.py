@@ -7,7 +7,9 @@ must not be built on a download that was cut off, so here such a document is nul
 
 from __future__ import annotations
 
+import json
 import re
+import secrets
 from functools import reduce
 from operator import and_
 
@@ -23,32 +25,43 @@ _OPTIONS = {
     "columnNameOfCorruptRecord": "damage",
 }
 
+# No text can know this key, so none can imitate the envelope around it.
+_SEAL = f"seal_{secrets.token_hex(12)}"
+
 
 def parse_json(text: ColumnOrName, schema: str) -> Column:
     """The value of text that is one well-formed JSON value of the declared shape, else null.
 
-    Absent fields are null and unknown ones are ignored.
+    The shape is a struct or a list of structs. Absent fields are null and unknown ones are ignored.
     """
     shape = T.DataType.fromDDL(schema)
     return F.when(_has_only_text_in_strings(column(text), shape), _single_value(text, shape))
 
 
-def _single_value(text: ColumnOrName, shape: T.DataType) -> Column:
-    """Parse the text inside an envelope, whose end is reached only if nothing follows the value."""
-    envelope = F.concat(F.lit('{"content":['), text, F.lit('],"closed":true}'))
-    schema = T.StructType().add("content", T.ArrayType(shape)).add("closed", "boolean").add("damage", "string")
+def _single_value(text: ColumnOrName, shape: T.StructType | T.ArrayType) -> Column:
+    """Parse the text as the first of a list's two items. The second is the seal only if nothing follows the value."""
+    is_list = isinstance(shape, T.ArrayType)
+    record = T.StructType([*(shape.elementType if is_list else shape)]).add(_SEAL, "boolean")
+    seal = json.dumps([{_SEAL: True}] if is_list else {_SEAL: True})
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{seal}]}}"))
+    schema = T.StructType().add(_SEAL, T.ArrayType(T.ArrayType(record) if is_list else record)).add("damage", "string")
 
     def unwrap(parsed: Column) -> Column:
-        whole = parsed["damage"].isNull() & parsed["closed"] & (F.array_size(parsed["content"]) == 1)
-        return F.when(whole, F.get(parsed["content"], 0))
+        value, following = F.get(parsed[_SEAL], 0), F.get(parsed[_SEAL], 1)
+        is_sealed = (F.get(following, 0) if is_list else following)[_SEAL]
+        plain = F.transform(value, lambda item: item.dropFields(_SEAL)) if is_list else value.dropFields(_SEAL)
+        return F.when(parsed["damage"].isNull() & is_sealed, plain)
 
     return let(F.from_json(envelope, schema, _OPTIONS), unwrap)
 
 
 def _has_only_text_in_strings(text: Column, shape: T.DataType) -> Column:
-    """A search clears nearly every document; the others are parsed again, keeping their types."""
+    """A search clears nearly every document; the others are parsed again, keeping their types.
+
+    A key can hide from the search only behind an escaped ASCII letter.
+    """
     names = "|".join(sorted(map(re.escape, _string_fields(shape))))
-    suspect = text.rlike(rf'"(?:{names})"\s*:\s*[^\s"n]')
+    suspect = text.rlike(rf'"(?:{names})"\s*:\s*[^\s"n]') | text.contains("\\u00") & text.rlike(r"\\u00[4-7]")
     typed = _single_value(text, _with_variants(shape))
     checked = let(typed, lambda value: value.isNotNull() & _variants_are_text(value, shape))
     return F.when(suspect, checked).otherwise(True)
