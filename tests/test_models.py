@@ -123,6 +123,13 @@ def test_a_saved_model_forecasts_without_training_even_after_a_long_gap(spark, t
     assert [kwh for _, kwh in forecasts] == pytest.approx([11.5] * 24 + list(range(24)))
 
 
+def test_a_late_evening_row_off_the_hour_counts_for_the_next_midnight(spark, tables):
+    rows = meter(1, range(7), lambda *_: 1.0)
+    rows += [(1, 5, instant(time), 9.0, 1.0, 1.0) for time in ("2026-02-02 23:30", "2026-02-04 00:00")]
+    forecasts = models.consumption_forecast(spark, tables(consumption_data=rows))
+    assert rows_of(forecasts, "ts_utc", "predicted_kwh")[-1][1] == pytest.approx(9.0)
+
+
 def test_the_three_loads_add_up_to_every_hour(spark, data_dir):
     parts = models.load_disaggregation(spark, data_dir)
     assert parts.where("heating_kwh < 0 OR movable_kwh < 0").isEmpty()

@@ -32,6 +32,7 @@ def test_the_annual_report_in_words(spark, one_file):
         "consumption_text": "100.00 kWh",
         "spot_cost_text": "7.00 EUR",
         "fixed_cost_text": "8.50 EUR",
+        "cost_at_mean_price_text": "6.00 EUR",
         "mean_price_text": "6.00 snt/kWh",
         "effective_price_text": "7.00 snt/kWh",
         "savings_text": "saved 1.50 EUR",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions import clock, display, money, stamps
@@ -111,6 +111,7 @@ def comparison_text(comparison: DataFrame, keys: Sequence[str]) -> DataFrame:
         display.amount_text("consumption_kwh", display.ENERGY_UNIT).alias("consumption_text"),
         display.amount_text("spot_cost_euros", display.MONEY_UNIT).alias("spot_cost_text"),
         display.amount_text("fixed_cost_euros", display.MONEY_UNIT).alias("fixed_cost_text"),
+        display.amount_text("cost_at_mean_price", display.MONEY_UNIT).alias("cost_at_mean_price_text"),
         display.amount_text("mean_price", display.PRICE_UNIT).alias("mean_price_text"),
         display.amount_text("effective_price", display.PRICE_UNIT).alias("effective_price_text"),
         display.savings_text("savings_euros").alias("savings_text"),

@@ -97,13 +97,14 @@ def _on_days(hours: DataFrame, to_whole: Callable[[Column], Column]) -> DataFram
     """Add the number of the UTC ``day`` and the whole ``hour`` within it."""
     micros = F.unix_micros("ts_utc")
     hour = to_whole(F.pmod(micros, len(HOURS) * HOUR_MICROS) / HOUR_MICROS).cast("int")
-    return hours.withColumns({"day": F.unix_date(date_in("ts_utc", UTC)), "hour": hour})
+    day = F.unix_date(date_in("ts_utc", UTC)) + (hour == len(HOURS)).cast("int")
+    return hours.withColumns({"day": day, "hour": hour % len(HOURS)})
 
 
 def _days_with_history(hours: DataFrame) -> DataFrame:
     """Per meter and day, its ``use`` as a list by hour and that of earlier days as ``back_<n>``.
 
-    A row off the hour counts for the day's next whole one, so that it is never known early.
+    A row off the hour counts for the next whole one, so that it is never known early.
     """
     by_hour = F.array(*[F.avg(F.when(F.col("hour") == hour, F.col(KWH))) for hour in HOURS])
     days = _on_days(hours, F.ceil).groupBy("meter_id", "day").agg(by_hour.alias("use"))

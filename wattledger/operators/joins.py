@@ -66,7 +66,7 @@ def lookup_intervals(
 
     The range condition becomes an equi-join on cells of time. An interval is filed under the
     widest cells that aren't longer than itself, so it takes 65 cells at most whether it lasts a
-    minute or for ever, and a point looks into one cell of each width.
+    minute or for ever, and a point looks into one cell of each width that occurs.
     """
     length = F.unix_seconds("valid_to") - F.unix_seconds("valid_from")
     width = F.greatest(F.lit(CELL_SECONDS[0]), *[F.when(length >= w, w) for w in CELL_SECONDS[1:]])
@@ -84,11 +84,13 @@ def lookup_intervals(
             *values,
         )
     )
-    probes = points.withColumn("_width", F.explode(F.lit(list(CELL_SECONDS)))).withColumn("_cell", _cell(F.col(at)))
+    filed = broadcast_if_small(filed)
+    widths = filed.agg(F.collect_set("_width")).first()[0] or [CELL_SECONDS[0]]
+    probes = points.withColumn("_width", F.explode(F.lit(widths))).withColumn("_cell", _cell(F.col(at)))
     holds = (F.col("valid_from") <= F.col(at)) & (F.col(at) < F.col("valid_to"))
-    keeps_the_point = F.col("_width") == CELL_SECONDS[-1]
+    keeps_the_point = F.col("_width") == max(widths)
     return (
-        probes.join(broadcast_if_small(filed), [*keys, "_width", "_cell"], "left")
+        probes.join(filed, [*keys, "_width", "_cell"], "left")
         .where(holds | keeps_the_point)
         .groupBy(*points.columns)
         .agg(*[F.min_by(name, F.when(holds, F.col("_priority"))).alias(name) for name in values])
