@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import sqlite3
+from contextlib import closing
 
 import pytest
 
@@ -80,6 +82,12 @@ def test_sync_takes_the_connection_from_the_environment(run, download, tmp_path,
     assert "sound" in run(command)
     assert not data_files(folder, ".csv")
 
+    download("drop", "b.csv", combined_body("2025-06-01T01:00:00+0300,1,2,3"))
+    run(f"{command} --drop-table")
+    assert data_files(folder, ".csv")
+    with closing(sqlite3.connect(tmp_path / "outside.sqlite")) as connection:
+        assert connection.execute("SELECT name FROM sqlite_master").fetchall() == []
+
 
 def test_faults_are_reported_with_a_failing_status(run, download, odd_dir, tmp_path):
     assert "PARSE_SYNTAX_ERROR" in run(f"sql --data {odd_dir}", "SELEC 1", status=1)

@@ -27,13 +27,14 @@ WITHOUT_DEFINITION = {
     "approx_heatmap_quantiles",
     "approx_lake_duplicates",
     "approx_reporting_meters",
+    "battery_savings",
     "consumption_forecast",
     "forecast_with_saved_model",
-    "lake_version_retention",
     "load_disaggregation",
     "load_profile_clusters",
     "monthly_report_text",
     "rebuild_lake",
+    "repack_lake",
     "scatter_sample",
 }
 

@@ -51,6 +51,17 @@ def drop(folder):
     return put
 
 
+@pytest.fixture
+def odd_names(drop) -> list[str]:
+    """Drops a sound file for an hour of its own under each of some awkward names, and a bad one."""
+    names = ["_a.csv", ".a.csv", "2025-01-01T02:00.csv", "n" * 251 + ".csv", "[*]?{a}\n.csv", "_hidden/a.csv"]
+    for hour, name in enumerate(names):
+        drop(name, combined_body(line(hour, 1)))
+    drop("_bad.csv", "nonsense")
+    drop("_SUCCESS", "")
+    return names
+
+
 def names_in(folder: Path) -> list[str]:
     return sorted(file.name for file in data_files(folder, ""))
 
@@ -121,6 +132,24 @@ def test_a_stop_halfway_through_archiving_lets_no_older_file_win(spark, folder,
     assert names_in(output_dir / "archive") == ["newer.csv", "older.csv"]
 
 
+@LOADERS
+def test_a_name_that_comes_again_is_loaded_again(spark, folder, drop, output_dir, load):
+    drop("combined.csv", combined_body(line(0, 1)))
+    load(spark, folder, output_dir)
+    drop("combined.csv", combined_body(line(0, "n/a")), day=2)
+    load(spark, folder, output_dir)
+    assert failures(output_dir) == {"combined.csv": "bad_rows"}
+    drop("combined.csv", combined_body(line(0, 2), line(1, 3)), day=3)
+    assert use_by_hour(load(spark, folder, output_dir)) == {0: 2.0, 1: 3.0}
+
+
+@LOADERS
+def test_files_of_any_name_are_loaded_or_reported(spark, folder, odd_names, output_dir, load):
+    assert use_by_hour(load(spark, folder, output_dir)) == dict.fromkeys(range(len(odd_names)), 1.0)
+    assert failures(output_dir) == {"_bad.csv": "bad_header"}
+    assert sorted(file.name for file in folder.rglob("*") if file.is_file()) == ["_SUCCESS", "_bad.csv"]
+
+
 def test_a_file_that_is_replaced_during_the_load_waits_for_the_next(spark, folder, drop, output_dir, monkeypatch):
     drop("a.csv", combined_body(line(0, 1)))
     archive_files = drop_folder.archive_files
@@ -190,6 +219,14 @@ def test_a_file_longer_than_one_statement_goes_in_whole(spark, folder, drop, out
     assert execute(outside, "SELECT count(*), max(consumption_kwh) FROM consumption_data") == [(len(times), 1.0)]
 
 
+def test_the_sync_takes_any_name_and_takes_it_again(spark, folder, drop, odd_names, output_dir, outside):
+    sync_drop_folder(spark, folder, output_dir, outside)
+    drop(odd_names[0], combined_body(line(0, 11)), day=2)
+    sync_drop_folder(spark, folder, output_dir, outside)
+    totals = execute(outside, "SELECT count(*), sum(consumption_kwh) FROM consumption_data")
+    assert (totals, failures(output_dir)) == ([(len(odd_names), len(odd_names) + 10)], {"_bad.csv": "bad_header"})
+
+
 def test_the_sync_accounts_for_a_file_without_a_byte(spark, folder, drop, output_dir, outside):
     drop("nothing.csv", "")
     outcomes = sync_drop_folder(spark, folder, output_dir, outside)

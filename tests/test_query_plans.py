@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.building import instant
 from wattledger.jobs import all_jobs
-from wattledger.operators import costs, prices
+from wattledger.operators import costs, prices, reading_documents
 from wattledger.operators.joins import broadcast_if_small, join_summary
 from wattledger.plans import charts, dashboard, portfolio
 from wattledger.sources.tables import read_table
@@ -74,6 +74,11 @@ def test_filters_and_column_choices_reach_the_scan(spark, sample_dir, plan_of):
     assert "customer_id" not in plan_of(dashboard.dashboard_overview(spark, sample_dir))
 
 
+def test_no_body_is_sorted_or_aggregated_to_find_the_newest(spark, sample_dir, plan_of):
+    newest = reading_documents.newest_documents(read_table(spark, sample_dir, "reading_documents"))
+    assert not re.search("Sort|Aggregate", plan_of(newest))
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark, sample_dir, plan_of):
     for job in (portfolio.scatter_sample, portfolio.savings_ranking):
         assert re.search(r"WindowGroupLimit .*Partial", plan_of(job(spark, sample_dir)))

@@ -7,14 +7,16 @@ from __future__ import annotations
 
 import json
 
+import pyarrow as pa
 import pytest
 
 from tests.building import HEADER, clock, data_files, instant, month, reading_document, report_of, rows_of
 from tests.comparing import assert_same_rows
 from wattledger import Settings
 from wattledger.operators.prices import last_listed_prices
-from wattledger.plans import combine, landing, quality, reports
+from wattledger.plans import combine, dashboard, landing, quality, reports
 from wattledger.plans.importing import import_folder
+from wattledger.sinks import exports
 
 JUNE = [f"2025-06-01T{hour:02d}:00:00" for hour in range(4)]
 PRICE_LINES = [(1, "p.csv", "timeStamp;value"), (2, "p.csv", f"{JUNE[0]};10,0"), (3, "p.csv", f"{JUNE[1]};-1 snt")]
@@ -99,12 +101,14 @@ def test_the_backfill_adds_each_missing_year_once(spark, tables, output_dir):
         return rows_of(combine.missing_year_backfill(spark, tables(**rows), output_dir), "meter_id")
 
     first, second, third = (reading_document(n, month(6, (JUNE[0], 1)), meter_id=n) for n in (1, 2, 3))
-    assert backfilled(reading_documents=[first], price_lines=PRICE_LINES) == [(1,)]
-    files = data_files(output_dir / "backfilled_hours")
     around_new_year = [(n, 5, instant(f"2024-12-31 {24 - n}:00"), 0.0, 0.0, 0.0) for n in (2, 3)]
-    assert backfilled(reading_documents=[second, third], consumption_data=around_new_year) == [(3,)]
+    assert backfilled(reading_documents=[first], price_lines=PRICE_LINES, consumption_data=around_new_year) == [(1,)]
+    files = data_files(output_dir / "store.db")
+    assert backfilled(reading_documents=[second, third]) == [(3,)]
     assert backfilled() == []
-    assert files < data_files(output_dir / "backfilled_hours")
+    assert files < data_files(output_dir / "store.db")
+    overview = dashboard.dashboard_overview(spark, output_dir / "store.db")
+    assert rows_of(overview, "meter_id", "cal_year") == [(1, 2025), (2, 2025), (3, 2024), (3, 2025)]
 
 
 def test_combined_files_are_ordered_and_their_losses_reported(spark, tables, output_dir):
@@ -117,7 +121,7 @@ def test_combined_files_are_ordered_and_their_losses_reported(spark, tables, out
     combine.combine_hourly_costs(spark, tables(reading_documents=documents, price_lines=PRICE_LINES), output_dir)
 
     (file,) = data_files(output_dir / "combined", ".csv")
-    assert file.parent == output_dir / "combined/data_year=2025/customer_id=50/meter_id=1"
+    assert file.match("combined/data_year=2025/*/customer_id=50,meter_id=1,combined.csv")
     assert file.read_text().splitlines() == [
         HEADER,
         f"{JUNE[0]}+0300,1.5,10.0,0.15899999999999997",
@@ -161,7 +165,45 @@ def test_a_rerun_of_combine_leaves_no_stale_file(spark, tables, output_dir):
     combine.combine_hourly_costs(spark, data_dir, output_dir)
     tables(reading_documents=[reading_document(2, day=2), reading_document(3, month(6, (JUNE[0], 1)), meter_id=2)])
     combine.combine_hourly_costs(spark, data_dir, output_dir)
-    assert [file.parent.name for file in data_files(output_dir / "combined", ".csv")] == ["meter_id=2"]
+    assert [file.name.split(",")[1] for file in data_files(output_dir / "combined", ".csv")] == ["meter_id=2"]
+
+
+def test_many_meters_share_a_bounded_number_of_folders(spark, tables, output_dir):
+    documents = [reading_document(n, month(6, (JUNE[0], 1)), meter_id=n) for n in range(300)]
+    combine.combine_hourly_costs(spark, tables(reading_documents=documents, price_lines=PRICE_LINES), output_dir)
+    files = data_files(output_dir / "combined", "")
+    assert len(files) == 300
+    assert len({file.parent for file in files}) <= 64
+
+
+def test_a_repeated_task_leaves_one_whole_file(tmp_path):
+    for content in (b"first attempt", b"second"):
+        list(exports._write_files(tmp_path.as_uri(), [pa.record_batch({"name": ["y/a.csv"], "content": [content]})]))
+    assert [file.read_bytes() for file in data_files(tmp_path, "")] == [b"second"]
+
+
+def test_a_years_refresh_reaches_the_views_and_keeps_the_other_years(spark, tables, output_dir):
+    skipped, after, later = "2025-03-30T03:00:00", "2025-03-30T04:00:00", "2026-01-05T00:00:00"
+    data_dir = tables(
+        customer_documents=[login(1, {"type": "kulutus", "gsrn": "point-1"})],
+        reading_documents=[
+            reading_document(1, month(3, (after, 2000), (skipped, 9000))),
+            reading_document(2, month(1, (later, 500)), data_year=2026),
+        ],
+        price_documents=[price_document(1, 2025, (skipped, 8), (after, 8)), price_document(2, 2026, (later, 8))],
+        consumption_data=[(1, 5, instant(f"2025-03-30 0{hour}:00"), 7.0, 1.0, 1.0) for hour in (0, 1)],
+    )
+    combine.refresh_to_dashboard(spark, data_dir, output_dir, year=2026)
+    of_2026 = set(output_dir.rglob("data_year=2026/**/*.*"))
+    for _ in range(2):
+        overview = combine.refresh_to_dashboard(spark, data_dir, output_dir)
+        figures = rows_of(overview, "cal_year", "n_hours", "n_refreshed", "n_customers", "consumption_kwh")
+        assert figures == [(2025, 2, 1, 2, 9.0), (2026, 1, 0, 1, 0.5)]
+    assert {file.relative_to(output_dir).parts[0] for file in of_2026} == {"landed", "prices", "combined"}
+    assert all(file.exists() for file in of_2026)
+    assert {view.name for view in (output_dir / "views/2025").iterdir()} == set(dashboard.VIEWS)
+    assert rows_of(spark.read.parquet(str(output_dir / "views/2025/overview")), "consumption_kwh") == [(9.0,)]
+    assert [entry["price_cents_per_kwh"] for entry in report_of(output_dir, "first_prices")["prices"]] == [10.04] * 2
 
 
 def test_a_rerun_of_the_price_export_replaces_only_its_years(spark, tables, output_dir):

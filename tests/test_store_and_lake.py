@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from tests.building import clock, combined_body, data_files, instant, rows_of
 from tests.comparing import assert_same_rows
 from wattledger import Settings
-from wattledger.plans import charts, lake, store
-from wattledger.sinks import maintenance
+from wattledger.plans import charts, dashboard, lake, store
 from wattledger.sinks.catalog import Database
 from wattledger.sources.tables import read_table
 from wattledger.workspace import Output
@@ -42,10 +41,9 @@ def test_a_late_price_is_applied_once_and_keeps_the_margin(spark, tables, output
     assert rows_of(stored, "ts_utc", "price_cents_per_kwh", "cost_euros") == expected
 
 
-@pytest.mark.parametrize("expected_bytes", [None, 80 << 30])
-def test_an_updated_cumulative_table_equals_a_rebuilt_one(spark, odd_dir, output_dir, expected_bytes):
+def test_an_updated_cumulative_table_equals_a_rebuilt_one(spark, odd_dir, output_dir):
     for _ in range(2):
-        store.cumulative_table_update(spark, odd_dir, output_dir, Settings(expected_table_bytes=expected_bytes))
+        store.cumulative_table_update(spark, odd_dir, output_dir)
         rebuilt = store.cumulative_table_build(spark, output_dir / "store.db")
         assert_same_rows(spark.read.parquet(str(output_dir / "cumulative")).select(*rebuilt.columns), rebuilt)
 
@@ -58,7 +56,7 @@ def test_a_line_in_the_last_possible_year_is_loaded_like_any_other(spark, tables
 
 def test_a_year_of_the_cumulative_table_is_read_alone(spark, odd_dir, output_dir):
     expected = store.cumulative_table_build(spark, odd_dir, output_dir).where(F.year("cal_date") == 2026).toArrow()
-    for file in data_files(output_dir / "cumulative/period=2025-01-01"):
+    for file in output_dir.glob("cumulative/period=2025-*/*.parquet"):
         file.write_text("made unreadable for the test")
     assert_same_rows(store.read_cumulative_year(spark, output_dir, 2026), expected)
 
@@ -91,7 +89,7 @@ def test_no_old_row_survives_a_drop_and_dropping_twice_is_no_error(spark, small_
 def test_a_rebuild_leaves_the_keyed_table_alone(spark, small_lake, tables, output_dir):
     tables(consumption_data=[(1, 5, LOADED_AT, 1.0, 1.0, 1.0)])
     keyed = Database(Output(spark, output_dir))
-    store.open_store(keyed, small_lake, Settings())
+    store.open_store(keyed, small_lake)
     february = instant("2026-02-01")
     for _ in range(2):
         rebuilt = lake.rebuild_lake(spark, small_lake, output_dir)
@@ -106,14 +104,41 @@ def test_absent_input_fails_before_anything_is_dropped(spark, small_lake, output
     assert lake.lake_database(spark, output_dir).read_table(lake.LAKE_NAME).count() == 3
 
 
-def test_a_table_from_a_lost_catalog_is_attached_but_never_dropped(spark, small_lake, output_dir, tmp_path):
-    lake.lake_append_upload(spark, small_lake, tmp_path / "earlier")
-    (tmp_path / "earlier").rename(output_dir)
-    assert lake.lake_append_upload(spark, small_lake, output_dir).count() == 4
-    for drop in ("drop_table", "drop_database"):
-        with pytest.raises(PermissionError):
-            lake.manage_lake(spark, small_lake, output_dir, **{drop: True})
-    assert lake.lake_database(spark, output_dir).read_table(lake.LAKE_NAME).count() == 4
+@pytest.mark.parametrize("is_attached", [False, True])
+@pytest.mark.parametrize("drop", ["drop_table", "drop_database"])
+def test_a_table_from_a_lost_catalog_is_dropped_and_set_aside(spark, small_lake, output_dir, drop, is_attached):
+    lake.lake_append_upload(spark, small_lake, output_dir.with_name("earlier"))
+    output_dir.with_name("earlier").rename(output_dir)
+    if is_attached:
+        assert lake.lake_append_upload(spark, small_lake, output_dir).count() == 4
+    old_files = {file.name for file in data_files(output_dir)}
+    assert rows_of(lake.manage_lake(spark, small_lake, output_dir, upload=True, **{drop: True}), "meter_id") == [(2,)]
+    assert {file.name for file in data_files(output_dir / "dropped")} == old_files
+
+
+@pytest.mark.parametrize("drop", ["drop_table", "drop_database"])
+def test_a_foreign_folder_is_never_dropped(spark, small_lake, output_dir, drop):
+    (Output(spark, output_dir) / "lakehouse.db/consumption_lake/thesis.txt").write_text("not ours")
+    with pytest.raises(PermissionError):
+        lake.manage_lake(spark, small_lake, output_dir, **{drop: True})
+    assert (output_dir / "lakehouse.db/consumption_lake/thesis.txt").exists()
+
+
+def test_sql_sees_every_upload_by_the_tables_name(spark, small_lake, output_dir):
+    name = lake.lake_database(spark, output_dir).full_name(lake.LAKE_NAME)
+    for _ in range(2):
+        uploaded = lake.lake_append_upload(spark, small_lake, output_dir)
+        assert_same_rows(spark.table(name).drop("period"), uploaded)
+
+
+def test_a_chosen_year_narrows_the_views_and_opens_no_other(spark, tables, output_dir):
+    times = ("2025-06-01", "2025-12-31 21:00", "2025-12-31 22:00", "2026-12-31 22:00", "2027-06-01")
+    data_dir = tables(consumption_data=[(1, 5, instant(time), 1.0, 1.0, 1.0) for time in times])
+    store.open_store(Database(Output(spark, output_dir)), data_dir)
+    for file in output_dir.rglob("period=*-06-01/*.parquet"):
+        file.write_text("made unreadable for the test")
+    overview = dashboard.dashboard_overview(spark, output_dir / "store.db", Settings(years=(2026,)))
+    assert rows_of(overview, "cal_year", "n_hours") == [(2026, 1)]
 
 
 def test_a_database_of_the_same_name_elsewhere_is_refused(spark, output_dir, tmp_path):
@@ -123,18 +148,15 @@ def test_a_database_of_the_same_name_elsewhere_is_refused(spark, output_dir, tmp
         lake.lake_database(spark, output_dir)
 
 
-def test_retention_repacks_uploads_and_keeps_ten_earlier_versions(spark, small_lake, output_dir):
-    for _ in range(12):
+def test_the_files_of_many_uploads_are_repacked(spark, small_lake, output_dir):
+    for _ in range(3):
         content = lake.lake_append_upload(spark, small_lake, output_dir)
     content = content.toArrow()
 
-    report = lake.lake_version_retention(spark, small_lake, output_dir)
-    expected = [(1, 1, 1, False), (1, 1, 1, False), (12, 12, 1, True)]
+    report = lake.repack_lake(spark, small_lake, output_dir)
+    expected = [(1, 1, 1, False), (1, 1, 1, False), (3, 3, 1, True)]
     assert rows_of(report, "n_rows", "n_files_before", "n_files", "is_repacked") == expected
-    database = lake.lake_database(spark, output_dir)
-    assert_same_rows(database.read_table(lake.LAKE_NAME), content)
-    history = maintenance.versions(lake.open_lake(database, small_lake))
-    assert [entry["version"] for entry in history] == list(range(2, 13))
+    assert_same_rows(lake.lake_database(spark, output_dir).read_table(lake.LAKE_NAME), content)
 
 
 def test_compaction_accounts_for_every_row_and_is_final(spark, odd_dir, output_dir, tmp_path):

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
-from itertools import permutations
+from itertools import count, permutations
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.building import data_files, instant, rows_of
 from wattledger.filesystem import Location
 from wattledger.sinks import maintenance
-from wattledger.sinks.table import MAX_BUCKETS, Layout, PartitionedTable, TableSpec
+from wattledger.sinks.table import PartitionedTable, TableSpec
 
 SPEC = TableSpec("meter_id bigint, at timestamp, version int, value string", ("meter_id", "at"), "at", ("version",))
 JANUARY, FEBRUARY = instant("2025-01-31 23:00"), instant("2025-02-01 00:00")
@@ -25,7 +26,7 @@ def folder(tmp_path):
 
 @pytest.fixture
 def open_table(spark, folder):
-    return lambda *options, **named: PartitionedTable(Location(spark, folder), SPEC, *options, **named)
+    return lambda initial=None, **changes: PartitionedTable(Location(spark, folder), replace(SPEC, **changes), initial)
 
 
 @pytest.fixture
@@ -33,9 +34,9 @@ def rows(spark):
     return lambda *values: spark.createDataFrame(list(values), SPEC.schema)
 
 
-@pytest.mark.parametrize("layout", [Layout("day"), Layout("month", 4), Layout("year")])
-def test_upsert_updates_inserts_and_keeps(open_table, rows, layout):
-    table = open_table(layout, rows((1, JANUARY, None, "old"), (2, JANUARY, 1, "kept"), (3, None, 1, "undated")))
+@pytest.mark.parametrize("grain", ["day", "month", "year"])
+def test_upsert_updates_inserts_and_keeps(open_table, rows, grain):
+    table = open_table(rows((1, JANUARY, None, "old"), (2, JANUARY, 1, "kept"), (3, None, 1, "undated")), grain=grain)
     change = rows((1, JANUARY, 1, "new"), (1, FEBRUARY, 1, "added"), (3, None, 1, "tie goes to the incoming"))
     for _ in range(2):
         table.upsert(change)
@@ -49,43 +50,61 @@ def test_the_newest_version_wins_in_any_order(open_table, rows, versions):
     assert rows_of(open_table().read(), "value") == [("version 3",)]
 
 
-def test_upsert_leaves_other_partitions_files_alone(open_table, rows, folder):
-    table = open_table(Layout("month", 4), rows(*[(n, at, 1, "old") for n in range(20) for at in (JANUARY, FEBRUARY)]))
+def test_a_correction_rewrites_one_file_of_one_day(open_table, rows, folder):
+    days = (FEBRUARY, instant("2025-02-02"))
+    table = open_table(rows(*[(n, at, 1, "old") for n in range(20) for at in days]), file_rows=5)
     before = data_files(folder)
     table.upsert(rows((7, FEBRUARY, 2, "new")))
     assert len(before) == 8
-    assert len(before - data_files(folder)) == 1
+    assert len(before - data_files(folder)) == len(data_files(folder) - before) == 1
     assert not list(folder.glob("_journal*"))
 
 
-def test_a_table_keeps_its_layout_and_is_not_filled_twice(open_table, rows):
-    open_table(Layout("day", 3), rows((1, JANUARY, 1, "first")))
-    reopened = open_table(Layout("year"), rows((1, JANUARY, 1, "second")))
-    assert reopened.layout == Layout("day", 3)
-    assert rows_of(reopened.read(), "value") == [("first",)]
+def test_new_keys_stale_versions_and_repeats_rewrite_nothing_and_a_day_gains_files(open_table, rows, folder):
+    table = open_table(file_rows=5)
+    table.upsert(rows((1, JANUARY, 2, "kept"), (2, JANUARY, 1, "same")))
+    before = data_files(folder)
+    added = [(n, at, 1, "added") for n in range(10, 20) for at in (JANUARY, FEBRUARY)]
+    table.upsert(rows((1, JANUARY, 1, "stale"), (2, JANUARY, 1, "same"), *added))
+    assert before < data_files(folder)
+    assert len(data_files(folder / "period=2025-01-31")) == 3
+    assert rows_of(table.read(), "value") == [("added",)] * 20 + [("kept",), ("same",)]
+
+
+def test_a_table_is_not_filled_twice_nor_opened_with_another_layout(open_table, rows):
+    open_table(rows((1, JANUARY, 1, "first")))
+    assert rows_of(open_table(rows((1, JANUARY, 1, "second"))).read(), "value") == [("first",)]
+    with pytest.raises(ValueError, match="layout"):
+        open_table(grain="year")
 
 
-def test_a_stop_while_partitions_are_swapped_loses_nothing(open_table, rows, folder, monkeypatch):
-    table = open_table(initial=rows((1, JANUARY, 1, "old"), (2, JANUARY, 1, "bystander")))
+@pytest.mark.parametrize("change", ["upsert", "overwrite"])
+def test_a_stop_after_any_move_loses_and_doubles_nothing(open_table, rows, monkeypatch, change):
+    open_table(rows((1, JANUARY, 0, "a"), (2, JANUARY, 0, "bystander"), (1, FEBRUARY, 0, "b")))
+    move = Location.move
 
-    def stop_with_the_partition_gone(*_):
-        for file in data_files(folder):
-            file.unlink()
-        raise InterruptedError
+    def stopping_after(n_moves: int):
+        moved = count(1)
 
-    monkeypatch.setattr(table, "_write", stop_with_the_partition_gone)
-    with pytest.raises(InterruptedError):
-        table.upsert(rows((1, JANUARY, 2, "new")))
-    assert rows_of(open_table().read(), "value") == [("bystander",), ("new",)]
+        def move_then_stop(*arguments):
+            move(*arguments)
+            if next(moved) == n_moves:
+                raise InterruptedError
 
-    open_table().upsert(rows((1, JANUARY, 3, "newer")))
-    assert rows_of(open_table().read(), "value") == [("bystander",), ("newer",)]
+        return move_then_stop
+
+    for version in range(1, 6):
+        content = rows((1, JANUARY, version, "a"), (2, JANUARY, 0, "bystander"), (1, FEBRUARY, version, "b"))
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(Location, "move", stopping_after(version))
+            getattr(open_table(), change)(content)
+        assert rows_of(open_table().read()) == rows_of(content)
 
 
 def test_a_stop_before_the_journal_is_complete_changes_nothing(open_table, rows, folder):
     table = open_table(initial=rows((1, JANUARY, 1, "old")))
     with pytest.raises(Exception, match="stopped"):
-        table.rewrite(table.read().withColumn("value", F.raise_error("stopped").cast("string")))
+        table.overwrite(table.read().withColumn("value", F.raise_error("stopped").cast("string")))
     assert rows_of(open_table().read(), "value") == [("old",)]
     assert not list(folder.glob("_journal*"))
 
@@ -93,7 +112,7 @@ def test_a_stop_before_the_journal_is_complete_changes_nothing(open_table, rows,
 def test_an_append_does_not_commit_what_a_killed_one_left_behind(open_table, rows, folder):
     open_table().append(rows((1, JANUARY, 1, "first")))
     # What a finished task leaves when its application dies before the job commits.
-    finished_task = folder / "_temporary/0/task_202501010000000000_0001_m_000000"
+    finished_task = folder / "_journal-of-killed-run/_temporary/0/task_202501010000000000_0001_m_000000"
     (file,) = data_files(folder)
     uncommitted = finished_task / file.relative_to(folder).with_name("part-of-killed-run.parquet")
     uncommitted.parent.mkdir(parents=True)
@@ -105,7 +124,7 @@ def test_an_append_does_not_commit_what_a_killed_one_left_behind(open_table, row
 
 def test_reading_dates_opens_no_other_period(open_table, rows, folder):
     table = open_table(initial=rows((1, JANUARY, 1, "a"), (1, FEBRUARY, 1, "b"), (1, instant("2025-02-20"), 1, "c")))
-    for file in data_files(folder / "period=2025-01-01"):
+    for file in data_files(folder / "period=2025-01-31"):
         file.write_text("made unreadable for the test")
     assert rows_of(table.read_dates(date(2025, 2, 2)), "value") == [("c",)]
 
@@ -116,15 +135,8 @@ def test_files_tell_their_range_of_time(open_table, rows, folder):
 
 
 def test_overwrite_also_clears_partitions_without_new_rows(open_table, rows):
-    open_table(Layout("day"), rows((1, JANUARY, 1, "old"))).overwrite(rows((1, FEBRUARY, 1, "new")))
+    open_table(rows((1, JANUARY, 1, "old"))).overwrite(rows((1, FEBRUARY, 1, "new")))
     assert rows_of(open_table().read(), "value") == [("new",)]
-    assert open_table().layout == Layout("day")
-
-
-def test_layouts_grow_with_the_table():
-    assert Layout.for_meter_loads(10**6) == Layout.for_nightly_feed(10**6) == Layout("month", 1)
-    assert Layout.for_meter_loads(10**14) == Layout("month", MAX_BUCKETS)
-    assert Layout.for_nightly_feed(10**14) == Layout("day", 1)
 
 
 def test_repacking_joins_small_files_and_keeps_every_row(open_table, rows, folder):

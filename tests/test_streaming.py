@@ -9,10 +9,10 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.building import clock, data_files, instant, rows_of
+from tests.building import clock, data_files, instant, month, reading_document, rows_of
 from tests.comparing import assert_same_rows, run_sql
 from tests.odd_tables import odd_tables
-from wattledger import Settings
+from wattledger.plans.dashboard import dashboard_overview
 from wattledger.sinks.table import PartitionedTable
 from wattledger.streaming import feed_monitors, feed_monitors_sql, priced_hours, priced_hours_sql
 
@@ -33,7 +33,6 @@ STREAMS = pytest.mark.parametrize(
 ODD = odd_tables()
 FEEDS = ("reading_documents", "meter_readings", "spot_prices")
 NOON = clock("2025-06-01 12:00")
-LARGE = Settings(expected_table_bytes=40 << 30)
 
 
 def deliveries(n_parts: int) -> list[dict[str, list[tuple]]]:
@@ -67,7 +66,7 @@ def test_a_stop_after_each_write_of_a_batch(spark, tables, output_dir, monkeypat
     data_dir = tables(price_lines=ODD["price_lines"], **first)
     job(spark, data_dir, output_dir)
     tables(**second)
-    write = PartitionedTable._write
+    write = PartitionedTable._commit
 
     def stopping_after(n_writes: int):
         written = count(1)
@@ -80,7 +79,7 @@ def test_a_stop_after_each_write_of_a_batch(spark, tables, output_dir, monkeypat
         return write_then_stop
 
     for n_writes in count(1):
-        monkeypatch.setattr(PartitionedTable, "_write", stopping_after(n_writes))
+        monkeypatch.setattr(PartitionedTable, "_commit", stopping_after(n_writes))
         try:
             result = job(spark, data_dir, output_dir)
             break
@@ -90,10 +89,9 @@ def test_a_stop_after_each_write_of_a_batch(spark, tables, output_dir, monkeypat
     assert_same_rows(result, run_sql(definition, data_dir))
 
 
-@pytest.mark.parametrize("settings", [Settings(), LARGE])
-def test_a_reading_waits_for_its_price_and_a_correction_reaches_all_meters(spark, tables, output_dir, settings):
+def test_a_reading_waits_for_its_price_and_a_correction_reaches_all_meters(spark, tables, output_dir):
     def costs(**rows) -> list[tuple]:
-        result = priced_hours.hourly_costs_stream(spark, tables(**rows), output_dir, settings)
+        result = priced_hours.hourly_costs_stream(spark, tables(**rows), output_dir)
         return rows_of(result, "meter_id", "cost_euros")
 
     assert costs(meter_readings=[reading(1, 1000, 0), reading(2, 2000, 0, meter_id=2)], spot_prices=[]) == []
@@ -101,10 +99,9 @@ def test_a_reading_waits_for_its_price_and_a_correction_reaches_all_meters(spark
     assert costs(spot_prices=[(2, NOON, 19.4, instant("2026-06-03"))]) == [(1, 0.2), (2, 0.4)]
 
 
-@pytest.mark.parametrize("settings", [Settings(), LARGE])
-def test_a_correction_lowers_the_peak_and_the_rest_of_the_month(spark, tables, output_dir, settings):
+def test_a_correction_lowers_the_peak_and_the_rest_of_the_month(spark, tables, output_dir):
     def totals(*rows) -> list[tuple]:
-        result = feed_monitors.daily_totals_stream(spark, tables(meter_readings=rows), output_dir, settings)
+        result = feed_monitors.daily_totals_stream(spark, tables(meter_readings=rows), output_dir)
         return [row[1:] for row in rows_of(result, "cal_date", "peak_kwh", "month_to_date_kwh")]
 
     assert totals(reading(1, 9000, 0), reading(2, 2000, 0, at=clock("2025-06-20"))) == [(9.0, 9.0), (2.0, 11.0)]
@@ -122,3 +119,28 @@ def test_a_silence_opens_closes_shrinks_and_vanishes(spark, tables, output_dir):
     assert silences(reading(4, None, 20)) == [(-40, 20)]
     assert silences(reading(5, 1, -30)) == [(-30, 20)]
     assert silences(reading(6, 1, -16)) == []
+
+
+def test_silences_of_settled_months_are_left_alone_but_an_old_open_one_closes(spark, tables, output_dir):
+    def silences(*rows):
+        data_dir = tables(meter_readings=rows)
+        result = feed_monitors.silent_meters_stream(spark, data_dir, output_dir)
+        assert_same_rows(result, run_sql(feed_monitors_sql.SILENT_METERS, data_dir))
+        return set(output_dir.rglob("silences/period=2025-06-01/*.parquet"))
+
+    june = silences(reading(1, 1, 0), reading(2, 1, 1000), reading(3, 1, 2900, meter_id=2))
+    assert june == silences(reading(4, 1, 5000, meter_id=3)) == silences(reading(5, 1, 5001)) != set()
+
+
+def test_a_landed_download_reaches_the_dashboard_even_if_its_price_comes_later(spark, tables, output_dir):
+    def overview(**rows) -> list[tuple]:
+        data_dir = tables(**rows)
+        resumed = priced_hours.daily_refresh_stream(spark, data_dir, output_dir)
+        assert_same_rows(resumed, run_sql(priced_hours_sql.REFRESHED_HOURS, data_dir))
+        return rows_of(dashboard_overview(spark, output_dir / "store.db"), "n_hours", "cost_euros")
+
+    first, second = "2025-06-01T12:00:00", "2025-06-09T12:00:00"
+    document = reading_document(1, month(6, (first, 100_000), (second, 100_000)))
+    assert overview(reading_documents=[document], price_lines=[(1, "p.csv", f"{first};9.4")]) == [(1, 10.0)]
+    assert overview(price_lines=[(2, "p.csv", f"{second};19.4")]) == [(2, 30.0)]
+    assert overview(price_lines=[(3, "p.csv", f"{first};4.4")]) == [(2, 25.0)]

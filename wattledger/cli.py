@@ -81,20 +81,22 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     if options.drop_table:
         Database(Output(spark, options.output)).drop_table(STORE_NAME)
         return None
-    common = {"labels": dict(options.label), "settings": _settings(options)}
+    labels = dict(options.label)
     if options.watch:
-        return watch_drop_folder(spark, options.folder, options.output, **common)
-    return drop_folder.load_drop_folder(spark, options.folder, options.output, options.start_from, **common)
+        return watch_drop_folder(spark, options.folder, options.output, labels)
+    return drop_folder.load_drop_folder(spark, options.folder, options.output, options.start_from, labels)
 
 
-def _sync(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _sync(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     """Upsert a drop folder of combined files into the outside database that DATABASE_DSN names."""
     if not os.environ.get(DSN_VARIABLE):
         raise ValueError(f"Set {DSN_VARIABLE} to the database's connection string.")
     table = RelationalTable(options.module, os.environ[DSN_VARIABLE], options.table)
-    return drop_folder.sync_drop_folder(
-        spark, options.folder, options.output, table, options.start_from, dict(options.label), options.drop_table
-    )
+    if options.drop_table:
+        table.drop()
+        return None
+    labels = dict(options.label)
+    return drop_folder.sync_drop_folder(spark, options.folder, options.output, table, options.start_from, labels)
 
 
 def _lake(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
@@ -102,7 +104,7 @@ def _lake(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     steps = {step: getattr(options, step) for step in ("drop_table", "drop_database", "upload")}
     if not any(steps.values()):
         raise ValueError("Choose at least one of --drop-table, --drop-database and --upload.")
-    return lake.manage_lake(spark, options.data, options.output, _settings(options), **steps)
+    return lake.manage_lake(spark, options.data, options.output, **steps)
 
 
 def _charts(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -161,7 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     sync.add_argument("--start-from", help=start_from)
     sync.add_argument("--module", default="psycopg2", help="DB-API module, installed on the executors too")
     sync.add_argument("--table", default="consumption_data")
-    sync.add_argument("--drop-table", action="store_true", help="drop the table first")
+    sync.add_argument("--drop-table", action="store_true", help="drop the table instead of loading")
 
     lakehouse = add("lake", _lake, "data", "output")
     for flag in ("--drop-table", "--drop-database", "--upload"):
@@ -187,7 +189,6 @@ def _shared_options() -> argparse.ArgumentParser:
     settings.add_argument("--zone", help="by default Europe/Helsinki; UTC reports on the UTC calendar")
     settings.add_argument("--year", type=int, action="append", help="repeatable; by default YEAR or all")
     settings.add_argument("--select-by-note", action="store_true", help="pick consumption points by note, not type")
-    settings.add_argument("--expected-table-bytes", type=int, help="size to partition new stored tables for")
     session = parser.add_argument_group("session")
     session.add_argument("--master", help="Spark master, unless spark-submit names it")
     _add_pairs(session, "--conf", "a Spark setting")
@@ -200,7 +201,7 @@ def _add_pairs(options, flag: str, meaning: str) -> None:
 
 
 def _settings(options: argparse.Namespace) -> Settings:
-    names = ("spot_margin", "fixed_price", "vat_rate", "zone", "select_by_note", "expected_table_bytes")
+    names = ("spot_margin", "fixed_price", "vat_rate", "zone", "select_by_note")
     given = {name: getattr(options, name) for name in names if getattr(options, name) is not None}
     if options.year:
         given["years"] = tuple(options.year)

@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+from functools import cache
+
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+# On a mounted file system, Hadoop puts a checksum file beside each file. Other programs don't keep
+# those up to date, and they double the number of files to create.
+NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 class Location:
     """A file or folder, addressed through the Hadoop settings of a Spark session."""
 
     def __init__(self, spark: SparkSession, path: object) -> None:
         self.spark = spark
-        given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._make_path = _path_class(spark.sparkContext)
+        given = self._make_path(str(path))
         self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(given)
         self.uri: str = self._path.toString()
@@ -32,12 +40,17 @@ class Location:
         return len(self._system.listStatus(self._path, matching)) > 0
 
     def child_names(self) -> list[str]:
-        """The entries of a folder that has only a few; none if it is absent."""
+        """The entries of a folder that has a bounded number of them; none if it is absent."""
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path)] if self.exists() else []
 
-    def size(self) -> int:
-        """Bytes in the file or below the folder; 0 if it is absent."""
-        return self._system.getContentSummary(self._path).getLength() if self.exists() else 0
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._path)
+
+    def move(self, entry: str, folder: Location, name: str) -> None:
+        """Move an entry of this folder, if it is still there, to a free name in another one."""
+        source, target = self._make_path(f"{self}/{entry}"), self._make_path(f"{folder}/{name}")
+        if self._system.exists(source) and (self._system.exists(target) or not self._system.rename(source, target)):
+            raise OSError(f"{self}/{entry} can't be moved to {folder}/{name}.")
 
     def read_text(self) -> str:
         """The content of a small file; empty if it is absent."""
@@ -67,8 +80,13 @@ class NewFolder(Location):
         super().__init__(parent.spark, f"{parent}/{name}")
         if self.exists():
             raise FileExistsError(self.uri)
-        self._system.mkdirs(self._path)
+        self.make_folder()
         self.name = name
 
     def remove(self) -> None:
         self._system.delete(self._path, True)
+
+
+@cache
+def _path_class(context: SparkContext):
+    return context._jvm.org.apache.hadoop.fs.Path

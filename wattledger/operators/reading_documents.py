@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from wattledger.functions.columns import length_of, with_computed
 from wattledger.functions.money import to_kwh
 from wattledger.functions.stamps import parse_local_stamp
-from wattledger.operators.joins import join_summary
+from wattledger.operators.joins import broadcast_if_small, join_summary
 from wattledger.operators.series import with_following
 from wattledger.operators.versions import latest
+from wattledger.sources.documents import parse_reading_documents
 from wattledger.workspace import materialized
 
 METER_YEAR = ("meter_id", "data_year")
@@ -36,14 +37,17 @@ def readable(documents: DataFrame) -> DataFrame:
     return documents.where(F.col("months").isNotNull())
 
 
-def newest_documents(documents: DataFrame, keys: Sequence[str] = METER_YEAR) -> DataFrame:
-    """Per key, the newest readable document and the count ``n_unreadable`` of failed fetches.
+def newest_documents(downloads: DataFrame, keys: Sequence[str] = METER_YEAR) -> DataFrame:
+    """Per key, the newest readable download, parsed, and the count ``n_unreadable`` of failed fetches.
 
     A key whose fetches all failed keeps a row with null ``months``, so that it can be reported.
+    Bodies are checked where they lie, and the choice is made among ids, so no body is sorted for it.
     """
-    marked = documents.withColumn("is_readable", F.col("months").isNotNull())
+    checked = parse_reading_documents(downloads).withColumn("is_readable", F.col("months").isNotNull())
+    order = ["is_readable", *FETCH_ORDER]
     n_unreadable = F.count_if(~F.col("is_readable")).alias("n_unreadable")
-    return latest(marked, keys, ["is_readable", *FETCH_ORDER], n_unreadable).drop("is_readable")
+    chosen = latest(checked.select(*keys, *order), keys, order, n_unreadable).select("doc_id", "n_unreadable")
+    return parse_reading_documents(downloads.join(broadcast_if_small(chosen), "doc_id"))
 
 
 def entry_rows(documents: DataFrame) -> DataFrame:
@@ -73,7 +77,7 @@ def newest_readings(documents: DataFrame) -> DataFrame:
     order = (*FETCH_ORDER, *ENTRY_ORDER)
     valued = entry_rows(documents).where(F.col("wh").isNotNull())
     in_year = with_computed(valued, "year", F.year("ts_local")).where(F.col("year") == F.col("data_year"))
-    return latest(in_year.select("meter_id", "ts_local", "wh", *order), ["meter_id", "ts_local"], order)
+    return latest(in_year.select("meter_id", "ts_local", "customer_id", "wh", *order), ["meter_id", "ts_local"], order)
 
 
 def with_readings(documents: DataFrame) -> DataFrame:

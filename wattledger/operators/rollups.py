@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wattledger.functions import clock, display, money
 from wattledger.functions.columns import sum_where
 from wattledger.functions.numbers import is_finite
+from wattledger.operators.joins import broadcast_if_small
 from wattledger.operators.prices import PRICE
 
 KWH = "consumption_kwh"
@@ -102,8 +103,8 @@ def year_to_date_after(hours: DataFrame, loaded: DataFrame) -> DataFrame:
     Those are a meter's dates from its first loaded one to the end of that year.
     """
     meter_year = ["meter_id", "cal_year"]
-    touched = loaded.groupBy(*meter_year).agg(F.min("cal_date").alias("first_touched"))
-    days = year_to_date(hours)
+    touched = broadcast_if_small(loaded.groupBy(*meter_year).agg(F.min("cal_date").alias("first_touched")))
+    days = year_to_date(hours.join(touched, meter_year, "left_semi"))
     marked = days.withColumn("cal_year", F.year("cal_date")).join(touched, meter_year)
     return marked.where(F.col("cal_date") >= F.col("first_touched")).select(*days.columns)
 
@@ -114,10 +115,10 @@ def peak(value: str) -> list[Column]:
     return [F.max(value).alias("peak_kwh"), earliest_greatest.alias("peak_ts")]
 
 
-def yearly_overview(hours: DataFrame) -> DataFrame:
-    """Totals, plain mean price and peak hour per meter and year."""
+def yearly_overview(hours: DataFrame, *extras: Column) -> DataFrame:
+    """Totals, plain mean price, peak hour and any further aggregates per meter and year."""
     return hours.groupBy("meter_id", "cal_year").agg(
-        F.count("*").alias("n_hours"), *sums(KWH, COST), F.avg(PRICE).alias("mean_price"), *peak(KWH)
+        F.count("*").alias("n_hours"), *sums(KWH, COST), F.avg(PRICE).alias("mean_price"), *peak(KWH), *extras
     )
 
 

@@ -2,30 +2,29 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions import clock
 from wattledger.functions.money import AMOUNTS
-from wattledger.operators import costs, prices, reading_documents
+from wattledger.operators import costs, prices, reading_documents, rollups
 from wattledger.operators.feed import current_readings, time_span
-from wattledger.operators.joins import join_summary
+from wattledger.operators.joins import broadcast_if_small
 from wattledger.operators.metering_points import CONSUMPTION
-from wattledger.operators.reading_documents import METER_YEAR
+from wattledger.operators.reading_documents import FETCH_ORDER, METER_YEAR, newest_documents
+from wattledger.plans import dashboard
 from wattledger.plans.inputs import feed_prices, file_prices, read_years
 from wattledger.plans.landing import land_documents, price_vat_export
+from wattledger.plans.store import STORE_NAME, as_stored_hours, open_store, stored_hours
 from wattledger.settings import DEFAULTS, Settings
+from wattledger.sinks.catalog import Database
 from wattledger.sinks.exports import write_combined_files
-from wattledger.sinks.table import Layout, PartitionedTable, TableSpec
-from wattledger.sources.documents import parse_reading_documents
-from wattledger.sources.tables import AMOUNT_COLUMNS, read_table, read_table_or_empty
+from wattledger.sources.tables import read_table
 from wattledger.workspace import Output
 
-BACKFILLED_HOURS = TableSpec(
-    schema=f"meter_id bigint, ts_local timestamp_ntz, ts_utc timestamp, {AMOUNT_COLUMNS}",
-    keys=("meter_id", "ts_local"),
-    time_column="ts_local",
-)
+_N_REPORTED_PRICES = 5
 
 
 def combine_hourly_costs(
@@ -36,7 +35,7 @@ def combine_hourly_costs(
     Writes one file per meter and year to ``combined``, and reports what dropped out on the way.
     """
     output = Output(spark, output_dir)
-    newest = _newest(_consumption(read_years(spark, data_dir, "reading_documents", settings)))
+    newest = newest_documents(_consumption(read_years(spark, data_dir, "reading_documents", settings)))
     hours = _combine(output, newest, file_prices(spark, data_dir, settings), settings)
     return hours.select("meter_id", "ts_local", "ts_utc", "ts_text", *AMOUNTS)
 
@@ -49,13 +48,13 @@ def combine_service_export(
     Its amounts are rounded and its offset is +0200 all year, which some consumers rely on.
     """
     output = Output(spark, output_dir)
-    newest = _newest(_consumption(read_years(spark, data_dir, "reading_documents", settings)))
+    newest = newest_documents(_consumption(read_years(spark, data_dir, "reading_documents", settings)))
     entries = reading_documents.service_entries(newest)
     priced = costs.price_like_service(entries, file_prices(spark, data_dir, settings), settings.spot_margin)
 
     columns = [*METER_YEAR, "month_pos", "entry_pos", "ts_text", *AMOUNTS]
     hours = output.save("service_hours", priced.select(*columns, "customer_id"))
-    write_combined_files(hours, output, order=["ts_text", "month_pos", "entry_pos"], folder="service_combined")
+    write_combined_files(hours, output, ["ts_text", "month_pos", "entry_pos"], settings.years, "service_combined")
     return hours.select(*columns)
 
 
@@ -75,44 +74,72 @@ def refresh_end_to_end(
     fails ends the run, and as each replaces its own output, a rerun needs no clearing up.
     """
     output = Output(spark, output_dir)
-    landed = land_documents(output, data_dir, settings, per=(*METER_YEAR, "data_type"))
-    entries = price_vat_export(spark, data_dir, output.uri, settings)
-    hourly_prices = costs.price_lookup(prices.last_listed_prices(entries), settings.zone)
-    hours = _combine(output, _consumption(landed), hourly_prices, settings)
-    report = costs.compare_with_fixed(hours, METER_YEAR, settings.fixed_price)
+    report = costs.compare_with_fixed(_refresh(output, data_dir, settings), METER_YEAR, settings.fixed_price)
     return output.save("report", report.drop("cost_at_mean_price", "savings_percent"))
 
 
+def refresh_to_dashboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS, year: int = 2025
+) -> DataFrame:
+    """Refresh a year from the downloads into the keyed table, and write its dashboard pages to ``views``.
+
+    One job serves manual, nightly and start-up updates. The settings' years, if any, take the place
+    of ``year``; other years' files and rows stay. Returns the whole table's overview, with the number
+    of hours that the downloads supplied. The first stage that fails ends the run; just run it again.
+    """
+    output, settings = Output(spark, output_dir), replace(settings, years=settings.years or (year,))
+    refreshed = output.save("refreshed_hours", as_stored_hours(_refresh(output, data_dir, settings)))
+    database = Database(output)
+    open_store(database, data_dir).upsert(refreshed, is_stored=True)
+    for name, view in dashboard.VIEWS.items():
+        output.save(f"views/{'-'.join(map(str, settings.years))}/{name}", view(spark, database.location.uri, settings))
+
+    meter_year = ["meter_id", "cal_year"]
+    n_customers = F.count_distinct("customer_id").alias("n_customers")
+    overview = rollups.yearly_overview(rollups.on_calendar(stored_hours(database), settings.zone), n_customers)
+    supplied = rollups.on_calendar(refreshed, settings.zone).groupBy(*meter_year).count()
+    counts = ("n_hours", F.coalesce("count", F.lit(0)).alias("n_refreshed"), "n_customers")
+    figures = ("consumption_kwh", "cost_euros", "mean_price", "peak_kwh", "peak_ts")
+    return overview.join(supplied, meter_year, "left").select(*meter_year, *counts, *figures)
+
+
 def missing_year_backfill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Price the meter-years that have a download but not one stored hour, and return those hours.
 
-    They are added to ``backfilled_hours``, which counts as stored from then on. Downloads of
-    other years are put aside before they are parsed.
+    They are added to the keyed table, all or none. Downloads of other years are put aside before
+    they are parsed.
     """
     output = Output(spark, output_dir)
-    table = PartitionedTable(output / "backfilled_hours", BACKFILLED_HOURS, Layout("year"))
-    stored = read_table_or_empty(spark, data_dir, "consumption_data").unionByName(table.read(), True)
-    present = stored.select("meter_id", F.year(clock.date_in("ts_utc", settings.zone)).alias("data_year")).distinct()
+    database = Database(output)
+    table = open_store(database, data_dir)
+    stored_years = table.read().select("meter_id", F.year(clock.date_in("ts_utc", settings.zone)).alias("data_year"))
 
     downloads = _consumption(read_years(spark, data_dir, "reading_documents", settings))
-    missing = reading_documents.with_readings(_newest(join_summary(downloads, present, METER_YEAR, "left_anti")))
-    readings = missing.select("meter_id", F.inline("readings"))
+    missing = downloads.join(broadcast_if_small(stored_years.distinct()), list(METER_YEAR), "left_anti")
+    documents = reading_documents.with_readings(newest_documents(missing))
+    readings = documents.select("meter_id", "customer_id", *FETCH_ORDER, F.inline("readings"))
     priced = costs.price_readings(readings, file_prices(spark, data_dir, settings), settings.spot_margin)
 
-    added = output.save("last_backfill", priced.select(*table.schema.names))
-    # One hour makes a year present, so a year must arrive whole: in one file.
-    table.append(added, arrange=lambda rows: rows.repartition("meter_id", "period"))
-    return added
+    added = output.save("last_backfill", priced.drop("place", "wh", "ts_text"))
+    table.append(as_stored_hours(added))
+    database.refresh(STORE_NAME)
+    return added.select("meter_id", "ts_local", "ts_utc", *AMOUNTS)
 
 
 def _consumption(documents: DataFrame) -> DataFrame:
     return documents.where(F.col("data_type") == CONSUMPTION)
 
 
-def _newest(downloads: DataFrame) -> DataFrame:
-    return reading_documents.newest_documents(parse_reading_documents(downloads))
+def _refresh(output: Output, data_dir: str, settings: Settings) -> DataFrame:
+    """Land the downloads, export the prices and combine the two; return the priced hours."""
+    landed = land_documents(output, data_dir, settings, per=(*METER_YEAR, "data_type"))
+    entries = price_vat_export(output.spark, data_dir, output.uri, settings)
+    hourly_prices = costs.price_lookup(prices.last_listed_prices(entries), settings.zone)
+    first = entries.orderBy("data_year", "entry_pos").limit(_N_REPORTED_PRICES)
+    output.report("first_prices", first.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("prices")))
+    return _combine(output, _consumption(landed), hourly_prices, settings)
 
 
 def _combine(output: Output, documents: DataFrame, hourly_prices: DataFrame, settings: Settings) -> DataFrame:
@@ -121,13 +148,13 @@ def _combine(output: Output, documents: DataFrame, hourly_prices: DataFrame, set
     The documents are worked through once, into ``hours``. That table keeps unpriced readings and
     a row for each document without readings, so the report is exact without a second parse.
     """
-    carried = [*METER_YEAR, "customer_id", "n_unreadable", "n_entries"]
+    carried = [*METER_YEAR, *FETCH_ORDER, "customer_id", "n_unreadable", "n_entries"]
     readings = reading_documents.with_readings(documents).select(*carried, F.inline_outer("readings"))
     joined = costs.price_readings(readings, hourly_prices, settings.spot_margin, how="left")
     hours = output.save("hours", joined.drop("place", "wh"))
 
     priced = hours.where(F.col("ts_utc").isNotNull())
-    write_combined_files(priced, output, order=["ts_utc", "ts_local"])
+    write_combined_files(priced, output, ["ts_utc", "ts_local"], settings.years)
     output.report("combine", _losses(hours), hourly_prices.agg(*time_span("price")))
     return priced
 

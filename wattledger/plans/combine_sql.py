@@ -8,6 +8,7 @@ from wattledger.plans.shared_sql import (
     PRICED_AMOUNTS,
     SELECTION,
     VAT_PRICES,
+    hours_of,
     instant_of,
     local,
     local_stamp,
@@ -45,13 +46,16 @@ SELECT meter_id, ts_local, {instant_of("ts_local")} AS ts_utc, customer_id, {PRI
 FROM (SELECT *, wh AS v FROM current_readings WHERE data_type = 'consumption') JOIN current_prices USING (ts_local)
 """
 
-REFRESH_END_TO_END = f"""
-WITH {SELECTION}, {DOCUMENTS}, {VAT_PRICES},
+_LANDED_AND_PRICES = f"""{SELECTION}, {DOCUMENTS}, {VAT_PRICES},
 landed AS (
     SELECT doc_id FROM documents
     WHERE data_type = 'consumption' AND gsrn IN (SELECT consumption_gsrn FROM selection)
     QUALIFY row_number() OVER (PARTITION BY meter_id, data_year ORDER BY fetched_at DESC, doc_id DESC) = 1),
 prices AS (SELECT data_year, ts_local, arg_max(price_cents_per_kwh, entry_pos) AS price FROM vat_prices GROUP BY ALL)
+"""
+
+REFRESH_END_TO_END = f"""
+WITH {_LANDED_AND_PRICES}
 SELECT meter_id, data_year, count(*) AS n_hours, sum(v / 1000) AS consumption_kwh,
        sum(v / 1000 * (price + 0.6) / 100) AS spot_cost_euros, avg(price) AS mean_price,
        100 * spot_cost_euros / nullif(consumption_kwh, 0) AS effective_price,
@@ -61,6 +65,24 @@ FROM readings JOIN landed USING (doc_id) JOIN prices USING (data_year, ts_local)
 GROUP BY meter_id, data_year
 """
 
+REFRESH_TO_DASHBOARD = f"""
+WITH {_LANDED_AND_PRICES},
+refreshed AS (
+    SELECT meter_id, customer_id, {instant_of("ts_local")} AS ts_utc, {PRICED_AMOUNTS}, true AS is_refreshed
+    FROM readings JOIN landed USING (doc_id)
+    JOIN (SELECT *, price AS price_cents_per_kwh FROM prices) USING (data_year, ts_local)
+    WHERE data_year = 2025 QUALIFY row_number() OVER (PARTITION BY meter_id, ts_utc ORDER BY ts_local DESC) = 1),
+updated AS (
+    SELECT * FROM refreshed
+    UNION ALL BY NAME
+    SELECT * FROM consumption_data ANTI JOIN refreshed USING (meter_id, ts_utc)),
+{hours_of("updated")}
+SELECT meter_id, cal_year, count(*) AS n_hours, count(is_refreshed) AS n_refreshed,
+       count(DISTINCT customer_id) AS n_customers, sum(kwh) AS consumption_kwh, sum(cost) AS cost_euros,
+       avg(price) AS mean_price, max(kwh) AS peak_kwh, first(ts_utc ORDER BY kwh DESC, ts_utc) AS peak_ts
+FROM hours GROUP BY meter_id, cal_year
+"""
+
 MISSING_YEAR_BACKFILL = f"""
 SELECT * EXCLUDE (ts_text) FROM ({COMBINE_HOURLY_COSTS}) c
 ANTI JOIN (SELECT DISTINCT meter_id, year({local("ts_utc")}) AS cal_year FROM consumption_data) s

@@ -93,3 +93,12 @@ def cheap_hour_usage(
 ) -> DataFrame:
     """Measure how much of each meter's use falls in the day's cheapest hours, and what that gains."""
     return rollups.cheap_hours(read_hours(spark, data_dir, settings), cheap_hours)
+
+
+VIEWS = {
+    "overview": dashboard_overview,
+    "consumption": dashboard_consumption,
+    "prices": dashboard_prices,
+    "patterns": dashboard_patterns,
+    "annual": dashboard_annual,
+}

@@ -13,18 +13,17 @@ from wattledger.filesystem import Location
 from wattledger.functions.columns import length_of
 from wattledger.operators.combined_files import audit_files, newest_lines
 from wattledger.plans.store import open_store, stored_hours
-from wattledger.session import configured
-from wattledger.settings import DEFAULTS, Settings
 from wattledger.sinks import relational
 from wattledger.sinks.archive import archive_files
 from wattledger.sinks.catalog import Database
 from wattledger.sinks.table import PartitionedTable
 from wattledger.sources.combined_files import SOUND, check_files, data_lines, sound_hours
-from wattledger.sources.folders import SMALL_FILE_SETTINGS, Labels, empty_files, read_drop_folder
+from wattledger.sources.file_contents import FILE_STATUS
+from wattledger.sources.folders import Labels, read_drop_folder
 from wattledger.sources.tables import read_table
-from wattledger.workspace import Output, checkpointed, run_name, staged
+from wattledger.workspace import Output, run_name, staged
 
-_FAILURE_COLUMNS = ("path", "file_id", "outcome")
+FAILURES_FOLDER = "failed_files"
 
 
 def folder_load_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -41,7 +40,6 @@ def load_drop_folder(
     output_dir: str,
     data_dir: str | None = None,
     labels: Labels | None = None,
-    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Upsert a drop folder into the keyed table, archive the loaded files and return the table.
 
@@ -51,11 +49,7 @@ def load_drop_folder(
     output = Output(spark, output_dir)
     files = read_drop_folder(spark, folder, labels)
     database = Database(output)
-    load = run_name("load")
-    table = open_store(database, data_dir, settings)
-    with configured(spark, SMALL_FILE_SETTINGS):
-        load_files(files, table, folder, output, load)
-    report_empty_files(folder, output, load, labels)
+    load_files(files, open_store(database, data_dir), folder, output, run_name("load"))
     return stored_hours(database)
 
 
@@ -83,15 +77,14 @@ def sync_drop_folder(
         relational.copy_hours(read_table(spark, data_dir, "consumption_data"), table)
 
     load = run_name("sync")
-    with configured(spark, SMALL_FILE_SETTINGS), staged(_checked(files)) as checked:
+    with staged(_checked(files)) as checked:
         answers = relational.upsert_files(checked.where(F.col("outcome") == SOUND), table)
         answered = checked.withColumn("n_lines", length_of(data_lines())).drop("lines").join(answers, "path", "left")
         outcome = F.when(F.col("error").isNotNull(), "refused").otherwise(F.col("outcome"))
         outcomes = output.save(f"synced_files/{load}", answered.withColumn("outcome", outcome))
     _sort_out(outcomes, folder, output, load)
-    all_files = outcomes.unionByName(report_empty_files(folder, output, load, labels), allowMissingColumns=True)
     n_loaded = F.when(F.col("outcome") == SOUND, F.col("n_lines")).otherwise(0)
-    return all_files.select("file_id", "meter_id", "outcome", n_loaded.alias("n_loaded_lines"), "error")
+    return outcomes.select("file_id", "meter_id", "outcome", n_loaded.alias("n_loaded_lines"), "error")
 
 
 def load_files(files: DataFrame, table: PartitionedTable, folder: str, output: Output, load: str) -> None:
@@ -104,13 +97,6 @@ def load_files(files: DataFrame, table: PartitionedTable, folder: str, output: O
         _sort_out(checked, folder, output, load)
 
 
-def report_empty_files(folder: str, output: Output, load: str, labels: Labels | None) -> DataFrame:
-    """Add the files of no bytes to a load's failures, and return them; they never reach ``load_files``."""
-    empty = checkpointed(empty_files(output.spark, folder, labels)).withColumn("outcome", F.lit("empty"))
-    empty.select(*_FAILURE_COLUMNS).write.json(_failures(output, load), mode="append")
-    return empty
-
-
 def _checked(files: DataFrame) -> DataFrame:
     """``check_files``, with one more outcome: 'unlabelled' if the path doesn't say whose file it is."""
     is_nobodys = (F.col("outcome") == SOUND) & (F.col("meter_id").isNull() | F.col("customer_id").isNull())
@@ -120,9 +106,6 @@ def _checked(files: DataFrame) -> DataFrame:
 
 def _sort_out(files: DataFrame, folder: str, output: Output, load: str) -> None:
     is_loaded = F.col("outcome") == SOUND
-    files.where(~is_loaded).select(*_FAILURE_COLUMNS).write.json(_failures(output, load), mode="overwrite")
+    failures = files.where(~is_loaded).select(*FILE_STATUS, "file_id", "outcome")
+    failures.write.json((output / f"{FAILURES_FOLDER}/{load}").uri, mode="overwrite")
     archive_files(files.where(is_loaded), Location(output.spark, folder).uri, (output / f"archive/{load}").uri)
-
-
-def _failures(output: Output, load: str) -> str:
-    return (output / f"failed_files/{load}").uri

@@ -8,20 +8,24 @@ from pyspark.sql import functions as F
 from wattledger.operators.costs import price_lookup
 from wattledger.operators.prices import current_prices, last_line_prices
 from wattledger.operators.rollups import on_calendar
-from wattledger.settings import Settings
+from wattledger.settings import DEFAULTS, Settings
 from wattledger.sources.combined_files import check_files, sound_hours
 from wattledger.sources.price_files import parse_price_lines
-from wattledger.sources.tables import read_table
+from wattledger.sources.tables import read_table, read_table_years
 
 
 def read_hours(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    """The keyed table's hours with three finite amounts, on the calendar of the settings' zone."""
-    return on_calendar(read_table(spark, data_dir, "consumption_data"), settings.zone)
+    """The keyed table's hours with three finite amounts, on the calendar and in the years of the settings."""
+    if not settings.years:
+        return on_calendar(read_table(spark, data_dir, "consumption_data"), settings.zone)
+    hours = read_table_years(spark, data_dir, "consumption_data", "ts_utc", settings.years, settings.zone)
+    return on_calendar(hours, settings.zone)
 
 
-def read_sound_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The data lines of all sound combined files."""
-    return sound_hours(check_files(read_table(spark, data_dir, "combined_files")))
+def read_sound_hours(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The data lines of all sound combined files, limited to the years of the settings if they name any."""
+    hours = sound_hours(check_files(read_table(spark, data_dir, "combined_files")))
+    return hours.where(F.year("ts_local").isin(*settings.years)) if settings.years else hours
 
 
 def read_years(spark: SparkSession, data_dir: str, table: str, settings: Settings) -> DataFrame:

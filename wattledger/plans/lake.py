@@ -9,21 +9,19 @@ from wattledger.functions.clock import UTC, date_in
 from wattledger.operators import lake, sketches
 from wattledger.operators.rollups import COST, KWH, sums
 from wattledger.plans.inputs import read_sound_hours
-from wattledger.settings import DEFAULTS, Settings
 from wattledger.sinks import maintenance
 from wattledger.sinks.catalog import Database
-from wattledger.sinks.table import Layout, PartitionedTable, TableSpec, partition_name
-from wattledger.sources.tables import SCHEMAS, expected_bytes, read_table, read_table_or_empty, register_views
+from wattledger.sinks.table import PartitionedTable, TableSpec, partition_name
+from wattledger.sources.tables import SCHEMAS, read_table, read_table_or_empty, register_views
 from wattledger.workspace import Output
 
 LAKE_NAME = "consumption_lake"
-LAKE = TableSpec(SCHEMAS[LAKE_NAME], keys=("meter_id", "ts_time"), time_column="ts_time")
-COMPACTED = TableSpec(f"{LAKE.schema}, n_copies bigint", LAKE.keys, LAKE.time_column)
+LAKE = TableSpec(SCHEMAS[LAKE_NAME], keys=("meter_id", "ts_time"), time_column="ts_time", file_rows=100_000_000)
+COMPACTED = TableSpec(f"{LAKE.schema}, n_copies bigint", LAKE.keys, LAKE.time_column, file_rows=LAKE.file_rows)
 
-# The table's declared limits, under Apache Iceberg's property names: 512 MiB files, ten old versions.
+# The table's declared file size, 512 MiB, under Apache Iceberg's property name.
 TARGET_FILE_SIZE = "write.target-file-size-bytes"
-PREVIOUS_VERSIONS = "write.metadata.previous-versions-max"
-LAKE_PROPERTIES = {TARGET_FILE_SIZE: 536870912, PREVIOUS_VERSIONS: 10}
+LAKE_PROPERTIES = {TARGET_FILE_SIZE: 536870912}
 
 # The date is taken from the epoch seconds, so that the session's time zone plays no part.
 UPLOAD_SUMMARY = """
@@ -37,21 +35,16 @@ GROUP BY 1
 """
 
 
-def open_lake(
-    database: Database, data_dir: str, settings: Settings = DEFAULTS, empty: bool = False
-) -> PartitionedTable:
+def open_lake(database: Database, data_dir: str, empty: bool = False) -> PartitionedTable:
     """The lakehouse table. A new one starts from the input's ``consumption_lake``, unless ``empty``."""
-    spark = database.spark
-    initial = None if empty else read_table_or_empty(spark, data_dir, LAKE_NAME)
-    layout = Layout.for_nightly_feed(expected_bytes(spark, data_dir, LAKE_NAME, settings))
-    return database.open_table(LAKE_NAME, LAKE, layout, initial, LAKE_PROPERTIES)
+    initial = None if empty else read_table_or_empty(database.spark, data_dir, LAKE_NAME)
+    return database.open_table(LAKE_NAME, LAKE, initial, LAKE_PROPERTIES)
 
 
 def manage_lake(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: Settings = DEFAULTS,
     drop_table: bool = False,
     drop_database: bool = False,
     upload: bool = False,
@@ -70,24 +63,19 @@ def manage_lake(
         database.drop()
     if new_rows is None:
         return None
-    table = open_lake(database, data_dir, settings, empty=drop_table or drop_database)
+    table = open_lake(database, data_dir, empty=drop_table or drop_database)
     table.append(new_rows)
-    maintenance.record_version(table, "upload")
     return database.read_table(LAKE_NAME)
 
 
-def lake_append_upload(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
-) -> DataFrame:
+def lake_append_upload(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the lines of all sound combined files to the lakehouse table in UTC, and return it."""
-    return manage_lake(spark, data_dir, output_dir, settings, upload=True)
+    return manage_lake(spark, data_dir, output_dir, upload=True)
 
 
-def rebuild_lake(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
-) -> DataFrame:
+def rebuild_lake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Reset the lakehouse to just the combined files, and sum it up by meter and UTC year."""
-    rows = manage_lake(spark, data_dir, output_dir, settings, drop_table=True, drop_database=True, upload=True)
+    rows = manage_lake(spark, data_dir, output_dir, drop_table=True, drop_database=True, upload=True)
     return rows.groupBy("meter_id", F.year(date_in("ts_time", UTC)).alias("cal_year")).agg(
         F.count("*").alias("n_rows"),
         F.min("ts_time").alias("first_ts"),
@@ -96,30 +84,22 @@ def rebuild_lake(
     )
 
 
-def lake_version_retention(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Hold the lakehouse table to its declared file size and number of earlier versions.
+def repack_lake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Hold the lakehouse table to its declared file size.
 
-    Every upload leaves small files behind. Partitions that are far from the size are repacked,
-    without a change to any row. Returns each partition's files before and after, and the number
-    of versions that the table's history still holds.
+    Every upload leaves small files behind. Days that are far from the size are repacked, without a
+    change to any row. Returns each day's rows, and its files before and after.
     """
     database = lake_database(spark, output_dir)
-    table = open_lake(database, data_dir, settings)
-    limits = database.table_properties(LAKE_NAME)
-    before = maintenance.repack(table, int(limits[TARGET_FILE_SIZE]))
-    maintenance.expire_versions(table, int(limits[PREVIOUS_VERSIONS]))
+    table = open_lake(database, data_dir)
+    before = maintenance.repack(table, int(database.table_properties(LAKE_NAME)[TARGET_FILE_SIZE]))
     database.refresh(LAKE_NAME)
 
     earlier = before.select(partition_name().alias("name"), F.col("n_files").alias("n_files_before"), "is_repacked")
-    files = maintenance.partition_files(table).join(earlier, partition_name() == F.col("name"))
-    return files.drop("name", "n_bytes").withColumn("n_versions", F.lit(len(maintenance.versions(table))))
+    return maintenance.partition_files(table).join(earlier, partition_name() == F.col("name")).drop("name", "n_bytes")
 
 
-def lake_compaction(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
-) -> DataFrame:
+def lake_compaction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the lake without its repeated hours to ``compacted``, and its incomplete rows to ``quarantine``.
 
     The lake itself is only read, so a stop midway loses nothing.
@@ -127,8 +107,7 @@ def lake_compaction(
     output = Output(spark, output_dir)
     rows = read_table(spark, data_dir, LAKE_NAME)
     output.save("quarantine", rows.where(~lake.is_complete()))
-    layout = Layout.for_nightly_feed(expected_bytes(spark, data_dir, LAKE_NAME, settings))
-    table = PartitionedTable(output / "compacted", COMPACTED, layout)
+    table = PartitionedTable(output / "compacted", COMPACTED)
     table.overwrite(lake.compact(rows))
     return table.read()
 

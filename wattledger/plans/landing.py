@@ -105,5 +105,5 @@ def land_documents(output: Output, data_dir: str, settings: Settings, per: Seque
     fetched = read_years(output.spark, data_dir, "reading_documents", settings)
     selection = metering_point_selection(output.spark, data_dir)
     wanted = metering_points.of_selected_points(fetched, selection, settings.select_by_note)
-    newest = reading_documents.newest_documents(documents.parse_reading_documents(wanted), per)
-    return exports.write_landed_documents(reading_documents.readable(newest), output)
+    newest = reading_documents.newest_documents(wanted, per)
+    return exports.write_landed_documents(reading_documents.readable(newest), output, settings.years)

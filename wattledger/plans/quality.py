@@ -29,7 +29,7 @@ def reading_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def netting_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show by meter and month how much netting against own production lowered the billed use."""
     documents = read_table(spark, data_dir, "reading_documents").where(F.col("data_type") == CONSUMPTION)
-    return reading_documents.netting_by_month(reading_documents.newest_documents(parse_reading_documents(documents)))
+    return reading_documents.netting_by_month(reading_documents.newest_documents(documents))
 
 
 def readings_deduplicate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -17,7 +17,7 @@ _FILE_MONTH = ("file_id", "cal_month", "meter_id")
 
 def annual_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Total each sound combined file, and tell whether spot or the fixed price was cheaper."""
-    return costs.compare_with_fixed(read_sound_hours(spark, data_dir), _FILE, settings.fixed_price)
+    return costs.compare_with_fixed(read_sound_hours(spark, data_dir, settings), _FILE, settings.fixed_price)
 
 
 def annual_report_text(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -66,4 +66,4 @@ def current_price_lookup(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def _months(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return costs.compare_by_month(read_sound_hours(spark, data_dir), _FILE, settings.fixed_price)
+    return costs.compare_by_month(read_sound_hours(spark, data_dir, settings), _FILE, settings.fixed_price)

@@ -10,20 +10,23 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from wattledger.functions.clock import DAY_SECONDS
 from wattledger.functions.money import AMOUNTS
 from wattledger.operators import costs, prices, rollups
 from wattledger.operators.combined_files import FILE_ORDER, newest_lines
+from wattledger.operators.versions import latest
 from wattledger.plans.inputs import read_sound_hours
 from wattledger.settings import DEFAULTS, Settings
 from wattledger.sinks.catalog import Database
-from wattledger.sinks.table import Layout, PartitionedTable, TableSpec, as_they_lie
-from wattledger.sources.tables import AMOUNT_COLUMNS, expected_bytes, read_table, read_table_or_empty
+from wattledger.sinks.table import PartitionedTable, TableSpec
+from wattledger.sources.tables import AMOUNT_COLUMNS, read_table, read_table_or_empty
 from wattledger.workspace import Output, run_name, staged
 
 STORE_NAME = "consumption_data"
 
-# A row remembers its file, so that a load that is repeated in part can't let an older file win.
+# A row remembers its file or download, so that a load that is repeated in part can't let an older one win.
 STORE = TableSpec(
     schema=f"meter_id bigint, ts_utc timestamp, customer_id bigint, file_id bigint, {AMOUNT_COLUMNS}, "
     "modified_at timestamp",
@@ -37,17 +40,23 @@ CUMULATIVE = TableSpec(
     "total_daily_cost_euros double, cumulative_consumption_kwh double, cumulative_cost_euros double",
     keys=("meter_id", "cal_date"),
     time_column="cal_date",
+    grain="month",
 )
 
 
-def open_store(database: Database, data_dir: str | None, settings: Settings) -> PartitionedTable:
+def open_store(database: Database, data_dir: str | None) -> PartitionedTable:
     """The keyed table. A new one starts from ``consumption_data`` of ``data_dir``, or else empty."""
     initial = None
     if data_dir:
         no_file = {"file_id": F.lit(None).cast("bigint"), "modified_at": F.lit(None).cast("timestamp")}
         initial = read_table_or_empty(database.spark, data_dir, STORE_NAME).withColumns(no_file)
-    layout = Layout.for_meter_loads(expected_bytes(database.spark, data_dir, STORE_NAME, settings))
-    return database.open_table(STORE_NAME, STORE, layout, initial)
+    return database.open_table(STORE_NAME, STORE, initial)
+
+
+def as_stored_hours(hours: DataFrame) -> DataFrame:
+    """Priced readings of downloads as rows of the keyed table. Of two clock times with one instant, the later wins."""
+    versioned = hours.withColumnsRenamed({"fetched_at": "modified_at", "doc_id": "file_id"})
+    return latest(versioned.select(*StructType.fromDDL(STORE.schema).names, "ts_local"), STORE.keys, ["ts_local"])
 
 
 def price_correction_merge(
@@ -60,15 +69,13 @@ def price_correction_merge(
     """
     output = Output(spark, output_dir)
     database = Database(output)
-    table = open_store(database, data_dir, settings)
+    table = open_store(database, data_dir)
     late = costs.late_prices(prices.current_prices(read_table(spark, data_dir, "spot_prices")), settings.zone)
-    found = costs.reprice(table.read(), late).where("is_repriced").withColumnRenamed("cost_euros", "new_cost_euros")
-    columns = ("meter_id", "ts_utc", "old_price", "new_price", "old_cost_euros", "new_cost_euros")
-    changes = output.save(f"price_corrections/{run_name('run')}", found.select(*columns))
-
-    # No key changes, so the stored rows stay in their partitions and need no shuffle.
-    if touched := table.partitions_of(changes):
-        table.rewrite(costs.reprice(table.read(touched), late), as_they_lie)
+    columns = ("meter_id", "ts_utc", "old_price", "new_price", "old_cost_euros")
+    with staged(costs.reprice(table.read(table.partitions_of(late)), late).where("is_repriced")) as repriced:
+        listed = repriced.select(*columns, F.col("cost_euros").alias("new_cost_euros"))
+        changes = output.save(f"price_corrections/{run_name('run')}", listed)
+        table.upsert(repriced, is_stored=True)
     database.refresh(STORE_NAME)
     return changes
 
@@ -77,7 +84,7 @@ def cumulative_table_build(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Build the table ``cumulative``: each meter's days with its use and cost since the year began."""
-    table = _cumulative_table(Output(spark, output_dir), data_dir, settings)
+    table = PartitionedTable(Output(spark, output_dir) / "cumulative", CUMULATIVE)
     table.overwrite(_year_to_date(read_table(spark, data_dir, STORE_NAME), settings))
     return table.read()
 
@@ -87,12 +94,12 @@ def cumulative_table_update(
 ) -> DataFrame:
     """Load the combined files, then renew the cumulative table from each meter's first loaded day.
 
-    Only the stored partitions of the loaded meters and years are read. Returns the renewed rows.
+    Only the loaded years are read, and only the loaded meters totalled. Returns the renewed rows.
     """
     output = Output(spark, output_dir)
     database = Database(output)
-    store = open_store(database, data_dir, settings)
-    cumulative = _cumulative_table(output, data_dir, settings, initial=_year_to_date(store.read(), settings))
+    store = open_store(database, data_dir)
+    cumulative = PartitionedTable(output / "cumulative", CUMULATIVE, _year_to_date(store.read(), settings))
 
     with staged(newest_lines(read_sound_hours(spark, data_dir))) as loaded:
         store.upsert(loaded, is_stored=True)
@@ -118,20 +125,12 @@ def stored_hours(database: Database) -> DataFrame:
     return database.read_table(STORE_NAME).select("meter_id", "ts_utc", "customer_id", *AMOUNTS)
 
 
-def _cumulative_table(
-    output: Output, data_dir: str, settings: Settings, initial: DataFrame | None = None
-) -> PartitionedTable:
-    daily_bytes = expected_bytes(output.spark, data_dir, STORE_NAME, settings) // 24
-    return PartitionedTable(output / "cumulative", CUMULATIVE, Layout.for_meter_loads(daily_bytes, "year"), initial)
-
-
 def _year_to_date(hours: DataFrame, settings: Settings) -> DataFrame:
     return rollups.year_to_date(rollups.on_calendar(hours, settings.zone))
 
 
 def _instants_across_years(days: DataFrame) -> DataFrame:
-    """An instant in every UTC month that a meter's local year reaches into."""
-    months = F.add_months(F.make_date("cal_year", F.lit(1), F.lit(15)), F.col("month_no"))
-    years = days.select("meter_id", "cal_year").distinct()
-    spread = years.withColumn("month_no", F.explode(F.sequence(F.lit(-1), F.lit(12))))
-    return spread.select("meter_id", months.cast("timestamp").alias("ts_utc"))
+    """An instant on every UTC day that the local years of some days reach into."""
+    new_year = F.unix_date(F.make_date("cal_year", F.lit(1), F.lit(1))).cast("bigint")
+    day_numbers = days.select("cal_year").distinct().select(F.explode(F.sequence(new_year - 1, new_year + 366)))
+    return day_numbers.select(F.timestamp_seconds(F.col("col") * DAY_SECONDS).alias("ts_utc"))

@@ -48,3 +48,8 @@ def cluster_width(spark: SparkSession) -> int:
     if spark.sparkContext.master.startswith("local"):
         return cores
     return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def listing_settings(spark: SparkSession) -> dict[str, int]:
+    """Spark lists many folders with one task for each, unless it is given a lower number."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cluster_width(spark)}

@@ -10,18 +10,16 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Settings:
-    """Prices, calendar and sizing of a run.
+    """Prices and calendar of a run.
 
     Attributes:
         spot_margin: the seller's margin on top of the spot price, in c/kWh.
         fixed_price: the fixed-price offer that spot pricing is compared with, in c/kWh.
         vat_rate: value added tax, as a share of the net price.
         zone: the time zone of the meters' clocks and of the reporting calendar.
-        years: the data years that landing and combining work on; empty means all of them.
+        years: the years that are landed, combined and read from the keyed table; empty means all of them.
         select_by_note: land the consumption point that the web service would, the one noted as a
             producing connection, instead of the one that is typed as consumption.
-        expected_table_bytes: the size that new stored tables are partitioned for. By default
-            it is the present size of their source; set it for a table that will grow a lot.
     """
 
     spot_margin: float = 0.6
@@ -30,7 +28,6 @@ class Settings:
     zone: str = "Europe/Helsinki"
     years: tuple[int, ...] = ()
     select_by_note: bool = False
-    expected_table_bytes: int | None = None
 
     def __post_init__(self) -> None:
         for name in ("spot_margin", "fixed_price", "vat_rate"):

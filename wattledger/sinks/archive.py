@@ -6,13 +6,14 @@ import posixpath
 import sys
 from collections.abc import Iterable
 from functools import partial
-from urllib.parse import quote
 
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from wattledger.sources.file_contents import open_folder
+
 # Tasks carry this module's functions with them, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -22,25 +23,20 @@ def archive_files(files: DataFrame, drop_folder: str, archive_folder: str) -> No
 
     Both folders are full URIs on one file system. Nothing is deleted or overwritten. A repeated
     task passes over the files that are gone. A file that no longer has the ``n_bytes`` and the
-    ``written_second`` with which it was loaded has been replaced, and stays for the next load.
+    ``written_nanos`` with which it was loaded has been replaced, and stays for the next load.
     """
     relative = F.substr("path", F.length(F.lit(drop_folder)) + 2)
     n_tasks = files.sparkSession.sparkContext.defaultParallelism
-    names = files.select(relative.alias("name"), "n_bytes", "written_second").repartition(n_tasks, "name")
+    names = files.select(relative.alias("name"), "n_bytes", "written_nanos").repartition(n_tasks, "name")
     names.foreachPartition(partial(_move_files, drop_folder, archive_folder))
 
 
-def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path of a Hadoop URI, for use inside a task."""
-    return fs.FileSystem.from_uri(quote(uri, safe=":/@").replace("s3a://", "s3://", 1))
-
-
 def _move_files(drop_folder: str, archive_folder: str, files: Iterable[Row]) -> None:
     system, source_root = open_folder(drop_folder)
     _, target_root = open_folder(archive_folder)
-    for name, n_bytes, written_second in files:
+    for name, n_bytes, written_nanos in files:
         source, target = system.get_file_info([f"{source_root}/{name}", f"{target_root}/{name}"])
-        is_as_loaded = source.size == n_bytes and source.mtime_ns // 10**9 == written_second
+        is_as_loaded = source.size == n_bytes and source.mtime_ns == written_nanos
         if is_as_loaded and target.type == fs.FileType.NotFound:
             system.create_dir(posixpath.dirname(target.path))
             system.move(source.path, target.path)

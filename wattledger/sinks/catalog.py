@@ -9,9 +9,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from wattledger.filesystem import Location
-from wattledger.sinks.table import Layout, PartitionedTable, TableSpec
-from wattledger.sources.tables import PARTITION_COLUMNS
-from wattledger.workspace import Output
+from wattledger.session import configured, listing_settings
+from wattledger.sinks.table import LAYOUT_FILE, PartitionedTable, TableSpec
+from wattledger.sources.tables import PERIOD
+from wattledger.workspace import Output, run_name
 
 
 class Database:
@@ -20,10 +21,14 @@ class Database:
     Its name is the purpose and a digest of the folder, so two outputs never share a database. One
     of that name that lies elsewhere is somebody else's and is refused. Where the catalog is lost
     with the session, the tables in the folder are attached again on their next use.
+
+    The catalog removes the files of a dropped table only if it created that table itself. The folder
+    of any other is set aside in ``<output>/dropped``, from where it can still be restored.
     """
 
     def __init__(self, output: Output, purpose: str = "store") -> None:
         self.spark = output.spark
+        self._output = output
         self.name = _identifier(f"{purpose}_{hashlib.sha256(output.uri.encode()).hexdigest()[:12]}")
         self.location = output / f"{purpose}.db"
         if self.exists():
@@ -39,35 +44,49 @@ class Database:
 
     def drop(self) -> None:
         """Drop the database with all of its tables. An absent one is no error."""
-        self._require_managed(*self.location.child_names())
+        tables = self.location.child_names()
+        self._require_own(*tables)
+        for table in tables:
+            self.drop_table(table)
         self.spark.sql(f"DROP DATABASE IF EXISTS {self.name} CASCADE")
 
     def open_table(
         self,
         table: str,
         spec: TableSpec,
-        layout: Layout = Layout(),
         initial: DataFrame | None = None,
         properties: Mapping[str, object] | None = None,
     ) -> PartitionedTable:
         """Create the database and a Snappy Parquet table if they are absent, and open the table."""
         self._declare(table, spec, properties or {})
-        return PartitionedTable(self.location / table, spec, layout, initial)
+        return PartitionedTable(self.location / table, spec, initial)
 
     def drop_table(self, table: str) -> None:
-        """Drop a table with its rows. An absent one is no error."""
-        self._require_managed(table)
+        """Drop a table with its rows, whichever session made it. An absent one is no error."""
+        self._require_own(table)
         if self.exists():
             self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name(table)}")
+        if (self.location / table).exists():
+            dropped = self._output / "dropped"
+            dropped.make_folder()
+            self.location.move(table, dropped, run_name(table))
 
     def refresh(self, table: str) -> None:
-        """Tell the catalog about a table's present partitions and files."""
-        self.spark.catalog.recoverPartitions(self.full_name(table))
+        """Tell the catalog about a table's new partitions and files."""
+        name = self.full_name(table)
+        known = {partition for (partition,) in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        folders = [folder.partition("=") for folder in set((self.location / table).child_names()) - known]
+        if added := [f"PARTITION ({PERIOD} = {_literal(value)})" for column, _, value in folders if column == PERIOD]:
+            with configured(self.spark, {"spark.sql.legacy.skipTypeValidationOnAlterPartition": "true"}):
+                self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(added)}")
+        self.spark.catalog.refreshTable(name)
 
     def read_table(self, table: str) -> DataFrame:
-        """Read a table by name, as it is now."""
+        """Read a table as it is now, and let queries by its name see the same."""
         self.refresh(table)
-        return self.spark.table(self.full_name(table)).drop(*PARTITION_COLUMNS)
+        schema = self.spark.table(self.full_name(table)).schema
+        with configured(self.spark, listing_settings(self.spark)):
+            return self.spark.read.schema(schema).parquet((self.location / table).uri).drop(PERIOD)
 
     def table_properties(self, table: str) -> dict[str, str]:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.full_name(table)}").collect())
@@ -75,17 +94,13 @@ class Database:
     def full_name(self, table: str) -> str:
         return f"{self.name}.{_identifier(table)}"
 
-    def _require_managed(self, *tables: str) -> None:
-        """Only the catalog removes a table's files, and only of tables that it created itself."""
-        catalog = self.spark.catalog
+    def _require_own(self, *tables: str) -> None:
+        """Refuse whatever neither the catalog knows nor bears the mark of a stored table."""
         for table in tables:
-            if (self.location / table).exists():
-                name = self.full_name(table)
-                if not (self.exists() and catalog.tableExists(name) and catalog.getTable(name).tableType == "MANAGED"):
-                    raise PermissionError(
-                        f"This session's catalog didn't create {self.location / table}, so it can't drop it. "
-                        "Use a catalog that outlives the session, or a new output folder."
-                    )
+            folder = self.location / table
+            is_known = self.exists() and table in [entry.name for entry in self.spark.catalog.listTables(self.name)]
+            if folder.exists() and not (is_known or (folder / LAYOUT_FILE).exists()):
+                raise PermissionError(f"{folder} is no table of this library, so it isn't dropped.")
 
     def _declare(self, table: str, spec: TableSpec, properties: Mapping[str, object]) -> None:
         self.create()
@@ -95,8 +110,8 @@ class Database:
             pairs = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in properties.items())
             clauses.append(f"TBLPROPERTIES ({pairs})")
         self.spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {self.full_name(table)} ({spec.schema}, period date, bucket int)
-            USING parquet OPTIONS (compression 'snappy') PARTITIONED BY (period, bucket) {" ".join(clauses)}"""
+            f"""CREATE TABLE IF NOT EXISTS {self.full_name(table)} ({spec.schema}, {PERIOD} date)
+            USING parquet OPTIONS (compression 'snappy') PARTITIONED BY ({PERIOD}) {" ".join(clauses)}"""
         )
 
 

@@ -2,33 +2,44 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import posixpath
+import sys
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.filesystem import Location, NewFolder
 from wattledger.functions.money import AMOUNTS
 from wattledger.functions.stamps import local_stamp
 from wattledger.session import cluster_width
-from wattledger.sources.combined_files import COMBINED_COLUMNS
+from wattledger.sources.combined_files import HEADER
+from wattledger.sources.file_contents import open_folder
 from wattledger.sources.price_files import PRICE_COLUMNS, PRICE_SEPARATOR
-from wattledger.workspace import Output
+from wattledger.workspace import Output, run_name
+
+# Tasks carry this module's functions with them, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LANDED_FOLDER = "landed"
 PRICES_FOLDER = "prices"
 COMBINED_FOLDER = "combined"
 
-# On a mounted file system, Hadoop puts a checksum file beside each file. Other programs don't keep
-# those up to date, and they double the number of files to create.
-_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+# A year's combined files are spread over so many folders, however many meters there are.
+_SHELVES = 64
 
 
-def write_landed_documents(documents: DataFrame, output: Output) -> DataFrame:
-    """Replace ``landed/data_type=…/data_year=…`` with JSON, a document per line, and read it back."""
-    target = (output / LANDED_FOLDER).uri
-    writer = documents.write.partitionBy("data_type", "data_year").option("partitionOverwriteMode", "static")
-    writer.json(target, mode="overwrite", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-    return output.spark.read.schema(documents.schema).json(target)
+def write_landed_documents(documents: DataFrame, output: Output, years: Sequence[int]) -> DataFrame:
+    """Replace some years, or all, of ``landed/data_type=…/data_year=…`` with JSON lines, and read them back."""
+    writer = documents.write.partitionBy("data_type", "data_year")
+    write = partial(writer.json, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+    _replace_years(output, LANDED_FOLDER, years, lambda aside: write(f"{aside}/files"))
+    landed = output.spark.read.schema(documents.schema).json((output / LANDED_FOLDER).uri)
+    return landed.where(F.col("data_year").isin(*years)) if years else landed
 
 
 def write_price_files(prices: DataFrame, output: Output) -> None:
@@ -43,16 +54,60 @@ def write_price_files(prices: DataFrame, output: Output) -> None:
     writer.csv((output / PRICES_FOLDER).uri, mode="overwrite", sep=PRICE_SEPARATOR, header=True)
 
 
-def write_combined_files(hours: DataFrame, output: Output, order: Sequence[str], folder: str = COMBINED_FOLDER) -> None:
-    """Replace a folder with one combined file per meter and year, its lines in the given order.
+def write_combined_files(
+    hours: DataFrame, output: Output, order: Sequence[str], years: Sequence[int], folder: str = COMBINED_FOLDER
+) -> None:
+    """Replace some years of a folder, or all, with a combined file per meter, its lines in the given order.
 
-    The paths carry the labels that the loaders look for, so the folder is a valid drop folder.
-    A file comes from one document, which bounds it. Creating files costs more than filling them,
-    so the number of tasks is fixed here and not left to the size of the rows.
+    The names carry the labels that the loaders look for, so the folder is a valid drop folder. A file
+    comes from one document, which bounds it. Tasks write the files themselves; no step visits them all.
     """
-    labels = ("data_year", "customer_id", "meter_id")
-    n_tasks = cluster_width(output.spark)
-    ordered = hours.repartition(n_tasks, "data_year", "meter_id").sortWithinPartitions(*labels, *order)
-    lines = ordered.select(*labels, "ts_text", *AMOUNTS).toDF(*labels, *COMBINED_COLUMNS)
-    writer = lines.write.partitionBy(*labels).options(partitionOverwriteMode="static", **_NO_CHECKSUM_FILES)
-    writer.csv((output / folder).uri, mode="overwrite", header=True)
+    shelf = F.pmod(F.xxhash64("meter_id"), F.lit(_SHELVES))
+    pattern = "data_year=%d/%02d/customer_id=%d,meter_id=%d,combined.csv"
+    line = F.concat(F.concat_ws(",", "ts_text", *AMOUNTS), F.lit("\n"))
+    lines = F.sort_array(F.collect_list(F.struct(*order, line.alias("line"))))["line"]
+    by_file = hours.repartition(cluster_width(output.spark), "data_year", "meter_id")
+    files = by_file.groupBy("data_year", "meter_id", "customer_id").agg(
+        F.format_string(pattern, "data_year", shelf, "customer_id", "meter_id").alias("name"),
+        F.concat(F.lit(HEADER + "\n"), F.array_join(lines, "")).cast("binary").alias("content"),
+    )
+
+    def write(aside: str) -> None:
+        files.mapInArrow(partial(_write_files, aside), "n_files bigint").write.format("noop").mode("append").save()
+
+    _replace_years(output, folder, years, write)
+
+
+def _write_files(aside: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A file gets its one name only when it is whole, so a repeated task leaves no half or double."""
+    system, root = open_folder(aside)
+    unfinished = f"{root}/{uuid.uuid4()}"
+    for batch in batches:
+        for name, content in zip(batch["name"].to_pylist(), batch["content"], strict=True):
+            with system.open_output_stream(unfinished, compression=None) as stream:
+                stream.write(content.as_buffer())
+            system.create_dir(posixpath.dirname(f"{root}/files/{name}"))
+            system.move(unfinished, f"{root}/files/{name}")
+        yield pa.record_batch({"n_files": [len(batch)]})
+
+
+def _replace_years(output: Output, folder: str, years: Sequence[int], write: Callable[[str], None]) -> None:
+    """Let ``write`` fill ``files`` in a new folder, then swap its years in. Their former files go to ``replaced``."""
+    aside = NewFolder(output, run_name("_writing"))
+    try:
+        write(aside.uri)
+        _move_years(output / folder, output / f"replaced/{run_name(folder)}", years)
+        (output / folder).make_folder()
+        _move_years(aside / "files", output / folder, ())
+    finally:
+        aside.remove()
+
+
+def _move_years(source: Location, target: Location, years: Sequence[int]) -> None:
+    for name in source.child_names():
+        label, _, value = name.partition("=")
+        if label == "data_type":
+            _move_years(source / name, target / name, years)
+        elif label == "data_year" and (not years or int(value) in years):
+            target.make_folder()
+            source.move(name, target, name)

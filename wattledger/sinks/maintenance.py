@@ -1,9 +1,7 @@
-"""Upkeep of a table that is appended to: the size of its files and the length of its history."""
+"""Upkeep of a table that is appended to: the size of its files."""
 
 from __future__ import annotations
 
-import json
-from datetime import UTC, datetime
 from functools import partial
 from itertools import accumulate
 
@@ -12,16 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.sinks.table import PartitionedTable, partition_name
-from wattledger.sources.tables import PARTITION_COLUMNS
+from wattledger.sources.tables import PERIOD
 from wattledger.workspace import checkpointed
 
-_HISTORY_FILE = "_history.json"
-
 
 def partition_files(table: PartitionedTable) -> DataFrame:
     """Rows, files and bytes of every partition. No column of the table is read."""
-    files = table.scan().groupBy(*PARTITION_COLUMNS, "_metadata.file_name", "_metadata.file_size").count()
-    return files.groupBy(*PARTITION_COLUMNS).agg(
+    files = table.scan().groupBy(PERIOD, "_metadata.file_name", "_metadata.file_size").count()
+    return files.groupBy(PERIOD).agg(
         F.sum("count").alias("n_rows"), F.count("*").alias("n_files"), F.sum("file_size").alias("n_bytes")
     )
 
@@ -36,43 +32,17 @@ def repack(table: PartitionedTable, target_bytes: int) -> DataFrame:
     before = checkpointed(partition_files(table).withColumn("is_repacked", is_off))
 
     if n_files := dict(before.where("is_repacked").select(partition_name(), wanted).collect()):
-        table.rewrite(table.read(n_files), partial(_one_task_per_file, n_files))
-        record_version(table, "repack")
+        table.overwrite(table.read(n_files), n_files, partial(_one_task_per_file, n_files))
     return before
 
 
-def versions(table: PartitionedTable) -> list[dict]:
-    """The table's history, oldest first: number, operation, time and size of each version."""
-    return json.loads((table.location / _HISTORY_FILE).read_text() or "[]")
-
-
-def record_version(table: PartitionedTable, operation: str) -> None:
-    history = versions(table)
-    entry = {
-        "version": history[-1]["version"] + 1 if history else 0,
-        "operation": operation,
-        "committed_at": datetime.now(UTC).isoformat(),
-        "n_bytes": table.location.size(),
-    }
-    _save(table, [*history, entry])
-
-
-def expire_versions(table: PartitionedTable, n_previous: int) -> None:
-    """Forget all but the current version and the given number before it."""
-    _save(table, versions(table)[-1 - n_previous :])
-
-
 def _one_task_per_file(n_files: dict[str, int], rows: DataFrame) -> DataFrame:
     """Deal each partition's rows out over its files by their place in the scan, so that equal rows part too.
 
-    The plan has one row per partition, so the layout bounds what is broadcast.
+    The plan has one row per partition, so the calendar bounds what is broadcast.
     """
     *first_files, n_tasks = accumulate(n_files.values(), initial=0)
     plan = pa.table({"_partition": list(n_files), "_n_files": list(n_files.values()), "_first_file": first_files})
     placed = rows.join(F.broadcast(rows.sparkSession.createDataFrame(plan)), partition_name() == F.col("_partition"))
     file_no = F.col("_first_file") + F.pmod(F.monotonically_increasing_id(), F.col("_n_files"))
     return placed.repartitionById(n_tasks, file_no.cast("int")).select(*rows.columns)
-
-
-def _save(table: PartitionedTable, history: list[dict]) -> None:
-    (table.location / _HISTORY_FILE).write_text(json.dumps(history, indent=2))

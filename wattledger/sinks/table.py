@@ -1,8 +1,11 @@
 """Partitioned Parquet tables that take upserts and survive a stop in the middle of one.
 
-A table is partitioned by the ``period`` of its time column and by a ``bucket`` of its first key.
-Both follow from the key, so all versions of a row meet in one partition and an upsert rewrites
-only the partitions that it touches. A table has one writer at a time.
+A table has a folder for each ``period`` of its time column, and in it as many files of bounded size
+as its rows need, each sorted by key. An upsert adds new keys in new files and rewrites only the
+files in which a row changes.
+
+Spark writes every change once, aside, and the files are then moved into place. The files that they
+replace are kept in ``_replaced``. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -10,44 +13,36 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Collection
 from contextlib import nullcontext
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wattledger.filesystem import Location, NewFolder
+from wattledger.filesystem import NO_CHECKSUM_FILES, Location, NewFolder
 from wattledger.functions.clock import UTC, date_in
-from wattledger.session import PARQUET_SETTINGS, configured
-from wattledger.sources.tables import PARTITION_COLUMNS
-from wattledger.workspace import own_attempt, run_name, staged, stored
-
-PARTITION_BYTES = 1 << 30
-MAX_BUCKETS = 1024
+from wattledger.session import PARQUET_SETTINGS, configured, listing_settings
+from wattledger.sources.tables import PERIOD
+from wattledger.workspace import run_name, staged
 
-_SMALL_TABLE_BYTES = 256 << 20
+LAYOUT_FILE = "_layout.json"
 
 # Some partitions of a table, each by its ``partition_name``; None stands for all of them.
 Partitions = Collection[str] | None
 
-# Spreads rows, given with their partition columns, over the tasks that write them.
+# Spreads rows, given with their period, over the tasks that write them.
 Arrangement = Callable[[DataFrame], DataFrame]
 
 
 def partition_name() -> Column:
-    """A partition as text, such as '2025-06-01/0'. Unlike its period, that is never null."""
-    return F.concat_ws("/", *PARTITION_COLUMNS)
+    """A partition's folder, such as 'period=2025-06-01'. Unlike its period, that is never null."""
+    return F.concat(F.lit(f"{PERIOD}="), F.coalesce(F.col(PERIOD).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__")))
 
 
 def balanced(rows: DataFrame) -> DataFrame:
     """Give small partitions one file each, and split large ones over several tasks."""
-    return rows.hint("rebalance", *PARTITION_COLUMNS)
-
-
-def as_they_lie(rows: DataFrame) -> DataFrame:
-    """For rows that are grouped by partition already."""
-    return rows
+    return rows.hint("rebalance", PERIOD)
 
 
 @dataclass(frozen=True)
@@ -57,185 +52,154 @@ class TableSpec:
     Attributes:
         schema: the columns, as DDL.
         keys: the columns that identify a row; files are sorted by them.
-        time_column: a date, a clock time or an instant (taken in UTC).
+        time_column: a date, a clock time or an instant (taken in UTC), which follows from the key.
         version: the columns that say which of two rows with one key is the newer.
+        grain: the length of a period: 'day', 'month' or 'year'.
+        file_rows: the most rows in a file, and so the most that one correction rewrites.
     """
 
     schema: str
     keys: tuple[str, ...]
     time_column: str
     version: tuple[str, ...] = ()
-
-
-@dataclass(frozen=True)
-class Layout:
-    """How finely a table is partitioned: by 'day', 'month' or 'year', times some buckets.
-
-    ``n_bytes`` is the size that is expected in this run, if known. It isn't stored with the table.
-    """
-
-    grain: str = "month"
-    buckets: int = 1
-    n_bytes: int = field(default=0, compare=False)
-
-    @classmethod
-    def for_meter_loads(cls, n_bytes: int, grain: str = "month") -> Layout:
-        """For loads that bring long stretches of some meters: the others' buckets stay as they are."""
-        periods_a_year = 12 if grain == "month" else 1
-        return cls(grain, min(max(n_bytes // (periods_a_year * PARTITION_BYTES), 1), MAX_BUCKETS), n_bytes)
-
-    @classmethod
-    def for_nightly_feed(cls, n_bytes: int) -> Layout:
-        """For loads that bring a day or two of all meters: the other days stay as they are."""
-        return cls("day" if n_bytes > 12 * PARTITION_BYTES else "month", 1, n_bytes)
-
-    def write_settings(self) -> dict[str, object]:
-        """Spark splits a busy partition at a fixed size, below which one task would write most of a table."""
-        if not 0 < self.n_bytes < _SMALL_TABLE_BYTES:
-            return PARQUET_SETTINGS
-        return {**PARQUET_SETTINGS, "spark.sql.adaptive.advisoryPartitionSizeInBytes": max(self.n_bytes // 4, 1 << 20)}
+    grain: str = "day"
+    file_rows: int = 1_000_000
 
 
 class PartitionedTable:
-    """A table in a folder, created on first use.
+    """A table in a folder, created on first use as a copy of ``initial``.
 
-    ``layout`` and ``initial`` count only then: the table starts as a copy of ``initial`` and
-    keeps its layout for good. Opening a table finishes a rewrite that a stop has cut short.
+    Opening a table finishes a change that a stop has cut short.
     """
 
-    def __init__(
-        self, location: Location, spec: TableSpec, layout: Layout = Layout(), initial: DataFrame | None = None
-    ) -> None:
+    def __init__(self, location: Location, spec: TableSpec, initial: DataFrame | None = None) -> None:
         self.spark = location.spark
         self.location = location
         self.spec = spec
         self.schema = T.DataType.fromDDL(spec.schema)
-        self._layout_file = location / "_layout.json"
         self._pending = location / "_pending"
 
-        if saved := self._layout_file.read_text():
-            self.layout = replace(layout, **json.loads(saved))
-        else:
-            self.layout = layout
-            if initial is not None:
-                self.replace_partitions(initial)
-            self._save_layout()
+        layout, saved = json.dumps({"grain": spec.grain}), (location / LAYOUT_FILE).read_text()
+        if saved and saved != layout:
+            raise ValueError(f"The table in {location} has the layout {saved}; start a new one from it.")
         if journal := self._pending.read_text():
-            self._publish(location / journal)
+            self._publish(journal)
+        if not saved:
+            if initial is not None:
+                self.overwrite(initial)
+            (location / LAYOUT_FILE).write_text(layout)
 
     def read(self, partitions: Partitions = None) -> DataFrame:
         """The rows of the table, or of some partitions."""
-        rows = self.scan()
-        if partitions is not None:
-            rows = rows.where(partition_name().isin(list(partitions)))
-        return rows.drop(*PARTITION_COLUMNS)
+        return self.scan(partitions).drop(PERIOD)
 
     def read_dates(self, first: date, last: date = date.max) -> DataFrame:
         """The rows from one date to another, without opening the files of other periods."""
-        periods = F.col("period").between(self._period(F.lit(first)), last)
-        return self.scan().where(periods & self._date().between(first, last)).drop(*PARTITION_COLUMNS)
+        periods = F.col(PERIOD).between(self._period(F.lit(first)), last)
+        return self.scan().where(periods & self._date().between(first, last)).drop(PERIOD)
 
-    def scan(self) -> DataFrame:
-        """The rows with their partition columns and Spark's file metadata."""
-        return self.spark.read.schema(f"{self.spec.schema}, period date, bucket int").parquet(self.location.uri)
+    def scan(self, partitions: Partitions = None) -> DataFrame:
+        """The rows with their period and Spark's file metadata. Other partitions aren't even listed."""
+        root, schema = self.location.uri, f"{self.spec.schema}, {PERIOD} date"
+        folders = [root] if partitions is None else [f"{root}/{name}" for name in self.partitions() & set(partitions)]
+        with configured(self.spark, listing_settings(self.spark)):
+            return self.spark.read.schema(schema).option("basePath", root).parquet(*folders)
 
-    def is_empty(self) -> bool:
-        return not self.location.has_child("period=*")
+    def partitions(self) -> set[str]:
+        return _partitions_in(self.location)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """Where rows belong. The calendar and ``MAX_BUCKETS`` bound the list, not the rows."""
-        places = self._placed(rows).select(*PARTITION_COLUMNS).distinct()
-        return [name for (name,) in places.select(partition_name()).collect()]
+        """Where rows belong. The calendar bounds the list, not the rows."""
+        periods = self._placed(rows).select(PERIOD).distinct()
+        return [name for (name,) in periods.select(partition_name()).collect()]
 
-    def append(self, rows: DataFrame, arrange: Arrangement = balanced) -> None:
-        """Add rows in new files. No key is checked and no stored file is touched."""
-        self._write(rows, "append", arrange)
+    def append(self, rows: DataFrame) -> None:
+        """Add rows in new files, all or none. No key is checked and no stored file is touched."""
+        self._commit(rows, [])
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Make rows the whole content of the table."""
-        self._write(rows, "overwrite", balanced, partitions="static")
-        self._save_layout()
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Make rows the whole content of their partitions.
-
-        For rows that a rerun can compute again without this table; otherwise use ``rewrite``.
-        """
-        self._write(rows, "overwrite", balanced)
+    def overwrite(self, rows: DataFrame, partitions: Partitions = None, arrange: Arrangement = balanced) -> None:
+        """Put rows in place of the whole table or of some partitions, from which they may be computed."""
+        self._commit(rows, sorted(self.partitions() if partitions is None else partitions), arrange)
 
     def upsert(self, rows: DataFrame, is_stored: bool = False) -> Partitions:
-        """Insert or update rows with distinct keys, unless the stored version is newer.
+        """Insert or update rows with distinct keys, unless the stored version is newer; return their partitions.
 
-        The outcome depends neither on the order of versions nor on how often one is applied. One
-        shuffle by ranges of the key both brings a key's versions together and lays out the files.
-        """
-        if self.is_empty():
-            self.replace_partitions(rows)
-            return None
-        place = [*PARTITION_COLUMNS, *self.spec.keys]
-        oldest_first = Window.partitionBy(*place).orderBy(*self.spec.version, "_incoming")
-
-        def newest(present: DataFrame, incoming: DataFrame) -> DataFrame:
-            both = present.withColumn("_incoming", F.lit(False)).union(incoming.withColumn("_incoming", F.lit(True)))
-            ranges = self._placed(both).repartitionByRange(*place)
-            return ranges.withColumn("_newer", F.lead("_incoming").over(oldest_first)).where(F.col("_newer").isNull())
-
-        return self.merge(rows.select(*self.schema.names), newest, is_stored, as_they_lie)
-
-    def merge(
-        self,
-        rows: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        is_stored: bool = False,
-        arrange: Arrangement = balanced,
-    ) -> Partitions:
-        """Replace the partitions that rows touch with ``combine`` of their content and the rows.
-
-        The rows are read more than once, so they are staged first, unless ``is_stored`` says
-        that they lie in files already.
+        The outcome depends neither on the order of versions nor on how often one is applied. The rows
+        are read more than once, so they are staged, unless ``is_stored`` says that they lie in files.
         """
-        if self.is_empty():
-            self.replace_partitions(combine(self.read().limit(0), rows))
+        rows = rows.select(*self.schema.names)
+        if not self.partitions():
+            self.append(rows)
             return None
         with nullcontext(rows) if is_stored else staged(rows) as incoming:
-            if touched := self.partitions_of(incoming):
-                self.rewrite(combine(self.read(touched), incoming), arrange)
+            touched = self.partitions_of(incoming)
+            if self.partitions().isdisjoint(touched):
+                self.append(incoming)
+            else:
+                with staged(self._changes(incoming, touched)) as changes:
+                    self._apply(changes)
         return touched
 
-    def rewrite(self, rows: DataFrame, arrange: Arrangement = balanced) -> None:
-        """Replace partitions with rows that are computed from them.
-
-        Spark swaps a partition in two steps, and a stop between them would lose it. So the rows
-        go to a journal first, which stays on record until all partitions are in place.
-        """
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Replace the partitions that rows touch with ``combine`` of their content and the rows."""
+        with staged(rows) as incoming:
+            if touched := self.partitions_of(incoming):
+                self.overwrite(combine(self.read(touched), incoming), touched)
+
+    def _changes(self, incoming: DataFrame, touched: Partitions) -> DataFrame:
+        """The incoming rows that alter the table, each with the ``_file`` of the row that it replaces."""
+        version = F.struct(*self.spec.version, F.lit(0))
+        described = F.struct(*self.spec.keys), F.struct(*self.schema.names), version
+        file = F.concat_ws("/", partition_name(), "_metadata.file_name")
+        present = self.scan(touched).select(*described, file).toDF("key", "old", "old_version", "_file")
+        pairs = incoming.select(*described).toDF("key", "new", "new_version").join(present, "key", "left")
+        is_update = (F.col("new_version") >= F.col("old_version")) & (F.col("new") != F.col("old"))
+        return pairs.where(F.col("_file").isNull() | is_update).select("new.*", "_file")
+
+    def _apply(self, changes: DataFrame) -> None:
+        files = [name for (name,) in changes.select("_file").dropna().distinct().collect()]
+        with configured(self.spark, listing_settings(self.spark)):
+            affected = self.spark.read.schema(self.schema).parquet(*[f"{self.location}/{name}" for name in files])
+        same_key = [affected[key].eqNullSafe(changes[key]) for key in self.spec.keys]
+        self._commit(affected.join(changes, same_key, "left_anti").union(changes.drop("_file")), files)
+
+    def _commit(self, rows: DataFrame, replaced: list[str], arrange: Arrangement = balanced) -> None:
+        """Put rows in place of some files or partitions. Until the journal is on record, the table is as it was."""
         journal = NewFolder(self.location, run_name("_journal"))
         try:
-            stored(rows.select(*self.schema.names), journal / "rows")
+            self._write(rows, journal, arrange)
         except Exception:
             journal.remove()
             raise
+        (journal / "_replaces").write_text(json.dumps(replaced))
         self._pending.write_text(journal.name)
-        self._publish(journal, arrange)
+        self._publish(journal.name)
         journal.remove()
 
-    def _save_layout(self) -> None:
-        self._layout_file.write_text(json.dumps({"grain": self.layout.grain, "buckets": self.layout.buckets}))
-
-    def _publish(self, journal: Location, arrange: Arrangement = balanced) -> None:
-        self._write(self.spark.read.schema(self.schema).parquet((journal / "rows").uri), "overwrite", arrange)
-        self._pending.write_text("")
-
-    def _write(self, rows: DataFrame, mode: str, arrange: Arrangement, partitions: str = "dynamic") -> None:
+    def _write(self, rows: DataFrame, journal: Location, arrange: Arrangement) -> None:
         placed = arrange(self._placed(rows.select(*self.schema.names)))
-        writer = placed.sortWithinPartitions(*PARTITION_COLUMNS, *self.spec.keys).write
-        writer = writer.partitionBy(*PARTITION_COLUMNS).options(partitionOverwriteMode=partitions, **own_attempt())
-        with configured(rows.sparkSession, self.layout.write_settings()):
-            writer.parquet(self.location.uri, mode=mode, compression="snappy")
+        writer = placed.sortWithinPartitions(PERIOD, *self.spec.keys).write.partitionBy(PERIOD)
+        writer = writer.options(maxRecordsPerFile=self.spec.file_rows, **NO_CHECKSUM_FILES)
+        with configured(rows.sparkSession, PARQUET_SETTINGS):
+            writer.parquet(journal.uri, mode="append", compression="snappy")
+
+    def _publish(self, name: str) -> None:
+        """Move a journal's files into the table. Every move can be left out if it was made before a stop."""
+        journal, former = self.location / name, self.location / f"_replaced/{name}"
+        if replaced := json.loads((journal / "_replaces").read_text() or "[]"):
+            former.make_folder()
+            for entry in replaced:
+                self.location.move(entry, former, entry.replace("/", ","))
+            journal.move("_replaces", former, "_replaces")
+        present = self.partitions()
+        for partition in _partitions_in(journal):
+            files = (journal / partition).child_names() if partition in present else None
+            for entry in [partition] if files is None else [f"{partition}/{file}" for file in files]:
+                journal.move(entry, self.location, entry)
+        self._pending.write_text("")
 
     def _placed(self, rows: DataFrame) -> DataFrame:
-        buckets = self.layout.buckets
-        bucket = F.pmod(F.xxhash64(self.spec.keys[0]), buckets).cast("int") if buckets > 1 else F.lit(0)
-        return rows.withColumns({"period": self._period(self._date()), "bucket": bucket})
+        return rows.withColumn(PERIOD, self._period(self._date()))
 
     def _date(self) -> Column:
         time = self.spec.time_column
@@ -243,4 +207,8 @@ class PartitionedTable:
         return date_in(time, UTC) if is_instant else F.col(time).cast("date")
 
     def _period(self, day: Column) -> Column:
-        return day if self.layout.grain == "day" else F.trunc(day, self.layout.grain)
+        return day if self.spec.grain == "day" else F.trunc(day, self.spec.grain)
+
+
+def _partitions_in(folder: Location) -> set[str]:
+    return {name for name in folder.child_names() if name.startswith(f"{PERIOD}=")}

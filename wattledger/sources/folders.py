@@ -14,29 +14,18 @@ stores that don't keep it through an upload.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wattledger.filesystem import Location
-from wattledger.sources.tables import NO_FILE_TOO_OLD, SCHEMAS
+from wattledger.sources.file_contents import FILE_STATUS, list_files, read_files
+from wattledger.sources.tables import SCHEMAS
+from wattledger.workspace import checkpointed
 
 Labels = Mapping[str, object]
 
-# Where a file lay when it was read, its size then, and the second in which it was last written.
-FILE_STATUS = ("path", "n_bytes", "written_second")
-
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-# A batch that is repeated after a stop names files that have been archived since.
-_OPTIONS = {"recursiveFileLookup": "true", "ignoreMissingFiles": "true"}
-
-# Spark counts every file as 4 MB at least, which gives a task only a few dozen of these small ones.
-SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": 4 << 10}
-
 
 def read_drop_folder(spark: SparkSession, folder: str, labels: Labels | None = None) -> DataFrame:
     """Every file below a folder as a row of ``combined_files``, with the ``FILE_STATUS``.
@@ -46,27 +35,9 @@ def read_drop_folder(spark: SparkSession, folder: str, labels: Labels | None = N
     return _as_table_rows(_whole_files(spark, folder), "combined_files", labels)
 
 
-def stream_drop_folder(
-    spark: SparkSession, folder: str, labels: Labels | None = None, files_per_batch: int | None = None
-) -> DataFrame:
-    """The rows of ``read_drop_folder`` as a stream of the files that arrive."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**_OPTIONS, **NO_FILE_TOO_OLD)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_table_rows(reader.load(_existing(spark, folder)), "combined_files", labels)
-
-
-def empty_files(spark: SparkSession, folder: str, labels: Labels | None = None) -> DataFrame:
-    """The rows that ``read_drop_folder`` lacks: a scan lists a file without a byte but never opens it.
-
-    Meant for what is left in a drop folder after a load, which is little.
-    """
-    files = _whole_files(spark, folder)
-    # The listing spells a path as an encoded URI, and the scan as Hadoop prints it.
-    paths = [unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()]
-    listed = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
-    unread = listed.join(files, "path", "left_anti")
-    return _as_table_rows(unread.to(files.schema), "combined_files", labels)
+def read_arrivals(listing: DataFrame, folder: str, labels: Labels | None = None) -> DataFrame:
+    """The rows of ``read_drop_folder`` for files that were listed earlier, less those archived since."""
+    return _as_table_rows(read_files(listing, folder, may_be_gone=True), "combined_files", labels)
 
 
 def read_document_folder(spark: SparkSession, folder: str, table: str, labels: Labels | None = None) -> DataFrame:
@@ -79,7 +50,7 @@ def read_price_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     There is one file per year, so the window that numbers them holds a handful of rows.
     """
-    files = _whole_files(spark, folder)
+    files = checkpointed(_whole_files(spark, folder))
     order = files.select("path", F.row_number().over(Window.orderBy("path")).cast("bigint").alias("file_no"))
     lines = files.select("path", F.posexplode(F.split(F.col("content").cast("string"), "\n")))
     return lines.join(order, "path").select(
@@ -89,17 +60,19 @@ def read_price_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _whole_files(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.format("binaryFile").schema(_FILE_SCHEMA).options(**_OPTIONS).load(_existing(spark, folder))
-
-
-def _existing(spark: SparkSession, folder: str) -> str:
+def folder_uri(spark: SparkSession, folder: str) -> str:
+    """The full address of an input folder, which must exist."""
     location = Location(spark, folder)
     if not location.exists():
         raise FileNotFoundError(f"The input folder is absent: {location}")
     return location.uri
 
 
+def _whole_files(spark: SparkSession, folder: str) -> DataFrame:
+    uri = folder_uri(spark, folder)
+    return read_files(list_files(spark, uri), uri)
+
+
 def _as_table_rows(files: DataFrame, table: str, labels: Labels | None) -> DataFrame:
     def label(name: str, data_type: T.DataType | str) -> Column:
         found = F.nullif(F.regexp_extract("path", rf"(?s).*[/,]{name}=([^/,]+)[/,]", 1), F.lit(""))
@@ -107,7 +80,8 @@ def _as_table_rows(files: DataFrame, table: str, labels: Labels | None) -> DataF
 
     schema = T.DataType.fromDDL(SCHEMAS[table])
     id_name = schema.names[0]
-    time = F.coalesce(F.timestamp_micros(label("modified_at", "bigint")), F.col("modificationTime"))
+    written_at = F.timestamp_millis(F.expr("written_nanos div 1000000"))
+    time = F.coalesce(F.timestamp_micros(label("modified_at", "bigint")), written_at)
     from_file = {
         id_name: F.coalesce(label(id_name, "bigint"), F.xxhash64("path", time)),
         "file_name": F.substring_index("path", "/", -1),
@@ -116,5 +90,4 @@ def _as_table_rows(files: DataFrame, table: str, labels: Labels | None) -> DataF
         "body": F.col("content").cast("string"),
     }
     columns = [from_file[f.name] if f.name in from_file else label(f.name, f.dataType) for f in schema]
-    rows = files.select(*columns, "path", "length", F.unix_seconds("modificationTime"))
-    return rows.toDF(*schema.names, *FILE_STATUS)
+    return files.select(*columns, *FILE_STATUS).toDF(*schema.names, *FILE_STATUS)

@@ -6,13 +6,17 @@ Each is ``<data_dir>/<name>.parquet``, a Parquet file or a folder of them, or el
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import reduce
+from operator import or_
+from zoneinfo import ZoneInfo
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.filesystem import Location
-from wattledger.settings import Settings
+from wattledger.session import configured, listing_settings
 
 AMOUNT_COLUMNS = "consumption_kwh double, price_cents_per_kwh double, cost_euros double"
 
@@ -42,8 +46,8 @@ SCHEMAS = {
     "interval_documents": "doc_id bigint, fetched_at timestamp, body string",
 }
 
-# The folder levels of a stored table.
-PARTITION_COLUMNS = ("period", "bucket")
+# The column by which a stored table is divided into folders.
+PERIOD = "period"
 
 # Their bodies compress so well that a table which Spark reads in one task can keep many cores busy.
 _BULKY_TABLES = ("reading_documents", "combined_files")
@@ -59,25 +63,30 @@ def table_location(spark: SparkSession, data_dir: str, name: str) -> Location:
     return with_suffix if with_suffix.exists() else Location(spark, f"{data_dir}/{name}")
 
 
-def expected_bytes(spark: SparkSession, data_dir: str | None, name: str, settings: Settings) -> int:
-    """The size to lay out a stored table for: as the settings say, or else that of its source."""
-    if settings.expected_table_bytes is not None:
-        return settings.expected_table_bytes
-    return table_location(spark, data_dir, name).size() if data_dir else 0
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema. An absent table is a ``FileNotFoundError``."""
-    rows = _scan(spark, data_dir, name).drop(*PARTITION_COLUMNS)
-    return _spread(rows, table_location(spark, data_dir, name)) if name in _BULKY_TABLES else rows
+    rows = _scan(spark, data_dir, name)
+    return _spread(rows, rows) if name in _BULKY_TABLES else rows.drop(PERIOD)
 
 
 def read_table_since(spark: SparkSession, data_dir: str, name: str, instant: str, start: datetime) -> DataFrame:
     """Read a table's rows from an instant on. A stored table's earlier months aren't opened."""
-    rows = _scan(spark, data_dir, name).where(F.col(instant) >= start)
-    if "period" in rows.columns:
-        rows = rows.where(F.col("period") >= start.astimezone(UTC).date().replace(day=1))
-    return rows.drop(*PARTITION_COLUMNS)
+    rows = _scan(spark, data_dir, name)
+    return rows.where(_is_from(rows, instant, start)).drop(PERIOD)
+
+
+def read_table_years(
+    spark: SparkSession, data_dir: str, name: str, instant: str, years: Sequence[int], zone: str
+) -> DataFrame:
+    """Read a table's rows of some years in a zone. A stored table's months outside them aren't opened."""
+    rows = _scan(spark, data_dir, name)
+
+    def is_in(year: int) -> Column:
+        start, end = (datetime(number, 1, 1, tzinfo=ZoneInfo(zone)) for number in (year, year + 1))
+        within = _is_from(rows, instant, start) & (F.col(instant) < end)
+        return within & (F.col(PERIOD) <= end.astimezone(UTC).date()) if PERIOD in rows.columns else within
+
+    return rows.where(reduce(or_, map(is_in, years))).drop(PERIOD)
 
 
 def read_table_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -95,7 +104,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     # The file source takes a single file only as the match of a pattern.
     folder, _, entry = _existing(spark, data_dir, name).rpartition("/")
     rows = reader.options(**NO_FILE_TOO_OLD).parquet(f"{folder}/{{{entry}}}")
-    return _spread(rows, table_location(spark, data_dir, name)) if name in _BULKY_TABLES else rows
+    return _spread(rows, _scan(spark, data_dir, name)) if name in _BULKY_TABLES else rows
 
 
 def register_views(spark: SparkSession, data_dir: str) -> list[str]:
@@ -107,12 +116,19 @@ def register_views(spark: SparkSession, data_dir: str) -> list[str]:
 
 
 def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(_existing(spark, data_dir, name))
+    with configured(spark, listing_settings(spark)):
+        return spark.read.schema(SCHEMAS[name]).parquet(_existing(spark, data_dir, name))
+
+
+def _is_from(rows: DataFrame, instant: str, start: datetime) -> Column:
+    is_late = F.col(instant) >= start
+    first_month = start.astimezone(UTC).date().replace(day=1)
+    return is_late & (F.col(PERIOD) >= first_month) if PERIOD in rows.columns else is_late
 
 
-def _spread(rows: DataFrame, location: Location) -> DataFrame:
+def _spread(rows: DataFrame, scan: DataFrame) -> DataFrame:
     """Deal a table out by its id if its scan would leave cores idle. A large one isn't shuffled."""
-    n_bytes = location.size()
+    n_bytes = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
     n_tasks = min(n_bytes // _BULKY_BYTES_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
     n_splits = n_bytes // _LEAST_SPLIT_BYTES + 1
     return rows.repartition(n_tasks, rows.columns[0]) if n_tasks >= 2 * n_splits else rows

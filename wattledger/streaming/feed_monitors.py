@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.functions.clock import month_start
+from wattledger.functions.clock import UTC, date_in, month_start
 from wattledger.operators import feed, gaps
 from wattledger.operators.rollups import running_sum
 from wattledger.operators.versions import upsert
 from wattledger.settings import DEFAULTS, Settings
-from wattledger.sinks.table import Layout, PartitionedTable, TableSpec
-from wattledger.sources.tables import expected_bytes, stream_table
+from wattledger.sinks.table import PartitionedTable, TableSpec
+from wattledger.sources.tables import PERIOD, stream_table
 from wattledger.streaming.runner import catch_up
-from wattledger.workspace import Output
+from wattledger.workspace import Output, staged
 
 CURRENT_READINGS = TableSpec(
     schema="meter_id bigint, data_type string, ts_local timestamp_ntz, wh double, "
@@ -28,6 +30,7 @@ DAILY_TOTALS = TableSpec(
     "peak_kwh double, month_to_date_kwh double",
     keys=(*feed.SERIES, "cal_date"),
     time_column="cal_date",
+    grain="month",
 )
 
 # Rows with one reading_id are copies, so they share their time of arrival and their partition.
@@ -41,25 +44,26 @@ DELIVERY_FIGURES = TableSpec(
     schema="received_date date, n_readings bigint, n_unusable bigint, n_late bigint, max_delay_hours double",
     keys=("received_date",),
     time_column="received_date",
+    grain="year",
 )
 
 SPELLS = TableSpec(
-    "meter_id bigint, first_at timestamp, last_at timestamp", keys=("meter_id", "first_at"), time_column="first_at"
+    schema="meter_id bigint, first_at timestamp, last_at timestamp",
+    keys=("meter_id", "first_at"),
+    time_column="first_at",
+    grain="month",
 )
 
 SILENCES = TableSpec(
     schema="meter_id bigint, silent_from timestamp, resumed_at timestamp",
     keys=("meter_id", "silent_from"),
     time_column="silent_from",
+    grain="month",
 )
 
 
 def daily_totals_stream(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    settings: Settings = DEFAULTS,
-    files_per_batch: int | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep each meter's daily total, daily peak and month-to-date energy current.
 
@@ -67,8 +71,8 @@ def daily_totals_stream(
     are stored, and the days that a batch touches are totalled afresh from them.
     """
     state = Output(spark, output_dir) / "daily_totals"
-    readings = PartitionedTable(state / "readings", CURRENT_READINGS, _feed_layout(spark, data_dir, settings))
-    totals = PartitionedTable(state / "totals", DAILY_TOTALS, Layout("month"))
+    readings = PartitionedTable(state / "readings", CURRENT_READINGS)
+    totals = PartitionedTable(state / "totals", DAILY_TOTALS)
 
     def with_month_to_date(stored: DataFrame, renewed: DataFrame) -> DataFrame:
         days = upsert(stored.select(*renewed.columns), renewed, DAILY_TOTALS.keys)
@@ -97,8 +101,8 @@ def delivery_delay_stream(
     Every reading is stored once by its id, so one that is delivered again is never counted again.
     """
     state = Output(spark, output_dir) / "delivery_delay"
-    received = PartitionedTable(state / "received", RECEIVED_READINGS, _feed_layout(spark, data_dir, settings))
-    figures = PartitionedTable(state / "figures", DELIVERY_FIGURES, Layout("year"))
+    received = PartitionedTable(state / "received", RECEIVED_READINGS)
+    figures = PartitionedTable(state / "figures", DELIVERY_FIGURES)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         touched = received.upsert(batch.distinct())
@@ -123,15 +127,17 @@ def silent_meters_stream(
     between them. Each limit on the quiet time keeps a state of its own.
     """
     state = Output(spark, output_dir) / f"silent_meters/{max_quiet_hours:g}_hours"
-    spells = PartitionedTable(state / "spells", SPELLS, Layout("month"))
-    silences = PartitionedTable(state / "silences", SILENCES, Layout("year"))
+    spells = PartitionedTable(state / "spells", SPELLS)
+    silences = PartitionedTable(state / "silences", SILENCES)
 
     def joined(stored: DataFrame, new: DataFrame) -> DataFrame:
         return gaps.delivery_spells(stored.unionByName(new), max_quiet_hours)
 
     def apply_batch(deliveries: DataFrame, _: int) -> None:
-        spells.merge(deliveries.distinct(), joined)
-        silences.overwrite(gaps.silences(spells.read(), max_quiet_hours))
+        with staged(gaps.delivery_spells(deliveries, max_quiet_hours)) as new:
+            # The silences come first: how far back they are renewed depends on the spells before this batch.
+            _renew_silences(silences, spells, new, max_quiet_hours)
+            spells.merge(new, joined)
 
     stream = stream_table(spark, data_dir, "meter_readings", files_per_batch)
     arrival = F.col("received_at")
@@ -139,5 +145,23 @@ def silent_meters_stream(
     return silences.read()
 
 
-def _feed_layout(spark: SparkSession, data_dir: str, settings: Settings) -> Layout:
-    return Layout.for_nightly_feed(expected_bytes(spark, data_dir, "meter_readings", settings))
+def _renew_silences(silences: PartitionedTable, spells: PartitionedTable, new: DataFrame, quiet_hours: float) -> None:
+    """Renew the silences from the first month in which new spells can start or end one.
+
+    That is a quiet time before the first new delivery or the last stored month, whichever is earlier.
+    An older silence stays one, but may now end sooner.
+    """
+    last_stored = max((name.partition("=")[2] for name in spells.partitions()), default=None)
+    first_day = F.least(F.min(date_in("first_at", UTC)), F.lit(last_stored).cast("date"))
+    first_month = F.unix_date(month_start(F.date_sub(first_day, math.ceil(quiet_hours / 24))))
+    if (day_no := new.agg(first_month).first()[0]) is None:
+        return
+    since = F.date_from_unix_date(F.lit(day_no))
+    is_recent = F.col(PERIOD) >= since
+
+    reaching = silences.scan().where(~is_recent & F.coalesce(date_in("resumed_at", UTC) >= since, F.lit(True)))
+    known = spells.scan().where(is_recent).drop(PERIOD).union(reaching.select("meter_id", "silent_from", "silent_from"))
+    with staged(gaps.silences(gaps.delivery_spells(known.union(new), quiet_hours), quiet_hours)) as renewed:
+        starts_since = date_in("silent_from", UTC) >= since
+        silences.upsert(renewed.where(~starts_since), is_stored=True)
+        silences.overwrite(renewed.where(starts_since), silences.partitions_of(silences.scan().where(is_recent)))

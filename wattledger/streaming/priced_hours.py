@@ -5,33 +5,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattledger.functions.money import AMOUNTS
 from wattledger.operators import costs, feed, prices, reading_documents
 from wattledger.operators.metering_points import CONSUMPTION
 from wattledger.operators.reading_documents import FETCH_ORDER
-from wattledger.plans.drop_folder import load_files, report_empty_files
+from wattledger.plans.drop_folder import FAILURES_FOLDER, load_files
 from wattledger.plans.inputs import file_prices
-from wattledger.plans.store import STORE_NAME, open_store
-from wattledger.session import configured
+from wattledger.plans.store import STORE_NAME, as_stored_hours, open_store
 from wattledger.settings import DEFAULTS, Settings
 from wattledger.sinks.catalog import Database
-from wattledger.sinks.table import Layout, PartitionedTable, TableSpec
+from wattledger.sinks.table import PartitionedTable, Partitions, TableSpec
 from wattledger.sources.documents import parse_reading_documents
-from wattledger.sources.folders import SMALL_FILE_SETTINGS, Labels, stream_drop_folder
-from wattledger.sources.tables import AMOUNT_COLUMNS, SCHEMAS, expected_bytes, stream_table
+from wattledger.sources.file_contents import FILE_STATUS, LISTING, list_files
+from wattledger.sources.folders import Labels, folder_uri, read_arrivals
+from wattledger.sources.tables import AMOUNT_COLUMNS, NO_FILE_TOO_OLD, SCHEMAS, stream_table
 from wattledger.streaming.feed_monitors import CURRENT_READINGS
 from wattledger.streaming.runner import catch_up
-from wattledger.workspace import Output, checkpointed, run_name
+from wattledger.workspace import Output, checkpointed, own_attempt
 
-REFRESHED_HOURS = TableSpec(
-    schema=f"meter_id bigint, ts_local timestamp_ntz, ts_utc timestamp, doc_id bigint, {AMOUNT_COLUMNS}, "
-    "fetched_at timestamp",
+FETCHED_READINGS = TableSpec(
+    schema="meter_id bigint, ts_local timestamp_ntz, customer_id bigint, wh double, "
+    "fetched_at timestamp, doc_id bigint",
     keys=("meter_id", "ts_local"),
     time_column="ts_local",
     version=FETCH_ORDER,
 )
 
+APPLIED_PRICES = TableSpec(
+    f"ts_local timestamp_ntz, {prices.PRICE} double", keys=("ts_local",), time_column="ts_local", grain="year"
+)
+
 CURRENT_PRICES = TableSpec(
-    SCHEMAS["spot_prices"], keys=("ts_local",), time_column="ts_local", version=("published_at", "price_id")
+    schema=SCHEMAS["spot_prices"],
+    keys=("ts_local",),
+    time_column="ts_local",
+    version=("published_at", "price_id"),
+    grain="year",
 )
 
 HOURLY_COSTS = TableSpec(
@@ -48,46 +57,58 @@ def daily_refresh_stream(
 ) -> DataFrame:
     """Price newly fetched reading documents and upsert their hours, so that a refetch corrects.
 
-    An hour belongs to the newest document that has it, whichever of them arrives first.
+    An hour belongs to the newest document that has it, whichever of them arrives first. Readings
+    are kept whether or not they have a price, so a price that comes or changes later reaches them.
+    The priced hours go into the keyed table, where the dashboard sees them.
     """
-    state = Output(spark, output_dir) / "daily_refresh"
-    layout = Layout.for_meter_loads(expected_bytes(spark, data_dir, "reading_documents", settings))
-    table = PartitionedTable(state / "hours", REFRESHED_HOURS, layout)
+    output = Output(spark, output_dir)
+    state, database = output / "daily_refresh", Database(output)
+    readings = PartitionedTable(state / "readings", FETCHED_READINGS)
+    applied_prices = PartitionedTable(state / "prices", APPLIED_PRICES)
+    store = open_store(database, None)
     hourly_prices = file_prices(spark, data_dir, settings)
 
+    def priced(days: Partitions) -> DataFrame:
+        return costs.price_readings(readings.read(days), hourly_prices, settings.spot_margin)
+
     def apply_batch(downloads: DataFrame, _: int) -> None:
-        readings = reading_documents.newest_readings(parse_reading_documents(downloads))
-        table.upsert(costs.price_readings(readings, hourly_prices, settings.spot_margin))
+        touched = readings.upsert(reading_documents.newest_readings(parse_reading_documents(downloads)))
+        store.upsert(as_stored_hours(priced(touched)))
+
+    new_prices = checkpointed(hourly_prices.select(*applied_prices.schema.names).subtract(applied_prices.read()))
+    if repriced := readings.partitions() & set(readings.partitions_of(new_prices)):
+        store.upsert(as_stored_hours(priced(repriced)))
+    applied_prices.upsert(new_prices, is_stored=True)
 
     stream = stream_table(spark, data_dir, "reading_documents", files_per_batch)
     catch_up(stream.where(F.col("data_type") == CONSUMPTION), state, apply_batch)
-    return table.read().drop("fetched_at")
+    database.refresh(STORE_NAME)
+    return priced(None).select("meter_id", "ts_local", "ts_utc", "doc_id", *AMOUNTS)
 
 
 def watch_drop_folder(
-    spark: SparkSession,
-    folder: str,
-    output_dir: str,
-    labels: Labels | None = None,
-    settings: Settings = DEFAULTS,
-    files_per_batch: int | None = None,
+    spark: SparkSession, folder: str, output_dir: str, labels: Labels | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Load the files that are new in a drop folder into the keyed table, and archive them.
 
-    A stream knows a file by its path, so files must arrive complete and under fresh names. A file
-    that fails is reported once and stays in the folder.
+    Each run notes what lies in the folder, and the stream reads these notes. So a name may come any
+    number of times. A file that fails is reported once and stays; it is tried again if it changes.
     """
-    output = Output(spark, output_dir)
-    stream = stream_drop_folder(spark, folder, labels, files_per_batch)
-    database = Database(output)
-    table = open_store(database, None, settings)
+    output, uri = Output(spark, output_dir), folder_uri(spark, folder)
+    state, database = output / "folder_watch", Database(output)
+    table = open_store(database, None)
+
+    (output / FAILURES_FOLDER).make_folder()
+    failed = spark.read.schema(LISTING).json((output / FAILURES_FOLDER).uri, recursiveFileLookup=True)
+    arrivals = list_files(spark, uri).join(failed, list(FILE_STATUS), "left_anti")
+    notes = (state / "arrivals").uri
+    arrivals.write.options(maxRecordsPerFile=files_per_batch or 0, **own_attempt()).json(notes, mode="append")
 
-    def apply_batch(files: DataFrame, batch_no: int) -> None:
-        load_files(files, table, folder, output, f"batch-{batch_no}")
+    def apply_batch(listing: DataFrame, batch_no: int) -> None:
+        load_files(read_arrivals(listing, uri, labels), table, uri, output, f"batch-{batch_no}")
 
-    with configured(spark, SMALL_FILE_SETTINGS):
-        catch_up(stream, output / "folder_watch", apply_batch)
-    report_empty_files(folder, output, run_name("watch"), labels)
+    reader = spark.readStream.schema(LISTING).options(**NO_FILE_TOO_OLD)
+    catch_up((reader.option("maxFilesPerTrigger", 1) if files_per_batch else reader).json(notes), state, apply_batch)
     return database.read_table(STORE_NAME).drop("modified_at")
 
 
@@ -101,14 +122,13 @@ def hourly_costs_stream(
     """Price the reading feed against the price feed, where either may come late or be corrected.
 
     Both feeds run in one query, so their batches never overlap. Each side's current rows are
-    stored, priced or not, and the costs of every period that a batch touches are renewed from
-    them: a reading waits for its price, and a corrected price reaches all meters.
+    stored, priced or not, and the costs that a batch changes are renewed from them:
+    a reading waits for its price, and a corrected price reaches all meters.
     """
     state = Output(spark, output_dir) / "hourly_costs"
-    layout = Layout.for_nightly_feed(expected_bytes(spark, data_dir, "meter_readings", settings))
-    readings = PartitionedTable(state / "readings", CURRENT_READINGS, layout)
-    hourly_prices = PartitionedTable(state / "prices", CURRENT_PRICES, Layout("year"))
-    hourly_costs = PartitionedTable(state / "costs", HOURLY_COSTS, readings.layout)
+    readings = PartitionedTable(state / "readings", CURRENT_READINGS)
+    hourly_prices = PartitionedTable(state / "prices", CURRENT_PRICES)
+    hourly_costs = PartitionedTable(state / "costs", HOURLY_COSTS)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         new_prices = checkpointed(prices.current_prices(batch.select(*hourly_prices.schema.names)))
@@ -117,7 +137,7 @@ def hourly_costs_stream(
         if touched is not None:
             touched = {*touched, *readings.partitions_of(new_prices)}
         lookup = costs.price_lookup(hourly_prices.read(), settings.zone)
-        hourly_costs.replace_partitions(costs.price_readings(readings.read(touched), lookup, settings.spot_margin))
+        hourly_costs.upsert(costs.price_readings(readings.read(touched), lookup, settings.spot_margin))
 
     reading_feed = stream_table(spark, data_dir, "meter_readings", files_per_batch)
     consumption = reading_feed.where(feed.is_usable() & (F.col("data_type") == CONSUMPTION))

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from wattledger.filesystem import Location
-from wattledger.session import cluster_width, configured
+from wattledger.session import configured, listing_settings
 
 
 def catch_up(stream: DataFrame, state: Location, apply_batch: Callable[[DataFrame, int], None]) -> None:
@@ -17,9 +17,7 @@ def catch_up(stream: DataFrame, state: Location, apply_batch: Callable[[DataFram
     so applying it twice must be the same as applying it once.
     """
     writer = stream.writeStream.foreachBatch(apply_batch).trigger(availableNow=True)
-    # Spark looks up the files of a batch with one task for each, unless it is given a lower number.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cluster_width(state.spark)}
-    with configured(state.spark, listing):
+    with configured(state.spark, listing_settings(state.spark)):
         query = writer.option("checkpointLocation", (state / "checkpoint").uri).start()
         try:
             query.awaitTermination()
