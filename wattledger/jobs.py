@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from wattledger.plans import (
+    billing,
     charts,
     combine,
     dashboard,
@@ -35,6 +36,7 @@ _MODULES = (
     dashboard,
     quality,
     portfolio,
+    billing,
     models,
     priced_hours,
     feed_monitors,
