@@ -24,14 +24,18 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattledger.functions.columns import with_computed
 from wattledger.llm.arrays import changes, offsets_of, ranges
 from wattledger.llm.cluster import durable
 from wattledger.llm.shards import SHARD_BYTES, Recurring, Shards
 from wattledger.llm.texts import Texts, window_hashes
 from wattledger.operators.components import connected_components
-from wattledger.operators.joins import join_summary
+from wattledger.operators.joins import broadcast_if_small, join_summary
 
-_PROFILE = "doc_id bigint, size bigint, set_key binary, group binary, prefix array<bigint>, shared array<bigint>"
+_PROFILE = (
+    "doc_id bigint, size bigint, n_shared bigint, set_key binary, group binary, "
+    "prefix array<bigint>, shared array<bigint>"
+)
 
 
 class JaccardJoin:
@@ -60,10 +64,9 @@ class JaccardJoin:
         shingler = _Shingler(shingle_words, self._threshold)
         shards = Shards(docs, id_column, text_column, shard_bytes)
         self._profiles = durable(shards.after_census(shingler.shingles, shingler.profiles, _PROFILE))
-        same = [F.first(name).alias(name) for name in ("size", "group", "prefix", "shared")]
-        candidates = self._profiles.where(F.col("set_key").isNotNull())
-        members = candidates.groupBy("set_key").agg(F.min("doc_id").alias("member"), *same)
-        self._members = durable(members.withColumn("n_shared", F.size("shared")))
+        self._linkable = self._profiles.where(F.col("set_key").isNotNull())
+        same = [F.first(name).alias(name) for name in ("size", "n_shared", "group", "prefix")]
+        self._members = durable(self._linkable.groupBy("set_key").agg(F.min("doc_id").alias("member"), *same))
 
     def membership(self) -> DataFrame:
         """Each row's ``doc_id``, ``n_shingles`` and ``representative``, the least id with the same non-empty set."""
@@ -74,7 +77,7 @@ class JaccardJoin:
     def links(self) -> DataFrame:
         """Every link between representatives: ``left_id`` below ``right_id``, with ``n_common`` and ``n_union``."""
         members = self._members.withColumn("component", F.col("member"))
-        return self._verified(self._pairs_across_components(members))
+        return self._verified(self._pairs_across_components(members)).distinct()
 
     def components(self) -> DataFrame:
         """Each row's ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links lead to.
@@ -104,9 +107,8 @@ class JaccardJoin:
         return firsts.select("row.*").union(self._docs.where(doc_id.isNull()))
 
     def _copies(self) -> DataFrame:
-        return self._profiles.select("doc_id", "size", "set_key").join(
-            self._members.select("set_key", "member"), "set_key"
-        )
+        members = self._members.select("set_key", "member")
+        return self._linkable.select("doc_id", "size", "set_key").join(members, "set_key")
 
     def _likely_pairs(self) -> DataFrame:
         """Each member with its group's leader, and each leader with the pivots of its prefix."""
@@ -148,15 +150,17 @@ class JaccardJoin:
         return group_pairs.where(F.col("left_component") != F.col("right_component")).select("left", "right")
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
-        """Those of some pairs of members that are links."""
+        """Those of some pairs of members that are links. Only the sets of these members are fetched."""
         pairs = pairs.toDF("one", "other").where(F.col("one") != F.col("other"))
-        pairs = pairs.select(F.least("one", "other"), F.greatest("one", "other")).toDF("left_id", "right_id").distinct()
+        ordered = pairs.select(F.least("one", "other"), F.greatest("one", "other")).toDF("left_id", "right_id")
+        pairs = durable(ordered.distinct())
+        involved = pairs.select(F.explode(F.array("left_id", "right_id")).alias("doc_id")).distinct()
+        sets = self._linkable.select("doc_id", "size", "shared").join(broadcast_if_small(involved), "doc_id", "semi")
         for side in ("left", "right"):
-            sets = self._members.select("member", "size", "shared").toDF(f"{side}_id", f"{side}_size", f"{side}_set")
-            pairs = pairs.join(sets, f"{side}_id")
+            pairs = pairs.join(sets.toDF(f"{side}_id", f"{side}_size", f"{side}_set"), f"{side}_id")
         n_common, sizes = F.col("n_common"), (F.col("left_size"), F.col("right_size"))
         return (
-            pairs.withColumn("n_common", F.size(F.array_intersect("left_set", "right_set")).cast("bigint"))
+            with_computed(pairs, "n_common", F.size(F.array_intersect("left_set", "right_set")).cast("bigint"))
             .where(self._reaches(n_common, *sizes))
             .select("left_id", "right_id", n_common, (sizes[0] + sizes[1] - n_common).alias("n_union"))
         )
@@ -198,6 +202,7 @@ class _Shingler:
             {
                 "doc_id": shard["doc_id"],
                 "size": sizes,
+                "n_shared": n_shared,
                 "set_key": pa.array(set_keys, pa.binary()),
                 "group": pa.array(groups, pa.binary()),
                 "prefix": pa.ListArray.from_arrays(prefix_offsets, prefixes.view(np.int64)),
