@@ -26,6 +26,9 @@ LAYOUTS = {
     "long comments": f'<div class="post">{STORY}</div><div id="userComments">{REMARK * 5}</div>',
     "comments as articles": f'<article>{STORY}<div class="comments">{POSTING * 3}</div></article>',
     "one comment as article": f'<div>{STORY}</div><div class="comments">{POSTING}</div>',
+    "unlabelled comments": f"<div><div>{LINKS}</div><div>{STORY}</div><div>{REMARK * 3}</div></div>",
+    "unlabelled notices": f"<div>{C[:200]}</div><div>{STORY}</div><div>{C[:200]}</div><div>{C[:200]}</div>",
+    "site title": f"<div><h1>Site</h1><p>All the news</p></div><div>{STORY}</div>",
     "named wrapper": f'<div class="layout-sidebar"><main>{STORY}</main><div class="sidebar">{REMARK}</div></div>',
     "form wrapper": f"<form><div>{LINKS}</div><div>{STORY}</div></form>",
     "cluttered": f'<article>{STORY}<div class="ad">Buy</div>{LINKS}<form>Join <input></form><p hidden>x</article>',

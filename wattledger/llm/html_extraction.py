@@ -6,15 +6,15 @@ whose children's densities have the greatest sum. The least density on its path
 threshold that further parts of the article must reach.
 
 Density alone can't tell a long notice or comment from the article. So elements that declare
-themselves as page furniture count like links and are never chosen, and a paragraph is chosen only
-together with its siblings.
+themselves as page furniture count like links and are never chosen, a paragraph is chosen only
+together with its siblings, and the text under the page's title goes before denser text after it.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -42,6 +42,7 @@ _TEXT_BLOCKS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol
 _LINK_LISTS = frozenset("div ol section ul".split())
 _LINK_LIST_SHARE = 2 / 3
 _RIVAL_SHARE = 1 / 2
+_TITLED_SHARE = 1 / 8
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html", text_column: str = "text") -> DataFrame:
@@ -118,7 +119,8 @@ class _Densities:
 
     def _chosen(self) -> list[Element]:
         """The subtree with the greatest sum, the other parts of the same article, and their headings."""
-        best = self._whole_article(max(self._containers(self._body), key=lambda element: self._of[element].density_sum))
+        titles = [element for element in self._page.elements if element.tag == "h1" and element not in self._furniture]
+        best = self._whole_article(self._titled(self._densest(self._containers(self._body)), titles))
         path = set(_path(best))
         threshold = min(self._of[element].density for element in path)
         chosen, waiting = [], [self._body]
@@ -131,10 +133,25 @@ class _Densities:
                 waiting += [child for child in dense if child not in self._furniture]
         if self._headed.isdisjoint(chosen):
             start = min(element.first for element in chosen)
-            titles = [e for e in self._page.elements if e.tag == "h1" and e.end <= start and e not in self._furniture]
-            chosen += [title for title in titles[-1:] if best.parent in _path(title)]
+            before = [title for title in titles if title.end <= start]
+            chosen += [title for title in before[-1:] if best.parent in _path(title)]
         return chosen
 
+    def _densest(self, elements: Iterable[Element]) -> Element:
+        return max(elements, key=lambda element: self._of[element].density_sum)
+
+    def _titled(self, densest: Element, titles: list[Element]) -> Element:
+        """The block that a title heads, if it is most of the densest subtree, or comes before it and isn't slight."""
+        blocks = [t.parent for t in titles if self._of[t.parent].plain_chars >= 2 * self._of[t].plain_chars > 0]
+        if not blocks or densest in blocks:
+            return densest
+        block = self._densest(blocks)
+        own, other = self._of[block], self._of[densest]
+        if densest in _path(block):
+            return block if 2 * own.plain_chars > other.plain_chars else densest
+        is_rival = block.end <= densest.first and own.density_sum >= _TITLED_SHARE * other.density_sum
+        return block if is_rival else densest
+
     def _containers(self, top: Element) -> Iterator[Element]:
         """The elements from ``top`` down that can hold an article, in page order."""
         waiting = [top]
@@ -156,12 +173,13 @@ class _Densities:
         return within[0] if is_core else densest
 
     def _continues(self, element: Element, best: Element) -> bool:
-        """Whether a dense element is marked up like the best one, or beside an unmarked one nearly as good."""
+        """Whether a dense element is marked up like the best one, or beside an untitled one nearly as good."""
         kind = element.attributes.get("class")
         if element.tag == best.tag and kind == best.attributes.get("class") and (kind or best.tag == "section"):
             return True
         is_rival = self._of[element].density_sum >= _RIVAL_SHARE * self._of[best].density_sum
-        is_beside = element.parent is best.parent is not self._body and best.tag not in ("article", "main")
+        is_whole = best.tag in ("article", "main") or best in self._headed
+        is_beside = element.parent is best.parent is not self._body and not is_whole
         return is_beside and (is_rival or element.tag in _TEXT_BLOCKS)
 
     def _fragments_of(self, top: Element) -> list[str]:
