@@ -68,14 +68,14 @@ def test_round_trip_with_revisits_and_odd_rows(spark, tmp_path):
         for i, _, html in rows
     )
     assert entries.where("url = 'a%20b%0D%0AX:%20y'").first().payload == tricky.encode()
-    inflated = b"".join(gzip.decompress(file.read_bytes()) for file in (tmp_path / "all").glob("part-*"))
+    inflated = b"".join(gzip.decompress(file.read_bytes()) for file in (tmp_path / "all").glob("*.warc.gz"))
     assert inflated.count(b"WARC-Record-ID") == len(rows)
 
 
 def test_small_payloads_are_not_revisits_and_a_lost_response_shows(spark, tmp_path):
     rows = [(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")]
     write_archives(frame(spark, rows, PAGES), str(tmp_path / "all"), min_revisit_bytes=3)
-    data = bytearray(b"".join(file.read_bytes() for file in (tmp_path / "all").glob("part-*")))
+    data = bytearray(b"".join(file.read_bytes() for file in (tmp_path / "all").glob("*.warc.gz")))
     (lost,) = (record for record in salvage(bytes(data)) if record.fields["page-id"] == "4")
     data[lost.start + 40] ^= 0xFF
     (tmp_path / "damaged.warc.gz").write_bytes(data)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from wattledger.filesystem import Location
 from wattledger.llm.arrays import portions
 from wattledger.llm.cluster import durable, ship_library
 from wattledger.llm.texts import byte_lengths
@@ -80,6 +81,10 @@ def write_archives(
     lines = rows.join(durable(repeated), "content_key", "left").mapInArrow(compress, "members binary")
     writer = lines.select(F.col("members").cast("string")).write.option("maxRecordsPerFile", archive_mebibytes)
     writer.text(folder, compression="none", lineSep="\0")
+    written = Location(pages.sparkSession, folder)
+    for name in written.child_names():
+        if name.endswith(".txt"):
+            written.move(name, written, name.removesuffix(".txt") + ".warc.gz")
 
 
 def read_archives(spark: SparkSession, path: str, max_member_bytes: int = 1 << 30) -> DataFrame:
