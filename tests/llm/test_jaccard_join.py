@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 from itertools import combinations
 
 import pytest
@@ -64,6 +65,23 @@ def test_the_threshold_itself_links_and_odd_rows_are_defined(spark):
     assert bag(kept.select("doc_id").collect()) == bag([i] for i in (5, 7, None, 8, 10, 11, 12, 19))
 
 
+def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    chance, words = random.Random(0), prose(1, 150).split()
+    rows = [(600, " ".join(words))]
+    for doc_id in range(600):
+        edited = chance.sample(range(150), 1 + doc_id % 3)
+        rows.append((doc_id, " ".join(f"new{doc_id}" if at in edited else word for at, word in enumerate(words))))
+    n_tried, verified = [], JaccardJoin._verified
+
+    def counting(join, pairs):
+        n_tried.append(pairs.distinct().count())
+        return verified(join, pairs)
+
+    monkeypatch.setattr(JaccardJoin, "_verified", counting)
+    assert JaccardJoin(frame(spark, rows)).components().select("component_id").distinct().collect() == [(0,)]
+    assert sum(n_tried) < 5 * len(rows)
+
+
 def test_empty_table(spark):
     assert JaccardJoin(frame(spark, [])).components().count() == 0
 

@@ -33,7 +33,7 @@ from wattledger.operators.components import connected_components
 from wattledger.operators.joins import broadcast_if_small, join_summary
 
 _PROFILE = (
-    "doc_id bigint, size bigint, n_shared bigint, set_key binary, group binary, "
+    "doc_id bigint, size bigint, n_shared bigint, typicality double, set_key binary, group binary, "
     "prefix array<bigint>, shared array<bigint>"
 )
 
@@ -65,7 +65,7 @@ class JaccardJoin:
         shards = Shards(docs, id_column, text_column, shard_bytes)
         self._profiles = durable(shards.after_census(shingler.shingles, shingler.profiles, _PROFILE))
         self._linkable = self._profiles.where(F.col("set_key").isNotNull())
-        same = [F.first(name).alias(name) for name in ("size", "n_shared", "group", "prefix")]
+        same = [F.first(name).alias(name) for name in ("size", "n_shared", "typicality", "group", "prefix")]
         self._members = durable(self._linkable.groupBy("set_key").agg(F.min("doc_id").alias("member"), *same))
 
     def membership(self) -> DataFrame:
@@ -111,14 +111,11 @@ class JaccardJoin:
         return self._linkable.select("doc_id", "size", "set_key").join(members, "set_key")
 
     def _likely_pairs(self) -> DataFrame:
-        """Each member with its group's leader, and each leader with the pivots of its prefix."""
-        leaders = self._members.groupBy("group").agg(F.min("member").alias("leader"))
-        followers = self._members.where(self._reaches(F.col("n_shared"), F.col("size"), F.col("size")))
-        within = join_summary(followers.select("group", "member"), leaders, ["group"]).select("leader", "member")
+        """Each member with the leaders of the pivots of its group's prefix."""
         postings = _with_pivot(_postings(self._members.withColumn("component", F.col("member"))))
-        reachable = F.least("room", "pivot.room")
-        across = postings.where(self._reaches(reachable, F.col("size"), F.col("pivot.size")))
-        return within.union(across.select("pivot.leader", "leader"))
+        can_link = self._reaches(F.least("room", "pivot.room"), F.col("size"), F.col("pivot.size"))
+        partners = postings.where(can_link).select("group", "pivot.leader").distinct()
+        return partners.join(self._members, "group").select("leader", "member")
 
     def _pairs_across_components(self, members: DataFrame) -> DataFrame:
         """All pairs of members in different components whose groups pass the filters.
@@ -192,17 +189,19 @@ class _Shingler:
         prefix_offsets = offsets_of((n_shared - least_overlaps + 1) * can_link)
 
         prefixes = np.empty(prefix_offsets[-1], np.uint64)
-        set_keys, groups = [None] * len(sizes), [None] * len(sizes)
+        set_keys, groups, typicality = [None] * len(sizes), [None] * len(sizes), np.zeros(len(sizes))
         for row in np.flatnonzero(can_link).tolist():
             own, prefix = slice(*shared_offsets[row : row + 2]), prefixes[slice(*prefix_offsets[row : row + 2])]
             prefix[:] = shared[own][np.argsort(frequencies[own], kind="stable")[: len(prefix)]]
             set_keys[row] = xxhash.xxh3_128_digest(hashes[offsets[row] : offsets[row + 1]])
             groups[row] = xxhash.xxh3_128_digest(prefix, seed=int(sizes[row]))
+            typicality[row] = np.log(frequencies[own]).sum() / sizes[row]
         return pa.table(
             {
                 "doc_id": shard["doc_id"],
                 "size": sizes,
                 "n_shared": n_shared,
+                "typicality": typicality,
                 "set_key": pa.array(set_keys, pa.binary()),
                 "group": pa.array(groups, pa.binary()),
                 "prefix": pa.ListArray.from_arrays(prefix_offsets, prefixes.view(np.int64)),
@@ -230,22 +229,27 @@ def _postings(members: DataFrame) -> DataFrame:
     """A row for each shingle in each group's prefix.
 
     ``room`` is the greatest overlap that the group can have with a set whose first shingle in common
-    is this one. ``component`` is null unless all of the group's members lie in the same.
+    is this one. ``leader`` is its most typical member, and ``component`` is null unless all
+    of its members lie in the same.
     """
     groups = members.groupBy("group", "size").agg(
-        F.min("member").alias("leader"),
+        F.max_by("member", F.struct("typicality", "member")).alias("leader"),
+        F.max("typicality").alias("typicality"),
         F.when(F.min("component") == F.max("component"), F.min("component")).alias("component"),
         F.first("n_shared").alias("n_shared"),
         F.first("prefix").alias("prefix"),
     )
     postings = groups.select("*", F.posexplode("prefix").alias("position", "shingle"))
     room = (F.col("n_shared") - F.col("position")).alias("room")
-    return postings.select("shingle", "group", "size", "leader", "component", room)
+    return postings.select("shingle", "group", "size", "leader", "typicality", "component", room)
 
 
 def _with_pivot(postings: DataFrame) -> DataFrame:
-    """Add each shingle's ``pivot``: the group with the fewest rarer shingles, and so the likeliest partner."""
-    rank = F.struct((F.col("size") - F.col("room")).alias("n_rarer"), "leader", "size", "room", "component")
+    """Add each shingle's ``pivot``: the group whose shingles are the most frequent, and so the likeliest partner.
+
+    That measure belongs to the group, so a crowd of near copies has the same pivot under nearly every shingle.
+    """
+    rank = F.struct((-F.col("typicality")).alias("oddness"), "leader", "size", "room", "component")
     return join_summary(postings, postings.groupBy("shingle").agg(F.min(rank).alias("pivot")), ["shingle"])
 
 
