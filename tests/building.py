@@ -19,6 +19,7 @@ _ARROW_TYPES = {
     "int": pa.int32(),
     "double": pa.float64(),
     "string": pa.string(),
+    "date": pa.date32(),
     "timestamp": pa.timestamp("us", "UTC"),
     "timestamp_ntz": pa.timestamp("us"),
 }

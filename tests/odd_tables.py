@@ -50,6 +50,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "price_lines": _price_lines,
         "spot_prices": _spot_prices,
         "interval_documents": _interval_documents,
+        "outdoor_temperatures": _outdoor_temperatures,
     }
     return {name: make(_Dice(f"{seed} {name}")) for name, make in makers.items()}
 
@@ -256,3 +257,8 @@ def _interval_documents(dice: _Dice) -> list[tuple]:
         return dice.body({"prices": dice.some(entry, 40)}, *mistyped)
 
     return [(doc_id, dice.instant(), body()) for doc_id in range(30)]
+
+
+def _outdoor_temperatures(dice: _Dice) -> list[tuple]:
+    dates = [dice.mostly(dice.clock().date(), None) for _ in range(20)]
+    return [(number, day, dice.amount(None, 25.0), dice.tied_instant()) for number, day in enumerate(dates)]

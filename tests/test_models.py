@@ -166,3 +166,15 @@ def test_a_meter_with_only_days_of_data_heats_like_the_fleet(spark, tables):
     rows = meter(1, range(0, 365, 3), use) + meter(2, range(0, 4, 3), use) + meter(3, range(180, 184, 3), use)
     parts = models.load_disaggregation(spark, tables(consumption_data=rows), ON_UTC).where("meter_id > 1")
     np.testing.assert_allclose(rows_of(parts.groupBy("meter_id").avg("heating_kwh")), [(2, 2), (3, 0)], atol=0.1)
+
+
+def test_temperatures_reveal_heating_that_never_stops(spark, tables):
+    degrees = [10 + day % 5 for day in range(60)]
+    new_year = instant("2025-01-01")
+    data_dir = tables(
+        consumption_data=meter(1, range(60), lambda day, _: 0.5 + 0.1 * degrees[day], start="2025-01-01"),
+        outdoor_temperatures=[(n, new_year.date() + timedelta(n), 17.0 - degrees[n], new_year) for n in range(60)],
+    )
+    parts = models.load_disaggregation(spark, data_dir, ON_UTC)
+    np.testing.assert_allclose(rows_of(parts.groupBy().avg("base_kwh", "heating_kwh")), [(0.5, 1.2)], atol=0.01)
+    np.testing.assert_allclose(rows_of(models.heating_signature(spark, data_dir, ON_UTC)), [(1, 60, 720, 12, 2.4)])

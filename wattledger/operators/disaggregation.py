@@ -2,10 +2,11 @@
 
 * *Movable* load is a burst, such as car charging or a sauna: all that an hour lies above its day's
   median, if that is more than household appliances explain.
-* *Heating* follows the cold. There is no thermometer, but the fleet is one: the cold of a date is
-  how far all meters' shared daily factor lies above that of the mildest dates. A meter's heating
-  is the slope of its own daily use on that cold. Until it has seen enough kinds of weather to
-  tell, it is taken to heat like the fleet, in proportion to its size.
+* *Heating* follows the cold. The cold of a date is the part of all meters' shared daily factor that
+  its heating degrees explain. Without temperatures, the fleet serves as the thermometer: the cold is
+  how far that factor lies above the one of the mildest dates. A meter's heating is the slope of its
+  own daily use on the cold. Until it has seen enough kinds of weather to tell, it is taken to heat
+  like the fleet, in proportion to its size.
 * *Base* load is the rest, so the three parts always add up to the hour.
 """
 
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from wattledger.operators.quantiles import with_median
 from wattledger.operators.rollups import COST, KWH
 from wattledger.operators.seasonal import daily_use, fit_seasons, value_on
+from wattledger.operators.weather import heating_degrees
 from wattledger.workspace import checkpointed
 
 # The share of dates that is taken to need no heating.
@@ -29,7 +31,7 @@ FLEET_WEIGHT = 0.25
 FIT_PASSES = 5
 
 
-def split_loads(hours: DataFrame, min_burst_kwh: float) -> DataFrame:
+def split_loads(hours: DataFrame, temperatures: DataFrame, min_burst_kwh: float) -> DataFrame:
     """Every hour with the three parts of its use and of its cost."""
     meter_day = ["meter_id", "cal_date"]
     excess = F.col(KWH) - F.greatest("median_kwh", F.lit(0.0))
@@ -42,7 +44,8 @@ def split_loads(hours: DataFrame, min_burst_kwh: float) -> DataFrame:
     days = checkpointed(daily_use(split, "steady_kwh"))
     factors = fit_seasons(days, FIT_PASSES).factors
     factor = value_on(F.unix_date("cal_date"), factors)
-    cold = F.greatest(factor - float(np.quantile(list(factors.values()) or [0.0], MILD_SHARE)), F.lit(0.0))
+    degrees = dict(heating_degrees(days, temperatures).select(F.unix_date("cal_date"), "degrees").collect())
+    cold = value_on(F.unix_date("cal_date"), _cold(factors, degrees))
 
     own_days = Window.partitionBy("meter_id")
     fleet_slope = F.try_divide(F.sum("use").over(own_days), F.sum(factor).over(own_days))
@@ -69,3 +72,13 @@ def split_loads(hours: DataFrame, min_burst_kwh: float) -> DataFrame:
         heating_cost.alias("heating_cost_euros"),
         movable_cost.alias("movable_cost_euros"),
     )
+
+
+def _cold(factors: dict[int, float], degrees: dict[int, float]) -> dict[int, float]:
+    """Each day's cold, on the scale of the fleet's factor."""
+    factor, heating = np.array(list(factors.values())), np.array([degrees[day] for day in factors])
+    if len(set(heating)) > 1:
+        cold = heating * np.cov(heating, factor)[0, 1] / heating.var(ddof=1)
+    else:
+        cold = factor - np.quantile(factor if factors else [0.0], MILD_SHARE)
+    return dict(zip(factors, np.fmax(cold, 0.0).tolist(), strict=True))

@@ -8,9 +8,10 @@ from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattledger.operators import clustering, disaggregation, forecast, seasonal, statistics
+from wattledger.operators import clustering, disaggregation, forecast, seasonal, statistics, weather
 from wattledger.plans.inputs import read_hours
 from wattledger.settings import DEFAULTS, Settings
+from wattledger.sources.tables import read_table, read_table_or_empty
 from wattledger.workspace import Output
 
 CUTOFF = datetime(2026, 2, 1, tzinfo=ZoneInfo("Europe/Helsinki"))
@@ -89,4 +90,11 @@ def load_disaggregation(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, min_burst_kwh: float = 1.5
 ) -> DataFrame:
     """Split each hour's use and cost into base load, heating and movable load such as car charging."""
-    return disaggregation.split_loads(read_hours(spark, data_dir, settings), min_burst_kwh)
+    temperatures = read_table_or_empty(spark, data_dir, "outdoor_temperatures")
+    return disaggregation.split_loads(read_hours(spark, data_dir, settings), temperatures, min_burst_kwh)
+
+
+def heating_signature(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Fit each meter's daily use on the outdoor cold: its base use, and what a degree day adds."""
+    temperatures = read_table(spark, data_dir, "outdoor_temperatures")
+    return weather.heating_signatures(read_hours(spark, data_dir, settings), temperatures)

@@ -40,3 +40,18 @@ SELECT meter_id, ts_utc, consumption_kwh, typical_kwh, median(abs(kwh - typical_
 FROM centred WINDOW alike AS (PARTITION BY meter_id, cal_month, hour_of_day)
 QUALIFY count(*) OVER alike >= 14 AND spread_kwh > 1e-9 AND abs(kwh - typical_kwh) - 6 * spread_kwh > 1e-9
 """
+
+HEATING_SIGNATURE = f"""
+WITH {HOURS},
+measured AS (
+    SELECT * FROM outdoor_temperatures WHERE cal_date IS NOT NULL AND isfinite(temperature_c)
+    QUALIFY row_number() OVER (PARTITION BY cal_date ORDER BY published_at DESC, observation_id DESC) = 1),
+weathered AS (
+    SELECT meter_id, daily_kwh, greatest(17 - temperature_c, 0) AS cold
+    FROM (SELECT meter_id, cal_date, 24 * avg(kwh) AS daily_kwh FROM hours GROUP BY ALL) d
+    ASOF LEFT JOIN measured m ON d.cal_date >= m.cal_date)
+SELECT meter_id, count(*) AS n_days, sum(cold) AS degree_days,
+       CASE WHEN min(cold) < max(cold) THEN regr_intercept(daily_kwh, cold) END AS base_daily_kwh,
+       CASE WHEN min(cold) < max(cold) THEN regr_slope(daily_kwh, cold) END AS kwh_per_degree_day
+FROM weathered GROUP BY meter_id
+"""

@@ -44,6 +44,7 @@ SCHEMAS = {
     "price_lines": "line_id bigint, file_name string, line_text string",
     "spot_prices": "price_id bigint, ts_local timestamp_ntz, price_cents_per_kwh double, published_at timestamp",
     "interval_documents": "doc_id bigint, fetched_at timestamp, body string",
+    "outdoor_temperatures": "observation_id bigint, cal_date date, temperature_c double, published_at timestamp",
 }
 
 # The column by which a stored table is divided into folders.
