@@ -6,7 +6,7 @@ import re
 import pytest
 
 from tests.llm.corpora import bag, frame, prose, table_rows
-from wattledger.llm.decontamination import SpacedSeeds, decontaminate, find_overlaps
+from wattledger.llm.decontamination import SpacedSeeds, contaminated_documents, decontaminate, find_overlaps
 from wattledger.llm.queries import benchmark_contamination
 
 ITEMS = "item_id bigint, text string"
@@ -39,7 +39,16 @@ def test_matches_brute_force_on_passages_with_replaced_words(spark):
         docs.append((doc_id, f"{before} {passage.upper()}. {after}"))
     expected = bag(brute_force(docs, items))
     assert 50 < len(expected) < 140
-    assert bag(find_overlaps(frame(spark, docs + docs[:9]), frame(spark, items * 2, ITEMS)).collect()) == expected
+    sides = frame(spark, docs + docs[:9]), frame(spark, items * 2, ITEMS)
+    assert bag(find_overlaps(*sides).collect()) == expected
+    assert {row.doc_id for row in contaminated_documents(*sides).collect()} == {row[0] for row in expected}
+
+
+def test_a_prompt_that_many_items_share_counts_like_one(spark):
+    prompt = prose(1, 20)
+    docs = frame(spark, [(n, f"{prose(-n - 5000, 3)} {prompt}") for n in range(200)])
+    items = frame(spark, [(n, f"{prompt} {prose(n + 2, 9)}") for n in range(200)], ITEMS)
+    assert bag(contaminated_documents(docs, items).collect()) == bag((n, 13, 3, 15) for n in range(200))
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():

@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions.columns import with_computed
+from wattledger.functions.columns import let, with_computed
 from wattledger.llm.arrays import owners, portions, ranges
 from wattledger.llm.cluster import durable, ship_library
 from wattledger.llm.texts import Texts, byte_lengths, window_hashes
@@ -75,7 +75,8 @@ def find_overlaps(
     """Every passage that a document shares with an item of ``benchmark`` (``item_id``, ``text``).
 
     There is a row for each document, item and alignment: ``doc_id``, ``item_id``, the half-open word
-    span ``doc_start`` to ``doc_end``, ``item_start``, and ``n_matching``, the words that agree.
+    span ``doc_start`` to ``doc_end``, ``item_start``, and ``n_matching``, the words that agree. A
+    passage that many items hold is listed for each; ``contaminated_documents`` doesn't pay for that.
 
     Words are compared in lower case, and ASCII punctuation separates them like white space. A word
     beyond either text's end counts as replaced, so a text with fewer than ``window - substitutions``
@@ -84,13 +85,8 @@ def find_overlaps(
     no rows, and a text of any length is searched whole.
     """
     seeds = seeds or SpacedSeeds()
-    ship_library(docs.sparkSession)
-    tested = durable(_seed_rows(benchmark.select("item_id", "text").distinct(), seeds))
-    trained = _seed_rows(docs.select(docs[id_column], docs[text_column]), seeds, _bit_filter(tested))
-    hits = trained.toDF("doc_id", "seed", "position", "context").join(
-        tested.toDF("item_id", "seed", "item_position", "item_context"), "seed"
-    )
-    hits = with_computed(hits, "agreeing", _agreement(F.col("context"), F.col("item_context"), seeds))
+    trained, tested = _both_sides(docs.select(docs[id_column], docs[text_column]), benchmark, seeds)
+    hits = with_computed(trained.join(tested, "seed"), "agreeing", _agreement(seeds))
     hits = with_computed(hits, "matching", _in_overlap(F.col("agreeing"), seeds)).where(F.col("matching") != 0)
     words = hits.withColumn("place", F.explode(F.lit(list(range(seeds.lead + seeds.window)))))
     word = F.col("position") + F.col("place") - seeds.lead
@@ -104,6 +100,27 @@ def find_overlaps(
     )
 
 
+def contaminated_documents(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    seeds: SpacedSeeds | None = None,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """The documents of ``find_overlaps``: ``doc_id``, ``n_hits`` and the words ``first_hit`` and ``last_hit``.
+
+    A hit is a seed of the document within an overlap. It is settled by the first item that confirms
+    it, so a passage that many items and many documents share makes no pairs.
+    """
+    seeds = seeds or SpacedSeeds()
+    trained, tested = _both_sides(docs.select(docs[id_column], docs[text_column]), benchmark, seeds)
+    contexts = durable(tested.select(F.col("seed").alias("item_seed"), "item_context").distinct())
+    is_confirmed = let(_agreement(seeds), lambda agreeing: _in_overlap(agreeing, seeds) != 0)
+    hits = trained.join(contexts, (F.col("seed") == F.col("item_seed")) & is_confirmed, "left_semi")
+    span = F.min("position").alias("first_hit"), F.max("position").alias("last_hit")
+    return hits.groupBy("doc_id").agg(F.count_distinct("position").alias("n_hits"), *span)
+
+
 def decontaminate(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -112,10 +129,18 @@ def decontaminate(
     text_column: str = "text",
 ) -> DataFrame:
     """The rows, unchanged, of the documents in which ``find_overlaps`` finds nothing."""
-    leaking = durable(find_overlaps(docs, benchmark, seeds, id_column, text_column).select("doc_id").distinct())
+    leaking = durable(contaminated_documents(docs, benchmark, seeds, id_column, text_column).select("doc_id"))
     return docs.join(leaking, docs[id_column].eqNullSafe(leaking["doc_id"]), "left_anti")
 
 
+def _both_sides(texts: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> tuple[DataFrame, DataFrame]:
+    """The seeds of the training texts that may be the benchmark's too, and all of the benchmark's."""
+    ship_library(texts.sparkSession)
+    tested = durable(_seed_rows(benchmark.select("item_id", "text").distinct(), seeds))
+    trained = _seed_rows(texts, seeds, _bit_filter(tested)).withColumnRenamed("id", "doc_id")
+    return trained, tested.toDF("item_id", "seed", "item_position", "item_context")
+
+
 def _hashed_places(mask: str) -> list[int]:
     return [place for place, mark in enumerate(mask) if mark == "1"]
 
@@ -168,8 +193,9 @@ def _bit_filter(tested: DataFrame) -> Broadcast:
     return tested.sparkSession.sparkContext.broadcast(bits)
 
 
-def _agreement(context: Column, other: Column, seeds: SpacedSeeds) -> Column:
-    """A bit for each place at which two contexts have the same word."""
+def _agreement(seeds: SpacedSeeds) -> Column:
+    """A bit for each place at which the contexts of a document's and an item's seed have the same word."""
+    context, other = F.col("context"), F.col("item_context")
     bits = [
         ((context[place] == other[place]) & (context[place] != 0)).cast("bigint") * (1 << place)
         for place in range(seeds.lead + seeds.window)

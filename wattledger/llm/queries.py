@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattledger.llm.bit_sliced_search import top_k
 from wattledger.llm.bpe import BpeCodec
-from wattledger.llm.decontamination import find_overlaps
+from wattledger.llm.decontamination import contaminated_documents
 from wattledger.llm.html_extraction import extract_main_text
 from wattledger.llm.jaccard_join import JaccardJoin
 from wattledger.llm.quality import QualityClassifier
@@ -32,20 +32,11 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds benchmark passages, of how many items, and how many words the longest has."""
+    """Whether each document holds a benchmark passage, and at how many of its words a confirmed seed starts."""
     docs = _texts(spark, data_dir)
-    overlaps = find_overlaps(docs, read_corpus_table(spark, data_dir, "benchmark"))
-    unmatched = docs.select("doc_id", F.lit(None).alias("item_id"), F.lit(0).alias("n_matching"))
-    return (
-        overlaps.select(*unmatched.columns)
-        .union(unmatched)
-        .groupBy("doc_id")
-        .agg(
-            (F.max("n_matching") > 0).alias("is_contaminated"),
-            F.count_distinct("item_id").alias("n_items"),
-            F.max("n_matching").alias("n_matching_words"),
-        )
-    )
+    found = contaminated_documents(docs, read_corpus_table(spark, data_dir, "benchmark")).select("doc_id", "n_hits")
+    by_document = found.union(docs.select("doc_id", F.lit(0))).groupBy("doc_id")
+    return by_document.agg((F.max("n_hits") > 0).alias("is_contaminated"), F.max("n_hits").alias("n_hits"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
