@@ -69,7 +69,7 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_path: str | None
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality score and verdict, and whether its label was held out of training."""
+    """Each document's quality score and verdict, and whether its label was held out (null without an id)."""
     scored = trained_classifier(spark, data_dir).score(_texts(spark, data_dir))
     predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int")
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
