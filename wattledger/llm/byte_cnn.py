@@ -99,7 +99,7 @@ class ByteCnn:
         by_logit = (self._judged(summaries) - labels) / len(labels)
 
         by_feature = np.outer(np.repeat(by_logit / counts, counts), self.output)
-        by_sum = by_feature * (1 - features**2)
+        by_sum = by_feature * (1 - np.abs(features)) ** 2
         by_pooled = (by_sum @ self.hidden.T).ravel()
 
         peaks = (responses == pooled).argmax(axis=0)
@@ -120,7 +120,9 @@ class ByteCnn:
         return responses
 
     def _features(self, pooled: np.ndarray) -> np.ndarray:
-        return np.tanh(pooled.astype(np.float64) @ self.hidden + self.hidden_bias)
+        """The softsign of the hidden layer. Unlike tanh, it keeps a gradient for the far-off sums of tiny texts."""
+        sums = pooled.astype(np.float64) @ self.hidden + self.hidden_bias
+        return sums / (1 + np.abs(sums))
 
     def _judged(self, summaries: np.ndarray) -> np.ndarray:
         return (1 + np.tanh((summaries @ self.output + self.output_bias) / 2)) / 2
