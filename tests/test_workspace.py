@@ -8,6 +8,7 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from wattledger import Settings
 from wattledger.session import configured
@@ -27,6 +28,23 @@ def test_an_output_without_a_path_is_new_and_shared(spark):
     assert first.uri.startswith(shared_folder(spark).uri)
 
 
+def test_a_saved_table_may_be_made_of_its_predecessor_which_is_kept(spark, output_dir):
+    output = Output(spark, output_dir)
+    first = output.save("views/numbers", spark.range(3))
+    assert output.save("views/numbers", first.where("id > 0")).count() == 2
+    (former,) = (output_dir / "replaced").iterdir()
+    assert spark.read.parquet(str(former)).count() == 3
+
+
+def test_a_failed_save_leaves_the_last_table_in_place(spark, output_dir):
+    output = Output(spark, output_dir)
+    first = output.save("numbers", spark.range(3))
+    with pytest.raises(Exception, match="stopped"):
+        output.save("numbers", spark.range(3).select(F.raise_error("stopped").cast("int").alias("id")))
+    assert first.count() == 3
+    assert not list(output_dir.glob("_writing*"))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

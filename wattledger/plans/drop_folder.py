@@ -106,6 +106,6 @@ def _checked(files: DataFrame) -> DataFrame:
 
 def _sort_out(files: DataFrame, folder: str, output: Output, load: str) -> None:
     is_loaded = F.col("outcome") == SOUND
-    failures = files.where(~is_loaded).select(*FILE_STATUS, "file_id", "outcome")
-    failures.write.json((output / f"{FAILURES_FOLDER}/{load}").uri, mode="overwrite")
+    with output.replacing(f"{FAILURES_FOLDER}/{load}") as aside:
+        files.where(~is_loaded).select(*FILE_STATUS, "file_id", "outcome").write.json(aside.uri)
     archive_files(files.where(is_loaded), Location(output.spark, folder).uri, (output / f"archive/{load}").uri)

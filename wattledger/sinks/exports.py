@@ -20,7 +20,7 @@ from wattledger.session import cluster_width
 from wattledger.sources.combined_files import HEADER
 from wattledger.sources.file_contents import open_folder
 from wattledger.sources.price_files import PRICE_COLUMNS, PRICE_SEPARATOR
-from wattledger.workspace import Output, run_name
+from wattledger.workspace import REPLACED_FOLDER, Output, run_name
 
 # Tasks carry this module's functions with them, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -50,8 +50,10 @@ def write_price_files(prices: DataFrame, output: Output) -> None:
     time, value = PRICE_COLUMNS
     ordered = prices.repartition("data_year").sortWithinPartitions("data_year", "entry_pos")
     lines = ordered.select("data_year", local_stamp("ts_local").alias(time), F.col("price_cents_per_kwh").alias(value))
-    writer = lines.write.partitionBy("data_year").option("partitionOverwriteMode", "dynamic")
-    writer.csv((output / PRICES_FOLDER).uri, mode="overwrite", sep=PRICE_SEPARATOR, header=True)
+    write = partial(lines.write.partitionBy("data_year").csv, sep=PRICE_SEPARATOR, header=True)
+    (output / PRICES_FOLDER).make_folder()
+    if years := prices.agg(F.collect_set("data_year")).first()[0]:
+        _replace_years(output, PRICES_FOLDER, years, lambda aside: write(f"{aside}/files"))
 
 
 def write_combined_files(
@@ -96,7 +98,7 @@ def _replace_years(output: Output, folder: str, years: Sequence[int], write: Cal
     aside = NewFolder(output, run_name("_writing"))
     try:
         write(aside.uri)
-        _move_years(output / folder, output / f"replaced/{run_name(folder)}", years)
+        _move_years(output / folder, output / f"{REPLACED_FOLDER}/{run_name(folder)}", years)
         (output / folder).make_folder()
         _move_years(aside / "files", output / folder, ())
     finally:

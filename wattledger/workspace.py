@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+import posixpath
 import secrets
 import tempfile
 import uuid
@@ -20,6 +21,7 @@ from wattledger.session import PARQUET_SETTINGS, configured
 log = logging.getLogger(__name__)
 
 OWNER_MARK = "_wattledger"
+REPLACED_FOLDER = "replaced"
 
 # Spark writes a report's times, as a faulty input can hold years that Python's dates don't.
 _REPORT_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss", "ignoreNullFields": "false"}
@@ -53,13 +55,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stored(rows: DataFrame, target: Location, mode: str = "errorifexists") -> DataFrame:
+def stored(rows: DataFrame, target: Location) -> DataFrame:
     """Write rows as Parquet and return them as read back, so that later steps start from there."""
-    with configured(rows.sparkSession, PARQUET_SETTINGS):
-        rows.write.mode(mode).parquet(target.uri)
+    _write_parquet(rows, target)
     return target.spark.read.schema(rows.schema).parquet(target.uri)
 
 
+def _write_parquet(rows: DataFrame, target: Location) -> None:
+    with configured(rows.sparkSession, PARQUET_SETTINGS):
+        rows.write.parquet(target.uri)
+
+
 def own_attempt() -> dict[str, int]:
     """Writer options that keep a write apart from any earlier one to the same folder.
 
@@ -102,7 +108,26 @@ class Output(Location):
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a Parquet table in place of the last run's, and return it as read back."""
-        return stored(rows, self / name, "overwrite")
+        with self.replacing(name) as aside:
+            _write_parquet(rows, aside)
+        return self.spark.read.schema(rows.schema).parquet((self / name).uri)
+
+    @contextmanager
+    def replacing(self, name: str) -> Iterator[Location]:
+        """A free path to write to, which takes the place of ``name`` only if the block succeeds.
+
+        What had that name before is kept in ``replaced``.
+        """
+        aside = NewFolder(self, run_name("_writing"))
+        try:
+            yield aside / "files"
+            if (self / name).exists():
+                (self / REPLACED_FOLDER).make_folder()
+                self.move(name, self / REPLACED_FOLDER, run_name(name.replace("/", ",")))
+            (self / posixpath.dirname(name)).make_folder()
+            aside.move("files", self, name)
+        finally:
+            aside.remove()
 
     def report(self, name: str, *summaries: DataFrame) -> dict[str, object]:
         """Log the figures of some one-row summaries and keep them as reports/<name>.json."""
