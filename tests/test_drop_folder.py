@@ -171,6 +171,18 @@ def test_labels_come_from_the_name_or_from_the_caller(spark, folder, drop, outpu
     assert rows_of(table, "meter_id", "customer_id") == [(-7, 3), (8, 4)]
 
 
+def test_a_first_load_writes_each_row_once_even_after_a_stop(spark, folder, drop, output_dir, tables, monkeypatch):
+    data_dir = tables(consumption_data=[(1, 4, instant(f"2025-06-01 0{hour}:00"), 9.0, 1.0, 1.0) for hour in (0, 1)])
+    drop("newer.csv", combined_body(line(1, 2), line(2, 2)), day=2)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(PartitionedTable, "_write", stop)
+        load_drop_folder(spark, folder, output_dir, data_dir)
+    assert use_by_hour(load_drop_folder(spark, folder, output_dir, data_dir)) == {0: 9.0, 1: 2.0, 2: 2.0}
+    assert not list(output_dir.rglob("_replaced"))
+    drop("older.csv", combined_body(line(0, 1), line(1, 1)), day=1)
+    assert use_by_hour(load_drop_folder(spark, folder, output_dir, data_dir)) == {0: 1.0, 1: 2.0, 2: 2.0}
+
+
 def test_the_loaded_table_starts_from_the_input_and_serves_as_input(spark, folder, drop, output_dir, tables):
     stored = [(1, 4, instant(f"2025-06-01 0{hour}:00"), 10.0, 1.0, 1.0) for hour in (0, 1)]
     drop("a.csv", combined_body(line(1, 2), line(2, 3)))

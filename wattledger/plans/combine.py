@@ -17,7 +17,7 @@ from wattledger.operators.reading_documents import FETCH_ORDER, METER_YEAR, newe
 from wattledger.plans import dashboard
 from wattledger.plans.inputs import feed_prices, file_prices, read_years
 from wattledger.plans.landing import land_documents, price_vat_export
-from wattledger.plans.store import STORE_NAME, as_stored_hours, open_store, stored_hours
+from wattledger.plans.store import STORE_NAME, as_stored_hours, open_store, store_hours, stored_hours
 from wattledger.settings import DEFAULTS, Settings
 from wattledger.sinks.catalog import Database
 from wattledger.sinks.exports import write_combined_files
@@ -90,7 +90,7 @@ def refresh_to_dashboard(
     output, settings = Output(spark, output_dir), replace(settings, years=settings.years or (year,))
     refreshed = output.save("refreshed_hours", as_stored_hours(_refresh(output, data_dir, settings)))
     database = Database(output)
-    open_store(database, data_dir).upsert(refreshed, is_stored=True)
+    store_hours(database, data_dir, refreshed, is_stored=True)
     for name, view in dashboard.VIEWS.items():
         output.save(f"views/{'-'.join(map(str, settings.years))}/{name}", view(spark, database.location.uri, settings))
 

@@ -6,17 +6,19 @@ file changes nothing, stays where it is and is listed with its reason in ``faile
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.filesystem import Location
 from wattledger.functions.columns import length_of
 from wattledger.operators.combined_files import audit_files, newest_lines
-from wattledger.plans.store import open_store, stored_hours
+from wattledger.plans.store import store_hours, stored_hours
 from wattledger.sinks import relational
 from wattledger.sinks.archive import archive_files
 from wattledger.sinks.catalog import Database
-from wattledger.sinks.table import PartitionedTable
 from wattledger.sources.combined_files import SOUND, check_files, data_lines, sound_hours
 from wattledger.sources.file_contents import FILE_STATUS
 from wattledger.sources.folders import Labels, read_drop_folder
@@ -49,7 +51,7 @@ def load_drop_folder(
     output = Output(spark, output_dir)
     files = read_drop_folder(spark, folder, labels)
     database = Database(output)
-    load_files(files, open_store(database, data_dir), folder, output, run_name("load"))
+    load_files(files, partial(store_hours, database, data_dir), folder, output, run_name("load"))
     return stored_hours(database)
 
 
@@ -87,13 +89,13 @@ def sync_drop_folder(
     return outcomes.select("file_id", "meter_id", "outcome", n_loaded.alias("n_loaded_lines"), "error")
 
 
-def load_files(files: DataFrame, table: PartitionedTable, folder: str, output: Output, load: str) -> None:
+def load_files(files: DataFrame, upsert: Callable[[DataFrame], object], folder: str, output: Output, load: str) -> None:
     """Store the sound files' lines, and only then archive those files.
 
     The files are read once, into a scratch table, so the archived files are exactly the stored ones.
     """
     with staged(_checked(files)) as checked:
-        table.upsert(newest_lines(sound_hours(checked)))
+        upsert(newest_lines(sound_hours(checked)))
         _sort_out(checked, folder, output, load)
 
 

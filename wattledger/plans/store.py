@@ -6,6 +6,7 @@ copy of ``consumption_data`` and are carried on by every later run with the same
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from wattledger.functions.clock import DAY_SECONDS
 from wattledger.functions.money import AMOUNTS
 from wattledger.operators import costs, prices, rollups
 from wattledger.operators.combined_files import FILE_ORDER, newest_lines
-from wattledger.operators.versions import latest
+from wattledger.operators.versions import latest, upsert
 from wattledger.plans.inputs import read_sound_hours
 from wattledger.settings import DEFAULTS, Settings
 from wattledger.sinks.catalog import Database
@@ -46,11 +47,18 @@ CUMULATIVE = TableSpec(
 
 def open_store(database: Database, data_dir: str | None) -> PartitionedTable:
     """The keyed table. A new one starts from ``consumption_data`` of ``data_dir``, or else empty."""
-    initial = None
-    if data_dir:
-        no_file = {"file_id": F.lit(None).cast("bigint"), "modified_at": F.lit(None).cast("timestamp")}
-        initial = read_table_or_empty(database.spark, data_dir, STORE_NAME).withColumns(no_file)
-    return database.open_table(STORE_NAME, STORE, initial)
+    return database.open_table(STORE_NAME, STORE, _initial_hours(database.spark, data_dir) if data_dir else None)
+
+
+def store_hours(database: Database, data_dir: str | None, hours: DataFrame, is_stored: bool = False) -> None:
+    """Upsert hours into the table of ``open_store``. A new table is written once, with them already in it."""
+    if not data_dir or database.has_table(STORE_NAME):
+        open_store(database, None).upsert(hours, is_stored)
+        return
+    with nullcontext(hours) if is_stored else staged(hours) as incoming:
+        # The initial rows have no version, so every incoming one is newer.
+        initial = _initial_hours(database.spark, data_dir)
+        database.open_table(STORE_NAME, STORE, upsert(initial, incoming.select(*initial.columns), STORE.keys))
 
 
 def as_stored_hours(hours: DataFrame) -> DataFrame:
@@ -125,6 +133,11 @@ def stored_hours(database: Database) -> DataFrame:
     return database.read_table(STORE_NAME).select("meter_id", "ts_utc", "customer_id", *AMOUNTS)
 
 
+def _initial_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    no_file = {"file_id": F.lit(None).cast("bigint"), "modified_at": F.lit(None).cast("timestamp")}
+    return read_table_or_empty(spark, data_dir, STORE_NAME).withColumns(no_file)
+
+
 def _year_to_date(hours: DataFrame, settings: Settings) -> DataFrame:
     return rollups.year_to_date(rollups.on_calendar(hours, settings.zone))
 

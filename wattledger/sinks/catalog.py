@@ -50,6 +50,10 @@ class Database:
             self.drop_table(table)
         self.spark.sql(f"DROP DATABASE IF EXISTS {self.name} CASCADE")
 
+    def has_table(self, table: str) -> bool:
+        """Whether a table was set up to the end, with its initial rows."""
+        return bool((self.location / f"{table}/{LAYOUT_FILE}").read_text())
+
     def open_table(
         self,
         table: str,

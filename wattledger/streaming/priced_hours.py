@@ -105,7 +105,7 @@ def watch_drop_folder(
     arrivals.write.options(maxRecordsPerFile=files_per_batch or 0, **own_attempt()).json(notes, mode="append")
 
     def apply_batch(listing: DataFrame, batch_no: int) -> None:
-        load_files(read_arrivals(listing, uri, labels), table, uri, output, f"batch-{batch_no}")
+        load_files(read_arrivals(listing, uri, labels), table.upsert, uri, output, f"batch-{batch_no}")
 
     reader = spark.readStream.schema(LISTING).options(**NO_FILE_TOO_OLD)
     catch_up((reader.option("maxFilesPerTrigger", 1) if files_per_batch else reader).json(notes), state, apply_batch)
