@@ -5,13 +5,15 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
+import tracemalloc
 
 import pytest
 
 from tests.llm.corpora import bag, frame, prose, table_rows
 from wattledger.llm.queries import archived_pages
 from wattledger.llm.warc import catalogue, read_archives, write_archives
-from wattledger.llm.warc_format import Gap, Record, gzip_member, record_bytes, salvage
+from wattledger.llm.warc_format import FileBytes, Gap, Record, gzip_member, record_bytes, salvage
 
 PAGES = "page_id bigint, url string, html string"
 BLOCKS = [prose(n, 12).encode() for n in range(3)]
@@ -55,6 +57,42 @@ def test_a_member_that_inflates_too_far_is_quarantined():
     assert list(salvage(member, 1000)) == [Gap(0, len(member), "oversized gzip member")]
 
 
+def test_a_record_beyond_the_size_limit_is_quarantined(parts):
+    (gap,) = salvage(parts[0], len(BLOCKS[0]) - 1)
+    assert (gap.start, gap.end) == (0, len(parts[0]))
+    assert gap.reason.startswith("oversized")
+
+
+def test_a_start_is_found_across_the_edges_of_windows_and_blocks(parts):
+    for n_junk in range(2**14 - 12, 2**14 + 14):
+        gap, *records = salvage(FileBytes(io.BytesIO(b"?" * n_junk + b"".join(parts)), block_bytes=7))
+        assert (gap.end, [record.block for record in records]) == (n_junk, BLOCKS)
+
+
+def test_memory_does_not_grow_with_the_archive(parts, tmp_path):
+    (tmp_path / "large").write_bytes((b"".join(parts) + b"?" * 2**20) * 20)
+    tracemalloc.start()
+    with (tmp_path / "large").open("rb") as file:
+        n_entries = sum(1 for _ in salvage(FileBytes(file, block_bytes=2**16)))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert n_entries == 20 * (len(parts) + 1)
+    assert peak < 2**20
+
+
+def test_large_archives_give_the_same_rows_and_long_gaps_come_in_pieces(spark, parts, tmp_path):
+    junk = b"?" * (5 << 20)
+    (tmp_path / "crawl ä 100%.warc").write_bytes(parts[0] + junk + parts[1])
+    (tmp_path / "small.warc").write_bytes(parts[2])
+    whole, by_block = (
+        read_archives(spark, str(tmp_path), in_memory_bytes=limit).toArrow().drop("fields").to_pylist()
+        for limit in (1 << 30, len(parts[2]))
+    )
+    assert len(whole) == len(by_block) == 5
+    assert all(row in by_block for row in whole)
+    assert [row["payload"] for row in by_block if row["damage"]] == [junk[: 4 << 20], junk[4 << 20 :]]
+
+
 def test_round_trip_with_revisits_and_odd_rows(spark, tmp_path):
     tricky, huge = "ä\0\r\n\r\nWARC/1.1\r\n", "x" * (17 << 20)
     rows = [(1, "u", tricky), (3, "a b\r\nX: y", tricky), (None, None, tricky), (4, "u", None), (5, "u", "")]

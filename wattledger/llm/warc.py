@@ -1,7 +1,8 @@
 """Write web pages to WARC archives, and salvage the records of archives that may be damaged.
 
 Spark's own writer and reader move the bytes, so any file system that Spark reaches will do, and a
-task that is lost or repeated leaves no half or double archive.
+task that is lost or repeated leaves no half or double archive. Only large archives are read through
+Arrow, because Spark hands over a binary file in one piece.
 """
 
 from __future__ import annotations
@@ -9,6 +10,8 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import replace
 from datetime import UTC, datetime
 from urllib.parse import quote
 
@@ -21,8 +24,9 @@ from wattledger.filesystem import Location
 from wattledger.llm.arrays import portions
 from wattledger.llm.cluster import durable, ship_library
 from wattledger.llm.texts import byte_lengths
-from wattledger.llm.warc_format import Gap, Record, gzip_member, record_bytes, salvage, sha1_base32
+from wattledger.llm.warc_format import Archive, FileBytes, Gap, Record, gzip_member, record_bytes, salvage, sha1_base32
 from wattledger.operators.joins import join_summary
+from wattledger.sources.file_contents import open_folder
 
 GAP = "gap"
 
@@ -31,6 +35,7 @@ _HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nCo
 _UNSAFE_IN_URI = re.compile(r"[\x00-\x20\x7f]")
 _MEBIBYTE = 1 << 20
 _HEADER_BYTES = 512
+_GAP_ROW_BYTES = 4 * _MEBIBYTE
 _ENTRIES = pa.schema(
     {
         "path": pa.string(),
@@ -87,25 +92,32 @@ def write_archives(
             written.move(name, written, name.removesuffix(".txt") + ".warc.gz")
 
 
-def read_archives(spark: SparkSession, path: str, max_member_bytes: int = 1 << 30) -> DataFrame:
+def read_archives(
+    spark: SparkSession, path: str, max_member_bytes: int = 1 << 30, in_memory_bytes: int = 64 * _MEBIBYTE
+) -> DataFrame:
     """Every sound record in the plain or gzipped archives at ``path``, and every gap between them.
 
     A row has its file's ``path`` and its byte range ``start`` to ``end``. A record has ``record_type``,
     ``record_id``, ``url``, all ``fields`` by lower-case name, its ``payload`` and the payload's base32
     SHA-1 as ``payload_digest``. A gap has the type ``gap``, the failed check as ``damage``, and the
-    quarantined bytes as ``payload``. An empty file gives no rows, and a foreign one a single gap.
+    quarantined bytes as ``payload``. A long gap has a row for every 4 MiB. An empty file gives no rows,
+    and a foreign one is all gap.
 
-    A task reads an archive whole, so each must fit into its memory.
+    An archive of more than ``in_memory_bytes`` is read block by block, with the same result, so a task
+    needs memory for its largest member only. It must lie where Arrow reaches it: a mount, HDFS, S3 or GCS.
     """
     ship_library(spark)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file, content in zip(batch["path"], batch["content"], strict=True):
-                yield from _entry_batches(file.as_py(), content.as_py(), max_member_bytes)
+                with _opened(file.as_py(), content.as_py()) as data:
+                    yield from _entry_batches(file.as_py(), data, max_member_bytes)
 
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(read, from_arrow_schema(_ENTRIES))
+    files = spark.read.format("binaryFile").load(path)
+    small = files.where(F.col("length") <= in_memory_bytes).select("path", "content")
+    large = files.where(F.col("length") > in_memory_bytes).select("path", F.lit(None).cast("binary"))
+    return small.union(large).mapInArrow(read, from_arrow_schema(_ENTRIES))
 
 
 def catalogue(entries: DataFrame) -> DataFrame:
@@ -173,9 +185,28 @@ def _less_final_zero(members: bytes) -> bytes:
     return (members if members.endswith(b"\0") else members + gzip_member(b""))[:-1]
 
 
-def _entry_batches(path: str, data: bytes, max_member_bytes: int) -> Iterator[pa.RecordBatch]:
+@contextmanager
+def _opened(path: str, content: bytes | None) -> Iterator[Archive]:
+    if content is not None:
+        yield content
+        return
+    system, name = open_folder(path)
+    with system.open_input_file(name) as file:
+        yield FileBytes(file)
+
+
+def _with_short_gaps(entries: Iterator[Record | Gap]) -> Iterator[Record | Gap]:
+    for entry in entries:
+        if isinstance(entry, Record):
+            yield entry
+            continue
+        for start in range(entry.start, entry.end, _GAP_ROW_BYTES):
+            yield replace(entry, start=start, end=min(start + _GAP_ROW_BYTES, entry.end))
+
+
+def _entry_batches(path: str, data: Archive, max_member_bytes: int) -> Iterator[pa.RecordBatch]:
     rows, n_bytes = [], 0
-    for entry in salvage(data, max_member_bytes):
+    for entry in _with_short_gaps(salvage(data, max_member_bytes)):
         rows.append({"path": path, "start": entry.start, "end": entry.end, **_described(entry, data)})
         n_bytes += len(rows[-1]["payload"]) + _HEADER_BYTES
         if n_bytes >= 4 * _MEBIBYTE:
@@ -184,7 +215,7 @@ def _entry_batches(path: str, data: bytes, max_member_bytes: int) -> Iterator[pa
     yield pa.RecordBatch.from_pylist(rows, _ENTRIES)
 
 
-def _described(entry: Record | Gap, data: bytes) -> dict[str, object]:
+def _described(entry: Record | Gap, data: Archive) -> dict[str, object]:
     if isinstance(entry, Gap):
         return {"record_type": GAP, "payload": data[entry.start : entry.end], "damage": entry.reason}
     payload = entry.payload

@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import os
 import re
 import zlib
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
+from typing import BinaryIO
 
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _MEMBER_START = b"\x1f\x8b\x08"
 _ANY_START = re.compile(_MEMBER_START + b"|" + _VERSION_LINE.pattern)
 _BLANK_LINE = b"\r\n\r\n"
+_HEADER_END = re.compile(_BLANK_LINE)
+_LONGEST_MARK = len(b"WARC/1.1\r\n")
 _FOLD = re.compile(r"\r\n[ \t]+")
 _REQUIRED_FIELDS = frozenset(("warc-type", "warc-record-id", "warc-date", "content-length"))
 _MAX_HEADER_BYTES = 1 << 24
@@ -45,6 +49,30 @@ class Gap:
     reason: str
 
 
+class FileBytes:
+    """A seekable file that is sliced like bytes. Only the block that was read last stays in memory."""
+
+    def __init__(self, file: BinaryIO, block_bytes: int = 8 << 20) -> None:
+        self._file, self._block_bytes = file, block_bytes
+        self._length = file.seek(0, os.SEEK_END)
+        self._start, self._block = 0, b""
+
+    def __len__(self) -> int:
+        return self._length
+
+    def __getitem__(self, span: slice) -> bytes:
+        start, end, _ = span.indices(self._length)
+        if start >= end:
+            return b""
+        if start < self._start or end > self._start + len(self._block):
+            self._start = self._file.seek(start)
+            self._block = self._file.read(max(end - start, self._block_bytes))
+        return self._block[start - self._start : end - self._start]
+
+
+Archive = bytes | FileBytes
+
+
 class _Damaged(Exception):
     pass
 
@@ -64,30 +92,30 @@ def gzip_member(content: bytes, level: int = 4) -> bytes:
     return zlib.compress(content, level, _GZIP_FRAMING)
 
 
-def salvage(data: bytes, max_member_bytes: int = 1 << 30) -> Iterator[Record | Gap]:
+def salvage(data: Archive, max_member_bytes: int = 1 << 30) -> Iterator[Record | Gap]:
     """The records of a plain or gzipped archive, and the gaps between them, in order.
 
     A record is sound if its gzip checksum, version line, fields, length, end and block digest are.
     After a failed check, reading goes on at the next gzip member or version line that passes them all.
-    A member that inflates beyond ``max_member_bytes`` is a gap too.
+    A member that inflates beyond ``max_member_bytes`` is a gap too, as is a plain record with a longer block.
     """
     return _scan(data, _ANY_START, max_member_bytes)
 
 
-def _scan(data: bytes, starts: re.Pattern[bytes], max_member_bytes: int) -> Iterator[Record | Gap]:
+def _scan(data: Archive, starts: re.Pattern[bytes], max_member_bytes: int) -> Iterator[Record | Gap]:
     position, gap = 0, None
     while position < len(data):
         try:
-            if starts is _ANY_START and data.startswith(_MEMBER_START, position):
+            if starts is _ANY_START and _stands_at(data, position, _MEMBER_START):
                 content, end = _inflate(data, position, max_member_bytes)
-                entries = [replace(entry, start=position, end=end) for entry in _scan(content, _VERSION_LINE, 0)]
+                within = _scan(content, _VERSION_LINE, max_member_bytes)
+                entries = [replace(entry, start=position, end=end) for entry in within]
             else:
-                entries = [_parse_record(data, position)]
+                entries = [_parse_record(data, position, max_member_bytes)]
                 end = entries[0].end
         except _Damaged as damage:
             gap = gap or Gap(position, len(data), str(damage))
-            following = starts.search(data, position + 1)
-            position = following.start() if following else len(data)
+            position = _find(data, starts, position + 1, len(data)) or len(data)
             continue
         if gap:
             yield replace(gap, end=position)
@@ -97,7 +125,19 @@ def _scan(data: bytes, starts: re.Pattern[bytes], max_member_bytes: int) -> Iter
         yield gap
 
 
-def _inflate(data: bytes, start: int, max_bytes: int) -> tuple[bytes, int]:
+def _stands_at(data: Archive, position: int, mark: bytes) -> bool:
+    return data[position : position + len(mark)] == mark
+
+
+def _find(data: Archive, marks: re.Pattern[bytes], start: int, end: int) -> int | None:
+    """Where the first of some marks begins between two positions. Windows overlap, so none is cut in two."""
+    for position in range(start, min(end, len(data)), _READ_BYTES):
+        if found := marks.search(data[position : min(position + _READ_BYTES + _LONGEST_MARK, end)]):
+            return position + found.start()
+    return None
+
+
+def _inflate(data: Archive, start: int, max_bytes: int) -> tuple[bytes, int]:
     """The content of the gzip member at ``start``, and where the member ends."""
     inflater, content, position = zlib.decompressobj(_GZIP_FRAMING), bytearray(), start
     while not inflater.eof:
@@ -114,18 +154,21 @@ def _inflate(data: bytes, start: int, max_bytes: int) -> tuple[bytes, int]:
     return bytes(content), position - len(inflater.unused_data)
 
 
-def _parse_record(data: bytes, start: int) -> Record:
-    version = _VERSION_LINE.match(data, start)
+def _parse_record(data: Archive, start: int, max_bytes: int) -> Record:
+    version = _VERSION_LINE.match(data[start : start + _LONGEST_MARK])
     if not version:
         raise _Damaged("no version line")
-    header_end = data.find(_BLANK_LINE, version.end(), version.end() + _MAX_HEADER_BYTES)
-    if header_end < 0:
+    header_start = start + version.end()
+    header_end = _find(data, _HEADER_END, header_start, header_start + _MAX_HEADER_BYTES)
+    if header_end is None:
         raise _Damaged("cut header")
-    fields = _parse_fields(data[version.end() : header_end + 2])
+    fields = _parse_fields(data[header_start : header_end + 2])
     block_start = header_end + len(_BLANK_LINE)
     block_end = block_start + int(fields["content-length"])
-    if not data.startswith(_BLANK_LINE, block_end):
+    if not _stands_at(data, block_end, _BLANK_LINE):
         raise _Damaged("wrong length")
+    if block_end - block_start > max_bytes:
+        raise _Damaged("oversized record")
     block = data[block_start:block_end]
     if not _has_digest(block, fields.get("warc-block-digest", "")):
         raise _Damaged("wrong digest")
