@@ -13,10 +13,12 @@ import pytest
 from tests.building import HEADER, clock, data_files, instant, month, reading_document, report_of, rows_of
 from tests.comparing import assert_same_rows
 from wattledger import Settings
+from wattledger.functions.money import AMOUNTS
 from wattledger.operators.prices import last_listed_prices
 from wattledger.plans import combine, dashboard, landing, quality, reports
 from wattledger.plans.importing import import_folder
 from wattledger.sinks import exports
+from wattledger.workspace import Output
 
 JUNE = [f"2025-06-01T{hour:02d}:00:00" for hour in range(4)]
 PRICE_LINES = [(1, "p.csv", "timeStamp;value"), (2, "p.csv", f"{JUNE[0]};10,0"), (3, "p.csv", f"{JUNE[1]};-1 snt")]
@@ -176,10 +178,26 @@ def test_many_meters_share_a_bounded_number_of_folders(spark, tables, output_dir
     assert len({file.parent for file in files}) <= 64
 
 
-def test_a_repeated_task_leaves_one_whole_file(tmp_path):
-    for content in (b"first attempt", b"second"):
-        list(exports._write_files(tmp_path.as_uri(), [pa.record_batch({"name": ["y/a.csv"], "content": [content]})]))
-    assert [file.read_bytes() for file in data_files(tmp_path, "")] == [b"second"]
+def test_a_repeated_task_leaves_one_whole_file_and_passes_on_only_divided_ones(tmp_path):
+    labels = {"data_year": 2025, "customer_id": 5, "shelf": 0}
+    for line in ("first attempt", "second"):
+        whole, divided = ({**labels, "meter_id": n, "file": n, "n_rows": n, "line": line} for n in (1, 2))
+        left = exports._write_whole_files(tmp_path.as_uri(), [pa.RecordBatch.from_pylist([whole, divided])])
+        assert pa.Table.from_batches(left).to_pylist() == [divided]
+    assert [file.read_text() for file in data_files(tmp_path, "")] == [f"{HEADER}\nsecond\n"]
+
+
+@pytest.mark.parametrize("n_tasks", [1, 2, 7])
+def test_combined_files_are_the_same_however_their_rows_are_divided(spark, output_dir, spark_conf, n_tasks):
+    spark_conf({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    labels = ["2025 AS data_year", "id DIV 4 AS meter_id", "5 AS customer_id", "4 AS n_rows", "-id AS place"]
+    fields = ["string(nullif(id % 4, 2)) AS ts_text", *(f"1.5D AS {amount}" for amount in AMOUNTS)]
+    hours = spark.range(12, numPartitions=n_tasks).selectExpr(*labels, *fields)
+    exports.write_combined_files(hours, Output(spark, output_dir), ["place"], ())
+    with pytest.raises(ValueError, match="fewer rows"):
+        exports.write_combined_files(hours.where("id > 0"), Output(spark, output_dir), ["place"], ())
+    expected = [HEADER, *(f"{time},1.5,1.5,1.5" for time in (3, 1, 0))]
+    assert [file.read_text().splitlines() for file in data_files(output_dir / "combined", "")] == [expected] * 3
 
 
 def test_a_years_refresh_reaches_the_views_and_keeps_the_other_years(spark, tables, output_dir):

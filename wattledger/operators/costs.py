@@ -35,9 +35,10 @@ def price_readings(readings: DataFrame, prices: DataFrame, margin: float, how: s
 
 
 def price_like_service(entries: DataFrame, prices: DataFrame, margin: float) -> DataFrame:
-    """Price entries in the web service's form: rounded amounts and a constant offset."""
+    """Price entries in the web service's form: rounded amounts and a constant offset, or else a null ``ts_text``."""
     text = F.concat(stamps.without_offset("ts_text"), F.lit(SERVICE_OFFSET))
-    return entries.join(prices, "ts_local").withColumns({"ts_text": text, **money.rounded_amounts("wh", PRICE, margin)})
+    amounts = money.rounded_amounts("wh", PRICE, margin)
+    return entries.join(prices, "ts_local", "left").withColumns({"ts_text": text, **amounts})
 
 
 def compare_with_fixed(

@@ -122,15 +122,21 @@ def account_for_entries(documents: DataFrame) -> DataFrame:
 
 
 def service_entries(documents: DataFrame) -> DataFrame:
-    """The entries that the web service bills, with ``ts_local`` and ``wh``.
+    """The entries that the web service reads, with ``ts_local``, ``wh`` and their number per document, ``n_rows``.
 
-    It takes the netted list even if that is empty, derives no times and keeps repeated ones.
+    It takes the netted list even if that is empty, derives no times and keeps repeated ones. An entry
+    that it doesn't bill has a null ``ts_local``.
     """
-    values = F.coalesce("month.hourly_values_netted", "month.hourly_values")
-    entries = _months(documents).select("*", F.posexplode(values).alias("entry_pos", "entry")).drop("month")
-    timed = entries.withColumns({"ts_local": parse_local_stamp("entry.t"), "wh": F.col("entry.v")})
+
+    def values_of(month: Column) -> Column:
+        return F.coalesce(month["hourly_values_netted"], month["hourly_values"])
+
+    total = F.aggregate("months", F.lit(0).cast("bigint"), lambda n, month: n + length_of(values_of(month)))
+    months = _months(documents.withColumn("n_rows", total))
+    entries = months.select("*", F.posexplode(values_of(F.col("month"))).alias("entry_pos", "entry")).drop("month")
     in_year = F.substring("entry.t", 1, 4).try_cast("int") == F.col("data_year")
-    return timed.where(in_year & F.col("wh").isNotNull() & F.col("ts_local").isNotNull()).drop("entry")
+    billed_time = F.when(in_year & F.col("entry.v").isNotNull(), parse_local_stamp("entry.t"))
+    return entries.withColumns({"ts_local": billed_time, "wh": F.col("entry.v")}).drop("entry")
 
 
 def completeness_log(documents: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions import clock
+from wattledger.functions.columns import length_of
 from wattledger.functions.money import AMOUNTS
 from wattledger.operators import costs, prices, reading_documents, rollups
 from wattledger.operators.feed import current_readings, time_span
@@ -53,9 +54,9 @@ def combine_service_export(
     priced = costs.price_like_service(entries, file_prices(spark, data_dir, settings), settings.spot_margin)
 
     columns = [*METER_YEAR, "month_pos", "entry_pos", "ts_text", *AMOUNTS]
-    hours = output.save("service_hours", priced.select(*columns, "customer_id"))
+    hours = output.save("service_hours", priced.select(*columns, "customer_id", "n_rows"))
     write_combined_files(hours, output, ["ts_text", "month_pos", "entry_pos"], settings.years, "service_combined")
-    return hours.select(*columns)
+    return hours.where(F.col("ts_text").isNotNull()).select(*columns)
 
 
 def feed_hourly_costs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -149,14 +150,14 @@ def _combine(output: Output, documents: DataFrame, hourly_prices: DataFrame, set
     a row for each document without readings, so the report is exact without a second parse.
     """
     carried = [*METER_YEAR, *FETCH_ORDER, "customer_id", "n_unreadable", "n_entries"]
-    readings = reading_documents.with_readings(documents).select(*carried, F.inline_outer("readings"))
+    counted = reading_documents.with_readings(documents).withColumn("n_rows", length_of("readings"))
+    readings = counted.select(*carried, "n_rows", F.inline_outer("readings"))
     joined = costs.price_readings(readings, hourly_prices, settings.spot_margin, how="left")
     hours = output.save("hours", joined.drop("place", "wh"))
 
-    priced = hours.where(F.col("ts_utc").isNotNull())
-    write_combined_files(priced, output, ["ts_utc", "ts_local"], settings.years)
+    write_combined_files(hours, output, ["ts_utc", "ts_local"], settings.years)
     output.report("combine", _losses(hours), hourly_prices.agg(*time_span("price")))
-    return priced
+    return hours.where(F.col("ts_utc").isNotNull())
 
 
 def _losses(hours: DataFrame) -> DataFrame:

@@ -7,8 +7,10 @@ import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
+from itertools import groupby, pairwise
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +18,6 @@ from pyspark.sql import functions as F
 from wattledger.filesystem import Location, NewFolder
 from wattledger.functions.money import AMOUNTS
 from wattledger.functions.stamps import local_stamp
-from wattledger.session import cluster_width
 from wattledger.sources.combined_files import HEADER
 from wattledger.sources.file_contents import open_folder
 from wattledger.sources.price_files import PRICE_COLUMNS, PRICE_SEPARATOR
@@ -31,6 +32,8 @@ COMBINED_FOLDER = "combined"
 
 # A year's combined files are spread over so many folders, however many meters there are.
 _SHELVES = 64
+_FILE_LABELS = ("data_year", "meter_id", "customer_id")
+_FILE_NAME = "data_year={data_year}/{shelf:02d}/customer_id={customer_id},meter_id={meter_id},combined.csv"
 
 
 def write_landed_documents(documents: DataFrame, output: Output, years: Sequence[int]) -> DataFrame:
@@ -63,34 +66,59 @@ def write_combined_files(
 
     The names carry the labels that the loaders look for, so the folder is a valid drop folder. A file
     comes from one document, which bounds it. Tasks write the files themselves; no step visits them all.
+
+    Each row tells in ``n_rows`` how many rows its file has here, including those that give no line
+    because their ``ts_text`` is null. A task that holds them all writes the file where they lie, so only
+    files whose rows are divided among tasks are shuffled.
     """
-    shelf = F.pmod(F.xxhash64("meter_id"), F.lit(_SHELVES))
-    pattern = "data_year=%d/%02d/customer_id=%d,meter_id=%d,combined.csv"
-    line = F.concat(F.concat_ws(",", "ts_text", *AMOUNTS), F.lit("\n"))
-    lines = F.sort_array(F.collect_list(F.struct(*order, line.alias("line"))))["line"]
-    by_file = hours.repartition(cluster_width(output.spark), "data_year", "meter_id")
-    files = by_file.groupBy("data_year", "meter_id", "customer_id").agg(
-        F.format_string(pattern, "data_year", shelf, "customer_id", "meter_id").alias("name"),
-        F.concat(F.lit(HEADER + "\n"), F.array_join(lines, "")).cast("binary").alias("content"),
+    rows = hours.select(
+        *_FILE_LABELS,
+        F.xxhash64(*_FILE_LABELS).alias("file"),
+        F.pmod(F.xxhash64("meter_id"), F.lit(_SHELVES)).alias("shelf"),
+        "n_rows",
+        *order,
+        F.when(F.col("ts_text").isNotNull(), F.concat_ws(",", "ts_text", *AMOUNTS)).alias("line"),
     )
 
     def write(aside: str) -> None:
-        files.mapInArrow(partial(_write_files, aside), "n_files bigint").write.format("noop").mode("append").save()
+        def less_whole_files(some: DataFrame) -> DataFrame:
+            ordered = some.sortWithinPartitions("file", *_FILE_LABELS, *order)
+            return ordered.mapInArrow(partial(_write_whole_files, aside), rows.schema)
+
+        divided = less_whole_files(rows).repartition(*_FILE_LABELS)
+        if n_left := less_whole_files(divided).count():
+            raise ValueError(f"{n_left} rows belong to files that have fewer rows than their n_rows.")
 
     _replace_years(output, folder, years, write)
 
 
-def _write_files(aside: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A file gets its one name only when it is whole, so a repeated task leaves no half or double."""
+def _write_whole_files(aside: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write the files of which the batches hold every row, and pass on the rows of the others.
+
+    A file gets its one name only when it is whole, so a repeated task leaves no half or double.
+    """
     system, root = open_folder(aside)
     unfinished = f"{root}/{uuid.uuid4()}"
-    for batch in batches:
-        for name, content in zip(batch["name"].to_pylist(), batch["content"], strict=True):
+    for name, parts in groupby(_cut_between_files(batches), _file_name):
+        rows = pa.Table.from_batches(parts)
+        if len(rows) < rows["n_rows"][0].as_py():
+            yield from rows.to_batches()
+        elif len(lines := rows["line"].combine_chunks().drop_null().cast(pa.binary())):
+            body = pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines), b"\n")[0].as_py()
             with system.open_output_stream(unfinished, compression=None) as stream:
-                stream.write(content.as_buffer())
+                stream.write(b"%b\n%b\n" % (HEADER.encode(), body))
             system.create_dir(posixpath.dirname(f"{root}/files/{name}"))
             system.move(unfinished, f"{root}/files/{name}")
-        yield pa.record_batch({"n_files": [len(batch)]})
+
+
+def _cut_between_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start, end in pairwise([0, *pc.run_end_encode(batch["file"]).run_ends.to_pylist()]):
+            yield batch[start:end]
+
+
+def _file_name(rows: pa.RecordBatch) -> str:
+    return _FILE_NAME.format_map({label: rows[label][0].as_py() for label in (*_FILE_LABELS, "shelf")})
 
 
 def _replace_years(output: Output, folder: str, years: Sequence[int], write: Callable[[str], None]) -> None:
