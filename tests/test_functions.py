@@ -14,6 +14,7 @@ from tests.building import clock, instant, rows_of
 from wattledger.functions import clock as clocks
 from wattledger.functions import display, money, numbers, stamps
 from wattledger.functions.strict_json import parse_json
+from wattledger.operators import rollups
 from wattledger.sources.combined_files import is_good_line
 
 HELSINKI = "Europe/Helsinki"
@@ -157,6 +158,21 @@ def test_exact_sums_equal_those_of_decimal_arithmetic(spark):
     assert rows_of(groups.agg(money.exact_sum("amount").alias("total"))) == expected
 
 
+def test_amounts_beyond_the_decimal_type_are_rounded_too(check):
+    expected = {"1000000000000.75": 1000000000.001, "-1000000000000.25": -1000000000.0, "1e300": 1e300 / 1000}
+    check(lambda text: money.rounded_amounts(text.cast("double"), F.lit(1.0), 0.6)["consumption_kwh"], expected)
+
+
+def test_the_annual_page_says_which_figures_an_absurd_amount_spoils(spark):
+    rows = [(1, instant("2025-03-05 12:00"), 2.0, 5.0, 1e18), (1, instant("2025-04-05 12:00"), 0.0, 5.0, 0.5)]
+    hours = spark.createDataFrame(rows, ["meter_id", "ts_utc", *money.AMOUNTS])
+    assert rows_of(rollups.annual_page(rollups.on_calendar(hours, HELSINKI), 8.5)) == [
+        (1, "2025", "out of range", "2.00 kWh", "out of range", "out of range"),
+        (1, "2025-03", "out of range", "2.00 kWh", "out of range", "out of range"),
+        (1, "2025-04", None, "0.00 kWh", "0.50 EUR", "spent more 0.50 EUR"),
+    ]
+
+
 def test_cost_includes_the_margin_and_may_be_negative(check):
     expected = {"10": pytest.approx(0.159), "-1": pytest.approx(-0.006)}
     check(lambda text: money.spot_cost(money.to_kwh(F.lit(1500)), text.cast("double"), 0.6), expected)

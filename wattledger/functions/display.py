@@ -13,6 +13,8 @@ ENERGY_UNIT = "kWh"
 MONEY_UNIT = "EUR"
 PRICE_UNIT = "snt/kWh"
 
+OUT_OF_RANGE = "out of range"
+
 
 def amount_text(amount: ColumnOrName, unit: str) -> Column:
     """Two decimals and a unit: '1234.50 kWh'. Halves go away from zero, and zero has no sign."""

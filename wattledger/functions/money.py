@@ -88,5 +88,5 @@ def _exact_price(price: ColumnOrName) -> Column:
 
 
 def _rounded(decimal: Column, too_large: Column, places: int) -> Column:
-    """Halves go away from zero. A value beyond the decimal type keeps its floating-point form."""
-    return F.coalesce(F.round(decimal, places).cast("double"), too_large)
+    """Halves go away from zero. A value beyond the decimal type is rounded from its floating-point form."""
+    return F.coalesce(F.round(decimal, places).cast("double"), F.round(too_large, places))

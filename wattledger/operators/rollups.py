@@ -154,8 +154,13 @@ def axis_limits(hours: DataFrame) -> DataFrame:
 def annual_page(hours: DataFrame, fixed_price: float) -> DataFrame:
     """Price, use, cost and savings of each meter's months and years, as display text.
 
-    Amounts are summed as decimals, so the text doesn't depend on the order of the rows.
+    Amounts are summed as decimals, so the text doesn't depend on the order of the rows. An hourly
+    amount of 1e18 or more can't be; the figures that rest on it say 'out of range'.
     """
+
+    def shown(text: Column, total: Column) -> Column:
+        return F.when(total.isNull(), display.OUT_OF_RANGE).otherwise(text)
+
     months = hours.groupBy("meter_id", "month_start").agg(*[money.exact_sum(name).alias(name) for name in (KWH, COST)])
     labels = F.array(clock.month_label("month_start"), F.date_format("month_start", "yyyy"))
     periods = months.withColumn("period_label", F.explode(labels)).groupBy("meter_id", "period_label")
@@ -164,10 +169,10 @@ def annual_page(hours: DataFrame, fixed_price: float) -> DataFrame:
     savings = kwh * (money.exact(fixed_price) * money.exact(0.01)) - cost
     mark = F.when(F.signum(savings) * F.signum(kwh) < 0, money.DEARER).otherwise(money.CHEAPER)
     return periods.agg(
-        display.price_text(mark, display.exact_effective_price(cost, kwh)).alias("price_text"),
-        display.amount_text(kwh, display.ENERGY_UNIT).alias("consumption_text"),
-        display.amount_text(cost, display.MONEY_UNIT).alias("cost_text"),
-        display.savings_text(savings).alias("savings_text"),
+        shown(display.price_text(mark, display.exact_effective_price(cost, kwh)), savings).alias("price_text"),
+        shown(display.amount_text(kwh, display.ENERGY_UNIT), kwh).alias("consumption_text"),
+        shown(display.amount_text(cost, display.MONEY_UNIT), cost).alias("cost_text"),
+        shown(display.savings_text(savings), savings).alias("savings_text"),
     )
 
 
