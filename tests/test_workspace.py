@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+from contextlib import ExitStack
 from pathlib import Path
+from threading import Event
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -11,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wattledger import Settings
-from wattledger.session import configured
+from wattledger.session import configured, meanwhile
 from wattledger.workspace import Output, shared_folder, staged
 
 
@@ -75,3 +77,30 @@ def test_settings_from_the_environment_keep_a_zero():
 def test_settings_refuse_a_price_that_is_no_number():
     with pytest.raises(ValueError, match="spot_margin"):
         Settings(spot_margin=math.nan)
+
+
+def test_overlapping_blocks_leave_a_setting_as_it_was(spark):
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(name)
+    with ExitStack() as first:
+        first.enter_context(configured(spark, {name: 3}))
+        with configured(spark, {name: 3}):
+            first.close()
+    assert spark.conf.get(name) == before
+
+
+def test_a_step_runs_beside_its_block_in_the_callers_pool(spark):
+    context, in_block = spark.sparkContext, Event()
+    context.setLocalProperty("spark.scheduler.pool", "nightly")
+    try:
+        with meanwhile(spark, lambda: in_block.wait(30) and context.getLocalProperty("spark.scheduler.pool")) as pool:
+            in_block.set()
+    finally:
+        context.setLocalProperty("spark.scheduler.pool", None)
+    assert pool.done() and pool.result() == "nightly"
+
+
+def test_a_blocks_failure_comes_before_that_of_the_step_beside_it(spark):
+    with pytest.raises(InterruptedError), meanwhile(spark, lambda: 1 / 0) as step:
+        raise InterruptedError
+    assert isinstance(step.exception(), ZeroDivisionError)

@@ -17,13 +17,14 @@ from wattledger.operators.metering_points import CONSUMPTION
 from wattledger.operators.reading_documents import FETCH_ORDER, METER_YEAR, newest_documents
 from wattledger.plans import dashboard
 from wattledger.plans.inputs import feed_prices, file_prices, read_years
-from wattledger.plans.landing import land_documents, price_vat_export
+from wattledger.plans.landing import PriceExport, land_documents
 from wattledger.plans.store import STORE_NAME, as_stored_hours, open_store, store_hours, stored_hours
+from wattledger.session import meanwhile
 from wattledger.settings import DEFAULTS, Settings
 from wattledger.sinks.catalog import Database
 from wattledger.sinks.exports import write_combined_files
 from wattledger.sources.tables import read_table
-from wattledger.workspace import Output
+from wattledger.workspace import Output, figures_of
 
 _N_REPORTED_PRICES = 5
 
@@ -134,12 +135,22 @@ def _consumption(documents: DataFrame) -> DataFrame:
 
 
 def _refresh(output: Output, data_dir: str, settings: Settings) -> DataFrame:
-    """Land the downloads, export the prices and combine the two; return the priced hours."""
-    landed = land_documents(output, data_dir, settings, per=(*METER_YEAR, "data_type"))
-    entries = price_vat_export(output.spark, data_dir, output.uri, settings)
-    hourly_prices = costs.price_lookup(prices.last_listed_prices(entries), settings.zone)
-    first = entries.orderBy("data_year", "entry_pos").limit(_N_REPORTED_PRICES)
-    output.report("first_prices", first.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("prices")))
+    """Land the downloads, export the prices and combine the two; return the priced hours.
+
+    The prices are worked out while the downloads land, but written only once those have.
+    """
+
+    def prepare_prices() -> tuple[PriceExport, DataFrame, dict[str, object]]:
+        export = PriceExport(output.spark, data_dir, settings)
+        lookup = costs.price_lookup(prices.last_listed_prices(export.entries), settings.zone)
+        first = export.entries.orderBy("data_year", "entry_pos").limit(_N_REPORTED_PRICES)
+        return export, lookup, figures_of(first.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("prices")))
+
+    with meanwhile(output.spark, prepare_prices) as prepared:
+        landed = land_documents(output, data_dir, settings, per=(*METER_YEAR, "data_type"))
+    export, hourly_prices, first_prices = prepared.result()
+    export.write(output)
+    output.record("first_prices", first_prices)
     return _combine(output, _consumption(landed), hourly_prices, settings)
 
 
@@ -155,8 +166,9 @@ def _combine(output: Output, documents: DataFrame, hourly_prices: DataFrame, set
     joined = costs.price_readings(readings, hourly_prices, settings.spot_margin, how="left")
     hours = output.save("hours", joined.drop("place", "wh"))
 
-    write_combined_files(hours, output, ["ts_utc", "ts_local"], settings.years)
-    output.report("combine", _losses(hours), hourly_prices.agg(*time_span("price")))
+    with meanwhile(output.spark, lambda: figures_of(_losses(hours), hourly_prices.agg(*time_span("price")))) as losses:
+        write_combined_files(hours, output, ["ts_utc", "ts_local"], settings.years)
+    output.record("combine", losses.result())
     return hours.where(F.col("ts_utc").isNotNull())
 
 

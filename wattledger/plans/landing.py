@@ -17,7 +17,30 @@ from wattledger.sinks import exports
 from wattledger.sources import documents
 from wattledger.sources.price_files import parse_price_lines
 from wattledger.sources.tables import read_table
-from wattledger.workspace import Output, checkpointed
+from wattledger.workspace import Output, checkpointed, figures_of
+
+
+class PriceExport:
+    """The ``entries`` of each year's newest price download with VAT, worked out but not yet in any output."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings) -> None:
+        downloads = documents.parse_price_documents(read_years(spark, data_dir, "price_documents", settings))
+        price_lists = checkpointed(prices.newest_price_lists(downloads))
+        self.entries = checkpointed(prices.prices_with_vat(price_lists, settings.vat_rate))
+        n_entries = self.entries.count()
+        self._losses = figures_of(
+            price_lists.agg(
+                F.sum("n_unreadable").alias("unreadable_documents"),
+                (F.sum(length_of("prices")) - n_entries).alias("dropped_entries"),
+                F.lit(n_entries).alias("written_prices"),
+            )
+        )
+
+    def write(self, output: Output) -> DataFrame:
+        """Write the price files, report what was left out of them and return their entries."""
+        exports.write_price_files(self.entries, output)
+        output.record("price_export", self._losses)
+        return self.entries
 
 
 def metering_point_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,21 +82,7 @@ def price_vat_export(
 ) -> DataFrame:
     """Add VAT to each year's newest price download and write it to ``prices`` as a ';' file."""
     output = Output(spark, output_dir)
-    downloads = documents.parse_price_documents(read_years(spark, data_dir, "price_documents", settings))
-    price_lists = checkpointed(prices.newest_price_lists(downloads))
-    entries = checkpointed(prices.prices_with_vat(price_lists, settings.vat_rate))
-    exports.write_price_files(entries, output)
-
-    n_written = entries.count()
-    output.report(
-        "price_export",
-        price_lists.agg(
-            F.sum("n_unreadable").alias("unreadable_documents"),
-            (F.sum(length_of("prices")) - n_written).alias("dropped_entries"),
-            F.lit(n_written).alias("written_prices"),
-        ),
-    )
-    return entries
+    return PriceExport(spark, data_dir, settings).write(output)
 
 
 def price_csv_read(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

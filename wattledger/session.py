@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
@@ -31,17 +33,31 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Change settings that Spark takes from the session alone, for the length of a block."""
-    earlier = {name: spark.conf.get(name) for name in settings}
+    """Change settings that Spark takes from the session alone, for the length of a block.
+
+    A setting that has its value already is left alone, so blocks that overlap leave no change behind.
+    """
+    earlier = {name: now for name, value in settings.items() if (now := spark.conf.get(name)) != str(value)}
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
+        for name in earlier:
+            spark.conf.set(name, settings[name])
         yield
     finally:
         for name, value in earlier.items():
             spark.conf.set(name, value)
 
 
+@contextmanager
+def meanwhile(spark: SparkSession, step: Callable[[], object]) -> Iterator[Future]:
+    """Run a step of small jobs beside a block, so that the cluster doesn't stand idle for them.
+
+    The step keeps the caller's job group and pool, and has ended when the block is left. If it
+    fails, that shows only when its result is asked for.
+    """
+    with ThreadPoolExecutor(1) as thread:
+        yield thread.submit(inheritable_thread_target(spark)(step))
+
+
 def cluster_width(spark: SparkSession) -> int:
     """How many tasks keep the cluster busy, even one that starts its executors only on demand."""
     cores = spark.sparkContext.defaultParallelism

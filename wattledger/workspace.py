@@ -90,6 +90,14 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+def figures_of(*summaries: DataFrame) -> dict[str, object]:
+    """The columns of some one-row summaries, as JSON values."""
+    figures: dict[str, object] = {}
+    for summary in summaries:
+        figures.update(json.loads(summary.select(F.to_json(F.struct("*"), _REPORT_FORMAT)).first()[0]))
+    return figures
+
+
 class Output(Location):
     """The folder that holds a job's tables, exports and reports, each under a fixed name.
 
@@ -131,9 +139,10 @@ class Output(Location):
 
     def report(self, name: str, *summaries: DataFrame) -> dict[str, object]:
         """Log the figures of some one-row summaries and keep them as reports/<name>.json."""
-        figures: dict[str, object] = {}
-        for summary in summaries:
-            figures.update(json.loads(summary.select(F.to_json(F.struct("*"), _REPORT_FORMAT)).first()[0]))
+        return self.record(name, figures_of(*summaries))
+
+    def record(self, name: str, figures: dict[str, object]) -> dict[str, object]:
+        """Like ``report``, for figures that are at hand."""
         text = json.dumps(figures)
         (self / f"reports/{name}.json").write_text(text + "\n")
         log.info("%s: %s", name, text)
