@@ -12,7 +12,8 @@ from tests.building import instant
 from wattledger.jobs import all_jobs
 from wattledger.operators import costs, prices, reading_documents
 from wattledger.operators.joins import broadcast_if_small, join_summary
-from wattledger.plans import charts, dashboard, portfolio
+from wattledger.plans import charts, dashboard, portfolio, store
+from wattledger.sources.documents import parse_reading_documents
 from wattledger.sources.tables import read_table
 
 JOBS = all_jobs()
@@ -116,3 +117,15 @@ def test_a_hot_key_is_split_when_joined_with_its_summary(spark, spark_conf, plan
     joined = join_summary(rows, rows.groupBy("key").count(), ["key"], how)
     assert joined.toArrow().num_rows == 50_000
     assert "skew=true" in plan_of(joined)
+
+
+@pytest.mark.parametrize("step", ["newest_readings", "as_stored_hours"])
+def test_a_refresh_sorts_hours_only_once_they_are_shuffled(spark, sample_dir, plan_of, step):
+    if step == "newest_readings":
+        documents = parse_reading_documents(read_table(spark, sample_dir, "reading_documents"))
+        chosen = reading_documents.newest_readings(documents)
+    else:
+        origin = {"ts_local": F.col("ts_utc").cast("timestamp_ntz"), "fetched_at": F.col("ts_utc"), "doc_id": F.lit(1)}
+        chosen = store.as_stored_hours(read_table(spark, sample_dir, "consumption_data").withColumns(origin))
+    after_shuffle, before_shuffle = plan_of(chosen).split("Exchange hashpartitioning(meter_id")
+    assert (before_shuffle.count("Sort ["), after_shuffle.count("Sort [")) == (0, 1)

@@ -22,7 +22,7 @@ from wattledger.functions.money import to_kwh
 from wattledger.functions.stamps import parse_local_stamp
 from wattledger.operators.joins import broadcast_if_small, join_summary
 from wattledger.operators.series import with_following
-from wattledger.operators.versions import latest
+from wattledger.operators.versions import latest, latest_of_few
 from wattledger.sources.documents import parse_reading_documents
 from wattledger.workspace import materialized
 
@@ -77,7 +77,8 @@ def newest_readings(documents: DataFrame) -> DataFrame:
     order = (*FETCH_ORDER, *ENTRY_ORDER)
     valued = entry_rows(documents).where(F.col("wh").isNotNull())
     in_year = with_computed(valued, "year", F.year("ts_local")).where(F.col("year") == F.col("data_year"))
-    return latest(in_year.select("meter_id", "ts_local", "customer_id", "wh", *order), ["meter_id", "ts_local"], order)
+    readings = in_year.select("meter_id", "ts_local", "customer_id", "wh", *order)
+    return latest_of_few(readings, ["meter_id", "ts_local"], order)
 
 
 def with_readings(documents: DataFrame) -> DataFrame:

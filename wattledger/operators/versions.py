@@ -20,6 +20,15 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extras:
     return grouped.select(*keys, *(f"_newest.{name}" for name in values), *grouped.columns[len(keys) + 1 :])
 
 
+def latest_of_few(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``latest`` for many keys with few versions each, where map tasks would find little to combine.
+
+    To combine, a map task sorts all the rows that its files unpack into. Here the rows are shuffled
+    first, so a task sorts one shuffle partition, however well the files were compressed.
+    """
+    return latest(rows.repartition(*keys), keys, order)
+
+
 def upsert(existing: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Existing rows with the incoming ones inserted or put in their place; keys are distinct on each side."""
     return existing.join(incoming.select(*keys), list(keys), "left_anti").unionByName(incoming)

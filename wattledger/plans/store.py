@@ -17,7 +17,7 @@ from wattledger.functions.clock import DAY_SECONDS
 from wattledger.functions.money import AMOUNTS
 from wattledger.operators import costs, prices, rollups
 from wattledger.operators.combined_files import FILE_ORDER, newest_lines
-from wattledger.operators.versions import latest, upsert
+from wattledger.operators.versions import latest_of_few, upsert
 from wattledger.plans.inputs import read_sound_hours
 from wattledger.settings import DEFAULTS, Settings
 from wattledger.sinks.catalog import Database
@@ -64,7 +64,8 @@ def store_hours(database: Database, data_dir: str | None, hours: DataFrame, is_s
 def as_stored_hours(hours: DataFrame) -> DataFrame:
     """Priced readings of downloads as rows of the keyed table. Of two clock times with one instant, the later wins."""
     versioned = hours.withColumnsRenamed({"fetched_at": "modified_at", "doc_id": "file_id"})
-    return latest(versioned.select(*StructType.fromDDL(STORE.schema).names, "ts_local"), STORE.keys, ["ts_local"])
+    rows = versioned.select(*StructType.fromDDL(STORE.schema).names, "ts_local")
+    return latest_of_few(rows, STORE.keys, ["ts_local"])
 
 
 def price_correction_merge(
