@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 from itertools import count, permutations
 
 import pyarrow.parquet as pq
@@ -60,6 +61,35 @@ def test_a_correction_rewrites_one_file_of_one_day(open_table, rows, folder):
     assert not list(folder.glob("_journal*"))
 
 
+def test_a_correction_is_joined_only_with_the_rows_near_its_key(open_table, rows, spark_conf, monkeypatch, capsys):
+    spark_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table = open_table(rows(*[(n, FEBRUARY + timedelta(hours=h), 1, "old") for n in range(20) for h in range(24)]))
+    largest_shuffles = []
+
+    def run(step, *_) -> None:
+        step.collect()
+        step.explain("formatted")
+        counts = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", capsys.readouterr().out)
+        largest_shuffles.append(max(map(float, counts)))
+
+    changes = table._changes(rows((7, FEBRUARY, 2, "new")), None)
+    run(changes)
+    monkeypatch.setattr(table, "_commit", run)
+    table._apply(changes)
+    assert largest_shuffles == [1, 1]
+
+
+@pytest.mark.parametrize("n_ranges", [1, 1000])
+def test_an_upsert_finds_null_keys_and_keeps_the_rows_between_its_own(open_table, rows, monkeypatch, n_ranges):
+    monkeypatch.setattr("wattledger.sinks.table.MAX_KEY_RANGES", n_ranges)
+    later = instant("2025-02-01 05:00")
+    keys = [(meter_id, at) for meter_id in (None, 1, 2, 3) for at in (None, JANUARY, FEBRUARY, later)]
+    changed = [(None, FEBRUARY), (1, JANUARY), (1, later), (2, None)]
+    table = open_table(rows(*[(*key, 1, "old") for key in keys]))
+    table.upsert(rows(*[(*key, 2, "new") for key in changed]))
+    assert rows_of(table.read()) == [(*key, 2, "new") if key in changed else (*key, 1, "old") for key in keys]
+
+
 def test_new_keys_stale_versions_and_repeats_rewrite_nothing_and_a_day_gains_files(open_table, rows, folder):
     table = open_table(file_rows=5)
     table.upsert(rows((1, JANUARY, 2, "kept"), (2, JANUARY, 1, "same")))

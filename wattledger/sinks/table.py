@@ -28,6 +28,9 @@ from wattledger.workspace import run_name, staged
 
 LAYOUT_FILE = "_layout.json"
 
+# The most key ranges that an upsert broadcasts. Series that share one widen it, so none is missed.
+MAX_KEY_RANGES = 1_000_000
+
 # Some partitions of a table, each by its ``partition_name``; None stands for all of them.
 Partitions = Collection[str] | None
 
@@ -151,7 +154,8 @@ class PartitionedTable:
         version = F.struct(*self.spec.version, F.lit(0))
         described = F.struct(*self.spec.keys), F.struct(*self.schema.names), version
         file = F.concat_ws("/", partition_name(), "_metadata.file_name")
-        present = self.scan(touched).select(*described, file).toDF("key", "old", "old_version", "_file")
+        near, _ = self._split_by_ranges(self.scan(touched).withColumn("_file", file), incoming)
+        present = near.select(*described, "_file").toDF("key", "old", "old_version", "_file")
         pairs = incoming.select(*described).toDF("key", "new", "new_version").join(present, "key", "left")
         is_update = (F.col("new_version") >= F.col("old_version")) & (F.col("new") != F.col("old"))
         return pairs.where(F.col("_file").isNull() | is_update).select("new.*", "_file")
@@ -160,8 +164,22 @@ class PartitionedTable:
         files = [name for (name,) in changes.select("_file").dropna().distinct().collect()]
         with configured(self.spark, listing_settings(self.spark)):
             affected = self.spark.read.schema(self.schema).parquet(*[f"{self.location}/{name}" for name in files])
-        same_key = [affected[key].eqNullSafe(changes[key]) for key in self.spec.keys]
-        self._commit(affected.join(changes, same_key, "left_anti").union(changes.drop("_file")), files)
+        updates = changes.where(F.col("_file").isNotNull())
+        near, far = self._split_by_ranges(affected, updates)
+        same_key = [near[key].eqNullSafe(updates[key]) for key in self.spec.keys]
+        self._commit(far.union(near.join(updates, same_key, "left_anti")).union(changes.drop("_file")), files)
+
+    def _split_by_ranges(self, stored: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The stored rows that may share a key with ``rows`` and those that can't, told apart without a shuffle.
+
+        All key columns but the last name a *series*, such as a meter. Only the stored rows within the
+        range of the last column that ``rows`` have in their series need to be joined with them.
+        """
+        *series, last = map(F.col, self.spec.keys)
+        range_no = F.pmod(F.xxhash64(*series, F.lit(0)), MAX_KEY_RANGES)
+        ranges = F.broadcast(rows.groupBy(range_no).agg(F.min(last), F.max(last)).toDF("_range_no", "_from", "_to"))
+        is_near = (range_no == F.col("_range_no")) & (last.isNull() | last.between(F.col("_from"), F.col("_to")))
+        return stored.join(ranges, is_near, "left_semi"), stored.join(ranges, is_near, "left_anti")
 
     def _commit(self, rows: DataFrame, replaced: list[str], arrange: Arrangement = balanced) -> None:
         """Put rows in place of some files or partitions. Until the journal is on record, the table is as it was."""
