@@ -3,6 +3,10 @@
 Spark's JDBC writer can only insert, and commits by task. A file must go in whole or not at all,
 so each task opens a DB-API connection and commits file by file. The statements are those that
 PostgreSQL and SQLite share.
+
+SQLite admits one writer at a time, so a load lasts as long as all that is done under its lock.
+There a task first stages its records in a temporary table of its own, which needs no lock, and
+takes its turn only to merge them.
 """
 
 from __future__ import annotations
@@ -12,9 +16,9 @@ import math
 import re
 import sys
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import closing
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
-from itertools import batched, chain
+from itertools import batched, chain, pairwise
 from types import ModuleType
 
 import pyarrow as pa
@@ -27,6 +31,11 @@ from wattledger.functions import clock, stamps
 from wattledger.functions.money import AMOUNTS
 from wattledger.sources.combined_files import data_lines, line_amounts
 
+try:
+    import fcntl
+except ImportError:
+    fcntl = None
+
 # Tasks carry this module's functions with them, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -42,11 +51,13 @@ CREATE_TABLE = """CREATE TABLE IF NOT EXISTS {table} (
     PRIMARY KEY (meter_id, ts_utc)
 )"""
 
+KEY = ("meter_id", "ts_utc")
+
 # The fields of a record: a stored hour's, and those of a line, which also says what file it came from.
-HOUR_FIELDS = ("meter_id", "ts_utc", "customer_id", *AMOUNTS)
+HOUR_FIELDS = (*KEY, "customer_id", *AMOUNTS)
 LINE_FIELDS = (*HOUR_FIELDS, "modified_at", "file_id")
 
-INSERT = "INSERT INTO {table} AS stored ({fields}) VALUES {rows} ON CONFLICT (meter_id, ts_utc) "
+INSERT = "INSERT INTO {table} AS stored ({fields}) {rows} ON CONFLICT (meter_id, ts_utc) "
 
 # Files commit in any order and a lost task is run again, so an older file must never win.
 UPDATE_IF_NEWER = """DO UPDATE SET
@@ -59,6 +70,15 @@ UPDATE_IF_NEWER = """DO UPDATE SET
 # Rows per request to the database; few enough for a client to keep a statement of each length prepared.
 STATEMENT_ROWS = 100
 
+# Stored hours are copied in ranges of the key that hold about so many rows.
+RANGE_ROWS = 250_000
+
+# A task takes its turn once it has staged so many rows; a range fits even if it came out large.
+TURN_ROWS = 2 * RANGE_ROWS
+
+# This is no plain name, so it can't hide the table that is written.
+_STAGE = 'temp."staged records"'
+
 
 @dataclass(frozen=True)
 class RelationalTable:
@@ -78,23 +98,72 @@ class RelationalTable:
     def client(self) -> ModuleType:
         return importlib.import_module(self.module)
 
+    @property
+    def is_sqlite(self) -> bool:
+        return self.module == "sqlite3"
+
     def connect(self) -> closing:
         return closing(self.client.connect(self.dsn, **self.options))
 
     def create(self) -> None:
-        self._execute(CREATE_TABLE.format(table=self.name))
+        """Without row ids, SQLite keeps the rows in the key's own tree and has no second one to write."""
+        self._execute(CREATE_TABLE.format(table=self.name) + (" WITHOUT ROWID" if self.is_sqlite else ""))
 
     def drop(self) -> None:
         self._execute(f"DROP TABLE IF EXISTS {self.name}")
 
-    def insert(self, connection, fields: Sequence[str], records: Sequence[tuple], on_conflict: str) -> None:
-        """Send records with distinct keys. All requests are ready before the first one takes any lock."""
+    def commit_each(
+        self, connection, fields: Sequence[str], transactions: Iterable[Sequence[tuple]], on_conflict: str
+    ) -> Iterator[Exception | None]:
+        """Insert each list of records with distinct keys whole or not at all, and yield its error or None."""
+
+        def insert(rows: str) -> str:
+            return INSERT.format(table=self.name, fields=", ".join(fields), rows=rows) + on_conflict
+
+        if self.is_sqlite:
+            merge = insert(f"SELECT * FROM {_STAGE} WHERE rowid > ? AND rowid <= ?")
+            for bounds in self._stage(connection, fields, transactions):
+                with _turn(connection):
+                    errors = [self._commit(connection, [(merge, span)]) for span in pairwise(bounds)]
+                yield from errors
+        else:
+            for records in transactions:
+                yield self._commit(connection, [(insert(rows), values) for rows, values in self._value_lists(records)])
+
+    def _stage(self, connection, fields: Sequence[str], transactions: Iterable[Sequence[tuple]]) -> Iterator[list[int]]:
+        """Fill the temporary table for one turn after another, and yield the row ids that bound its transactions."""
+        connection.execute("PRAGMA temp_store = MEMORY")
+        connection.execute(f"DROP TABLE IF EXISTS {_STAGE}")
+        connection.execute(f"CREATE TABLE {_STAGE} ({', '.join(fields)})")
+        bounds = [0]
+        for records in transactions:
+            if bounds[-1] >= TURN_ROWS:
+                yield bounds
+                connection.execute(f"DELETE FROM {_STAGE}")
+                bounds = [0]
+            for rows, values in self._value_lists(records):
+                connection.execute(f"INSERT INTO {_STAGE} {rows}", values)
+            connection.commit()
+            bounds.append(bounds[-1] + len(records))
+        yield bounds
+
+    def _value_lists(self, records: Sequence[tuple]) -> Iterator[tuple[str, list]]:
         mark = "?" if self.client.paramstyle == "qmark" else "%s"
-        row = f"({', '.join([mark] * len(fields))})"
-        requests = [(", ".join([row] * len(some)), list(chain(*some))) for some in batched(records, STATEMENT_ROWS)]
-        cursor = connection.cursor()
-        for rows, values in requests:
-            cursor.execute(INSERT.format(table=self.name, fields=", ".join(fields), rows=rows) + on_conflict, values)
+        for some in batched(records, STATEMENT_ROWS):
+            row = f"({', '.join([mark] * len(some[0]))})"
+            yield f"VALUES {', '.join([row] * len(some))}", list(chain(*some))
+
+    def _commit(self, connection, requests: Sequence[tuple[str, Sequence]]) -> Exception | None:
+        """All requests are ready before the first one takes any lock."""
+        try:
+            cursor = connection.cursor()
+            for statement, values in requests:
+                cursor.execute(statement, values)
+            connection.commit()
+        except self.client.DatabaseError as error:
+            connection.rollback()
+            return error
+        return None
 
     def _execute(self, statement: str) -> None:
         with self.connect() as connection:
@@ -103,18 +172,28 @@ class RelationalTable:
 
 
 def copy_hours(hours: DataFrame, table: RelationalTable) -> int:
-    """Insert the stored hours that the table lacks, and return how many hours were offered."""
+    """Insert the stored hours that the table lacks, and return how many hours were offered.
+
+    Spark sorts them by the key, so that a transaction touches few pages however large the table is.
+    Tasks start in the order of their ranges, so most add to the table's end, which costs least.
+    """
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with table.connect() as connection:
-            for batch in batches:
-                table.insert(connection, HOUR_FIELDS, _records(batch.columns), "DO NOTHING")
-                connection.commit()
-                yield pa.record_batch({"n_rows": [batch.num_rows]})
-
-    records = hours.withColumn("ts_utc", _as_text(F.col("ts_utc"))).select(*HOUR_FIELDS)
-    sent = records.coalesce(table.max_connections).mapInArrow(send, "n_rows bigint")
-    return sent.agg(F.sum("n_rows")).first()[0] or 0
+            transactions = (_records(batch.columns) for batch in batches)
+            for error in table.commit_each(connection, HOUR_FIELDS, transactions, "DO NOTHING"):
+                if error:
+                    raise error
+        yield from ()
+
+    n_hours = hours.count()
+    ranges = hours.select(*HOUR_FIELDS).repartitionByRange(n_hours // RANGE_ROWS + 1, *KEY)
+    records = ranges.sortWithinPartitions(*KEY).withColumn("ts_utc", _as_text(F.col("ts_utc")))
+    # A SQLite file is written from one machine, whose cores may bound the connections already.
+    if not table.is_sqlite or hours.sparkSession.sparkContext.defaultParallelism > table.max_connections:
+        records = records.coalesce(table.max_connections)
+    records.mapInArrow(send, "nothing int").count()
+    return n_hours
 
 
 def upsert_files(files: DataFrame, table: RelationalTable) -> DataFrame:
@@ -127,16 +206,9 @@ def upsert_files(files: DataFrame, table: RelationalTable) -> DataFrame:
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with table.connect() as connection:
             for batch in batches:
-                errors = []
-                for records in batch["records"]:
-                    lines = _last_per_key(_records(records.values.flatten()))
-                    try:
-                        table.insert(connection, LINE_FIELDS, lines, UPDATE_IF_NEWER)
-                        connection.commit()
-                        errors.append(None)
-                    except table.client.DatabaseError as error:
-                        connection.rollback()
-                        errors.append(str(error))
+                lines = (_last_per_key(_records(records.values.flatten())) for records in batch["records"])
+                answers = table.commit_each(connection, LINE_FIELDS, lines, UPDATE_IF_NEWER)
+                errors = [str(error) if error else None for error in answers]
                 yield pa.record_batch({"path": batch["path"], "error": pa.array(errors, pa.string())})
 
     def record(line: Column) -> Column:
@@ -148,6 +220,22 @@ def upsert_files(files: DataFrame, table: RelationalTable) -> DataFrame:
     return prepared.coalesce(table.max_connections).mapInArrow(send, "path string, error string")
 
 
+@contextmanager
+def _turn(connection) -> Iterator[None]:
+    """Queue for a SQLite database at an empty file beside it, where the system has such locks.
+
+    SQLite's own way to wait is to sleep and try again, which leaves the database idle and lets
+    tasks overtake each other. Its lock still guards the data, also from writers that don't queue.
+    """
+    _, _, file = connection.execute("PRAGMA database_list").fetchall()[0]
+    if not (file and fcntl):
+        yield
+        return
+    with open(f"{file}-turn", "ab") as queue:
+        fcntl.flock(queue, fcntl.LOCK_EX)
+        yield
+
+
 def _as_text(instant: Column) -> Column:
     return F.concat(clock.to_clock(instant, clock.UTC).cast("string"), F.lit("+00:00"))
 
