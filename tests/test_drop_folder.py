@@ -8,7 +8,7 @@ from __future__ import annotations
 import json
 import os
 import sqlite3
-from contextlib import closing
+from contextlib import closing, contextmanager
 from datetime import timedelta
 from pathlib import Path
 
@@ -19,7 +19,8 @@ from tests.building import combined_body, data_files, instant, report_of, rows_o
 from wattledger.plans import drop_folder
 from wattledger.plans.dashboard import dashboard_overview, dashboard_valid_rows
 from wattledger.plans.drop_folder import folder_load_audit, load_drop_folder, sync_drop_folder
-from wattledger.sinks.relational import STATEMENT_ROWS, RelationalTable
+from wattledger.sinks import relational
+from wattledger.sinks.relational import HOUR_FIELDS, STATEMENT_ROWS, RelationalTable
 from wattledger.sinks.table import PartitionedTable
 from wattledger.streaming.priced_hours import watch_drop_folder
 
@@ -261,6 +262,75 @@ def test_a_file_that_the_database_refuses_is_rolled_back_and_stays(spark, folder
     assert (names_in(folder), failures(output_dir)) == (["refused.csv"], {"refused.csv": "refused"})
 
 
+def test_files_go_in_by_meter_and_superseded_lines_are_not_written(spark, folder, drop, output_dir, outside):
+    outside.create()
+    execute(outside, "CREATE TABLE writes (meter_id, consumption_kwh)")
+    for change in ("INSERT", "UPDATE"):
+        execute(
+            outside,
+            f"""CREATE TRIGGER on_{change} AFTER {change} ON consumption_data
+            BEGIN INSERT INTO writes VALUES (new.meter_id, new.consumption_kwh); END""",
+        )
+    for meter in range(6):
+        for day in (1, 2, 3):
+            drop(f"{day}.csv", combined_body(line(0, day)), day, f"customer_id=5/meter_id={meter}")
+
+    assert rows_of(sync_drop_folder(spark, folder, output_dir, outside), "n_loaded_lines") == [(1,)] * 18
+    assert execute(outside, "SELECT * FROM writes ORDER BY rowid") == [(meter, 3.0) for meter in range(6)]
+
+
+def test_each_file_keeps_its_own_fate_over_many_ranges_and_turns(spark, folder, drop, output_dir, outside, monkeypatch):
+    monkeypatch.setattr(relational, "RANGE_ROWS", 15)
+    monkeypatch.setattr(relational, "TURN_ROWS", 3)
+    outside.create()
+    execute(outside, "PRAGMA journal_mode = WAL")
+    execute(
+        outside,
+        """CREATE TRIGGER plausible BEFORE INSERT ON consumption_data WHEN new.consumption_kwh > 100
+        BEGIN SELECT raise(ABORT, 'implausible'); END""",
+    )
+    days, labels = range(1, 13), "customer_id=5/meter_id=1/file_id={}"
+    for day in days:
+        drop("a.csv", combined_body(line(0, day), line(day, day if day % 3 else 500)), day, labels.format(day))
+
+    outcomes = rows_of(sync_drop_folder(spark, folder, output_dir, outside), "file_id", "outcome")
+    assert outcomes == [(day, "sound" if day % 3 else "refused") for day in days]
+    stored = execute(outside, "SELECT consumption_kwh FROM consumption_data ORDER BY ts_utc")
+    assert stored == [(11,), *((day,) for day in days if day % 3)]
+
+
+def commit_a_long_log(table: RelationalTable, connection: sqlite3.Connection) -> None:
+    """Writes about 7 MB, which is more than SQLite lets a log grow to by itself."""
+    connection.execute("PRAGMA journal_mode = WAL")
+    hours = ([(meter, f"hour {n:020d}", 5, 0.1, 0.2, 0.3) for n in range(1000)] for meter in range(100))
+    assert list(table.commit_each(connection, HOUR_FIELDS, hours, "DO NOTHING")) == [None] * 100
+
+
+def test_no_writer_waits_while_the_log_is_copied_into_the_database(outside, monkeypatch):
+    sizes = []
+
+    @contextmanager
+    def watched_turn(connection):
+        sizes.append(os.path.getsize(outside.dsn))
+        yield
+        sizes.append(os.path.getsize(outside.dsn))
+
+    monkeypatch.setattr(relational, "_turn", watched_turn)
+    outside.create()
+    with outside.connect() as connection:
+        commit_a_long_log(outside, connection)
+        before_turn, after_turn = sizes
+        assert before_turn == after_turn < os.path.getsize(outside.dsn)
+
+
+def test_the_log_starts_over_at_its_bound(outside, monkeypatch):
+    monkeypatch.setattr(relational, "LOG_BYTES", 1 << 20)
+    outside.create()
+    with outside.connect() as connection:
+        commit_a_long_log(outside, connection)
+        assert os.path.getsize(f"{outside.dsn}-wal") < 2 << 20
+
+
 def test_a_damaged_file_fails_the_audit_but_gives_the_dashboard_its_usable_lines(spark, tables, output_dir):
     damaged = combined_body(line(0, 1), "", line(1, " 1.2 kWh"), line(3, 1, "+0300"), line(2, "NaN"))
     files = [(1, 1, 5, "a.csv", instant("2025-07-01"), damaged), (2, 1, 5, "b.csv", instant("2025-07-01"), None)]

@@ -6,7 +6,8 @@ PostgreSQL and SQLite share.
 
 SQLite admits one writer at a time, so a load lasts as long as all that is done under its lock.
 There a task first stages its records in a temporary table of its own, which needs no lock, and
-takes its turn only to merge them.
+takes its turn only to merge them. It copies a write-ahead log into the database after its turn,
+while the next task writes.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import clock, stamps
+from wattledger.functions.columns import ColumnOrName
 from wattledger.functions.money import AMOUNTS
 from wattledger.sources.combined_files import data_lines, line_amounts
 
@@ -70,12 +72,15 @@ UPDATE_IF_NEWER = """DO UPDATE SET
 # Rows per request to the database; few enough for a client to keep a statement of each length prepared.
 STATEMENT_ROWS = 100
 
-# Stored hours are copied in ranges of the key that hold about so many rows.
+# Hours and lines are sent in ranges of the key that hold about so many rows.
 RANGE_ROWS = 250_000
 
 # A task takes its turn once it has staged so many rows; a range fits even if it came out large.
 TURN_ROWS = 2 * RANGE_ROWS
 
+# A write-ahead log starts over only if it is copied while nobody writes. At this size, that is done within a turn.
+LOG_BYTES = 256 << 20
+
 # This is no plain name, so it can't hide the table that is written.
 _STAGE = 'temp."staged records"'
 
@@ -123,7 +128,7 @@ class RelationalTable:
         if self.is_sqlite:
             merge = insert(f"SELECT * FROM {_STAGE} WHERE rowid > ? AND rowid <= ?")
             for bounds in self._stage(connection, fields, transactions):
-                with _turn(connection):
+                with _deferred_checkpoint(connection), _turn(connection):
                     errors = [self._commit(connection, [(merge, span)]) for span in pairwise(bounds)]
                 yield from errors
         else:
@@ -172,11 +177,7 @@ class RelationalTable:
 
 
 def copy_hours(hours: DataFrame, table: RelationalTable) -> int:
-    """Insert the stored hours that the table lacks, and return how many hours were offered.
-
-    Spark sorts them by the key, so that a transaction touches few pages however large the table is.
-    Tasks start in the order of their ranges, so most add to the table's end, which costs least.
-    """
+    """Insert the stored hours that the table lacks, and return how many hours were offered."""
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with table.connect() as connection:
@@ -187,12 +188,8 @@ def copy_hours(hours: DataFrame, table: RelationalTable) -> int:
         yield from ()
 
     n_hours = hours.count()
-    ranges = hours.select(*HOUR_FIELDS).repartitionByRange(n_hours // RANGE_ROWS + 1, *KEY)
-    records = ranges.sortWithinPartitions(*KEY).withColumn("ts_utc", _as_text(F.col("ts_utc")))
-    # A SQLite file is written from one machine, whose cores may bound the connections already.
-    if not table.is_sqlite or hours.sparkSession.sparkContext.defaultParallelism > table.max_connections:
-        records = records.coalesce(table.max_connections)
-    records.mapInArrow(send, "nothing int").count()
+    ranges = _in_ranges(hours.select(*HOUR_FIELDS), n_hours, table, *KEY)
+    ranges.withColumn("ts_utc", _as_text(F.col("ts_utc"))).mapInArrow(send, "nothing int").count()
     return n_hours
 
 
@@ -200,7 +197,8 @@ def upsert_files(files: DataFrame, table: RelationalTable) -> DataFrame:
     """Send the data lines of each sound file in one transaction; a refused file is rolled back.
 
     Returns each file's ``path`` with the database's ``error`` or null. The files are sent when
-    that result is computed, so the caller should store it once.
+    that result is computed, so the caller should store it once. A meter's newest file goes first,
+    so the lines that it supersedes need not be written.
     """
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,9 +213,32 @@ def upsert_files(files: DataFrame, table: RelationalTable) -> DataFrame:
         time = _as_text(stamps.written_instant(line))
         return F.struct("meter_id", time, "customer_id", *line_amounts(line), "modified_at", "file_id")
 
+    n_lines = files.agg(F.sum(F.array_size("lines"))).first()[0] or 0
+    ranges = _in_ranges(files, n_lines, table, "meter_id", F.desc("modified_at"), F.desc("file_id"))
     records = F.transform(data_lines(), record)
-    prepared = files.withColumn("modified_at", _as_text(F.col("modified_at"))).select("path", records.alias("records"))
-    return prepared.coalesce(table.max_connections).mapInArrow(send, "path string, error string")
+    prepared = ranges.withColumn("modified_at", _as_text(F.col("modified_at"))).select("path", records.alias("records"))
+    return prepared.mapInArrow(send, "path string, error string")
+
+
+def _in_ranges(rows: DataFrame, n_records: int, table: RelationalTable, *order: ColumnOrName) -> DataFrame:
+    """Deal rows out to short tasks in the table's order, so that they touch few pages however large it is.
+
+    Tasks start in the order of their ranges, so in a first load most add to the table's end, which costs least.
+    """
+    ranges = rows.repartitionByRange(n_records // RANGE_ROWS + 1, *order).sortWithinPartitions(*order)
+    # A SQLite file is written from one machine, whose cores may bound the connections already.
+    if table.is_sqlite and rows.sparkSession.sparkContext.defaultParallelism <= table.max_connections:
+        return ranges
+    return ranges.coalesce(table.max_connections)
+
+
+@contextmanager
+def _deferred_checkpoint(connection) -> Iterator[None]:
+    """Copy SQLite's write-ahead log into the database after a block, where its commits would do so every few MB."""
+    (page_bytes,) = connection.execute("PRAGMA page_size").fetchall()[0]
+    connection.execute(f"PRAGMA wal_autocheckpoint = {LOG_BYTES // page_bytes}").fetchall()
+    yield
+    connection.execute("PRAGMA main.wal_checkpoint(PASSIVE)").fetchall()
 
 
 @contextmanager
