@@ -48,6 +48,20 @@ def test_an_updated_cumulative_table_equals_a_rebuilt_one(spark, odd_dir, output
         assert_same_rows(spark.read.parquet(str(output_dir / "cumulative")).select(*rebuilt.columns), rebuilt)
 
 
+def test_a_first_update_writes_the_keyed_table_once_and_a_later_one_corrects_it(spark, tables, output_dir):
+    def renewed(file_id: int, kwh: float, **rows) -> list[tuple]:
+        file = (file_id, 1, 5, "a.csv", LOADED_AT, combined_body(f"2025-06-02T15:00:00+0300,{kwh},10,0.25"))
+        result = store.cumulative_table_update(spark, tables(combined_files=[file], **rows), output_dir)
+        return rows_of(result, "cumulative_consumption_kwh")
+
+    superseded = output_dir / "store.db/consumption_data/_replaced"
+    hours = [(meter, 5, instant(f"2025-06-0{day} 12:00"), 1.0, 1.0, 1.0) for meter in (1, None) for day in (1, 2, 2, 3)]
+    assert renewed(1, 10.0, consumption_data=hours) == [(21.0,), (22.0,)]
+    assert not superseded.exists()
+    assert renewed(2, 20.0) == [(41.0,), (42.0,)]
+    assert len(list(superseded.rglob("*.parquet"))) == 1
+
+
 def test_a_line_in_the_last_possible_year_is_loaded_like_any_other(spark, tables):
     files = [(1, 2, 5, "a.csv", LOADED_AT, combined_body("9999-12-30T12:00:00+0200,1.5,10,0.25"))]
     renewed = store.cumulative_table_update(spark, tables(combined_files=files))

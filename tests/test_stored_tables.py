@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.building import data_files, instant, rows_of
 from wattledger.filesystem import Location
 from wattledger.sinks import maintenance
-from wattledger.sinks.table import PartitionedTable, TableSpec
+from wattledger.sinks.table import PartitionedTable, TableSpec, upserted
 
 SPEC = TableSpec("meter_id bigint, at timestamp, version int, value string", ("meter_id", "at"), "at", ("version",))
 JANUARY, FEBRUARY = instant("2025-01-31 23:00"), instant("2025-02-01 00:00")
@@ -90,6 +90,28 @@ def test_an_upsert_finds_null_keys_and_keeps_the_rows_between_its_own(open_table
     assert rows_of(table.read()) == [(*key, 2, "new") if key in changed else (*key, 1, "old") for key in keys]
 
 
+@pytest.mark.parametrize("version", [("version",), ()])
+def test_a_load_merged_before_the_first_write_equals_an_upsert(open_table, rows, version):
+    keys = [(meter_id, at) for meter_id in (None, 1, 2) for at in (None, JANUARY, FEBRUARY)]
+    twice = [(3, JANUARY, None, "copy"), (3, FEBRUARY, None, "copy")] * 2
+    initial = rows(*[(*key, 1, "old") for key in keys], *twice)
+    load = rows(
+        (None, FEBRUARY, 2, "no meter"),
+        (1, None, 2, "undated"),
+        (1, JANUARY, 0, "stale"),
+        (1, FEBRUARY, None, "no version"),
+        (2, JANUARY, 1, "tie"),
+        (2, FEBRUARY, 2, None),
+        (3, JANUARY, None, "both copies"),
+        (4, JANUARY, None, "added"),
+    )
+    table = open_table(initial, version=version)
+    table.upsert(load)
+    assert rows_of(upserted(initial, load, table.spec)) == rows_of(table.read())
+    assert rows_of(upserted(initial, rows(), table.spec)) == rows_of(initial)
+    assert rows_of(upserted(rows(), load, table.spec)) == rows_of(load)
+
+
 def test_new_keys_stale_versions_and_repeats_rewrite_nothing_and_a_day_gains_files(open_table, rows, folder):
     table = open_table(file_rows=5)
     table.upsert(rows((1, JANUARY, 2, "kept"), (2, JANUARY, 1, "same")))

Write a new keyed table once in cumulative_table_update

Symptom: cumulative_table_update read 50.4 million rows to load 1.4 million hours into a table of 5.9 million.
Evidence: It wrote the table, scanned it three times for the upsert and wrote nearly all of it again; the loaded hours were scanned five times and their changes four times.
Fix: Merge the load into the initial rows before the first write, by the upsert's own rules for versions, null keys and copies, and take the years and first days to renew from one summary of the load. An existing table is upserted as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1070 -> 922 s, shuffle 5.79 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 4.76 -> 3.48 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 352 -> 268 MB; at 6 GB of input CPU 3838 -> 3166 s, shuffle 36.69 -> 25.13 GB, spill 0.00 -> 0.00 GB, read 27.95 -> 20.73 GB, longest task 24 -> 34 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1094 -> 756 s, shuffle 5.79 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 4.92 -> 3.54 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 352 -> 268 MB.

@@ -21,9 +21,9 @@ from wattledger.operators.versions import latest_of_few, upsert
 from wattledger.plans.inputs import read_sound_hours
 from wattledger.settings import DEFAULTS, Settings
 from wattledger.sinks.catalog import Database
-from wattledger.sinks.table import PartitionedTable, TableSpec
+from wattledger.sinks.table import PartitionedTable, TableSpec, upserted
 from wattledger.sources.tables import AMOUNT_COLUMNS, read_table, read_table_or_empty
-from wattledger.workspace import Output, run_name, staged
+from wattledger.workspace import Output, checkpointed, run_name, staged
 
 STORE_NAME = "consumption_data"
 
@@ -103,19 +103,27 @@ def cumulative_table_update(
 ) -> DataFrame:
     """Load the combined files, then renew the cumulative table from each meter's first loaded day.
 
-    Only the loaded years are read, and only the loaded meters totalled. Returns the renewed rows.
+    Only the loaded years are read, and only the loaded meters totalled. A new keyed table is written
+    once, with the files' hours already in it. Returns the renewed rows.
     """
     output = Output(spark, output_dir)
     database = Database(output)
-    store = open_store(database, data_dir)
-    cumulative = PartitionedTable(output / "cumulative", CUMULATIVE, _year_to_date(store.read(), settings))
+    has_store = database.has_table(STORE_NAME)
+    before_load = open_store(database, data_dir).read() if has_store else _initial_hours(spark, data_dir)
+    cumulative = PartitionedTable(output / "cumulative", CUMULATIVE, _year_to_date(before_load, settings))
 
     with staged(newest_lines(read_sound_hours(spark, data_dir))) as loaded:
-        store.upsert(loaded, is_stored=True)
+        if has_store:
+            open_store(database, data_dir).upsert(loaded, is_stored=True)
+        else:
+            database.open_table(STORE_NAME, STORE, upserted(before_load, loaded, STORE))
         days = rollups.with_calendar(loaded, "ts_utc", settings.zone)
-        hours = store.read(store.partitions_of(_instants_across_years(days)))
-        renewed = rollups.year_to_date_after(rollups.on_calendar(hours, settings.zone), days)
-        renewed = output.save("last_cumulative_update", renewed)
+        first_days = checkpointed(days.groupBy("meter_id", "cal_year").agg(F.min("cal_date").alias("cal_date")))
+
+    store = open_store(database, data_dir)
+    hours = store.read(store.partitions_of(_instants_across_years(first_days)))
+    renewed = rollups.year_to_date_after(rollups.on_calendar(hours, settings.zone), first_days)
+    renewed = output.save("last_cumulative_update", renewed)
     cumulative.upsert(renewed, is_stored=True)
     database.refresh(STORE_NAME)
     return renewed

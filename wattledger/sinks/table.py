@@ -154,7 +154,7 @@ class PartitionedTable:
         version = F.struct(*self.spec.version, F.lit(0))
         described = F.struct(*self.spec.keys), F.struct(*self.schema.names), version
         file = F.concat_ws("/", partition_name(), "_metadata.file_name")
-        near, _ = self._split_by_ranges(self.scan(touched).withColumn("_file", file), incoming)
+        near, _ = _split_by_ranges(self.scan(touched).withColumn("_file", file), incoming, self.spec)
         present = near.select(*described, "_file").toDF("key", "old", "old_version", "_file")
         pairs = incoming.select(*described).toDF("key", "new", "new_version").join(present, "key", "left")
         is_update = (F.col("new_version") >= F.col("old_version")) & (F.col("new") != F.col("old"))
@@ -165,22 +165,10 @@ class PartitionedTable:
         with configured(self.spark, listing_settings(self.spark)):
             affected = self.spark.read.schema(self.schema).parquet(*[f"{self.location}/{name}" for name in files])
         updates = changes.where(F.col("_file").isNotNull())
-        near, far = self._split_by_ranges(affected, updates)
+        near, far = _split_by_ranges(affected, updates, self.spec)
         same_key = [near[key].eqNullSafe(updates[key]) for key in self.spec.keys]
         self._commit(far.union(near.join(updates, same_key, "left_anti")).union(changes.drop("_file")), files)
 
-    def _split_by_ranges(self, stored: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The stored rows that may share a key with ``rows`` and those that can't, told apart without a shuffle.
-
-        All key columns but the last name a *series*, such as a meter. Only the stored rows within the
-        range of the last column that ``rows`` have in their series need to be joined with them.
-        """
-        *series, last = map(F.col, self.spec.keys)
-        range_no = F.pmod(F.xxhash64(*series, F.lit(0)), MAX_KEY_RANGES)
-        ranges = F.broadcast(rows.groupBy(range_no).agg(F.min(last), F.max(last)).toDF("_range_no", "_from", "_to"))
-        is_near = (range_no == F.col("_range_no")) & (last.isNull() | last.between(F.col("_from"), F.col("_to")))
-        return stored.join(ranges, is_near, "left_semi"), stored.join(ranges, is_near, "left_anti")
-
     def _commit(self, rows: DataFrame, replaced: list[str], arrange: Arrangement = balanced) -> None:
         """Put rows in place of some files or partitions. Until the journal is on record, the table is as it was."""
         journal = NewFolder(self.location, run_name("_journal"))
@@ -228,5 +216,36 @@ class PartitionedTable:
         return day if self.spec.grain == "day" else F.trunc(day, self.spec.grain)
 
 
+def upserted(initial: DataFrame, rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """What a table of the ``initial`` rows holds after its ``upsert`` of ``rows``, so that it can be written once.
+
+    As there, null keys match, and every copy of a key is updated. Both sides are read twice.
+    """
+    names = T.DataType.fromDDL(spec.schema).names
+    old, new = F.col("old"), F.col("new")
+
+    def version_of(row: Column) -> Column:
+        return F.struct(*(row[name].alias(name) for name in spec.version), F.lit(0))
+
+    near, far = _split_by_ranges(initial.select(*names), rows, spec)
+    present, incoming = near.select(F.struct(*names).alias("old")), rows.select(F.struct(*names).alias("new"))
+    pairs = present.join(incoming, [old[key].eqNullSafe(new[key]) for key in spec.keys], "full")
+    chosen = F.when(new.isNull() | (version_of(new) < version_of(old)), old).otherwise(new)
+    return far.union(pairs.select(chosen.alias("row")).select("row.*"))
+
+
+def _split_by_ranges(stored: DataFrame, rows: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that may share a key with ``rows`` and those that can't, told apart without a shuffle.
+
+    All key columns but the last name a *series*, such as a meter. Only the stored rows within the
+    range of the last column that ``rows`` have in their series need to be joined with them.
+    """
+    *series, last = map(F.col, spec.keys)
+    range_no = F.pmod(F.xxhash64(*series, F.lit(0)), MAX_KEY_RANGES)
+    ranges = F.broadcast(rows.groupBy(range_no).agg(F.min(last), F.max(last)).toDF("_range_no", "_from", "_to"))
+    is_near = (range_no == F.col("_range_no")) & (last.isNull() | last.between(F.col("_from"), F.col("_to")))
+    return stored.join(ranges, is_near, "left_semi"), stored.join(ranges, is_near, "left_anti")
+
+
 def _partitions_in(folder: Location) -> set[str]:
     return {name for name in folder.child_names() if name.startswith(f"{PERIOD}=")}
