@@ -12,7 +12,7 @@ import pytest
 
 from tests.building import HEADER, clock, data_files, instant, month, reading_document, report_of, rows_of
 from tests.comparing import assert_same_rows
-from wattledger import Settings
+from wattledger import Settings, workspace
 from wattledger.functions.money import AMOUNTS
 from wattledger.operators.prices import last_listed_prices
 from wattledger.plans import combine, dashboard, landing, quality, reports
@@ -224,6 +224,44 @@ def test_a_years_refresh_reaches_the_views_and_keeps_the_other_years(spark, tabl
     assert [entry["price_cents_per_kwh"] for entry in report_of(output_dir, "first_prices")["prices"]] == [10.04] * 2
 
 
+def test_a_refresh_scans_the_stored_year_twice_for_its_five_views(spark, tables, output_dir, monkeypatch):
+    data_dir = tables(
+        customer_documents=[login(1, {"type": "kulutus", "gsrn": "point-1"})],
+        reading_documents=[reading_document(1, month(6, (JUNE[0], 1000)))],
+        price_documents=[price_document(1, 2025, (JUNE[0], 8))],
+    )
+    write, scanned = workspace._write_parquet, []
+
+    def write_and_note(rows, target) -> None:
+        scanned.extend(file for file in rows.inputFiles() if "/store.db/" in file)
+        write(rows, target)
+
+    monkeypatch.setattr(workspace, "_write_parquet", write_and_note)
+    combine.refresh_to_dashboard(spark, data_dir, output_dir)
+    assert len(scanned) == 2
+
+
+def assert_views_equal_their_pages(spark, data_dir, output_dir) -> None:
+    settings = Settings(years=(2025,))
+    dashboard.write_views(Output(spark, output_dir), "views", data_dir, settings)
+    for name, view in dashboard.VIEWS.items():
+        assert_same_rows(spark.read.parquet(str(output_dir / "views" / name)), view(spark, data_dir, settings))
+
+
+def test_views_written_together_equal_the_single_pages(spark, data_dir, output_dir):
+    assert_views_equal_their_pages(spark, data_dir, output_dir)
+
+
+def test_views_written_together_keep_nulls_copies_tied_peaks_and_huge_amounts(spark, tables, output_dir):
+    days = [instant(f"2025-06-{day:02d} 12:00") for day in range(1, 12)]
+    tied = [(meter_id, 5, day, 2.0, 4.0, 0.5) for meter_id in (None, 1) for day in (None, *days, days[0])]
+    unusable = [(1, 5, days[1], None, 1.0, 1.0), (1, 5, days[2], 9.0, float("nan"), 1.0)]
+    one_too_large = [(2, 5, days[0], 1e18, 1.0, 1.0), (2, 5, days[1], 1.0, 3.0, 1.0), (2, None, days[1], 1.0, 8.0, 1.0)]
+    too_large_together = [(3, 5, day, 1.0, 1.0, 9e17) for day in days]
+    data_dir = tables(consumption_data=[*tied, *unusable, *one_too_large, *too_large_together])
+    assert_views_equal_their_pages(spark, data_dir, output_dir)
+
+
 def test_a_rerun_of_the_price_export_replaces_only_its_years(spark, tables, output_dir):
     first = price_document(1, 2025, (JUNE[1], 8), (JUNE[0], 1), ("soon", 1), (JUNE[2], None))
     cut_off = (3, 2025, instant("2025-12-02"), "[")

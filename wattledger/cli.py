@@ -57,7 +57,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a job by name."""
     job = jobs.all_jobs()[options.job]
     parameters = inspect.signature(job).parameters
-    adjustable = set(parameters) - {"spark", "data_dir", "output_dir", "settings"}
+    adjustable = set(parameters) - {"spark", "data_dir", "output_dir", "settings", "summary"}
     arguments = {name: _value(text) for name, text in options.set}
     if unknown := set(arguments) - adjustable:
         raise ValueError(f"{options.job} has no parameter {sorted(unknown)}; it takes {sorted(adjustable)}.")

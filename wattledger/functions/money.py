@@ -67,6 +67,12 @@ def exact_sum(amount: ColumnOrName) -> Column:
     return F.when(F.max(F.abs(amount)) < 1e18, F.try_sum(units) + F.try_sum(billionths) * exact(1e-9))
 
 
+def sum_of_exact_sums(part: ColumnOrName) -> Column:
+    """Aggregate: the ``exact_sum`` of a whole from those of its parts; null if a part or the whole is too large."""
+    total = F.sum(part)
+    return F.when((F.count(part) == F.count("*")) & total.try_cast("bigint").isNotNull(), total)
+
+
 def with_vat(net_price: ColumnOrName, rate: float) -> Column:
     """The price with VAT, to two decimals: 1 gives 1.26, where binary arithmetic gives 1.25."""
     return _rounded(_exact_price(net_price) * (exact(rate) + 1), column(net_price) * (1 + rate), 2)

@@ -64,14 +64,14 @@ def running_sum(value: str, period: str, keys: Sequence[str] = ("meter_id",)) ->
     return F.sum(value).over(days.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 
-def daily_totals(hours: DataFrame) -> DataFrame:
-    """Use, cost and plain mean price per meter and date."""
-    return hours.groupBy("meter_id", "cal_date").agg(*sums(KWH, COST), F.avg(PRICE).alias("mean_price"))
+def daily_totals(hours: DataFrame, *extras: Column) -> DataFrame:
+    """Use, cost, plain mean price and any further aggregates per meter and date."""
+    return hours.groupBy("meter_id", "cal_date").agg(*sums(KWH, COST), F.avg(PRICE).alias("mean_price"), *extras)
 
 
-def month_to_date(hours: DataFrame) -> DataFrame:
+def month_to_date(hours: DataFrame, *extras: Column) -> DataFrame:
     """``daily_totals`` with the running sums of use and of mean price within the month."""
-    days = daily_totals(hours).withColumn("month_start", clock.month_start("cal_date"))
+    days = daily_totals(hours, *extras).withColumn("month_start", clock.month_start("cal_date"))
     return days.withColumns(
         {
             "month_cumulative_kwh": running_sum(KWH, "month_start"),
@@ -80,6 +80,13 @@ def month_to_date(hours: DataFrame) -> DataFrame:
     )
 
 
+def daily_summary(hours: DataFrame) -> DataFrame:
+    """``month_to_date`` with all that ``yearly_overview`` and ``annual_page`` need to know of a day's hours."""
+    exact_sums = [money.exact_sum(name).alias(f"exact_{name}") for name in (KWH, COST)]
+    days = month_to_date(hours, F.count("*").alias("n_hours"), F.sum(PRICE).alias("price_sum"), *peak(KWH), *exact_sums)
+    return days.withColumn("cal_year", F.year("cal_date"))
+
+
 def year_to_date(hours: DataFrame) -> DataFrame:
     """The rows of the cumulative table: daily values, and use and cost since the year began."""
     return (
@@ -109,16 +116,24 @@ def year_to_date_after(hours: DataFrame, loaded: DataFrame) -> DataFrame:
     return marked.where(F.col("cal_date") >= F.col("first_touched")).select(*days.columns)
 
 
-def peak(value: str) -> list[Column]:
+def peak(value: str, instant: str = "ts_utc") -> list[Column]:
     """Aggregates: the greatest value as ``peak_kwh``, and the earliest instant with it as ``peak_ts``."""
-    earliest_greatest = F.max_by("ts_utc", F.struct(value, -F.unix_micros("ts_utc")))
+    earliest_greatest = F.max_by(instant, F.struct(value, -F.unix_micros(instant)))
     return [F.max(value).alias("peak_kwh"), earliest_greatest.alias("peak_ts")]
 
 
-def yearly_overview(hours: DataFrame, *extras: Column) -> DataFrame:
-    """Totals, plain mean price, peak hour and any further aggregates per meter and year."""
+def yearly_overview(hours: DataFrame, *extras: Column, by_day: bool = False) -> DataFrame:
+    """Totals, plain mean price, peak hour and any further aggregates per meter and year.
+
+    ``by_day`` says that the hours come as their ``daily_summary``.
+    """
+    if by_day:
+        n_hours, peak_hour = F.sum("n_hours"), peak("peak_kwh", "peak_ts")
+        mean_price = F.sum("price_sum") / n_hours
+    else:
+        n_hours, peak_hour, mean_price = F.count("*"), peak(KWH), F.avg(PRICE)
     return hours.groupBy("meter_id", "cal_year").agg(
-        F.count("*").alias("n_hours"), *sums(KWH, COST), F.avg(PRICE).alias("mean_price"), *peak(KWH), *extras
+        n_hours.alias("n_hours"), *sums(KWH, COST), mean_price.alias("mean_price"), *peak_hour, *extras
     )
 
 
@@ -151,17 +166,21 @@ def axis_limits(hours: DataFrame) -> DataFrame:
     )
 
 
-def annual_page(hours: DataFrame, fixed_price: float) -> DataFrame:
+def annual_page(hours: DataFrame, fixed_price: float, by_day: bool = False) -> DataFrame:
     """Price, use, cost and savings of each meter's months and years, as display text.
 
     Amounts are summed as decimals, so the text doesn't depend on the order of the rows. An hourly
     amount of 1e18 or more can't be; the figures that rest on it say 'out of range'.
+    ``by_day`` says that the hours come as their ``daily_summary``.
     """
 
     def shown(text: Column, total: Column) -> Column:
         return F.when(total.isNull(), display.OUT_OF_RANGE).otherwise(text)
 
-    months = hours.groupBy("meter_id", "month_start").agg(*[money.exact_sum(name).alias(name) for name in (KWH, COST)])
+    def exact_total(name: str) -> Column:
+        return money.sum_of_exact_sums(f"exact_{name}") if by_day else money.exact_sum(name)
+
+    months = hours.groupBy("meter_id", "month_start").agg(*[exact_total(name).alias(name) for name in (KWH, COST)])
     labels = F.array(clock.month_label("month_start"), F.date_format("month_start", "yyyy"))
     periods = months.withColumn("period_label", F.explode(labels)).groupBy("meter_id", "period_label")
 

@@ -93,8 +93,7 @@ def refresh_to_dashboard(
     refreshed = output.save("refreshed_hours", as_stored_hours(_refresh(output, data_dir, settings)))
     database = Database(output)
     store_hours(database, data_dir, refreshed, is_stored=True)
-    for name, view in dashboard.VIEWS.items():
-        output.save(f"views/{'-'.join(map(str, settings.years))}/{name}", view(spark, database.location.uri, settings))
+    dashboard.write_views(output, f"views/{'-'.join(map(str, settings.years))}", database.location.uri, settings)
 
     meter_year = ["meter_id", "cal_year"]
     n_customers = F.count_distinct("customer_id").alias("n_customers")

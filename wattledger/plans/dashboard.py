@@ -1,4 +1,7 @@
-"""The figures of the dashboard's pages, for every meter at once."""
+"""The figures of the dashboard's pages, for every meter at once.
+
+A page that is given the ``rollups.daily_summary`` of its hours as ``summary`` doesn't read them again.
+"""
 
 from __future__ import annotations
 
@@ -13,7 +16,7 @@ from wattledger.plans.inputs import read_hours
 from wattledger.settings import DEFAULTS, Settings
 from wattledger.sources.combined_files import data_lines, file_hours, salvage_files
 from wattledger.sources.tables import read_table
-from wattledger.workspace import Output, checkpointed
+from wattledger.workspace import Output, checkpointed, staged
 
 
 def dashboard_valid_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -39,14 +42,20 @@ def dashboard_valid_rows(spark: SparkSession, data_dir: str, output_dir: str | N
     return file_hours(salvaged).select("file_id", "line_no", "meter_id", "ts_utc", "ts_local", *AMOUNTS)
 
 
-def dashboard_overview(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def dashboard_overview(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, summary: DataFrame | None = None
+) -> DataFrame:
     """Give each meter and year its total use, total cost, mean price and peak hour."""
-    return rollups.yearly_overview(read_hours(spark, data_dir, settings))
+    if summary is None:
+        return rollups.yearly_overview(read_hours(spark, data_dir, settings))
+    return rollups.yearly_overview(summary, by_day=True)
 
 
-def dashboard_consumption(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def dashboard_consumption(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, summary: DataFrame | None = None
+) -> DataFrame:
     """Give each meter's days their use and cost, with the use so far in the month."""
-    days = rollups.month_to_date(read_hours(spark, data_dir, settings))
+    days = rollups.month_to_date(read_hours(spark, data_dir, settings)) if summary is None else summary
     return days.select("meter_id", "cal_date", KWH, COST, "month_cumulative_kwh")
 
 
@@ -55,9 +64,11 @@ def dashboard_monthly_cost(spark: SparkSession, data_dir: str, settings: Setting
     return rollups.monthly_costs(read_hours(spark, data_dir, settings))
 
 
-def dashboard_prices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def dashboard_prices(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, summary: DataFrame | None = None
+) -> DataFrame:
     """Give each meter's days the mean price that it met, with the running sum in the month."""
-    days = rollups.month_to_date(read_hours(spark, data_dir, settings))
+    days = rollups.month_to_date(read_hours(spark, data_dir, settings)) if summary is None else summary
     return days.select("meter_id", "cal_date", "mean_price", "month_cumulative_price")
 
 
@@ -66,9 +77,13 @@ def dashboard_patterns(spark: SparkSession, data_dir: str, settings: Settings =
     return patterns.week_grid(read_hours(spark, data_dir, settings), ["meter_id", "cal_year"])
 
 
-def dashboard_annual(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def dashboard_annual(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, summary: DataFrame | None = None
+) -> DataFrame:
     """Write out the annual page's text: price, use, cost and savings of each month and year."""
-    return rollups.annual_page(read_hours(spark, data_dir, settings), settings.fixed_price)
+    if summary is None:
+        return rollups.annual_page(read_hours(spark, data_dir, settings), settings.fixed_price)
+    return rollups.annual_page(summary, settings.fixed_price, by_day=True)
 
 
 def chart_axis_bounds(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -102,3 +117,12 @@ VIEWS = {
     "patterns": dashboard_patterns,
     "annual": dashboard_annual,
 }
+
+
+def write_views(output: Output, folder: str, data_dir: str, settings: Settings) -> None:
+    """Write all ``VIEWS`` to a folder. The patterns need single hours; the others share one summary by day."""
+    spark = output.spark
+    with staged(rollups.daily_summary(read_hours(spark, data_dir, settings))) as summary:
+        for name, view in VIEWS.items():
+            shared = {} if name == "patterns" else {"summary": summary}
+            output.save(f"{folder}/{name}", view(spark, data_dir, settings, **shared))
