@@ -12,8 +12,11 @@ from pyspark.errors import StreamingQueryException
 from tests.building import clock, data_files, instant, month, reading_document, rows_of
 from tests.comparing import assert_same_rows, run_sql
 from tests.odd_tables import odd_tables
+from wattledger import Settings
+from wattledger.plans import store
 from wattledger.plans.dashboard import dashboard_overview
 from wattledger.sinks.table import PartitionedTable
+from wattledger.sources.tables import read_table
 from wattledger.streaming import feed_monitors, feed_monitors_sql, priced_hours, priced_hours_sql
 
 STREAMS = pytest.mark.parametrize(
@@ -144,3 +147,42 @@ def test_a_landed_download_reaches_the_dashboard_even_if_its_price_comes_later(s
     assert overview(reading_documents=[document], price_lines=[(1, "p.csv", f"{first};9.4")]) == [(1, 10.0)]
     assert overview(price_lines=[(2, "p.csv", f"{second};19.4")]) == [(2, 30.0)]
     assert overview(price_lines=[(3, "p.csv", f"{first};4.4")]) == [(2, 25.0)]
+
+
+def test_only_the_day_of_a_clock_change_is_shuffled_by_instant(spark, tables, output_dir, monkeypatch):
+    times = [f"2025-03-{day}T{hour:02d}:00:00" for day in (29, 30, 31) for hour in range(24)]
+    data_dir = tables(
+        reading_documents=[reading_document(1, month(3, *[(time, 1000) for time in times]))],
+        price_lines=[(line_id, "p.csv", f"{time};5") for line_id, time in enumerate(times)],
+    )
+    choose, shuffled = store.latest_of_few, []
+
+    def count_and_choose(rows, *arguments):
+        shuffled.append(rows.count())
+        return choose(rows, *arguments)
+
+    monkeypatch.setattr(store, "latest_of_few", count_and_choose)
+    assert priced_hours.daily_refresh_stream(spark, data_dir, output_dir).count() == 72
+    assert read_table(spark, output_dir / "store.db", "consumption_data").count() == 71
+    assert shuffled == [24]
+
+
+@pytest.mark.parametrize(
+    ("zone", "skipped", "after"),
+    [
+        ("Europe/Helsinki", "2025-03-30T03:00:00", "2025-03-30T04:00:00"),
+        ("America/Nuuk", "2025-03-29T23:00:00", "2025-03-30T00:00:00"),
+    ],
+)
+def test_the_later_of_two_priced_times_with_one_instant_is_stored(spark, tables, output_dir, zone, skipped, after):
+    def stored(**rows) -> list[tuple]:
+        priced_hours.daily_refresh_stream(spark, tables(**rows), output_dir, Settings(zone=zone))
+        return rows_of(read_table(spark, output_dir / "store.db", "consumption_data"), "meter_id", "consumption_kwh")
+
+    ordinary = "2025-03-01T12:00:00"
+    march = month(3, (after, 2000), (skipped, 9000), (ordinary, 7000), (ordinary, 1000), (ordinary, None))
+    documents = [reading_document(1, march), reading_document(2, march, meter_id=None), reading_document(3, body=None)]
+    lines = [(1, "p.csv", f"{skipped};5"), (2, "p.csv", f"{ordinary};5"), (3, "p.csv", None)]
+    first = stored(reading_documents=documents * 2, price_lines=lines * 2)
+    assert first == [(None, 1.0), (None, 9.0), (1, 1.0), (1, 9.0)]
+    assert stored(price_lines=[(4, "p.csv", f"{after};5")]) == [(None, 1.0), (None, 2.0), (1, 1.0), (1, 2.0)]

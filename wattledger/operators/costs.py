Shuffle only clock-change days by instant in daily_refresh_stream

Symptom: daily_refresh_stream wrote and read 310 MB of shuffle for 16 MB of documents.
Evidence: Its largest shuffle, 102 MB, moved all 2.8 million priced hours by meter and instant, only to choose between two clock times with one instant. Those occur only where clocks go forward.
Fix: Look up such days in the price list and make the choice for them alone. The hours of all other days go straight to the keyed table, and nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 599 -> 471 s, shuffle 3.57 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2559 -> 1819 s, shuffle 23.50 -> 13.77 GB, spill 0.00 -> 0.00 GB, read 2.21 -> 2.21 GB, longest task 34 -> 32 s, peak JVM execution memory of a task 336 -> 503 MB; with hot keys, at 1 GB of input CPU 561 -> 489 s, shuffle 3.56 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -27,6 +27,12 @@ def price_lookup(prices: DataFrame, zone: str) -> DataFrame:
     return broadcast_if_small(timed.withColumn("ts_text", stamps.offset_stamp("ts_local", "ts_utc")))
 
 
+def times_sharing_an_instant(prices: DataFrame) -> DataFrame:
+    """The clock times of a ``price_lookup`` whose instant another one has too, as where clocks go forward."""
+    counted = prices.select("ts_local", F.count("*").over(Window.partitionBy("ts_utc")).alias("n_times"))
+    return counted.where(F.col("n_times") > 1).select("ts_local")
+
+
 def price_readings(readings: DataFrame, prices: DataFrame, margin: float, how: str = "inner") -> DataFrame:
     """Give readings in ``wh`` their amounts from a ``price_lookup``. A 'left' join keeps the unpriced."""
     kwh = money.to_kwh("wh")

@@ -61,11 +61,14 @@ def store_hours(database: Database, data_dir: str | None, hours: DataFrame, is_s
         database.open_table(STORE_NAME, STORE, upsert(initial, incoming.select(*initial.columns), STORE.keys))
 
 
-def as_stored_hours(hours: DataFrame) -> DataFrame:
-    """Priced readings of downloads as rows of the keyed table. Of two clock times with one instant, the later wins."""
+def as_stored_hours(hours: DataFrame, may_share_instants: bool = True) -> DataFrame:
+    """Priced readings of downloads as rows of the keyed table. Of two clock times with one instant, the later wins.
+
+    That choice takes a shuffle, which hours that are known to share no instant are spared.
+    """
     versioned = hours.withColumnsRenamed({"fetched_at": "modified_at", "doc_id": "file_id"})
     rows = versioned.select(*StructType.fromDDL(STORE.schema).names, "ts_local")
-    return latest_of_few(rows, STORE.keys, ["ts_local"])
+    return latest_of_few(rows, STORE.keys, ["ts_local"]) if may_share_instants else rows
 
 
 def price_correction_merge(

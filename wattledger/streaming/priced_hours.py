@@ -67,17 +67,24 @@ def daily_refresh_stream(
     applied_prices = PartitionedTable(state / "prices", APPLIED_PRICES)
     store = open_store(database, None)
     hourly_prices = file_prices(spark, data_dir, settings)
+    clock_changes = set(readings.partitions_of(costs.times_sharing_an_instant(hourly_prices)))
 
     def priced(days: Partitions) -> DataFrame:
         return costs.price_readings(readings.read(days), hourly_prices, settings.spot_margin)
 
+    def store_priced(days: Partitions) -> None:
+        """A meter has one reading per clock time, so only the days of a clock change can hold an instant twice."""
+        days = readings.partitions() if days is None else set(days)
+        ordinary = as_stored_hours(priced(days - clock_changes), may_share_instants=False)
+        store.upsert(ordinary.unionByName(as_stored_hours(priced(days & clock_changes))))
+
     def apply_batch(downloads: DataFrame, _: int) -> None:
         touched = readings.upsert(reading_documents.newest_readings(parse_reading_documents(downloads)))
-        store.upsert(as_stored_hours(priced(touched)))
+        store_priced(touched)
 
     new_prices = checkpointed(hourly_prices.select(*applied_prices.schema.names).subtract(applied_prices.read()))
     if repriced := readings.partitions() & set(readings.partitions_of(new_prices)):
-        store.upsert(as_stored_hours(priced(repriced)))
+        store_priced(repriced)
     applied_prices.upsert(new_prices, is_stored=True)
 
     stream = stream_table(spark, data_dir, "reading_documents", files_per_batch)
